@@ -1,0 +1,92 @@
+"""Resolving oblast spellings with the alias dictionary."""
+
+from pyspark.sql import DataFrame
+
+from skyledger.errors import InvalidInputError
+from skyledger.functions.expressions import Sql, lookup, named, one_of, struct_of
+from skyledger.functions.text import trim
+from skyledger.operators.columns import with_columns
+from skyledger.operators.joins import require_unique, salted_join
+from skyledger.sources.schemas import check_columns
+from skyledger.sources.spellings import built_in_aliases
+from skyledger.sources.tables import Tables
+
+# Spark searches a constant map entry by entry, so a larger dictionary is faster as a join.
+MAX_INLINE_ALIASES = 1_000
+
+
+def alias_table(tables: Tables) -> DataFrame:
+    """The `oblast_aliases` table among the inputs, or else the built-in spellings."""
+    aliases = tables.optional("oblast_aliases")
+    return built_in_aliases(tables.spark) if aliases is None else aliases
+
+
+class OblastDictionary:
+    """Known spellings (`alias`, trimmed and lower-case) and their canonical names (`oblast`).
+
+    A spelling that is no alias is its own canonical name, trimmed. A name is recognised if the
+    dictionary lists it as an oblast.
+
+    A dictionary of at most `inline_limit` entries becomes part of the query, so that resolving
+    names needs no join and works on streams. A larger one is joined, with hot spellings spread.
+    """
+
+    def __init__(self, aliases: DataFrame, inline_limit: int = MAX_INLINE_ALIASES):
+        check_columns(aliases.columns, "oblast_aliases")
+        self.aliases = aliases.select("alias", "oblast")
+        head = self.aliases.take(inline_limit + 1)
+        self._entries = dict(head) if len(head) <= inline_limit else None
+        if self._entries is None or len(self._entries) < len(head):
+            require_unique(self.aliases, ["alias"], "oblast_aliases")
+
+    @classmethod
+    def of(cls, tables: Tables) -> "OblastDictionary":
+        """The dictionary that applies to a set of inputs."""
+        return cls(alias_table(tables))
+
+    def with_canonical_name(self, rows: DataFrame, spelling: str, name: str) -> DataFrame:
+        """Add the canonical name of a spelling column, recognised or not."""
+        if self._entries is not None:
+            return with_columns(rows, **{name: self._canonical_name(trim(spelling))})
+        if rows.isStreaming:
+            raise InvalidInputError("Raise inline_limit to use this dictionary on a stream")
+        keyed = with_columns(rows, _alias=f"lower({trim(spelling)})")
+        joined = salted_join(keyed, self.aliases.toDF("_alias", "_oblast"), ["_alias"], "left")
+        return joined.selectExpr(*rows.columns, f"coalesce(_oblast, {trim(spelling)}) AS {name}")
+
+    def with_resolved_tokens(self, rows: DataFrame, tokens: Sql) -> DataFrame:
+        """Sort an array of trimmed spellings into `oblasts` and `unmapped` tokens.
+
+        Both new arrays are free of repeats and in order of first mention.
+        """
+        listed = with_columns(rows, _tokens=tokens)
+        if self._entries is None:
+            resolved = salted_join(listed, self._mentions_by_join(listed), ["_tokens"], "left")
+        else:
+            name = f"if({one_of('token', sorted(set(self._entries.values())))}, token, NULL)"
+            oblast = f"coalesce({lookup('lower(token)', self._entries)}, {name})"
+            mention = struct_of(token="token", oblast=oblast)
+            resolved = with_columns(listed, _mentions=f"transform(_tokens, token -> {mention})")
+
+        def distinct(field: str, condition: Sql) -> Sql:
+            return f"coalesce(array_distinct(filter(_mentions, m -> {condition}).{field}), array())"
+
+        return resolved.selectExpr(
+            *rows.columns,
+            f"{distinct('oblast', 'm.oblast IS NOT NULL')} AS oblasts",
+            f"{distinct('token', 'm.oblast IS NULL')} AS unmapped",
+        )
+
+    def _canonical_name(self, trimmed: Sql) -> Sql:
+        return f"coalesce({lookup(f'lower({trimmed})', self._entries)}, {trimmed})"
+
+    def _mentions_by_join(self, listed: DataFrame) -> DataFrame:
+        """For each distinct token list, its tokens with their recognised names, in order."""
+        lists = listed.select("_tokens").distinct()
+        tokens = lists.selectExpr("_tokens", "posexplode(_tokens) AS (position, token)")
+        names = self.aliases.selectExpr("oblast AS name", "oblast").distinct()
+        mentions = salted_join(
+            self.with_canonical_name(tokens, "token", "name"), names, ["name"], "left"
+        )
+        in_order = "sort_array(collect_list(struct(position, token, oblast)))"
+        return mentions.groupBy("_tokens").agg(*named(_mentions=in_order))

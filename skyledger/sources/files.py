@@ -1,0 +1,84 @@
+"""Small-file and folder access on whichever file system a location names."""
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """Protect a literal path from Spark's and Hadoop's wildcard expansion."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class FileSystem:
+    """The Hadoop file system (HDFS, an object store or a local disk) behind one location.
+
+    It only touches listings, headers and small documents; table data goes through Spark. It
+    has no way to delete.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(self._settings)
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match the pattern, relative to it and sorted."""
+        found = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that nothing else has."""
+        if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Cannot rename {path} to {new_path}")
+
+    @contextmanager
+    def open_lines(self, path: str) -> Iterator[Iterator[str]]:
+        """The lines of a UTF-8 file, fetched one by one as they are asked for."""
+        decode = getattr(self._jvm, "java.io.InputStreamReader")
+        buffer = getattr(self._jvm, "java.io.BufferedReader")
+        with closing(buffer(decode(self._system.open(self._path(path)), "UTF-8"))) as reader:
+            yield (f"{line}\n" for line in iter(reader.readLine, None))
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a file that appears whole or not at all."""
+        folder, _, name = path.rpartition("/")
+        unfinished = f"{folder}/_{name}.{uuid.uuid4().hex}"
+        with closing(self._system.create(self._path(unfinished), False)) as stream:
+            stream.write(text.encode())
+        self.rename(unfinished, path)
+
+    def parquet_columns(self, path: str) -> list[str]:
+        """The column names in the footer of a Parquet file, or of a folder's first data file."""
+        status = self._system.getFileStatus(self._path(path))
+        if status.isDirectory():
+            status = self._first_data_file(path)
+        if status is None:
+            return []
+        input_file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(input_file.fromStatus(status, self._settings))) as file:
+            return [field.getName() for field in file.getFileMetaData().getSchema().getFields()]
+
+    def _first_data_file(self, folder: str):
+        entries = self._system.listStatusIterator(self._path(folder))
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
+                return entry
+        return None

@@ -1,0 +1,63 @@
+"""Intermediate results that must outlive an executor."""
+
+import tempfile
+import uuid
+from functools import cache
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from skyledger.errors import SkyledgerError
+from skyledger.functions.expressions import Sql, named
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which every executor can reach.
+
+    Only a local session may leave it unset; it then gets a temporary folder of its own.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not configured and not context.master.startswith("local"):
+            raise SkyledgerError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(configured or _local_folder().name)
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused location inside the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute a summary once and cut its lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_with(rows: DataFrame, **figures: Sql) -> tuple[DataFrame, dict[str, Any]]:
+    """`checkpoint`, taking overall aggregates in the same pass."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, *named(**figures))), observation.get
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute a large table once, as Parquet, so that each reader scans only its columns."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, **figures: Sql) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, taking overall aggregates in the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *named(**figures))), observation.get
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder made by this process, which lives until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="skyledger-", ignore_cleanup_errors=True)
