@@ -1,0 +1,27 @@
+"""Telling new rows from those that an earlier batch stored."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.expressions import Sql, one_of
+
+# The distinct days of a batch; the calendar bounds their number.
+DAYS: Sql = "collect_set(day)"
+
+
+def not_yet_stored(
+    rows: DataFrame, stored: DataFrame | None, key: Sequence[str], days: Sequence[date]
+) -> DataFrame:
+    """The rows, already distinct, whose key is not in the stored table. Nulls are equal.
+
+    A repeat falls on the same `day` as its original, however late it comes. So only the stored
+    rows of the batch's days are read and shuffled, not the whole history.
+    """
+    if stored is None:
+        return rows
+    known = stored.where(one_of("day", days)).selectExpr(*(f"{name} AS _{name}" for name in key))
+    same_key = F.expr(" AND ".join(f"{name} <=> _{name}" for name in key))
+    return rows.join(known.hint("merge"), same_key, "left_anti")
