@@ -23,8 +23,8 @@ MAX_ALERT_MICROS = MICROS_PER_DAY
 
 DURATION_PERCENTILES = (50, 90, 99)
 
-# An estimated percentile is off by at most 1 / this in rank.
-PERCENTILE_ACCURACY = 2_000
+# A KLL sketch of this size is off by about 0.0007 in rank and takes about 100 kB.
+SKETCH_SIZE = 4_096
 
 
 def read_alerts(raw_alerts: DataFrame, dictionary: OblastDictionary) -> DataFrame:
@@ -74,21 +74,19 @@ def attacks_under_alert(links: DataFrame, alerts: DataFrame) -> DataFrame:
 def duration_quantiles(alerts: DataFrame) -> DataFrame:
     """Typical and extreme lengths of finished alerts, per oblast and nationwide (oblast null).
 
-    Every task reduces its alerts to a small mergeable summary, so no group is ever sorted.
+    Every task reduces its alerts to a small sketch per oblast, so no group is ever sorted, and
+    the nation's sketch is merged from the oblasts'.
     """
-    shares = ", ".join(f"{percentile} / 100" for percentile in DURATION_PERCENTILES)
-    minutes = f"micros / {MICROS_PER_MINUTE}"
-    summaries = alerts.rollup("oblast").agg(
-        *named(
-            alert_count="count(micros)",
-            quantiles=f"percentile_approx({minutes}, array({shares}), {PERCENTILE_ACCURACY})",
-        )
-    )
-    return summaries.where("alert_count > 0").selectExpr(
-        "oblast",
-        "alert_count",
-        *(f"quantiles[{n}] AS p{value}_minutes" for n, value in enumerate(DURATION_PERCENTILES)),
+    sketches = alerts.groupBy("oblast").agg(
+        *named(finished="count(micros)", sketch=f"kll_sketch_agg_bigint(micros, {SKETCH_SIZE})")
     )
+    merged = named(alert_count="sum(finished)", sketch=f"kll_merge_agg_bigint(sketch, {SKETCH_SIZE})")
+    quantiles = [
+        f"kll_sketch_get_quantile_bigint(sketch, {n} / 100) / {MICROS_PER_MINUTE} AS p{n}_minutes"
+        for n in DURATION_PERCENTILES
+    ]
+    territories = sketches.where("finished > 0").rollup("oblast").agg(*merged)
+    return territories.selectExpr("oblast", "alert_count", *quantiles)
 
 
 def _in_force(alerts: DataFrame) -> DataFrame:

@@ -51,10 +51,7 @@ def distinct_incidents(raw_incidents: DataFrame) -> DataFrame:
 
 def incident_matches(incidents: DataFrame, outlines: OutlineIndex) -> DataFrame:
     """One row per incident and feature that holds it, with `feature_id`, `oblast` and `day`."""
-    located = outlines.locate(incidents)
-    # A plain inline would make Catalyst locate every point again for a filter on the array's size.
-    matches = located.selectExpr("*", "inline_outer(features)", f"{utc_day('occurred_at')} AS day")
-    return matches.where("oblast IS NOT NULL").drop("features")
+    return with_columns(outlines.matches(incidents), day=utc_day("occurred_at"))
 
 
 def incident_oblast_daily(incidents: DataFrame, outlines: OutlineIndex) -> DataFrame:
@@ -75,29 +72,30 @@ def intake_audit(raw_incidents: DataFrame, outlines: OutlineIndex) -> DataFrame:
         f"CASE WHEN NOT {holds(_IS_AERIAL)} THEN 'not_aerial'"
         f" WHEN {is_readable} THEN 'readable' ELSE 'unreadable' END AS intake",
     )
-    kept = outlines.locate(distinct_incidents(raw_incidents)).selectExpr(
-        "file_month", "size(features) > 0 AS is_located"
-    )
+    incidents = distinct_incidents(raw_incidents)
+    kept = incidents.selectExpr("file_month", "true AS is_first")
+    located = outlines.located(incidents).selectExpr("file_month", "true AS is_located")
     counts = named(
         file_rows="count(intake)",
         not_aerial="count_if(intake = 'not_aerial')",
         unreadable="count_if(intake = 'unreadable')",
-        repeated="count_if(intake = 'readable') - count(is_located)",
-        unlocated="count_if(NOT is_located)",
-        located="count_if(is_located)",
+        repeated="count_if(intake = 'readable') - count(is_first)",
+        unlocated="count(is_first) - count(is_located)",
+        located="count(is_located)",
     )
-    return union_all([delivered, kept]).groupBy("file_month").agg(*counts)
+    return union_all([delivered, kept, located]).groupBy("file_month").agg(*counts)
 
 
 def story_clusters(incidents: DataFrame) -> DataFrame:
     """Group one day's incidents that share a headline, or an hour and a position."""
-    place = f"concat_ws('|', 'place', string({utc_hour('occurred_at')}), string(lon), string(lat))"
-    items = with_columns(incidents, story=f"lower({trim_column('headline')})").selectExpr(
+    place = f"concat_ws('|', string({utc_hour('occurred_at')}), string(lon), string(lat))"
+    stories = with_columns(incidents, story=f"lower({trim_column('headline')})", place=place)
+    keys = stories.selectExpr(
         "incident_no AS item",
         f"bigint(unix_date({utc_day('occurred_at')})) AS scope",
-        f"if(story != '', array({place}, concat('story|', story)), array({place})) AS keys",
+        "explode(if(story != '', array(place, concat('story|', story)), array(place))) AS key",
     )
-    return cluster_by_shared_keys(items).withColumnRenamed("item", "incident_no")
+    return cluster_by_shared_keys(keys).withColumnRenamed("item", "incident_no")
 
 
 def frequent_places(raw_incidents: DataFrame, share: float = FREQUENT_PLACE_SHARE) -> DataFrame:

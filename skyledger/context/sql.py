@@ -8,7 +8,8 @@ shapes AS (
     SELECT feature_id, name AS oblast, try(CASE geometry ->> 'type'
         WHEN 'Polygon' THEN [(geometry -> 'coordinates')::DOUBLE[][][]]
         WHEN 'MultiPolygon' THEN (geometry -> 'coordinates')::DOUBLE[][][][] END) AS polygons
-    FROM boundaries WHERE admin_level = '4' AND name IS NOT NULL
+    FROM (SELECT * REPLACE (try_cast(geometry AS JSON) AS geometry) FROM boundaries)
+    WHERE admin_level = '4' AND name IS NOT NULL
 ),
 polygons AS (
     SELECT feature_id, oblast, generate_subscripts(polygons, 1)::INT AS polygon_no,

@@ -1,19 +1,22 @@
 """All sources side by side, by day and territory: the table that regional views slice."""
 
+from collections import ChainMap
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyledger.context.alerts import alert_oblast_daily, read_alerts
-from skyledger.context.boundaries import oblast_features, oblast_outlines
-from skyledger.context.incidents import distinct_incidents, incident_oblast_daily
+from skyledger.context.boundaries import oblast_features
+from skyledger.context.tables import DAILY_TABLES
 from skyledger.dashboard.periods import Period, standard_periods
+from skyledger.dashboard.rollups import daily_rollup
 from skyledger.functions.expressions import Sql, named
-from skyledger.operators.aliases import OblastDictionary, alias_table
+from skyledger.operators.aliases import alias_table
 from skyledger.operators.columns import union_all, with_absent_as_null
 from skyledger.register.events import TYPE_COLUMNS
-from skyledger.register.rollups import attacks_per_day, oblast_daily
+from skyledger.session import in_parallel
 from skyledger.sources.scratch import checkpoint_with
 from skyledger.sources.tables import Tables
 
@@ -27,13 +30,10 @@ MEASURES = {
     "alert_minutes": "double",
 }
 
-# The rows that make up each source's span of days.
-_SOURCE_ROWS: dict[str, Sql] = {
-    "attacks": "attack_events IS NOT NULL",
-    "links": "attack_events IS NOT NULL AND oblast IS NOT NULL",
-    "incidents": "incidents IS NOT NULL",
-    "alerts": "alert_count IS NOT NULL",
-}
+_COLUMNS = {"day": "date", "on_map": "boolean", **MEASURES}
+
+# Daily rows, with the first and last day of each source in them.
+_Part = tuple[DataFrame, dict[str, Period]]
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,8 @@ class Activity:
 
     `daily` has a row per `day` and `oblast`, where oblast null is the nation, and the MEASURES,
     each null if its source has no row. Rows without a day list oblasts that are known anyway,
-    such as those `on_map`. `spans` holds the first and last day of each source that has data.
+    such as those `on_map`. `spans` holds the first and last day of `attacks`, of their `links` to
+    oblasts, of `incidents` and of `alerts`, as far as they have data.
     """
 
     daily: DataFrame
@@ -61,28 +62,14 @@ class Activity:
         return standard_periods(self.last_day("attacks"), earliest)
 
 
-def activity_from_sources(tables: Tables, with_alerts: bool = True) -> Activity:
-    """Roll up the register, the raw incidents and the raw alerts in one job."""
-    attacks, links, raw_incidents, boundaries = tables.require(
-        "attacks", "attack_regions", "raw_incidents", "boundaries"
-    )
-    incidents = distinct_incidents(raw_incidents)
-    context = [incident_oblast_daily(incidents, oblast_outlines(boundaries))]
-    if with_alerts:
-        alerts = read_alerts(tables.table("raw_alerts"), OblastDictionary.of(tables))
-        context.append(alert_oblast_daily(alerts))
-    return _combine(
-        attacks_per_day(attacks), oblast_daily(attacks, links), context, _names(tables, boundaries)
-    )
-
-
-def activity_from_snapshot(snapshot: Tables, inputs: Tables) -> Activity:
-    """Use the rollups of a published snapshot. Only the oblast names come from the inputs."""
-    national, by_oblast = snapshot.require("national_daily", "oblast_daily")
-    published = map(snapshot.optional, ("incident_oblast_daily", "alert_oblast_daily"))
-    context = [table for table in published if table is not None]
-    names = _names(inputs, inputs.table_or_empty("boundaries"))
-    return _combine(national, by_oblast, context, names)
+def load_activity(tables: Tables, context: Sequence[str] = ("incidents", "alerts")) -> Activity:
+    """Compute the daily figures of the register and of the context sources, side by side."""
+    parts = {source: partial(_context_part, tables, source) for source in context}
+    parts |= {"register": partial(_register_part, tables), "names": partial(_names_part, tables)}
+    rows, spans = zip(*in_parallel(tables.spark, parts).values())
+    totals = named(**{name: f"sum({name})" for name in MEASURES}, on_map="count(on_map) > 0")
+    daily = with_absent_as_null(union_all(rows), _COLUMNS).groupBy("day", "oblast").agg(*totals)
+    return Activity(daily, dict(ChainMap(*spans)))
 
 
 def with_nation(rows: DataFrame) -> DataFrame:
@@ -91,47 +78,36 @@ def with_nation(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("explode(array(oblast, NULL)) AS oblast", *others)
 
 
-def _combine(
-    national: DataFrame, by_oblast: DataFrame, context: list[DataFrame], names: DataFrame
-) -> Activity:
-    """Put daily rollups side by side.
+def _register_part(tables: Tables) -> _Part:
+    """The nation has rows of its own, since an attack may affect several oblasts or none."""
+    national, by_oblast = (daily_rollup(tables, name) for name in ("national_daily", "oblast_daily"))
+    nation = national.selectExpr("day", "attack_records AS attack_events", *TYPE_COLUMNS.values())
+    return _with_spans(union_all([nation, by_oblast]), attacks="true", links="oblast IS NOT NULL")
 
-    The nation's incidents and alerts are the sums over its oblasts. Its attacks are not, since
-    one attack may affect several oblasts or none. The dictionary's names stand in only if the
-    map has none.
-    """
-    parts = [
-        national.selectExpr("day", "attack_records AS attack_events", *TYPE_COLUMNS.values()),
-        by_oblast,
-        *map(with_nation, context),
-        names,
-    ]
-    totals = named(
-        **{name: f"sum({name})" for name in MEASURES},
-        on_map="count_if(listed_in = 'map') > 0",
-        in_dictionary="count_if(listed_in = 'dictionary') > 0",
-    )
+
+def _context_part(tables: Tables, source: str) -> _Part:
+    rows, spans = _with_spans(daily_rollup(tables, DAILY_TABLES[source]), **{source: "true"})
+    return with_nation(rows), spans
+
+
+def _names_part(tables: Tables) -> _Part:
+    """The oblasts on the map. The dictionary's stand in only if the map names none."""
+    mapped = oblast_features(tables.table_or_empty("boundaries")).where("oblast != ''")
+    if mapped.isEmpty():
+        return alias_table(tables).select("oblast"), {}
+    return mapped.selectExpr("oblast", "true AS on_map"), {}
+
+
+def _with_spans(daily: DataFrame, **sources: Sql) -> _Part:
+    """Compute daily rows once, noting the span of the rows that belong to each source."""
     bounds = {
-        f"{pick}_{source}": f"{pick}(if({rows}, day, NULL))"
-        for source, rows in _SOURCE_ROWS.items()
+        f"{pick}_{source}": f"{pick}(if({belongs}, day, NULL))"
+        for source, belongs in sources.items()
         for pick in ("min", "max")
     }
-    daily, seen = checkpoint_with(
-        with_absent_as_null(union_all(parts), MEASURES).groupBy("day", "oblast").agg(*totals),
-        has_map="bool_or(on_map)",
-        **bounds,
-    )
-    if seen["has_map"]:
-        daily = daily.where("on_map OR NOT in_dictionary")
-    spans = {
+    rows, seen = checkpoint_with(daily, **bounds)
+    return rows, {
         source: Period(source, seen[f"min_{source}"], seen[f"max_{source}"])
-        for source in _SOURCE_ROWS
+        for source in sources
         if seen[f"min_{source}"]
     }
-    return Activity(daily.drop("in_dictionary"), spans)
-
-
-def _names(tables: Tables, boundaries: DataFrame) -> DataFrame:
-    mapped = oblast_features(boundaries).where("oblast != ''")
-    listed = alias_table(tables).selectExpr("oblast", "'dictionary' AS listed_in")
-    return listed.unionByName(mapped.selectExpr("oblast", "'map' AS listed_in"))

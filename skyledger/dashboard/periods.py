@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from skyledger.errors import InvalidInputError
 from skyledger.functions.expressions import Sql, literal, rows_of, struct_of
-from skyledger.functions.times import utc_day
 
 TRAILING_PERIODS = {"last_90": 90, "last_30": 30}
 
@@ -58,11 +57,6 @@ def standard_periods(last_day: date | None, earliest: date = date.min) -> list[P
     return [Period("all", earliest, last_day), *trailing]
 
 
-def latest_attack_day(attacks: DataFrame) -> date | None:
-    """The day that the standard periods end on."""
-    return attacks.selectExpr(utc_day("max(started_at)")).first()[0]
-
-
 def per_period(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Repeat daily rows for each period, with its name, bounds, length and grain.
 

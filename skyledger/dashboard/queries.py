@@ -1,16 +1,15 @@
-"""The dashboard's views as ready-made queries over a folder of tables."""
+"""The dashboard's views as ready-made queries over source tables or a published snapshot."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.context import queries as context
+from skyledger.context.tables import DAILY_TABLES
 from skyledger.dashboard import cards, coverage, interception, overview, regions
-from skyledger.dashboard.activity import Activity, activity_from_sources
-from skyledger.dashboard.periods import Period, latest_attack_day, standard_periods
-from skyledger.functions.times import utc_day
-from skyledger.register import queries as register
+from skyledger.dashboard.activity import Activity, load_activity
+from skyledger.dashboard.periods import Period, standard_periods
+from skyledger.dashboard.rollups import attack_days, daily_rollup, latest_attack_day
 from skyledger.sources.inputs import open_tables, read_tables
 
 # The day that the card feed was last curated, and the hosts that its cards may cite.
@@ -33,19 +32,14 @@ def known_oblasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period that each source covers, and whether it has gone stale."""
-    (attacks,) = read_tables(spark, data_dir, "attacks")
-    return coverage.source_coverage(
-        {
-            "attacks": attacks.selectExpr(f"{utc_day('started_at')} AS day"),
-            "incidents": context.incident_oblast_daily(spark, data_dir),
-            "alerts": context.alert_oblast_daily(spark, data_dir),
-        }
-    )
+    tables = open_tables(spark, data_dir)
+    context = {source: daily_rollup(tables, name) for source, name in DAILY_TABLES.items()}
+    return coverage.source_coverage({"attacks": attack_days(tables), **context})
 
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the register and the incident source agree on each oblast's active days."""
-    return coverage.source_agreement(_activity(spark, data_dir, with_alerts=False))
+    return coverage.source_agreement(_activity(spark, data_dir, ["incidents"]))
 
 
 def period_kpis(
@@ -67,13 +61,14 @@ def activity_trend(spark: SparkSession, data_dir: str, periods: Periods = None)
 
 def event_type_breakdown(spark: SparkSession, data_dir: str, periods: Periods = None) -> DataFrame:
     """The kinds of events that each source recorded, per period and territory."""
-    return overview.event_type_breakdown(_activity(spark, data_dir, with_alerts=False), periods)
+    return overview.event_type_breakdown(_activity(spark, data_dir, ["incidents"]), periods)
 
 
 def alert_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 90 days of alerts by week and weekday, per territory."""
-    last_day = latest_attack_day(*read_tables(spark, data_dir, "attacks"))
-    return overview.alert_calendar(context.alert_oblast_daily(spark, data_dir), last_day)
+    tables = open_tables(spark, data_dir)
+    daily = daily_rollup(tables, DAILY_TABLES["alerts"])
+    return overview.alert_calendar(daily, latest_attack_day(tables))
 
 
 def oblast_consensus(spark: SparkSession, data_dir: str, periods: Periods = None) -> DataFrame:
@@ -105,19 +100,19 @@ def relative_activity_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interception_rates(spark: SparkSession, data_dir: str, periods: Periods = None) -> DataFrame:
     """The claimed interception rate per period, by category and overall."""
-    daily = register.interception_by_type_daily(spark, data_dir)
+    daily = _interceptions(spark, data_dir)
     return interception.interception_rates(daily, periods or _attack_periods(spark, data_dir))
 
 
 def launch_structure(spark: SparkSession, data_dir: str, periods: Periods = None) -> DataFrame:
     """Drones against missiles launched in each period."""
-    daily = register.interception_by_type_daily(spark, data_dir)
+    daily = _interceptions(spark, data_dir)
     return interception.launch_structure(daily, periods or _attack_periods(spark, data_dir))
 
 
 def interception_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launched and intercepted weapons by day, week and month, without gaps."""
-    return interception.interception_trend(register.interception_by_type_daily(spark, data_dir))
+    return interception.interception_trend(_interceptions(spark, data_dir))
 
 
 def card_feed_violations(
@@ -148,12 +143,18 @@ def card_feed_metrics(
     return cards.feed_metrics(_recent_cards(spark, data_dir, snapshot_day))
 
 
-def _activity(spark: SparkSession, data_dir: str, with_alerts: bool = True) -> Activity:
-    return activity_from_sources(open_tables(spark, data_dir), with_alerts)
+def _activity(
+    spark: SparkSession, data_dir: str, context: Sequence[str] = tuple(DAILY_TABLES)
+) -> Activity:
+    return load_activity(open_tables(spark, data_dir), context)
+
+
+def _interceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_rollup(open_tables(spark, data_dir), "interception_by_type_daily")
 
 
 def _attack_periods(spark: SparkSession, data_dir: str) -> list[Period]:
-    return standard_periods(latest_attack_day(*read_tables(spark, data_dir, "attacks")))
+    return standard_periods(latest_attack_day(open_tables(spark, data_dir)))
 
 
 def _recent_cards(

@@ -48,10 +48,10 @@ def first_match(conditions: Mapping[Value, Sql], otherwise: Value = None) -> Sql
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
-def all_matches(conditions: Mapping[Value, Sql]) -> Sql:
-    """The array of all keys whose condition is true, in the given order."""
-    slots = ", ".join(f"if({test}, {literal(key)}, NULL)" for key, test in conditions.items())
-    return f"array_except(array({slots}), array(NULL))"
+def all_matches(conditions: Mapping[str, Sql]) -> Sql:
+    """The array of all names whose condition is true, in the given order."""
+    slots = ", ".join(f"if({test}, {literal(name)}, '')" for name, test in conditions.items())
+    return f"array_remove(array({slots}), '')"
 
 
 def lookup(key: Sql, entries: Mapping[Value, Value]) -> Sql:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from skyledger.functions.expressions import Sql, Value, first_match, literal
 from skyledger.functions.text import matches, trim
 
-_NUMBER = r"^[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
+_NUMBER = r"(?U:^\s*)[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?(?U:\s*\z)"
 
 # The usual spellings. They need no trimming and cannot overflow, so they take a short cut.
 _PLAIN_NUMBER = r"^-?\d{1,18}(?:\.\d*)?\z"
@@ -14,10 +14,11 @@ _PLAIN_WHOLE_NUMBER = r"^-?\d{1,18}(?:\.0*)?\z"
 
 def parse_number(text: Sql) -> Sql:
     """A finite decimal number as a double; null for anything else, such as `~12` or `NaN`."""
-    value = f"try_cast({trim(text)} AS DOUBLE)"
+    # The remainder by infinity keeps a finite number and turns an overflowed one into NaN.
+    finite = f"nanvl(try_cast({trim(text)} AS DOUBLE) % double('Infinity'), NULL)"
     return f"""CASE
-        WHEN {matches(text, _PLAIN_NUMBER)} THEN try_cast({text} AS DOUBLE)
-        WHEN {matches(trim(text), _NUMBER)} AND abs({value}) < double('Infinity') THEN {value}
+        WHEN {matches(text, _PLAIN_NUMBER)} THEN double({text})
+        WHEN {matches(text, _NUMBER)} THEN {finite}
     END"""
 
 
@@ -27,12 +28,12 @@ def is_whole(text: Sql) -> Sql:
     It is decided on the digits, since a double would take `1.00000000000000001` for whole.
     """
     whole, fraction, exponent = (
-        f"regexp_extract({trim(text)}, {literal(_NUMBER)}, {group})" for group in (1, 2, 3)
+        f"regexp_extract({text}, {literal(_NUMBER)}, {group})" for group in (1, 2, 3)
     )
     last_nonzero_digit = f"length(trim(TRAILING '0' FROM concat({whole}, {fraction})))"
     decimal_point = f"length({whole}) + coalesce(try_cast({exponent} AS DOUBLE), 0)"
     return f"""({matches(text, _PLAIN_WHOLE_NUMBER)} OR (
-        {matches(trim(text), _NUMBER)} AND {last_nonzero_digit} <= greatest({decimal_point}, 0)
+        {matches(text, _NUMBER)} AND {last_nonzero_digit} <= greatest({decimal_point}, 0)
     ))"""
 
 
@@ -40,7 +41,7 @@ def parse_count(text: Sql) -> Sql:
     """A whole number as an exact bigint; null if unreadable, fractional or beyond 64 bits."""
     return f"""CASE
         WHEN {matches(text, _PLAIN_WHOLE_NUMBER)}
-            THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
+            THEN bigint(substring_index({text}, '.', 1))
         WHEN {is_whole(text)}
             THEN try_cast(try_cast({trim(text)} AS DECIMAL(38, 0)) AS BIGINT)
     END"""

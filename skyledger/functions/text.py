@@ -25,16 +25,16 @@ def trim(text: Sql) -> Sql:
 
 
 def trim_column(name: str) -> Sql:
-    """`trim` for a stored column, several times faster where both ends are visible ASCII."""
-    ends = [f"substring(CAST({name} AS BINARY), {position}, 1)" for position in (1, -1)]
-    visible = " AND ".join(f"{end} > X'20' AND {end} < X'7F'" for end in ends)
-    return f"if({visible}, {name}, {trim(name)})"
+    """`trim` for a stored column, several times faster for unpadded Latin text."""
+    last_byte = f"substring(CAST({name} AS BINARY), -1, 1)"
+    ends_visibly = f"{last_byte} > X'20' AND {last_byte} < X'7F'"
+    return f"if({_starts_visibly(name)} AND {ends_visibly}, {name}, {trim(name)})"
 
 
 def is_blank(text: Sql) -> Sql:
     """Whether the text is null, empty or only white space."""
     has_content = matches(text, r"(?U)\S")
-    return f"({text} IS NULL OR NOT {has_content})"
+    return f"({text} IS NULL OR NOT ({_starts_visibly(text)} OR {has_content}))"
 
 
 def list_tokens(text: Sql) -> Sql:
@@ -58,7 +58,14 @@ def pipe_entries(text: Sql) -> Sql:
 
 def has_tag(text: Sql, tag: str) -> Sql:
     """Whether one of the pieces between `|` is exactly the tag."""
-    return f"contains(concat('|', {text}, '|'), {literal(f'|{tag}|')})"
+    first, middle, last = map(literal, (f"{tag}|", f"|{tag}|", f"|{tag}"))
+    return f"""({text} = {literal(tag)} OR startswith({text}, {first})
+        OR endswith({text}, {last}) OR contains({text}, {middle}))"""
+
+
+def _starts_visibly(text: Sql) -> Sql:
+    """A quick test that the first character is in a range that has no white space."""
+    return f"({text} >= '!' AND {text} < '~' OR {text} >= '\u00a1' AND {text} < '\u1680')"
 
 
 def _non_blank_items(array: Sql) -> Sql:

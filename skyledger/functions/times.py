@@ -13,29 +13,31 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 GRAINS = ("day", "week", "month")
 
-_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
-_TIME_TEXT = rf"^({_DATE}(?:\z|[ T]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?)?))({_ZONE}?)\z"
+_TIME_TEXT = (
+    r"(?U:^\s*)(?!0000)\d{4}-\d\d-\d\d"
+    r"(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?(?:Z|[+-]\d\d:\d\d)?)?(?U:\s*\z)"
+)
 
-# The usual spellings: unpadded, and complete once the tail of _TEMPLATE is appended.
-_PLAIN_TIME_TEXT = rf"^{_DATE}(?:[ T]\d\d:\d\d(?::\d\d{_ZONE}?+)?+)?+\z"
-_TEMPLATE = "1970-01-01T00:00:00"
+# It is applied to the text plus a Z, which is either its zone or follows the zone it has.
+_TIME_FORMAT = "yyyy-MM-dd[[' ']['T']HH:mm[:ss[.SSSSSS]]]XXX['Z']"
+
+# The usual spellings: unpadded, in UTC and in whole seconds. A plain cast reads them faster.
+_PLAIN_TIME_TEXT = r"^[1-9]\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\+00:00|Z)?)?)?\z"
 
 
 def parse_time(text: Sql) -> Sql:
     """The instant written as `YYYY-MM-DD[ HH:MM[:SS[.f]][zone]]`; null for anything else.
 
-    No time means midnight and no zone means UTC. The pattern settles the spelling; the cast
-    then rejects what is not on the calendar or the clock.
+    No time means midnight and no zone means UTC. The patterns settle the spelling; Spark then
+    rejects what is not on the calendar or the clock.
     """
-    local, zone = (f"regexp_extract({trim(text)}, {literal(_TIME_TEXT)}, {n})" for n in (1, 2))
-    return f"""try_cast(CASE
+    wall_clock = f"try_cast(substring({text}, 1, 19) AS TIMESTAMP_NTZ)"
+    return f"""CASE
         WHEN {matches(text, _PLAIN_TIME_TEXT)}
-            THEN concat({text}, substring('{_TEMPLATE}Z', octet_length({text}) + 1))
-        WHEN {matches(trim(text), _TIME_TEXT)}
-            THEN concat({local}, substring('{_TEMPLATE}', length({local}) + 1),
-                        if({zone} = '', 'Z', {zone}))
-    END AS TIMESTAMP)"""
+            THEN timestamp_seconds(to_unix_timestamp({wall_clock}))
+        WHEN {matches(text, _TIME_TEXT)}
+            THEN try_to_timestamp(concat({trim(text)}, 'Z'), {literal(_TIME_FORMAT)})
+    END"""
 
 
 def epoch_hour(instant: Sql) -> Sql:

@@ -113,7 +113,7 @@ SELECT run_id, priority, position,
        CASE WHEN priority = 100 THEN 'critical' WHEN priority BETWEEN 85 AND 99 THEN 'high'
             WHEN priority BETWEEN 55 AND 75 THEN 'medium' ELSE 'good' END AS level,
        priority NOT IN (99, 95, 92, 68) AS automatic, title,
-       printf(template, CASE priority
+       replace(template, '{{}}', CASE priority
            WHEN 100 THEN trunc(blocking_errors)::BIGINT::VARCHAR
            WHEN 95 THEN round(100 * coalesce(region_coverage_rate, 0), 1)::VARCHAR
            WHEN 92 THEN round(100 * coalesce(recent_region_coverage_90d, 0), 1)::VARCHAR

@@ -47,7 +47,8 @@ class OblastDictionary:
     def with_canonical_name(self, rows: DataFrame, spelling: str, name: str) -> DataFrame:
         """Add the canonical name of a spelling column, recognised or not."""
         if self._entries is not None:
-            return with_columns(rows, **{name: self._canonical_name(trim(spelling))})
+            resolved = f"coalesce({self._oblast_of(trim(spelling))}, {trim(spelling)})"
+            return with_columns(rows, **{name: self._unless_canonical(spelling, resolved)})
         if rows.isStreaming:
             raise InvalidInputError("Raise inline_limit to use this dictionary on a stream")
         keyed = with_columns(rows, _alias=f"lower({trim(spelling)})")
@@ -64,8 +65,8 @@ class OblastDictionary:
             resolved = salted_join(listed, self._mentions_by_join(listed), ["_tokens"], "left")
         else:
             name = f"if({one_of('token', sorted(set(self._entries.values())))}, token, NULL)"
-            oblast = f"coalesce({lookup('lower(token)', self._entries)}, {name})"
-            mention = struct_of(token="token", oblast=oblast)
+            oblast = f"coalesce({self._oblast_of('token')}, {name})"
+            mention = struct_of(token="token", oblast=self._unless_canonical("token", oblast))
             resolved = with_columns(listed, _mentions=f"transform(_tokens, token -> {mention})")
 
         def distinct(field: str, condition: Sql) -> Sql:
@@ -77,8 +78,17 @@ class OblastDictionary:
             f"{distinct('token', 'm.oblast IS NULL')} AS unmapped",
         )
 
-    def _canonical_name(self, trimmed: Sql) -> Sql:
-        return f"coalesce({lookup(f'lower({trimmed})', self._entries)}, {trimmed})"
+    def _oblast_of(self, trimmed: Sql) -> Sql:
+        return lookup(f"lower({trimmed})", self._entries)
+
+    def _unless_canonical(self, spelling: Sql, resolved: Sql) -> Sql:
+        """Skip the costly case folding for the usual spelling, the canonical name itself."""
+        names = sorted(
+            name
+            for name in set(self._entries.values())
+            if name == name.strip() and self._entries.get(name.lower(), name) == name
+        )
+        return f"if({one_of(spelling, names)}, {spelling}, {resolved})"
 
     def _mentions_by_join(self, listed: DataFrame) -> DataFrame:
         """For each distinct token list, its tokens with their recognised names, in order."""

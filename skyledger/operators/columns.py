@@ -8,12 +8,12 @@ from skyledger.functions.expressions import Sql, named, rows_of, struct_of
 from skyledger.sources.schemas import Columns
 
 
-def with_columns(rows: DataFrame, **expressions: Sql) -> DataFrame:
+def with_columns(rows: DataFrame, /, **expressions: Sql) -> DataFrame:
     """Append new columns."""
     return rows.selectExpr("*", *(f"{value} AS `{name}`" for name, value in expressions.items()))
 
 
-def with_parsed(rows: DataFrame, **expressions: Sql) -> DataFrame:
+def with_parsed(rows: DataFrame, /, **expressions: Sql) -> DataFrame:
     """Append costly columns so that they are computed once per row.
 
     Catalyst copies an ordinary column's expression into every later filter on it, which would

@@ -13,49 +13,49 @@ from skyledger.operators.columns import with_columns
 from skyledger.operators.joins import broadcast_if_small, salted_join
 from skyledger.sources.scratch import checkpoint_with, materialize, materialize_with
 
-# The most items that one scope may have and still be clustered inside a single task.
-MAX_TASK_ITEMS = 200_000
+# The most key rows that one scope may have and still be clustered inside a single task.
+MAX_TASK_ROWS = 200_000
 
 
-def cluster_by_shared_keys(items: DataFrame, max_task_items: int = MAX_TASK_ITEMS) -> DataFrame:
+def cluster_by_shared_keys(keys: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """Give every item its `cluster_id`, the cluster's smallest item, and its `cluster_size`.
 
-    `items` has one row per bigint `item`, with a non-null bigint `scope` and a short array of
-    non-null string `keys`. Keys link items only within a scope, such as a day. The scopes are
+    `keys` has a few rows per bigint `item`, each with a string `key` and the item's bigint
+    `scope`; none is null. Keys link items only within a scope, such as a day. The scopes are
     counted first: small ones are clustered inside tasks, and crowded ones by joins across the
     whole cluster. Both ways are exact.
     """
-    items, totals = materialize_with(items.select("item", "scope", "keys"), items="count(*)")
-    if totals["items"] <= max_task_items:
-        return _cluster_in_tasks(items, tasks=1)
+    keys, total = materialize_with(keys.select("item", "scope", "key"), rows="count(*)")
+    if total["rows"] <= max_task_rows:
+        return _cluster_in_tasks(keys, tasks=1)
 
     crowded, in_crowded = checkpoint_with(
-        items.groupBy("scope").count().where(f"count > {max_task_items}"),
-        items="coalesce(sum(count), 0)",
+        keys.groupBy("scope").count().where(f"count > {max_task_rows}"),
+        rows="coalesce(sum(count), 0)",
     )
-    tasks = math.ceil((totals["items"] - in_crowded["items"]) / max_task_items)
-    if not in_crowded["items"]:
-        return _cluster_in_tasks(items, tasks)
+    tasks = math.ceil((total["rows"] - in_crowded["rows"]) / max_task_rows)
+    if not in_crowded["rows"]:
+        return _cluster_in_tasks(keys, tasks)
     crowded = broadcast_if_small(crowded.select("scope"))
-    in_tasks = _cluster_in_tasks(items.join(crowded, "scope", "left_anti"), tasks)
-    return in_tasks.unionByName(_cluster_by_joins(items.join(crowded, "scope", "left_semi")))
+    in_tasks = _cluster_in_tasks(keys.join(crowded, "scope", "left_anti"), tasks)
+    return in_tasks.unionByName(_cluster_by_joins(keys.join(crowded, "scope", "left_semi")))
 
 
-def _cluster_in_tasks(items: DataFrame, tasks: int) -> DataFrame:
+def _cluster_in_tasks(keys: DataFrame, tasks: int) -> DataFrame:
     """Pack small scopes into bundles, and cluster each bundle with array operations."""
 
     # Defined here so that it travels by value and executors need not have the package.
     def cluster_bundle(bundle):
         import numpy as np
         import pyarrow as pa
-        import pyarrow.compute as pc
 
-        bundle = bundle.sort_by("item")
-        ids = bundle["item"].to_numpy()
-        keys = bundle["keys"].cast(pa.large_list(pa.large_string())).combine_chunks()
-        holder = pc.list_parent_indices(keys).to_numpy()
-        key = keys.flatten().dictionary_encode().indices.to_numpy()
-        first_holder = holder[np.unique(key, return_index=True)[1]][key]
+        def numbered(column):
+            return column.combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+
+        ids, holder = np.unique(bundle["item"].to_numpy(), return_inverse=True)
+        key = numbered(bundle["scope"]) << 32 | numbered(bundle["key"].cast(pa.large_string()))
+        _, first_row, key_no = np.unique(key, return_index=True, return_inverse=True)
+        first_holder = holder[first_row][key_no]
 
         root = np.arange(len(ids))
         while not np.array_equal(root[holder], root[first_holder]):
@@ -66,33 +66,30 @@ def _cluster_in_tasks(items: DataFrame, tasks: int) -> DataFrame:
         sizes = np.bincount(root)[root]
         return pa.table({"item": ids, "cluster_id": ids[root], "cluster_size": sizes})
 
-    bundles = max(tasks, items.sparkSession.sparkContext.defaultParallelism) * 4
-    bundled = items.selectExpr(
-        "item",
-        "transform(keys, key -> concat(string(scope), ':', key)) AS keys",
-        f"pmod(xxhash64(scope), {bundles}) AS bundle",
-    )
+    # Several bundles per task even out how they are hashed to partitions.
+    bundles = max(tasks, keys.sparkSession.sparkContext.defaultParallelism) * 8
+    bundled = with_columns(keys, bundle=f"pmod(xxhash64(scope), {bundles})")
     return bundled.groupBy("bundle").applyInArrow(
         cluster_bundle, "item bigint, cluster_id bigint, cluster_size bigint"
     )
 
 
-def _cluster_by_joins(items: DataFrame) -> DataFrame:
+def _cluster_by_joins(keys: DataFrame) -> DataFrame:
     """Cluster scopes of any size; no task ever holds a whole scope, key or cluster."""
-    holders = items.selectExpr("item", "scope", "explode(keys) AS key")
     shared_keys = (
-        holders.groupBy("scope", "key")
+        keys.groupBy("scope", "key")
         .agg(*named(smaller="min(item)", holders="count(*)"))
         .where("holders > 1")
         .drop("holders")
     )
-    links = salted_join(holders, shared_keys, ["scope", "key"])
+    links = salted_join(keys, shared_keys, ["scope", "key"])
     members = connected_components(links.selectExpr("item AS larger", "smaller"))
 
     sizes = members.groupBy("cluster_id").agg(*named(cluster_size="count(*) + 1"))
     labelled = salted_join(members, sizes, ["cluster_id"])
     leaders = (
-        items.select("item")
+        keys.select("item")
+        .distinct()
         .join(members, "item", "left_anti")
         .selectExpr("item", "item AS cluster_id")
         .join(sizes, "cluster_id", "left")

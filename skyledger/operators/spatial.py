@@ -1,8 +1,9 @@
 """Point-in-polygon matching as an equi-join, in plain longitude and latitude.
 
 A point is inside a ring if a ray from it to the east crosses an odd number of edges. Only edges
-at the point's latitude can be crossed, so the outlines are cut into thin latitude bands. Each
-point joins the one row of its band and tests a handful of edges, however detailed the map is.
+at the point's latitude can be crossed, so each feature is cut into strips along thin latitude
+bands, and a point joins the strips of its own band. Most points fall into a strip's core, which
+is known to be inside. The rest test a handful of edges, however detailed the map is.
 """
 
 from pyspark.sql import DataFrame
@@ -10,41 +11,19 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import Sql, literal, named, struct_of
 from skyledger.operators.columns import with_columns
-from skyledger.operators.joins import MAX_BROADCAST_ROWS, has_at_most, salted_join
+from skyledger.operators.joins import MAX_BROADCAST_ROWS, has_at_most
+from skyledger.sources.scratch import checkpoint
 
-BAND_DEGREES = 0.02
-
-# Positive if the point is west of an edge that runs from (x1, y1) up to (x2, y2).
-_WEST_OF_EDGE = "(edge.x2 - edge.x1) * (lat - edge.y1) - (edge.y2 - edge.y1) * (lon - edge.x1)"
-
-# -1 inside the ring, 0 on it and 1 outside: every crossing flips the sign, and touching an
-# edge zeroes it. An edge's upper end does not count as a crossing, so no vertex counts twice.
-_SIDE_OF_RING = f"""aggregate(ring.edges, 1, (side, edge) -> side * CASE
-    WHEN lat < edge.y1 OR lat > edge.y2 OR lon > greatest(edge.x1, edge.x2) THEN 1
-    WHEN lon < least(edge.x1, edge.x2) OR {_WEST_OF_EDGE} > 0 THEN if(lat < edge.y2, -1, 1)
-    WHEN {_WEST_OF_EDGE} = 0 THEN 0
-    ELSE 1
-END)"""
-
-# The outer rings that hold the point strictly inside, and the holes that hold or touch it.
-_RINGS_AT_POINT = f"""filter(_rings, ring ->
-    lon >= ring.west AND lon <= ring.east AND {_SIDE_OF_RING} < if(ring.is_hole, 1, 0)
-)"""
-
-_FEATURES_AT_POINT = """array_distinct(transform(
-    filter(_hits, ring -> NOT exists(_hits, hole -> hole.is_hole
-        AND hole.feature.feature_id = ring.feature.feature_id
-        AND hole.polygon_no = ring.polygon_no)),
-    ring -> ring.feature
-))"""
+BAND_DEGREES = 0.04
 
 
 class OutlineIndex:
     """Outlines prepared for locating points.
 
-    `rings` has one row per closed ring: `feature_id`, `oblast`, `polygon_no`, `ring_no`,
-    `is_hole` and `positions`, an array of `[lon, lat]`. The index is broadcast if it has at
-    most `broadcast_limit` edge entries, and is otherwise joined with its hot bands spread.
+    `rings` has one row per closed ring: `feature_id`, `oblast`, `polygon_no`, `ring_no` (1 for
+    the outer ring) and `positions`, an array of `[lon, lat]`. The index is broadcast if it has
+    at most `broadcast_limit` edges. Beyond that it is joined by shuffle, where adaptive
+    execution splits the bands of crowded places.
     """
 
     def __init__(
@@ -53,53 +32,93 @@ class OutlineIndex:
         band_degrees: float = BAND_DEGREES,
         broadcast_limit: int = MAX_BROADCAST_ROWS,
     ):
-        self._band_degrees = band_degrees
+        self._band_height = literal(band_degrees)
         edges = self._edges_by_band(rings)
-        self._is_small = has_at_most(edges, broadcast_limit)
-        extent = named(
-            west="min(least(edge.x1, edge.x2))",
-            east="max(greatest(edge.x1, edge.x2))",
-            edges="collect_list(edge)",
-        )
-        self._bands = (
-            edges.repartition("_band")
-            .groupBy("_band", "feature", "polygon_no", "ring_no", "is_hole")
-            .agg(*extent)
-            .groupBy("_band")
-            .agg(*named(_rings="collect_list(struct(feature, polygon_no, is_hole, west, east, edges))"))
-        )
+        self._strategy = "broadcast" if has_at_most(edges, broadcast_limit) else "merge"
+        self._strips = self._with_cores(_strips(edges))
+
+    def checkpoint(self) -> None:
+        """Build the index now, for callers that use it in many jobs."""
+        self._strips = checkpoint(self._strips)
 
-    def locate(self, points: DataFrame) -> DataFrame:
-        """Add `features` to rows with `lon` and `lat`: all that hold the point strictly inside.
+    def matches(self, points: DataFrame) -> DataFrame:
+        """One row per point and feature that holds it, with `feature_id` and `oblast`.
 
-        Each is a struct of `feature_id` and `oblast`. A point in a hole or on an outline is not
-        inside, and a point in no feature gets an empty array.
+        Points have `lon` and `lat`. One in a hole or on an outline is not inside.
         """
-        banded = with_columns(points, _band=self._band("lat"))
-        if self._is_small:
-            candidates = banded.join(F.broadcast(self._bands), "_band", "left")
-        else:
-            candidates = salted_join(banded, self._bands, ["_band"], "left")
-        return with_columns(candidates, _hits=_RINGS_AT_POINT).selectExpr(
-            *points.columns, f"coalesce({_FEATURES_AT_POINT}, array()) AS features"
-        )
+        return self._join(points, "inner").select(*points.columns, "feature_id", "oblast")
+
+    def located(self, points: DataFrame) -> DataFrame:
+        """The points that any feature holds, each once."""
+        return self._join(points, "left_semi")
+
+    def _join(self, points: DataFrame, how: str) -> DataFrame:
+        holds_point = f"""
+            {self._band("lat")} = _band AND lon > _west AND lon < _east
+            AND (lon > _core_west AND lon < _core_east OR {_strip_holds("lon", "lat")})
+        """
+        return points.join(self._strips.hint(self._strategy), F.expr(holds_point), how)
 
     def _band(self, lat: Sql) -> Sql:
         """Latitudes beyond the poles share the outermost bands."""
-        return f"floor(greatest(least({lat}, 90D), -90D) / {literal(self._band_degrees)})"
+        return f"floor(greatest(least({lat}, 90D), -90D) / {self._band_height})"
 
     def _edges_by_band(self, rings: DataFrame) -> DataFrame:
+        """Every edge, directed from (x1, y1) up to (x2, y2), once for each band it reaches."""
+
         def edge(low: Sql, high: Sql) -> Sql:
             return struct_of(x1=f"{low}[0]", y1=f"{low}[1]", x2=f"{high}[0]", y2=f"{high}[1]")
 
         starts, ends = (f"slice(positions, {first}, size(positions) - 1)" for first in (1, 2))
         upward = f"if(a[1] <= b[1], {edge('a', 'b')}, {edge('b', 'a')})"
-        edges = rings.selectExpr(
-            "struct(feature_id, oblast) AS feature",
-            "polygon_no",
-            "ring_no",
-            "is_hole",
-            f"explode(zip_with({starts}, {ends}, (a, b) -> {upward})) AS edge",
-        )
+        edges = with_columns(rings, edge=f"explode(zip_with({starts}, {ends}, (a, b) -> {upward}))")
         bands = f"sequence({self._band('edge.y1')}, {self._band('edge.y2')})"
         return with_columns(edges, _band=f"explode({bands})")
+
+    def _with_cores(self, strips: DataFrame) -> DataFrame:
+        """Add the edge-free stretch around each strip's middle, if the middle is inside."""
+        middle = "((_west + _east) / 2)"
+        edges = "flatten(flatten(_polygons).edges)"
+        is_inside = _strip_holds(middle, f"((_band + 0.5D) * {self._band_height})")
+        west, east = "least(e.x1, e.x2)", "greatest(e.x1, e.x2)"
+        core_west = f"array_max(transform({edges}, e -> if({west} <= {middle}, {east}, NULL)))"
+        core_east = f"array_min(transform({edges}, e -> if({east} >= {middle}, {west}, NULL)))"
+        return with_columns(
+            strips, _core_west=f"if({is_inside}, {core_west}, _east)", _core_east=core_east
+        )
+
+
+def _strips(edges: DataFrame) -> DataFrame:
+    """One row per band and feature, with its edges nested by polygon and ring."""
+    strip = ["_band", "feature_id", "oblast"]
+    extent = {"_west": "min(_west)", "_east": "max(_east)", "_edges": "sum(_edges)"}
+    by_ring = named(
+        ring="struct(ring_no = 1 AS is_outer, collect_list(edge) AS edges)",
+        _west="min(least(edge.x1, edge.x2))",
+        _east="max(greatest(edge.x1, edge.x2))",
+        _edges="count(*)",
+    )
+    return (
+        edges.repartition("_band")
+        .groupBy(*strip, "polygon_no", "ring_no")
+        .agg(*by_ring)
+        .groupBy(*strip, "polygon_no")
+        .agg(*named(rings="collect_list(ring)", **extent))
+        .groupBy(*strip)
+        .agg(*named(_polygons="collect_list(rings)", **extent))
+    )
+
+
+def _strip_holds(x: Sql, y: Sql) -> Sql:
+    """Whether some polygon has the point inside its outer ring and outside all its holes."""
+    west_of_edge = f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"
+    # -1 inside the ring, 0 on it and 1 outside: a crossing flips the sign and touching an edge
+    # zeroes it. An edge's upper end is no crossing, so that no vertex counts twice.
+    side = f"""aggregate(ring.edges, 1, (side, e) -> side * CASE
+        WHEN {y} < e.y1 OR {y} > e.y2 OR {x} > greatest(e.x1, e.x2) THEN 1
+        WHEN {x} < least(e.x1, e.x2) OR {west_of_edge} > 0 THEN if({y} < e.y2, -1, 1)
+        WHEN {west_of_edge} = 0 THEN 0
+        ELSE 1
+    END)"""
+    return f"""exists(_polygons, rings -> array_contains(rings.is_outer, true)
+        AND forall(rings, ring -> {side} = if(ring.is_outer, -1, 1)))"""

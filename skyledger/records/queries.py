@@ -11,19 +11,20 @@ from skyledger.sources.inputs import open_tables
 
 def attack_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source record's stable fingerprint and id, with its source link."""
-    return normalize.provenance(_records(spark, data_dir)).select(
+    return normalize.provenance(_records(spark, data_dir, "source_record_hash", "source")).select(
         "attack_id", "record_no", "source_record_hash", "source_event_id", "source_reference"
     )
 
 
 def source_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source records that were delivered more than once."""
-    return normalize.source_duplicates(_records(spark, data_dir))
+    records = _records(spark, data_dir, "source_record_hash", "model", "source")
+    return normalize.source_duplicates(records)
 
 
 def weapon_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's weapon category with its launched and destroyed counts."""
-    return normalize.weapons(_records(spark, data_dir))
+    return normalize.weapons(_records(spark, data_dir, "model", "launched", "destroyed"))
 
 
 def attack_region_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +44,12 @@ def unmapped_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_queue(*_records_with_regions(spark, data_dir))
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_records(open_tables(spark, data_dir).table("raw_attacks"))
+def _records(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    return distinct_records(open_tables(spark, data_dir).table("raw_attacks"), keep)
 
 
 def _records_with_regions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OblastDictionary]:
     tables = open_tables(spark, data_dir)
     dictionary = OblastDictionary.of(tables)
-    records = distinct_records(tables.table("raw_attacks"))
+    records = distinct_records(tables.table("raw_attacks"), normalize.REGION_COLUMNS)
     return normalize.with_regions(records, dictionary), dictionary

@@ -39,16 +39,11 @@ def possible_duplicates(attacks: DataFrame, dictionary: OblastDictionary) -> Dat
 
 def duplicate_clusters(attacks: DataFrame, attack_regions: DataFrame) -> DataFrame:
     """Group attacks of one hour and type that are connected through shared oblasts."""
-    items = (
-        dated_links(attacks.where("attack_type IS NOT NULL"), attack_regions)
-        .groupBy("attack_id", "started_at", "attack_type")
-        .agg(*named(oblasts="collect_list(oblast)"))
-        .selectExpr(
-            "attack_id AS item",
-            f"{epoch_hour('started_at')} AS scope",
-            # In hex, the type cannot contain the separator.
-            "transform(oblasts, oblast -> concat(hex(lower(attack_type)), '|', oblast)) AS keys",
-        )
+    keys = dated_links(attacks.where("attack_type IS NOT NULL"), attack_regions).selectExpr(
+        "attack_id AS item",
+        f"{epoch_hour('started_at')} AS scope",
+        # The length keeps keys apart even where a name contains the separator.
+        "concat_ws('|', string(octet_length(oblast)), oblast, lower(attack_type)) AS key",
     )
-    clusters = cluster_by_shared_keys(items).where("cluster_size > 1")
+    clusters = cluster_by_shared_keys(keys).where("cluster_size > 1")
     return clusters.withColumnRenamed("item", "attack_id")

@@ -38,7 +38,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with(rows: DataFrame, **figures: Sql) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_with(rows: DataFrame, /, **figures: Sql) -> tuple[DataFrame, dict[str, Any]]:
     """`checkpoint`, taking overall aggregates in the same pass."""
     observation = Observation()
     return checkpoint(rows.observe(observation, *named(**figures))), observation.get
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, **figures: Sql) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **figures: Sql) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, taking overall aggregates in the same pass."""
     observation = Observation()
     return materialize(rows.observe(observation, *named(**figures))), observation.get

@@ -43,5 +43,6 @@ def count_incidents(
         counts = incident_oblast_daily(release.added_rows(SEEN_INCIDENTS).drop("day"), outlines)
         release.accumulate(INCIDENT_DAILY, counts, _DAILY_KEY)
 
+    outlines.checkpoint()
     arriving = read_arriving(output.spark, landing, "raw_incidents")
     return publish_batches(arriving, output, add_new, interval)
