@@ -1,6 +1,7 @@
 """CSV files whose columns are known only from each file's own header."""
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -125,12 +126,14 @@ def _converted(text: Sql, kind: str) -> Sql:
 
 def _with_line_order(rows: DataFrame, uris: Sequence[str]) -> DataFrame:
     """Add a number that rises by file name and then by line. It is unique, but has gaps."""
-    listed = [{"file": uri, "file_no": number} for number, uri in enumerate(uris)]
+    # Listings and row metadata spell the slashes after a URI's scheme differently.
+    scheme = "^[^/]*/+"
+    listed = [{"file": re.sub(scheme, "", uri), "file_no": n} for n, uri in enumerate(uris)]
     files = from_documents(rows.sparkSession, listed, {"file": "string", "file_no": "bigint"})
     return (
         rows.selectExpr(
             "*",
-            "_metadata.file_path AS file",
+            f"regexp_replace(_metadata.file_path, '{scheme}', '') AS file",
             f"monotonically_increasing_id() & {2**_POSITION_BITS - 1} AS position",
         )
         .join(broadcast_if_small(files), "file", "left")
