@@ -47,7 +47,8 @@ def read_alerts(raw_alerts: DataFrame, dictionary: OblastDictionary) -> DataFram
 def alert_oblast_daily(alerts: DataFrame) -> DataFrame:
     """Alerts and their minutes per start day and oblast. Overlapping alerts add up."""
     minutes = f"coalesce(sum(double(micros)), 0) / {MICROS_PER_MINUTE}"
-    return alerts.groupBy("day", "oblast").agg(*named(alert_count="count(*)", alert_minutes=minutes))
+    totals = named(alert_count="count(*)", alert_minutes=minutes)
+    return alerts.groupBy("day", "oblast").agg(*totals)
 
 
 def alert_episodes(alerts: DataFrame) -> DataFrame:
@@ -80,7 +81,9 @@ def duration_quantiles(alerts: DataFrame) -> DataFrame:
     sketches = alerts.groupBy("oblast").agg(
         *named(finished="count(micros)", sketch=f"kll_sketch_agg_bigint(micros, {SKETCH_SIZE})")
     )
-    merged = named(alert_count="sum(finished)", sketch=f"kll_merge_agg_bigint(sketch, {SKETCH_SIZE})")
+    merged = named(
+        alert_count="sum(finished)", sketch=f"kll_merge_agg_bigint(sketch, {SKETCH_SIZE})"
+    )
     quantiles = [
         f"kll_sketch_get_quantile_bigint(sketch, {n} / 100) / {MICROS_PER_MINUTE} AS p{n}_minutes"
         for n in DURATION_PERCENTILES

@@ -29,7 +29,8 @@ def oblast_features(boundaries: DataFrame) -> DataFrame:
     check_columns(boundaries.columns, "boundaries")
     if "admin_level" in boundaries.columns:
         boundaries = boundaries.where(f"string(admin_level) = '{OBLAST_LEVEL}'")
-    return boundaries.where("name IS NOT NULL").selectExpr("feature_id", "name AS oblast", "geometry")
+    features = boundaries.where("name IS NOT NULL")
+    return features.selectExpr("feature_id", "name AS oblast", "geometry")
 
 
 def outline_rings(boundaries: DataFrame) -> DataFrame:

@@ -64,9 +64,9 @@ class Activity:
 
 def load_activity(tables: Tables, context: Sequence[str] = ("incidents", "alerts")) -> Activity:
     """Compute the daily figures of the register and of the context sources, side by side."""
-    parts = {source: partial(_context_part, tables, source) for source in context}
-    parts |= {"register": partial(_register_part, tables), "names": partial(_names_part, tables)}
-    rows, spans = zip(*in_parallel(tables.spark, parts).values())
+    parts = [partial(_context_part, tables, source) for source in context]
+    parts += [partial(_register_part, tables), partial(_names_part, tables)]
+    rows, spans = zip(*in_parallel(tables.spark, parts))
     totals = named(**{name: f"sum({name})" for name in MEASURES}, on_map="count(on_map) > 0")
     daily = with_absent_as_null(union_all(rows), _COLUMNS).groupBy("day", "oblast").agg(*totals)
     return Activity(daily, dict(ChainMap(*spans)))
@@ -80,7 +80,8 @@ def with_nation(rows: DataFrame) -> DataFrame:
 
 def _register_part(tables: Tables) -> _Part:
     """The nation has rows of its own, since an attack may affect several oblasts or none."""
-    national, by_oblast = (daily_rollup(tables, name) for name in ("national_daily", "oblast_daily"))
+    national = daily_rollup(tables, "national_daily")
+    by_oblast = daily_rollup(tables, "oblast_daily")
     nation = national.selectExpr("day", "attack_records AS attack_events", *TYPE_COLUMNS.values())
     return _with_spans(union_all([nation, by_oblast]), attacks="true", links="oblast IS NOT NULL")
 

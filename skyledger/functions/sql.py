@@ -65,7 +65,7 @@ def full_days(since: str, until: str) -> str:
 
 
 def canonical(spelling: str) -> str:
-    known = f"SELECT known.oblast FROM oblast_aliases known WHERE known.alias = lower({trimmed(spelling)})"
+    known = f"SELECT k.oblast FROM oblast_aliases k WHERE k.alias = lower({trimmed(spelling)})"
     return f"coalesce(({known}), {trimmed(spelling)})"
 
 

@@ -11,7 +11,8 @@ def _figure(name: str) -> str:
 
 
 def _compare(left: str, operator: str, right: str) -> str:
-    return f"coalesce(NOT isnan({left}) AND NOT isnan({right}) AND {left} {operator} {right}, false)"
+    are_numbers = f"NOT isnan({left}) AND NOT isnan({right})"
+    return f"coalesce({are_numbers} AND {left} {operator} {right}, false)"
 
 
 def _rows(rows) -> str:
@@ -24,7 +25,8 @@ parsed AS (
            {_figure("unmapped_region_rows")}, {_figure("blocking_errors")}, {_figure("warnings")},
            {time_of("latest_source_event_at")} AS latest_event,
            coalesce(status = 'blocked_unverified_outcomes', false) AS blocked,
-           coalesce((quality -> 'model_ready_for_serving')::VARCHAR = 'true', false) AS quality_ready,
+           coalesce((quality -> 'model_ready_for_serving')::VARCHAR = 'true', false)
+               AS quality_ready,
            champion IS NULL OR coalesce(
                {time_of("champion_data_end")} < {time_of("holdout_start")}, false
            ) AS holdout_clean,

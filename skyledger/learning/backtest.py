@@ -35,16 +35,15 @@ def backtest(features: DayTable, folds: int = FOLDS, fold_days: int = FOLD_DAYS)
     whose training set fails its checks, gives no row.
     """
     spark, days = features.rows.sparkSession, len(features.days)
-    tests = {
-        fold: partial(_test_fold, features[:start], features[start : start + fold_days])
+    tests = [
+        partial(_test_fold, fold, features[:start], features[start : start + fold_days])
         for fold, start in enumerate(range(days - folds * fold_days, days, fold_days), start=1)
         if start > 0
-    }
-    rows = [{"fold": fold, **row} for fold, row in in_parallel(spark, tests).items() if row]
-    return from_documents(spark, rows, _COLUMNS)
+    ]
+    return from_documents(spark, [row for row in in_parallel(spark, tests) if row], _COLUMNS)
 
 
-def _test_fold(training: DayTable, window: DayTable) -> Document:
+def _test_fold(fold: int, training: DayTable, window: DayTable) -> Document:
     try:
         model = fit_day_model(training.verified)
     except GateError:
@@ -54,6 +53,7 @@ def _test_fold(training: DayTable, window: DayTable) -> Document:
     if not metrics:
         return {}
     return {
+        "fold": fold,
         "test_start": window.days[0],
         "test_end": window.days[-1],
         "train_rows": model.train_rows,

@@ -25,7 +25,7 @@ def with_parsed(rows: DataFrame, /, **expressions: Sql) -> DataFrame:
 def with_absent_as_null(rows: DataFrame, columns: Columns) -> DataFrame:
     """Append a null column for each of the given ones that the table lacks."""
     present = set(rows.columns)
-    absent = {name: f"CAST(NULL AS {kind})" for name, kind in columns.items() if name not in present}
+    absent = {name: f"CAST(NULL AS {columns[name]})" for name in columns if name not in present}
     return with_columns(rows, **absent) if absent else rows
 
 

@@ -29,8 +29,9 @@ def merge_intervals(intervals: DataFrame, by: str) -> DataFrame:
     )
     next_midnight = utc_midnight("date_add(day, 1)")
     at_edge = f"started_at = {utc_midnight('day')} OR ended_at >= {next_midnight}"
-    stretches = with_columns(_merge_within(starts, by, "day"), inner_day=f"if({at_edge}, NULL, day)")
-    return _merge_within(stretches, by, "inner_day").drop("inner_day")
+    stretches = _merge_within(starts, by, "day")
+    marked = with_columns(stretches, inner_day=f"if({at_edge}, NULL, day)")
+    return _merge_within(marked, by, "inner_day").drop("inner_day")
 
 
 def count_covered(instants: DataFrame, intervals: DataFrame, by: str, instant: str) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.functions.expressions import named
 MAX_BROADCAST_ROWS = 500_000
 
 # A key with more rows than this is hot, and is split into parts of about this size.
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 10_000
 
 # At most this many keys are split. Any other key holds under 1/10,000 of the rows, and is
 # joined like an ordinary one.
@@ -42,8 +42,8 @@ def salted_join(
     key's lookup row is copied to each part. Null keys match each other. Adaptive execution
     cannot do this when the lookup is itself an aggregate on the join key.
 
-    The part follows from the input partition rather than from the row's values: that splits
-    exact copies too, and a retried task still sends every row to the same place.
+    A row's part follows from its values and its input partition. That splits exact copies too,
+    and a retried task still sends every row to the same place.
     """
     hot_keys = (
         rows.groupBy(*keys)
@@ -61,9 +61,10 @@ def salted_join(
         sized = table.join(F.broadcast(hot_keys), _same(keys, "_hot_"), "left")
         return sized.select(*table.columns, *named(_salt=salt))
 
+    row_hash = f"hash(spark_partition_id(), {', '.join(rows.columns)})"
     salted_keys = [*keys, "_salt"]
     renamed = {key: f"_lookup_{key}" for key in salted_keys}
-    left = salted(rows, "spark_partition_id() % coalesce(_parts, 1)")
+    left = salted(rows, f"if(_parts IS NULL, 0, pmod({row_hash}, _parts))")
     right = salted(lookup, "explode(sequence(0, coalesce(_parts, 1) - 1))")
     joined = left.join(
         right.withColumnsRenamed(renamed).hint("merge"), _same(salted_keys, "_lookup_"), how

@@ -224,11 +224,8 @@ def _empty_registry(spark: SparkSession) -> ModelRegistry:
 
 
 def _outcomes_and_readiness(tables: Tables) -> tuple[DayTable, Document]:
-    both = {
-        "outcomes": partial(outcomes_of, tables),
-        "readiness": partial(quality.measure_readiness, tables),
-    }
-    return tuple(in_parallel(tables.spark, both).values())
+    both = [partial(outcomes_of, tables), partial(quality.measure_readiness, tables)]
+    return tuple(in_parallel(tables.spark, both))
 
 
 def _report_batches(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

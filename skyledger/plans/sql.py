@@ -103,5 +103,6 @@ attack_days AS (
     FROM records JOIN mentions USING (record_no) WHERE recognised GROUP BY ALL
 )
 SELECT day, oblast, attack_events, incidents, alert_count
-FROM attack_days FULL JOIN incident_days USING (day, oblast) FULL JOIN alert_days USING (day, oblast)
+FROM attack_days FULL JOIN incident_days USING (day, oblast)
+FULL JOIN alert_days USING (day, oblast)
 """

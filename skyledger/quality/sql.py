@@ -87,7 +87,8 @@ criteria (criterion, value, threshold, passed, complaint) AS (
                || '% of the attacks of the last 90 days have an oblast.'
     FROM labels
     UNION ALL
-    SELECT 'label_lag_days', region_label_lag_days, 14, coalesce(region_label_lag_days <= 14, false),
+    SELECT 'label_lag_days', region_label_lag_days, 14,
+           coalesce(region_label_lag_days <= 14, false),
            coalesce('Oblast labels end ' || region_label_lag_days || ' days before the attacks.',
                     'No dated attack has an oblast, so the freshness of the labels is unknown.')
     FROM labels

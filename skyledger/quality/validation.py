@@ -70,9 +70,10 @@ def validation_errors(attacks: DataFrame) -> DataFrame:
     def finding(rows: DataFrame, error: str, value: Sql = "''", weight: Sql = "1L") -> DataFrame:
         return rows.select(*named(error=literal(error), value=value, weight=weight))
 
+    repeated_ids = group_sizes(attacks, ["attack_id"])
     off_vocabulary = attacks.where(f"NOT {one_of('confidence', CONFIDENCE_LEVELS)}")
     findings = [
-        finding(group_sizes(attacks, ["attack_id"]), "duplicate_attack_id", weight="group_size - 1"),
+        finding(repeated_ids, "duplicate_attack_id", weight="group_size - 1"),
         finding(attacks.where("started_at IS NULL"), "missing_started_at"),
         finding(off_vocabulary, "invalid_confidence", value="confidence"),
     ]
@@ -97,11 +98,11 @@ def constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
             checks.append(_tally(by_name, name, repeated_name="count - 1"))
         for link in declared.foreign_keys:
             if link.parent in tables and link.column in rows.columns:
-                checks.append(_foreign_key_check(rows, name, link, tables[link.parent]))
+                checks.append(_check_parents(rows, name, link, tables[link.parent]))
     return union_all(checks)
 
 
-def _foreign_key_check(rows: DataFrame, name: str, link: ForeignKey, parent: DataFrame) -> DataFrame:
+def _check_parents(rows: DataFrame, name: str, link: ForeignKey, parent: DataFrame) -> DataFrame:
     known = parent.select(link.column).distinct().selectExpr("*", "true AS is_known")
     by_value = rows.groupBy(link.column).count().join(known.hint("merge"), link.column, "left")
     unknown = f"if({link.column} IS NOT NULL AND is_known IS NULL, count, 0)"

@@ -124,7 +124,8 @@ fields AS (
 ),
 faults AS (
     SELECT *, {number_of("raw_value")} AS number, CASE
-        WHEN {blank("raw_value")} THEN CASE WHEN field IN ('time_start', 'source') THEN 'missing' END
+        WHEN {blank("raw_value")}
+            THEN CASE WHEN field IN ('time_start', 'source') THEN 'missing' END
         WHEN field = 'source' THEN NULL
         WHEN field LIKE 'time%' THEN CASE WHEN {time_of("raw_value")} IS NULL THEN 'unreadable' END
         WHEN number IS NULL THEN 'unreadable'

@@ -25,7 +25,9 @@ def casualty_monthly(
     A toll cannot be divided between oblasts, so an attack on none or on several goes under
     oblast null, and a month's rows add up to its national toll. Negative counts are unknown.
     """
-    picks = {toll: f"{pick}(if({count} >= 0, {count}, NULL))" for toll, (pick, count) in TOLLS.items()}
+    picks = {
+        toll: f"{pick}(if({count} >= 0, {count}, NULL))" for toll, (pick, count) in TOLLS.items()
+    }
     tolls = casualties.groupBy("attack_id").agg(*named(**picks))
     only_oblast = attack_regions.groupBy("attack_id").agg(
         *named(oblast="if(min(oblast) = max(oblast), min(oblast), NULL)")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.expressions import named
 from skyledger.functions.times import epoch_hour, utc_day, utc_hour, utc_hour_start
 from skyledger.operators.aliases import OblastDictionary
 from skyledger.operators.components import cluster_by_shared_keys

@@ -30,7 +30,7 @@ def attack_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attacks and reported weapons per day for the whole country."""
-    return rollups.national_daily(*read_tables(spark, data_dir, "attacks", "weapons"))
+    return rollups.national_daily(_daily_totals(spark, data_dir))
 
 
 def oblast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def interception_by_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interception_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many weapon reports enter the interception figures."""
-    return rollups.interception_coverage(*read_tables(spark, data_dir, "attacks", "weapons"))
+    return rollups.interception_coverage(_daily_totals(spark, data_dir))
 
 
 def casualty_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +71,7 @@ def distinct_attack_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.publish("sketches") as release:
         release.write("attack_sketches", sketches)
     return estimate_distinct_attacks(store.table("attack_sketches"))
+
+
+def _daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.daily_totals(*read_tables(spark, data_dir, "attacks", "weapons"))

@@ -31,21 +31,40 @@ TYPE_LABELS = {
 COMPARABLE: Sql = "intercepted_quantity >= 0 AND intercepted_quantity <= quantity"
 
 
-def national_daily(attacks: DataFrame, weapons: DataFrame) -> DataFrame:
-    """Attacks and reported weapons per day for the whole country."""
+def daily_totals(attacks: DataFrame, weapons: DataFrame) -> DataFrame:
+    """Per day: attacks, their reported weapons, and how many of those reports are comparable."""
     check_columns(weapons.columns, "weapons")
-    reported = weapons.groupBy("attack_id").agg(
-        *named(launched="sum(quantity)", intercepted="sum(intercepted_quantity)")
-    )
+    per_attack = {
+        "launched_reported": "sum(quantity)",
+        "intercepted_reported": "sum(intercepted_quantity)",
+        "reports": "count(*)",
+        "comparable_reports": f"count_if({COMPARABLE})",
+    }
+    reported = weapons.groupBy("attack_id").agg(*named(**per_attack))
     totals = named(
         attack_records="count(*)",
-        launched_reported="coalesce(sum(launched), 0)",
-        intercepted_reported="coalesce(sum(intercepted), 0)",
+        **{name: f"coalesce(sum({name}), 0)" for name in per_attack},
         **TYPE_COUNTS,
     )
     return join_on_attack(dated_attacks(attacks), reported, "left").groupBy("day").agg(*totals)
 
 
+def national_daily(totals: DataFrame) -> DataFrame:
+    """Attacks and reported weapons per day for the whole country, from `daily_totals`."""
+    return totals.drop("reports", "comparable_reports")
+
+
+def interception_coverage(totals: DataFrame) -> DataFrame:
+    """How many weapon reports are comparable and how many are left out, from `daily_totals`."""
+    return totals.agg(
+        *named(
+            total_records="coalesce(sum(reports), 0)",
+            comparable_records="coalesce(sum(comparable_reports), 0)",
+            excluded_records="coalesce(sum(reports - comparable_reports), 0)",
+        )
+    )
+
+
 def attacks_per_day(attacks: DataFrame) -> DataFrame:
     """The attack counts of `national_daily`, for views that need no weapons."""
     counts = named(attack_records="count(*)", **TYPE_COUNTS)
@@ -117,18 +136,3 @@ def interception_by_type_daily(attacks: DataFrame, weapons: DataFrame) -> DataFr
         .agg(*totals)
         .where("category IS NOT NULL")
     )
-
-
-def interception_coverage(attacks: DataFrame, weapons: DataFrame) -> DataFrame:
-    """How many weapon reports of dated attacks are comparable, and how many are left out."""
-    check_columns(weapons.columns, "weapons")
-    reported = weapons.groupBy("attack_id").agg(
-        *named(reports="count(*)", comparable=f"count_if({COMPARABLE})")
-    )
-    return join_on_attack(reported, dated_attacks(attacks)).agg(
-        *named(
-            total_records="coalesce(sum(reports), 0)",
-            comparable_records="coalesce(sum(comparable), 0)",
-            excluded_records="coalesce(sum(reports - comparable), 0)",
-        )
-    )

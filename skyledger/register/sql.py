@@ -20,7 +20,9 @@ _BY_TYPE = """
     count(*) FILTER (attack_type = 'guided_bomb') AS guided_bomb_events"""
 
 ATTACK_DAYS = f"""{LINKS},
-attack_days AS (SELECT day, oblast, count(*) AS attack_events, {_BY_TYPE} FROM links GROUP BY ALL)"""
+attack_days AS (
+    SELECT day, oblast, count(*) AS attack_events, {_BY_TYPE} FROM links GROUP BY ALL
+)"""
 
 COMPARABLE = f"""{DATED},
 comparable AS (
@@ -66,7 +68,8 @@ FROM attacks
 POSSIBLE_DUPLICATE_ATTACKS_SQL = f"""
 WITH {KEY_PARTS}
 SELECT attack_id,
-       strftime(hour_start, '%Y-%m-%d %H:00:00+00:00|') || oblast || '|' || attack_type AS event_key,
+       strftime(hour_start, '%Y-%m-%d %H:00:00+00:00|') || oblast || '|' || attack_type
+           AS event_key,
        count(*) OVER (PARTITION BY event_key) AS group_size
 FROM key_parts
 QUALIFY group_size > 1

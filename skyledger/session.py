@@ -1,13 +1,12 @@
 """Session defaults, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 16
@@ -35,17 +34,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def in_parallel(
-    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
-) -> dict[Key, Result]:
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so the tail of one job does not idle the cluster.
 
     The threads inherit the caller's job group and tags. A failure is raised only after all
     actions have ended, so nothing keeps writing behind the caller's back.
     """
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        running = {
-            key: pool.submit(inheritable_thread_target(spark)(action))
-            for key, action in actions.items()
-        }
-    return {key: future.result() for key, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

@@ -85,9 +85,9 @@ def _files_by_header(spark: SparkSession, location: str) -> dict[tuple[str, ...]
         raise MissingInputError(f"No CSV input at {location}")
     listing = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
     paths = sorted(listing.text(escape_glob(location)).inputFiles())
-    headers = in_parallel(spark, {path: partial(_read_header, files, path) for path in paths})
+    headers = in_parallel(spark, [partial(_read_header, files, path) for path in paths])
     layouts = defaultdict(list)
-    for path, header in headers.items():
+    for path, header in zip(paths, headers):
         if header:
             layouts[header].append(path)
     return layouts

@@ -1,9 +1,11 @@
 """Intermediate results that must outlive an executor."""
 
 import tempfile
+import threading
 import uuid
 from functools import cache
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -12,6 +14,8 @@ from skyledger.functions.expressions import Sql, named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
@@ -19,12 +23,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder of its own.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
-            raise SkyledgerError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or _local_folder().name)
-    return context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    with _CHOOSING_FOLDER:
+        current = context.getCheckpointDir()
+        if configured and (current is None or urlparse(configured).path not in current):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not context.master.startswith("local"):
+                raise SkyledgerError(f"Set {CHECKPOINT_SETTING} to a folder that executors share")
+            context.setCheckpointDir(_local_folder().name)
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -27,6 +27,8 @@ from skyledger.sources.documents import Document, as_utc, to_json
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.tables import Tables
 
+RowCounts = dict[str, int]
+
 MARKER = "_RELEASE"
 
 # An upserted table is written whole again once it has this many parts.
@@ -114,10 +116,10 @@ class Release:
         """Replace a table."""
         return self._save(name, rows, StoredTable(rows.schema.jsonValue(), []))
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    def write_all(self, tables: Mapping[str, DataFrame]) -> RowCounts:
         """Replace several tables side by side."""
-        writes = {name: partial(self.write, name, rows) for name, rows in tables.items()}
-        return in_parallel(self._store.spark, writes)
+        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, in_parallel(self._store.spark, writes)))
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, leaving its stored files as they are."""

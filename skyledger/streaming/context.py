@@ -7,10 +7,10 @@ from skyledger.context.alerts import alert_oblast_daily, read_alerts
 from skyledger.context.incidents import INCIDENT_KEY, distinct_incidents, incident_oblast_daily
 from skyledger.functions.times import utc_day
 from skyledger.operators.aliases import OblastDictionary
+from skyledger.operators.history import DAYS, not_yet_stored
 from skyledger.operators.spatial import OutlineIndex
 from skyledger.sources.scratch import materialize_with
 from skyledger.sources.store import Release, Store
-from skyledger.streaming.memory import DAYS, not_yet_stored
 from skyledger.streaming.runner import publish_batches, publish_totals, read_arriving
 
 ALERT_DAILY = "alert_oblast_daily"

@@ -1,14 +1,18 @@
 """Streams of register rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.expressions import named
 from skyledger.operators.aliases import OblastDictionary
 from skyledger.operators.columns import union_all, with_columns
+from skyledger.operators.history import with_ids_of
 from skyledger.register.duplicates import EVENT_KEY_PARTS, event_key_parts
 from skyledger.register.events import TYPE_COLUMNS, dated_attacks, distinct_links, join_on_attack
 from skyledger.register.rollups import count_links
+from skyledger.session import in_parallel
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Release, Store
 from skyledger.streaming.runner import publish_batches, publish_totals, read_arriving
@@ -32,8 +36,11 @@ def count_attacks(landing: str, output: Store, interval: str | None = None) -> S
             "attack_id", "oblast", "is_new AS is_new_link"
         )
         completed = join_on_attack(links, attacks).where("is_new OR is_new_link")
-        release.append(SEEN_FACTS, facts.where("is_new").drop("is_new"))
-        release.accumulate(OBLAST_DAILY, count_links(completed), ["day", "oblast"])
+        writes = [
+            partial(release.append, SEEN_FACTS, facts.where("is_new").drop("is_new")),
+            partial(release.accumulate, OBLAST_DAILY, count_links(completed), ["day", "oblast"]),
+        ]
+        in_parallel(output.spark, writes)
 
     attacks = read_arriving(output.spark, landing, "attacks")
     links = read_arriving(output.spark, landing, "attack_regions")
@@ -66,7 +73,7 @@ def _facts_of_touched_attacks(batch: DataFrame, stored: DataFrame | None) -> Dat
     facts = with_columns(arrived, is_new="true")
     if stored is None:
         return facts
-    touched = stored.join(batch.select("attack_id").distinct(), "attack_id", "left_semi")
+    touched = with_ids_of(stored, batch, "attack_id")
     return (
         facts.unionByName(with_columns(touched, is_new="false"))
         .groupBy(*arrived.columns)

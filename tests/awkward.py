@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from tests.helpers import ALIASES, COAST, NORTH, box, feature, utc
 
 OBLASTS = [NORTH, NORTH, COAST, "Hills", "hills", "Ｚone", "😀", "", None]
-SPELLINGS = [*OBLASTS, "north", " NORTH ", "ПІВНІЧНА", "nord", "coas", "Port O'Vel", " "]
+SPELLINGS = [*OBLASTS, "north", " NORTH\xa0", "ПІВНІЧНА", "nord", "coas", "Port O'Vel", "\u2003"]
 TYPES = ["uav", "uav", "missile", "guided_bomb", "UAV", " uav", "combined", "", None]
 BAD_TIMES = [None, "", "soon", "2025-02-30", "2025-12-01 24:00", "2025-12-1", "2025-12-01Z"]
 NUMBERS = ["0", "3", "7.0", " 12\t", "-2", "-0", "2.5", "1e2", "+4", ".5", "5."]
@@ -50,7 +50,7 @@ def awkward_tables(seed):
         spellings = [
             f"{moment:%Y-%m-%d %H:%M}",
             f"{moment:%Y-%m-%dT%H:%M:%S}Z",
-            f" {moment:%Y-%m-%d %H:%M:%S}.0\n",
+            f"\xa0{moment:%Y-%m-%d %H:%M:%S}.0\n",
             f"{moment + timedelta(hours=2):%Y-%m-%dT%H:%M}+02:00",
             f"{moment - timedelta(minutes=210):%Y-%m-%d %H:%M:%S}.000001-03:30",
             f"{moment:%Y-%m-%d}",
@@ -63,7 +63,7 @@ def awkward_tables(seed):
     def list_text():
         names = some(SPELLINGS, 4)
         quoted = ", ".join(f'"{name}"' if "'" in name else f"'{name}'" for name in names)
-        joined = pick([", ", " and ", "\tand ", " And "]).join(names)
+        joined = pick([", ", " and ", "\tand\xa0", " And "]).join(names)
         return pick([f"[{quoted}]", f" [{quoted},] ", f"[{quoted}", joined, "{}", None])
 
     def with_repeats(make_row, count):
@@ -166,7 +166,7 @@ def awkward_tables(seed):
             "oblast": pick(OBLASTS),
             "day": time_text(midnight),
             "observed_complete": pick([True] * 8 + [False, None]),
-            "source_reference": pick(["audit"] * 8 + [" ", None]),
+            "source_reference": pick(["audit"] * 8 + ["\xa0", None]),
         }
 
     downloads = [date(2024, 12, 31), date(2025, 1, 1), date(2025, 11, 3), date(2026, 1, 5)]

@@ -30,19 +30,19 @@ def test_a_literal_is_read_back_unchanged(spark, value):
 def test_trim_strips_every_unicode_space_from_the_ends_only(check, trim):
     padded = {f"{space}a b": "a b" for space in text.WHITE_SPACE}
     padded |= {f"Ї{space}": "Ї" for space in text.WHITE_SPACE}
-    check(trim, padded | {"": "", " ": "", None: None, "​x": "​x", "Р": "Р"})
+    check(trim, padded | {"": "", " ": "", None: None, "\u200bx": "\u200bx", "Р": "Р"})
 
 
 def test_blank_means_null_or_only_white_space(check):
     spaces = dict.fromkeys([*text.WHITE_SPACE, "", None], True)
-    check(text.is_blank, spaces | dict.fromkeys(["a", " a", "~", "😀", "​"], False))
+    check(text.is_blank, spaces | dict.fromkeys(["a", " a", "~", "😀", "\u200b"], False))
 
 
 def test_list_tokens(check):
     expected = {
         "['a', \"b'c\" , ' d ',]": ["a", "b'c", "d"],
         "['a, b', 'c and d', '']": ["a, b", "c and d"],
-        "a and b,c and\td, and e": ["a", "b", "c", "d", "e"],
+        "a and b,c\u00a0and\td, and e": ["a", "b", "c", "d", "e"],
         "Sandy And band": ["Sandy And band"],
         "['a', 'b'": ["['a'", "'b'"],
         "[a, b]": ["[a", "b]"],
@@ -67,7 +67,7 @@ def test_pipe_entries_and_tags(check):
 def test_parse_time_reads_every_allowed_spelling(check):
     expected = {
         "2025-01-03": utc("2025-01-03"),
-        "\t2025-01-03 ": utc("2025-01-03"),
+        "\t2025-01-03\u00a0": utc("2025-01-03"),
         "2025-01-01 20:00": utc("2025-01-01 20:00"),
         "2025-01-01T20:00Z": utc("2025-01-01 20:00"),
         "2025-01-01 00:30+02:00": utc("2024-12-31 22:30"),
@@ -94,8 +94,8 @@ def test_parse_time_refuses_everything_else(check):
 
 def test_parse_number(check):
     readable = {"7": 7.0, " -7.50\t": -7.5, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01, "1e300": 1e300}
-    refused = ["~12", "3-5", "1,200", "NaN", "Infinity", "1e999", "7d", "0x1p3", ".", "e5", "", None]
-    check(numbers.parse_number, readable | dict.fromkeys(refused))
+    refused = ["~12", "3-5", "1,200", "NaN", "Infinity", "1e999", "7d", "0x1p3", ".", "e5", ""]
+    check(numbers.parse_number, readable | dict.fromkeys([*refused, None]))
 
 
 def test_parse_count_is_exact_to_64_bits(check):
@@ -128,7 +128,8 @@ def test_chart_weeks_end_on_monday_and_calendar_weeks_start_on_it(check):
 
 def test_age_counts_full_days_and_is_never_negative(check):
     ages = {utc("2025-01-08"): 2, utc("2025-01-08 00:00:01"): 1, utc("2025-02-01"): 0, None: None}
-    check(lambda value: times.age_in_days(value, "TIMESTAMP'2025-01-10 00:00:00Z'"), ages, "timestamp")
+    until = "TIMESTAMP'2025-01-10 00:00:00Z'"
+    check(lambda value: times.age_in_days(value, until), ages, "timestamp")
 
 
 def test_local_time_follows_summer_time(check):

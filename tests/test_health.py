@@ -37,7 +37,7 @@ def run(run_id, quality=GOOD_QUALITY, **values):
 
 def test_every_reason_in_order_of_precedence(table):
     cases = [
-        ("holdout_seen", {"champion": model(0.3), "champion_data_end": "2024-11-01", "quality": {}}),
+        ("holdout_seen", {"champion": model(0.3), "holdout_start": "2024-10-31", "quality": {}}),
         ("holdout_seen", {"champion": model(0.3), "champion_data_end": None}),
         ("quality_gate", {"quality": {"model_ready_for_serving": "true"}, "candidate": model(0.9)}),
         ("baseline_brier", {"candidate": model(0.25, 0.9)}),

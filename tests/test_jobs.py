@@ -73,8 +73,8 @@ def test_the_weekly_chain_goes_on_after_a_stop(spark, raw_files, tmp_path, monke
         patched.setattr(learning, "run_learning_cycle", lose_connection)
         weekly.run_weekly_refresh(inputs, outputs, RUN_AT)
     assert weekly.run_weekly_refresh(inputs, outputs, RUN_AT) == ["learning", "snapshot"]
-    again = command(f"refresh --input {raw_files} --output {tmp_path}/out --run-at 2025-01-06T12:00")
-    assert json.loads(again)["stages_run"] == []
+    again = f"refresh --input {raw_files} --output {tmp_path}/out --run-at 2025-01-06T12:00"
+    assert json.loads(command(again))["stages_run"] == []
 
     assert rows(weekly.published_activity(outputs.snapshot)) == [
         (day(1), NORTH, 1, 1, None),
@@ -148,4 +148,5 @@ def test_a_stream_works_off_its_landing_folder(spark, tmp_path, command):
     write_tables(tmp_path / "in", oblast_aliases=helpers.ALIASES)
     write_tables(tmp_path / "in" / "raw_alerts", raw_alerts=[helpers.alert("north", "2025-01-01")])
     command(f"stream alert-daily --input {tmp_path}/in --output {tmp_path}/out")
-    assert rows(Store(spark, tmp_path / "out").table("alert_oblast_daily")) == [(day(1), NORTH, 1, 0)]
+    daily = Store(spark, tmp_path / "out").table("alert_oblast_daily")
+    assert rows(daily) == [(day(1), NORTH, 1, 0)]

@@ -22,7 +22,8 @@ READY = {"model_ready_for_serving": True, "model_readiness_reasons": []}
 
 
 def certificate(oblast, number):
-    return dict(oblast=oblast, day=str(day(number)), observed_complete=True, source_reference="audit")
+    sound = {"observed_complete": True, "source_reference": "audit"}
+    return {"oblast": oblast, "day": str(day(number)), **sound}
 
 
 def outcomes_of(table, events, certified=()):
@@ -76,7 +77,8 @@ def test_a_quiet_day_is_unknown_unless_certified_and_features_lag(table):
 
 def test_the_split_is_chronological(spark):
     cells = [(oblast, day(2 * n), 0) for oblast in "AB" for n in range(1, 21)]
-    stored = features.DayTable.of(frame(spark, "oblast string, day date, target_next_24h int", cells))
+    schema = "oblast string, day date, target_next_24h int"
+    stored = features.DayTable.of(frame(spark, schema, cells))
     training, holdout = stored.split(0.3)
     assert (training.days[-1], holdout.days[0], holdout.rows.count()) == (day(28), day(30), 12)
     assert rows(features.split_assignment(stored[:9])) == []
@@ -103,7 +105,8 @@ def test_metrics_with_ties_one_class_and_unknown_outcomes(spark):
     assert compare_models(scored, {"model": "score"}) == {"model": pytest.approx(expected)}
 
     quiet = compare_models(scored.where("target_next_24h = 0"), {"model": "0.2D"})["model"]
-    assert (quiet["average_precision"], quiet["roc_auc"], quiet["balanced_accuracy"]) == (None, None, 1)
+    assert (quiet["average_precision"], quiet["roc_auc"]) == (None, None)
+    assert quiet["balanced_accuracy"] == 1
 
     with pytest.raises(PySparkException, match="unverified outcome"):
         compare_models(frame(spark, "target_next_24h int", [(None,)]), {"model": "0.2D"})
@@ -126,12 +129,14 @@ def test_a_saved_model_scores_as_before(audited, model, registry, store):
 
     assert registry.load("champion") == model
     newest = model.score(features.with_history(audited)[-1:].rows)
-    assert rows(scores, "oblast", "day", "probability") == rows(newest, "oblast", "day", "probability")
+    columns = ("oblast", "day", "probability")
+    assert rows(scores, *columns) == rows(newest, *columns)
 
 
 def test_the_first_good_model_is_promoted_and_an_equal_one_is_not(audited, registry, store):
     first = learning.run_learning_cycle(audited, READY, store, registry, noon(300))
-    assert (first["status"], first["reason"], first["model_ready"]) == ("trained", "no_champion", True)
+    assert (first["status"], first["reason"]) == ("trained", "no_champion")
+    assert first["model_ready"]
     assert learning.run_learning_cycle(audited, READY, store, registry, noon(300)) == first
 
     second = learning.run_learning_cycle(audited, READY, store, registry, noon(307))

@@ -78,7 +78,9 @@ def test_validation_lists_errors_or_only_the_missing_columns(table):
 def test_constraints_cover_the_optional_tables_of_the_model(spark):
     places = [(1, NORTH, None, None), (2, NORTH, None, None), (2, None, "a", "b")]
     tables = {
-        "geography": frame(spark, "geo_id long, oblast string, raion string, settlement string", places),
+        "geography": frame(
+            spark, "geo_id long, oblast string, raion string, settlement string", places
+        ),
         "attack_regions": frame(
             spark, "attack_id long, oblast string, geo_id long", [(1, NORTH, 3), (2, NORTH, None)]
         ),
@@ -102,7 +104,8 @@ def test_only_sound_certificates_vouch_for_a_day(table):
         {**sound, "day": "2025-01-04", "source_reference": " "},
     )
     assert rows(certificates.certified_days(audited)) == [(NORTH, day(1))]
-    with pytest.raises(InvalidInputError, match="1 incomplete, 1 invalid_day, 1 no_ref.*2 repeated"):
+    problems = "1 incomplete, 1 invalid_day, 1 no_reference, 2 repeated"
+    with pytest.raises(InvalidInputError, match=problems):
         certificates.require_sound_certificates(audited)
     certificates.require_sound_certificates(audited.where("day = '2025-01-01'"))
     with pytest.raises(InvalidInputError, match="observed_complete"):

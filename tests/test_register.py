@@ -12,7 +12,9 @@ from tests.helpers import COAST, NORTH, attack, day, frame, link, noon, rows, ru
 
 
 def test_cleaning_tidies_text_once_and_invents_nothing(spark, dictionary):
-    schema = "attack_id long, started_at string, oblast string, attack_type string, confidence string"
+    schema = (
+        "attack_id long, started_at string, oblast string, attack_type string, confidence string"
+    )
     dirty = [(1, "2025-01-01 10:00", " North ", " UAV ", " GUESS"), (2, "?", None, "", None)]
     cleaned = clean_attacks(frame(spark, schema, dirty), dictionary)
     assert rows(cleaned) == [
@@ -37,7 +39,8 @@ def test_possible_duplicates_are_flagged_by_hour_oblast_and_type(table, dictiona
 
 
 def test_duplicate_clusters_follow_multi_oblast_reports(table):
-    attacks = table("attacks", *(attack(n, noon(1)) for n in (1, 2, 3)), attack(4, noon(1), "missile"))
+    drones = [attack(n, noon(1)) for n in (1, 2, 3)]
+    attacks = table("attacks", *drones, attack(4, noon(1), "missile"))
     links = [link(1, NORTH), link(2, COAST), link(3, NORTH), link(3, COAST), link(4, NORTH)]
     clusters = duplicate_clusters(attacks, table("attack_regions", *links))
     assert rows(clusters) == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
@@ -49,7 +52,7 @@ def test_neither_reloads_nor_links_multiply_counts(table):
     links = [link(1, NORTH), link(1, NORTH), link(1, COAST), link(2, NORTH), link(3, NORTH)]
     weapons = table("weapons", weapon(1, 10, 7), weapon(1, 3, None), weapon(3, 99, 99))
 
-    assert rows(rollups.national_daily(attacks, weapons)) == [
+    assert rows(rollups.national_daily(rollups.daily_totals(attacks, weapons))) == [
         (day(1), 1, 13, 7, 1, 0, 0),
         (day(2), 1, 0, 0, 0, 1, 0),
     ]
@@ -68,7 +71,8 @@ def test_only_consistent_pairs_enter_interception_figures(table):
         (day(1), "missile", 3, 2, 1, 1),
         (day(1), "uav", 25, 10, 15, 1),
     ]
-    assert rows(rollups.interception_coverage(attacks, weapons)) == [(4, 2, 2)]
+    totals = rollups.daily_totals(attacks, weapons)
+    assert rows(rollups.interception_coverage(totals)) == [(4, 2, 2)]
     without_categories = rollups.interception_by_type_daily(attacks, weapons.drop("category"))
     assert rows(without_categories, "category", "launched") == [("uav", 28)]
 
@@ -86,8 +90,9 @@ def test_a_toll_counts_once_and_stays_a_range(table):
 
 
 def test_distinct_estimates_are_close_to_exact_counts(spark, data_dir):
-    estimates = rows(queries.distinct_attack_estimates(spark, str(data_dir / "sf0.1")))
-    exact = {(r["oblast"], r["month"]): r for r in run_sql(EXACT_DISTINCT_ATTACKS_SQL, data_dir / "sf0.1")}
+    sample = data_dir / "sf0.1"
+    estimates = rows(queries.distinct_attack_estimates(spark, str(sample)))
+    exact = {(r["oblast"], r["month"]): r for r in run_sql(EXACT_DISTINCT_ATTACKS_SQL, sample)}
     assert len(estimates) == len(exact)
     for oblast, month, links, distinct in estimates:
         assert links == exact[oblast, month]["links"]

@@ -18,7 +18,7 @@ from skyledger.sources.inputs import open_tables, read_tables
 from skyledger.sources.scratch import shared_folder
 from tests.helpers import box, day, frame, raw_attack, rows, utc, write_tables
 
-# Made-up values that tend to break CSV round trips.
+# Made-up values that CSV writers and readers tend to change.
 HARD_TEXTS = [None, "", " ", " a\t", 'a,"b"', '""', "\\", 'x\\"', "a\nb", "a\r\nb\r", "null", "Ї😀"]
 
 
@@ -101,7 +101,7 @@ def test_monthly_incident_files_are_deduplicated_in_file_order(spark, tmp_path):
 
 
 def test_register_tables_can_come_as_csv(spark, tmp_path):
-    (tmp_path / "attacks.csv").write_text("attack_id,started_at\n7,2025-01-01 20:00:00+00:00\n8,?\n")
+    (tmp_path / "attacks.csv").write_text("attack_id,started_at\n7,2025-01-01 20:00+00:00\n8,?\n")
     (attacks,) = read_tables(spark, tmp_path, "attacks")
     assert rows(attacks, "attack_id", "started_at") == [(7, utc("2025-01-01 20:00")), (8, None)]
 

@@ -44,7 +44,7 @@ def forget_last_commit(store):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def test_alert_totals_survive_a_replay_and_take_very_late_files(landing, deliver, store, dictionary):
+def test_alert_totals_survive_a_replay_and_take_late_files(landing, deliver, store, dictionary):
     report = alert("north", "2025-01-01 10:00", "2025-01-01 10:30")
     deliver(raw_alerts=[report, alert("north", "2025-12-01")])
     context.count_alerts(landing, store, dictionary).awaitTermination()
@@ -53,7 +53,8 @@ def test_alert_totals_survive_a_replay_and_take_very_late_files(landing, deliver
     deliver(raw_alerts=[report], modified=noon(1).timestamp())
     context.count_alerts(landing, store, dictionary).awaitTermination()
 
-    assert rows(store.table(context.ALERT_DAILY)) == [(day(1), NORTH, 2, 60), (day(335), NORTH, 1, 0)]
+    totals = rows(store.table(context.ALERT_DAILY))
+    assert totals == [(day(1), NORTH, 2, 60), (day(335), NORTH, 1, 0)]
     assert len(store.releases()) == 2
 
 
@@ -68,7 +69,7 @@ def test_a_record_is_stored_once_however_often_it_comes(landing, deliver, store,
     assert rows(store.table(records.QUARANTINE), "time_start", "deliveries") == [("?", 2)]
 
 
-def test_a_running_stream_adds_up_a_download_that_comes_in_parts(landing, deliver, store, dictionary):
+def test_a_running_stream_adds_up_the_parts_of_a_download(landing, deliver, store, dictionary):
     deliver(raw_attacks=[raw_attack(fetched_on=day(20), affected_region="north, south")])
     stream = records.watch_intake(landing, store, dictionary, interval="100 milliseconds")
     try:
@@ -84,7 +85,8 @@ def test_a_running_stream_adds_up_a_download_that_comes_in_parts(landing, delive
 def test_a_batch_that_fails_halfway_loses_and_doubles_nothing(
     landing, deliver, store, table, monkeypatch
 ):
-    outlines = oblast_outlines(table("boundaries", helpers.feature(1, NORTH, [helpers.box(0, 0, 4, 4)])))
+    north = helpers.feature(1, NORTH, [helpers.box(0, 0, 4, 4)])
+    outlines = oblast_outlines(table("boundaries", north))
     deliver(raw_incidents=[helpers.raw_incident()])
     context.count_incidents(landing, store, outlines).awaitTermination()
 
