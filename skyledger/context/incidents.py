@@ -25,7 +25,6 @@ _IS_AERIAL: Sql = " OR ".join(has_tag("event_type", tag) for tag in AERIAL_TAGS)
 
 def aerial_reports(raw_incidents: DataFrame) -> DataFrame:
     """The reports with an aerial tag and a readable time and position, repeats included."""
-    check_columns(raw_incidents.columns, "raw_incidents")
     aerial = raw_incidents.where(_IS_AERIAL)
     parsed = with_parsed(
         aerial.withColumnsRenamed({"lon": "lon_text", "lat": "lat_text"}),
@@ -38,15 +37,19 @@ def aerial_reports(raw_incidents: DataFrame) -> DataFrame:
 
 def distinct_incidents(raw_incidents: DataFrame) -> DataFrame:
     """The first report of every aerial incident, typed, with a flag per tag."""
+    check_columns(raw_incidents.columns, "raw_incidents")
     first_report = named(
         incident_no="min(incident_no)",
         place_name="min_by(place_name, incident_no)",
         file_month="min_by(file_month, incident_no)",
     )
-    return with_columns(
-        aerial_reports(raw_incidents).groupBy(*INCIDENT_KEY).agg(*first_report),
-        **{f"is_{tag}": has_tag("event_type", tag) for tag in AERIAL_TAGS},
-    )
+    return with_tag_flags(aerial_reports(raw_incidents).groupBy(*INCIDENT_KEY).agg(*first_report))
+
+
+def with_tag_flags(incidents: DataFrame) -> DataFrame:
+    """Add `is_uav` and `is_airstrike`; both may be true."""
+    flags = {f"is_{tag}": has_tag("event_type", tag) for tag in AERIAL_TAGS}
+    return with_columns(incidents, **flags)
 
 
 def incident_matches(incidents: DataFrame, outlines: OutlineIndex) -> DataFrame:
@@ -72,18 +75,22 @@ def intake_audit(raw_incidents: DataFrame, outlines: OutlineIndex) -> DataFrame:
         f"CASE WHEN NOT {holds(_IS_AERIAL)} THEN 'not_aerial'"
         f" WHEN {is_readable} THEN 'readable' ELSE 'unreadable' END AS intake",
     )
-    incidents = distinct_incidents(raw_incidents)
-    kept = incidents.selectExpr("file_month", "true AS is_first")
-    located = outlines.located(incidents).selectExpr("file_month", "true AS is_located")
+    # The incidents are still partitioned by their key, so regrouping by it needs no shuffle.
+    kept = (
+        outlines.matches(distinct_incidents(raw_incidents), keep_unmatched=True)
+        .groupBy(*INCIDENT_KEY, "file_month")
+        .agg(*named(is_located="count(oblast) > 0"))
+        .select("file_month", "is_located")
+    )
     counts = named(
         file_rows="count(intake)",
         not_aerial="count_if(intake = 'not_aerial')",
         unreadable="count_if(intake = 'unreadable')",
-        repeated="count_if(intake = 'readable') - count(is_first)",
-        unlocated="count(is_first) - count(is_located)",
-        located="count(is_located)",
+        repeated="count_if(intake = 'readable') - count(is_located)",
+        unlocated="count_if(NOT is_located)",
+        located="count_if(is_located)",
     )
-    return union_all([delivered, kept, located]).groupBy("file_month").agg(*counts)
+    return union_all([delivered, kept]).groupBy("file_month").agg(*counts)
 
 
 def story_clusters(incidents: DataFrame) -> DataFrame:

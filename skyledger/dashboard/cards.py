@@ -11,8 +11,8 @@ from skyledger.functions.expressions import Sql, all_matches, between, holds, li
 from skyledger.functions.text import is_blank, matches, pipe_entries
 from skyledger.functions.times import parse_time, utc_day
 from skyledger.operators.columns import union_all, with_columns, with_parsed
-from skyledger.operators.joins import rows_with_repeated_key
 from skyledger.operators.ranking import top_per_group
+from skyledger.operators.skew import rows_with_repeated_key
 from skyledger.sources.schemas import check_columns
 
 FEED_DAYS = 30

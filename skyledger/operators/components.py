@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import named
 from skyledger.operators.columns import with_columns
-from skyledger.operators.joins import broadcast_if_small, salted_join
+from skyledger.operators.joins import broadcast_if_small
+from skyledger.operators.skew import salted_join, with_group_figures
 from skyledger.sources.scratch import checkpoint_with, materialize, materialize_with
 
 # The most key rows that one scope may have and still be clustered inside a single task.
@@ -75,27 +76,19 @@ def _cluster_in_tasks(keys: DataFrame, tasks: int) -> DataFrame:
 
 
 def _cluster_by_joins(keys: DataFrame) -> DataFrame:
-    """Cluster scopes of any size; no task ever holds a whole scope, key or cluster."""
-    shared_keys = (
-        keys.groupBy("scope", "key")
-        .agg(*named(smaller="min(item)", holders="count(*)"))
-        .where("holders > 1")
-        .drop("holders")
-    )
-    links = salted_join(keys, shared_keys, ["scope", "key"])
-    members = connected_components(links.selectExpr("item AS larger", "smaller"))
-
-    sizes = members.groupBy("cluster_id").agg(*named(cluster_size="count(*) + 1"))
-    labelled = salted_join(members, sizes, ["cluster_id"])
-    leaders = (
-        keys.select("item")
-        .distinct()
-        .join(members, "item", "left_anti")
-        .selectExpr("item", "item AS cluster_id")
-        .join(sizes, "cluster_id", "left")
-        .selectExpr("item", "cluster_id", "coalesce(cluster_size, 1) AS cluster_size")
-    )
-    return leaders.unionByName(labelled)
+    """Cluster scopes of any size; no task ever holds a whole scope, key or cluster.
+
+    Each key's smallest item leads it, and each item is anchored to its smallest leader. Only
+    the leaders enter the iteration; all other items follow their anchor afterwards.
+    """
+    led = with_group_figures(keys, ["scope", "key"], leader="min(item)")
+    anchor = "min(leader) OVER (PARTITION BY item) AS anchor"
+    anchored = materialize(led.selectExpr("item", "leader", anchor).distinct())
+    roots = connected_components(anchored.selectExpr("leader AS larger", "anchor AS smaller"))
+    items = anchored.where("leader = anchor").drop("leader")
+    followed = salted_join(items, roots.withColumnRenamed("item", "anchor"), ["anchor"], "left")
+    labelled = followed.selectExpr("item", "coalesce(cluster_id, anchor) AS cluster_id")
+    return with_group_figures(materialize(labelled), ["cluster_id"], cluster_size="count(*)")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -116,25 +109,24 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("larger > smaller").distinct())
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("larger").agg(*named(lowest="min(smaller)"))
-
-
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the lowest of them."""
-    joined = salted_join(edges, _lowest_neighbours(edges), ["larger"])
-    return joined.selectExpr("if(smaller = lowest, larger, smaller) AS larger", "lowest AS smaller")
+    stars = with_group_figures(edges, ["larger"], lowest="min(smaller)")
+    return stars.selectExpr("if(smaller = lowest, larger, smaller) AS larger", "lowest AS smaller")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Tie each node's larger neighbours to its lowest neighbour, or to itself if it has none."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("larger", "smaller")
-    joined = salted_join(edges, lowest, ["smaller"], "left")
-    return joined.selectExpr("larger", "coalesce(lowest, smaller) AS smaller")
+    """Tie each node's larger neighbours to the lowest of itself and all its neighbours."""
+    stars = with_group_figures(_both_ways(edges), ["node"], lowest="min(least(node, neighbour))")
+    return stars.where("neighbour > node").selectExpr("neighbour AS larger", "lowest AS smaller")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, larger, smaller, smaller, larger) AS (node, neighbour)")
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour at all."""
-    ends = edges.selectExpr("stack(2, larger, true, smaller, false) AS (node, has_smaller)")
-    degrees = ends.groupBy("node").agg(*named(degree="count(*)", is_leaf="bool_or(has_smaller)"))
-    return degrees.where("is_leaf AND degree > 1").isEmpty()
+    figures = named(degree="count(*)", is_leaf="bool_or(neighbour < node)")
+    nodes = _both_ways(edges).groupBy("node").agg(*figures)
+    return nodes.where("is_leaf AND degree > 1").isEmpty()

@@ -29,9 +29,9 @@ def merge_intervals(intervals: DataFrame, by: str) -> DataFrame:
     )
     next_midnight = utc_midnight("date_add(day, 1)")
     at_edge = f"started_at = {utc_midnight('day')} OR ended_at >= {next_midnight}"
-    stretches = _merge_within(starts, by, "day")
+    stretches = _merge_within(starts, "day", by)
     marked = with_columns(stretches, inner_day=f"if({at_edge}, NULL, day)")
-    return _merge_within(marked, by, "inner_day").drop("inner_day")
+    return _merge_within(marked, "inner_day", by).drop("inner_day")
 
 
 def count_covered(instants: DataFrame, intervals: DataFrame, by: str, instant: str) -> DataFrame:
@@ -47,7 +47,7 @@ def count_covered(instants: DataFrame, intervals: DataFrame, by: str, instant: s
         .groupBy(by, "day", "started_at")
         .agg(*named(ended_at="max(ended_at)", instants="count(is_probe)"))
     )
-    reach = f"max(ended_at) OVER (PARTITION BY {by}, day ORDER BY started_at {_SO_FAR})"
+    reach = f"max(ended_at) OVER (PARTITION BY day, {by} ORDER BY started_at {_SO_FAR})"
     return (
         with_columns(timeline, covered=f"if({reach} > started_at, instants, 0)")
         .groupBy(by, "day")

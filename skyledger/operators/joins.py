@@ -1,8 +1,8 @@
-"""Joins that check what they broadcast and spread their hot keys."""
+"""Joins that check their assumptions about size and uniqueness."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.errors import InvalidInputError
@@ -10,85 +10,34 @@ from skyledger.functions.expressions import named
 
 MAX_BROADCAST_ROWS = 500_000
 
-# A key with more rows than this is hot, and is split into parts of about this size.
-HOT_KEY_ROWS = 10_000
-
-# At most this many keys are split. Any other key holds under 1/10,000 of the rows, and is
-# joined like an ordinary one.
-MAX_SPLIT_KEYS = 10_000
-MAX_PARTS_PER_KEY = 10_000
-
 
 def has_at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether a table is small. Reads no more of it than it takes to tell."""
+    """Whether a table is small. No task reads more of it than it takes to tell."""
     return rows.select().offset(limit).isEmpty()
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a table of narrow rows for broadcast if it is small; else it joins by shuffle."""
-    return F.broadcast(rows) if has_at_most(rows, limit) else rows
+    return F.broadcast(rows) if has_at_most(rows, limit) else rows.hint("merge")
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot_key_rows: int = HOT_KEY_ROWS,
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join of skewed rows to a lookup that is too large to broadcast.
-
-    The rows of a hot key are dealt over as many parts as their number calls for, and only that
-    key's lookup row is copied to each part. Null keys match each other. Adaptive execution
-    cannot do this when the lookup is itself an aggregate on the join key.
-
-    A row's part follows from its values and its input partition. That splits exact copies too,
-    and a retried task still sends every row to the same place.
-    """
-    hot_keys = (
-        rows.groupBy(*keys)
-        .count()
-        .where(f"count > {hot_key_rows}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_SPLIT_KEYS)
-        .selectExpr(
-            *(f"{key} AS _hot_{key}" for key in keys),
-            f"int(least(ceil(count / {hot_key_rows}), {MAX_PARTS_PER_KEY})) AS _parts",
-        )
-    )
-
-    def salted(table: DataFrame, salt: str) -> DataFrame:
-        sized = table.join(F.broadcast(hot_keys), _same(keys, "_hot_"), "left")
-        return sized.select(*table.columns, *named(_salt=salt))
+    """An equi-join in which null keys match each other. The keys come from the left side."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
-    row_hash = f"hash(spark_partition_id(), {', '.join(rows.columns)})"
-    salted_keys = [*keys, "_salt"]
-    renamed = {key: f"_lookup_{key}" for key in salted_keys}
-    left = salted(rows, f"if(_parts IS NULL, 0, pmod({row_hash}, _parts))")
-    right = salted(lookup, "explode(sequence(0, coalesce(_parts, 1) - 1))")
-    joined = left.join(
-        right.withColumnsRenamed(renamed).hint("merge"), _same(salted_keys, "_lookup_"), how
-    )
-    return joined.drop("_salt", *renamed.values())
 
-
-def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key that occurs more than once, with its `group_size`. Nulls are equal."""
     return rows.groupBy(*keys).agg(*named(group_size="count(*)")).where("group_size > 1")
 
 
-def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose key occurs more than once, with its `group_size`. Nulls are equal."""
-    return salted_join(rows, group_sizes(rows, keys), keys)
-
-
 def require_unique(rows: DataFrame, keys: Sequence[str], subject: str) -> None:
     """Refuse a table whose repeated keys would multiply rows in a join."""
-    repeated = group_sizes(rows, keys).first()
+    repeated = repeated_keys(rows, keys).first()
     if repeated:
         key = ", ".join(f"{name}={repeated[name]!r}" for name in keys)
         raise InvalidInputError(f"{subject} has {repeated.group_size} rows for {key}")
-
-
-def _same(keys: Sequence[str], prefix: str) -> Column:
-    return F.expr(" AND ".join(f"{key} <=> {prefix}{key}" for key in keys))

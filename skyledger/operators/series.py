@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.expressions import Sql, Value, literal, named, rows_of, struct_of
 from skyledger.functions.times import MICROS_PER_HOUR
 from skyledger.operators.columns import union_all, with_columns
-from skyledger.operators.joins import salted_join
+from skyledger.operators.skew import salted_join
 
 
 def fill_calendar(
@@ -63,7 +63,7 @@ def with_prior_counts(
     slices before it.
     """
     timed = with_columns(events, _at=f"unix_micros({instant})")
-    instants = timed.groupBy(by, "_at").count()
+    instants = timed.groupBy("_at", by).count()
 
     def change(delay: int, is_event: bool, amounts: Mapping[str, Sql]) -> Sql:
         amounts = {name: amounts.get(name, "0L") for name in hours}
@@ -88,11 +88,11 @@ def with_prior_counts(
     )
     # An event reads the counts before the changes at its own instant: its ties have not yet
     # entered, and the events exactly one window earlier have not yet left.
-    in_order = totals_before(f"{by}, _slice", "_at NULLS FIRST, _is_event DESC")
+    in_order = totals_before(f"_slice, {by}", "_at NULLS FIRST, _is_event DESC")
     counts = (
         union_all([changes, balances])
         .selectExpr(by, "_at", "_is_event", *in_order)
         .where("_is_event")
         .drop("_is_event")
     )
-    return salted_join(timed, counts, [by, "_at"]).drop("_at")
+    return salted_join(timed, counts, ["_at", by]).drop("_at")

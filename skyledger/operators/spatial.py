@@ -41,23 +41,19 @@ class OutlineIndex:
         """Build the index now, for callers that use it in many jobs."""
         self._strips = checkpoint(self._strips)
 
-    def matches(self, points: DataFrame) -> DataFrame:
+    def matches(self, points: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """One row per point and feature that holds it, with `feature_id` and `oblast`.
 
-        Points have `lon` and `lat`. One in a hole or on an outline is not inside.
+        Points have `lon` and `lat`. One in a hole or on an outline is not inside. A point in no
+        feature is dropped, or kept with nulls.
         """
-        return self._join(points, "inner").select(*points.columns, "feature_id", "oblast")
-
-    def located(self, points: DataFrame) -> DataFrame:
-        """The points that any feature holds, each once."""
-        return self._join(points, "left_semi")
-
-    def _join(self, points: DataFrame, how: str) -> DataFrame:
         holds_point = f"""
             {self._band("lat")} = _band AND lon > _west AND lon < _east
             AND (lon > _core_west AND lon < _core_east OR {_strip_holds("lon", "lat")})
         """
-        return points.join(self._strips.hint(self._strategy), F.expr(holds_point), how)
+        strips = self._strips.hint(self._strategy)
+        joined = points.join(strips, F.expr(holds_point), "left" if keep_unmatched else "inner")
+        return joined.select(*points.columns, "feature_id", "oblast")
 
     def _band(self, lat: Sql) -> Sql:
         """Latitudes beyond the poles share the outermost bands."""
@@ -91,12 +87,11 @@ class OutlineIndex:
 def _strips(edges: DataFrame) -> DataFrame:
     """One row per band and feature, with its edges nested by polygon and ring."""
     strip = ["_band", "feature_id", "oblast"]
-    extent = {"_west": "min(_west)", "_east": "max(_east)", "_edges": "sum(_edges)"}
+    extent = {"_west": "min(_west)", "_east": "max(_east)"}
     by_ring = named(
         ring="struct(ring_no = 1 AS is_outer, collect_list(edge) AS edges)",
         _west="min(least(edge.x1, edge.x2))",
         _east="max(greatest(edge.x1, edge.x2))",
-        _edges="count(*)",
     )
     return (
         edges.repartition("_band")

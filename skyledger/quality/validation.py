@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import Sql, literal, named, one_of, rows_of, struct_of
 from skyledger.operators.columns import union_all
-from skyledger.operators.joins import group_sizes
+from skyledger.operators.joins import repeated_keys
 from skyledger.sources.documents import from_documents
 
 # The columns that an attack needs in order to be validated, and its confidence vocabulary.
@@ -70,7 +70,7 @@ def validation_errors(attacks: DataFrame) -> DataFrame:
     def finding(rows: DataFrame, error: str, value: Sql = "''", weight: Sql = "1L") -> DataFrame:
         return rows.select(*named(error=literal(error), value=value, weight=weight))
 
-    repeated_ids = group_sizes(attacks, ["attack_id"])
+    repeated_ids = repeated_keys(attacks, ["attack_id"])
     off_vocabulary = attacks.where(f"NOT {one_of('confidence', CONFIDENCE_LEVELS)}")
     findings = [
         finding(repeated_ids, "duplicate_attack_id", weight="group_size - 1"),

@@ -14,6 +14,8 @@ TYPE_COLUMNS = {
     "guided_bomb": "guided_bomb_events",
 }
 
+TYPE_FLAGS: dict[str, Sql] = {f"is_{name}": f"attack_type <=> '{name}'" for name in TYPE_COLUMNS}
+
 TYPE_COUNTS: dict[str, Sql] = {
     column: f"count_if(is_{attack_type})" for attack_type, column in TYPE_COLUMNS.items()
 }
@@ -26,7 +28,7 @@ def dated_attacks(attacks: DataFrame) -> DataFrame:
     type's text.
     """
     check_columns(attacks.columns, "attacks")
-    flags = {f"is_{name}": f"bool_or(attack_type <=> '{name}')" for name in TYPE_COLUMNS}
+    flags = {name: f"bool_or({flag})" for name, flag in TYPE_FLAGS.items()}
     distinct = (
         with_absent_as_null(attacks, {"attack_type": "string"})
         .where("attack_id IS NOT NULL AND started_at IS NOT NULL")

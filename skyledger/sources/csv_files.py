@@ -18,6 +18,7 @@ from skyledger.session import in_parallel
 from skyledger.sources.documents import empty_table, from_documents
 from skyledger.sources.files import FileSystem, escape_glob
 from skyledger.sources.schemas import (
+    OMITTED_IF_ABSENT,
     ORDER_COLUMNS,
     REQUIRED_COLUMNS,
     TABLES,
@@ -75,7 +76,8 @@ def read_csv_table(spark: SparkSession, location: str, table: str) -> DataFrame:
             rows = _with_line_order(rows, every_path)
             values[order_column] = "line_order"
         parts.append(rows.select(*named(**values)))
-    return reduce(DataFrame.unionByName, parts)
+    in_no_file = set(OMITTED_IF_ABSENT).difference(*layouts)
+    return reduce(DataFrame.unionByName, parts).drop(*in_no_file)
 
 
 def _files_by_header(spark: SparkSession, location: str) -> dict[tuple[str, ...], list[str]]:

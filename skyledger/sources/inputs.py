@@ -37,7 +37,7 @@ class InputFolder(Tables):
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The tables at a location: what a job has published there, or else plain input files."""
     store = Store(spark, location)
-    return store if store.releases() else InputFolder(spark, location)
+    return store if store.has_release() else InputFolder(spark, location)
 
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:

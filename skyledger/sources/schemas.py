@@ -109,6 +109,9 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "oblast_aliases": ("alias", "oblast"),
 }
 
+# Columns whose absence means something else than null does.
+OMITTED_IF_ABSENT = ("admin_level",)
+
 # The column that holds a table's arrival order; files without it are numbered on loading.
 ORDER_COLUMNS = {
     "raw_attacks": "record_no",

@@ -11,6 +11,7 @@ One job at a time may publish to a location.
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -43,8 +44,6 @@ _COMBINERS = {
     "last": "max_by({}, _part)",
 }
 
-_RELEASE_FOLDER = "[0-9][0-9][0-9][0-9][0-9][0-9]*-*"
-
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -59,15 +58,17 @@ class StoredTable:
 class Store(Tables):
     """The releases below one location, read as of the newest finished one."""
 
-    def releases(self, label: str | None = None) -> list[str]:
-        """The folders of the finished releases, or of those with one label, oldest first."""
-        markers = self.files.glob(self.location, f"{_RELEASE_FOLDER}/{MARKER}.json")
-        names = sorted((marker.partition("/")[0] for marker in markers), key=_number)
-        return [name for name in names if label is None or name.partition("-")[2] == _safe(label)]
+    def releases(self) -> list[str]:
+        """The folders of all finished releases, oldest first."""
+        return list(filter(self._is_finished, self._folders()))
+
+    def newest(self, label: str | None = None) -> str | None:
+        """The folder of the newest finished release, or of the newest with a label."""
+        return next(filter(self._is_finished, reversed(self._folders(label))), None)
 
-    def has_release(self, label: str) -> bool:
-        """Whether a release with this label was finished."""
-        return bool(self.releases(label))
+    def has_release(self, label: str | None = None) -> bool:
+        """Whether any release, or one with this label, was finished."""
+        return self.newest(label) is not None
 
     def optional(self, name: str) -> DataFrame | None:
         entry = self.contents().get(name)
@@ -75,11 +76,9 @@ class Store(Tables):
 
     def document(self, name: str, label: str | None = None) -> Document:
         """A JSON document of the newest release, or the newest with a label; empty if absent."""
-        for release in self.releases(label)[-1:]:
-            path = f"{self.location}/{release}/{name}.json"
-            if self.files.exists(path):
-                return json.loads(self.files.read_text(path))
-        return {}
+        release = self.newest(label)
+        path = f"{self.location}/{release}/{name}.json"
+        return json.loads(self.files.read_text(path)) if release and self.files.exists(path) else {}
 
     def contents(self) -> dict[str, StoredTable]:
         """The tables of the newest release."""
@@ -94,12 +93,20 @@ class Store(Tables):
     @contextmanager
     def publish(self, label: str) -> Iterator["Release"]:
         """Open a new release. It becomes visible only if the block ends without an error."""
-        taken = map(_number, self.files.glob(self.location, _RELEASE_FOLDER))
-        release = Release(self, max(taken, default=0) + 1, label)
+        release = Release(self, max(map(_number, self._folders()), default=0) + 1, label)
         yield release
         marker = {name: asdict(entry) for name, entry in release.contents.items()}
         release.write_document(MARKER, marker)
 
+    def _folders(self, label: str | None = None) -> list[str]:
+        pattern = "*-*" if label is None else f"*-{_safe(label)}"
+        exact = r"\d{6,}-" + (".*" if label is None else re.escape(_safe(label)))
+        names = self.files.glob(self.location, pattern)
+        return sorted((name for name in names if re.fullmatch(exact, name)), key=_number)
+
+    def _is_finished(self, release: str) -> bool:
+        return self.files.exists(f"{self.location}/{release}/{MARKER}.json")
+
 
 class Release:
     """A release that is being written. Each table method returns the rows it wrote."""

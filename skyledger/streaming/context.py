@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.context.alerts import alert_oblast_daily, read_alerts
-from skyledger.context.incidents import INCIDENT_KEY, distinct_incidents, incident_oblast_daily
-from skyledger.functions.times import utc_day
+from skyledger.context.incidents import (
+    INCIDENT_KEY,
+    aerial_reports,
+    incident_oblast_daily,
+    with_tag_flags,
+)
+from skyledger.functions.times import parse_time, utc_day
 from skyledger.operators.aliases import OblastDictionary
-from skyledger.operators.history import DAYS, not_yet_stored
+from skyledger.operators.columns import with_columns
+from skyledger.operators.history import mark_new, on_days_of
 from skyledger.operators.spatial import OutlineIndex
-from skyledger.sources.scratch import materialize_with
 from skyledger.sources.store import Release, Store
 from skyledger.streaming.runner import publish_batches, publish_totals, read_arriving
 
@@ -17,6 +22,9 @@ ALERT_DAILY = "alert_oblast_daily"
 INCIDENT_DAILY = "incident_oblast_daily"
 SEEN_INCIDENTS = "seen_incidents"
 
+# The columns of arriving incident files that the counts depend on.
+INCIDENT_INPUT = ("datetime", "lon", "lat", "event_type", "headline")
+
 _DAILY_KEY = ("day", "oblast")
 
 
@@ -34,15 +42,14 @@ def count_incidents(
     """Keep incidents per day and oblast current, counting each once across overlapping files."""
 
     def add_new(batch: DataFrame, release: Release) -> None:
-        incidents = distinct_incidents(batch).selectExpr(
-            *INCIDENT_KEY, "is_uav", "is_airstrike", f"{utc_day('occurred_at')} AS day"
-        )
-        incidents, seen = materialize_with(incidents, days=DAYS)
-        new = not_yet_stored(incidents, output.optional(SEEN_INCIDENTS), INCIDENT_KEY, seen["days"])
-        release.append(SEEN_INCIDENTS, new)
-        counts = incident_oblast_daily(release.added_rows(SEEN_INCIDENTS).drop("day"), outlines)
-        release.accumulate(INCIDENT_DAILY, counts, _DAILY_KEY)
+        seen = output.optional(SEEN_INCIDENTS)
+        if seen is not None:
+            seen = on_days_of(seen, batch, utc_day(parse_time("datetime"))).drop("day")
+        new = mark_new(aerial_reports(batch).select(*INCIDENT_KEY), seen).where("is_new")
+        release.append(SEEN_INCIDENTS, with_columns(new.drop("is_new"), day=utc_day("occurred_at")))
+        added = with_tag_flags(release.added_rows(SEEN_INCIDENTS).drop("day"))
+        release.accumulate(INCIDENT_DAILY, incident_oblast_daily(added, outlines), _DAILY_KEY)
 
     outlines.checkpoint()
-    arriving = read_arriving(output.spark, landing, "raw_incidents")
+    arriving = read_arriving(output.spark, landing, "raw_incidents").select(*INCIDENT_INPUT)
     return publish_batches(arriving, output, add_new, interval)

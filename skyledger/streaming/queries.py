@@ -1,6 +1,6 @@
 """Each streaming job as a query: it is backfilled from a folder and returns its stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,34 +20,37 @@ def stream_attack_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw attack records, normalized as they arrive and each stored once."""
     tables = open_tables(spark, data_dir)
     job = partial(records.ingest_attacks, dictionary=OblastDictionary.of(tables))
-    return _backfilled(job, tables, "raw_attacks").table(records.ATTACKS).drop("day")
+    return _backfilled(job, tables, raw_attacks=["*"]).table(records.ATTACKS).drop("day")
 
 
 def stream_intake_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality and freshness of each download, kept current as its records arrive."""
     tables = open_tables(spark, data_dir)
     job = partial(records.watch_intake, dictionary=OblastDictionary.of(tables))
-    return records.read_intake(_backfilled(job, tables, "raw_attacks"))
+    return records.read_intake(_backfilled(job, tables, raw_attacks=records.INTAKE_INPUT))
 
 
 def stream_alert_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily alert counts and minutes per oblast, kept current as files arrive."""
     tables = open_tables(spark, data_dir)
     job = partial(context.count_alerts, dictionary=OblastDictionary.of(tables))
-    return _backfilled(job, tables, "raw_alerts").table(context.ALERT_DAILY)
+    return _backfilled(job, tables, raw_alerts=["*"]).table(context.ALERT_DAILY)
 
 
 def stream_incident_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily incident counts per oblast, kept current as overlapping files arrive."""
     tables = open_tables(spark, data_dir)
     job = partial(context.count_incidents, outlines=oblast_outlines(tables.table("boundaries")))
-    return _backfilled(job, tables, "raw_incidents").table(context.INCIDENT_DAILY)
+    output = _backfilled(job, tables, raw_incidents=context.INCIDENT_INPUT)
+    return output.table(context.INCIDENT_DAILY)
 
 
 def stream_oblast_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily attack counts per oblast, kept current while attacks and links arrive separately."""
     tables = open_tables(spark, data_dir)
-    output = _backfilled(register.count_attacks, tables, "attacks", "attack_regions")
+    output = _backfilled(
+        register.count_attacks, tables, attacks=register.ATTACK_INPUT, attack_regions=["*"]
+    )
     return output.table(register.OBLAST_DAILY)
 
 
@@ -55,12 +58,15 @@ def stream_possible_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table of attacks sharing hour, oblast and type, kept current."""
     tables = open_tables(spark, data_dir)
     job = partial(register.review_duplicates, dictionary=OblastDictionary.of(tables))
-    return _backfilled(job, tables, "attacks").table(register.DUPLICATE_GROUPS)
+    return _backfilled(job, tables, attacks=register.ATTACK_INPUT).table(register.DUPLICATE_GROUPS)
 
 
-def _backfilled(job: Callable[[str, Store], StreamingQuery], tables: Tables, *names: str) -> Store:
+def _backfilled(
+    job: Callable[[str, Store], StreamingQuery], tables: Tables, **columns: Sequence[str]
+) -> Store:
+    """Run a job over all rows of the named tables, handing it the given columns."""
     spark = tables.spark
     landing, output = scratch_folder(spark, "landing"), scratch_store(spark, "stream")
-    history = dict(zip(names, tables.require(*names)))
+    history = {name: tables.table(name).select(*needed) for name, needed in columns.items()}
     backfill(spark, history, landing, partial(job, landing, output))
     return output

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.expressions import named
+from skyledger.functions.times import utc_day
 from skyledger.operators.aliases import OblastDictionary
-from skyledger.operators.columns import union_all, with_columns
-from skyledger.operators.history import with_ids_of
+from skyledger.operators.columns import union_all
+from skyledger.operators.history import mark_new, with_ids_of
 from skyledger.register.duplicates import EVENT_KEY_PARTS, event_key_parts
-from skyledger.register.events import TYPE_COLUMNS, dated_attacks, distinct_links, join_on_attack
+from skyledger.register.events import TYPE_FLAGS, join_on_attack
 from skyledger.register.rollups import count_links
 from skyledger.session import in_parallel
 from skyledger.sources.scratch import materialize
@@ -21,6 +22,9 @@ OBLAST_DAILY = "oblast_daily"
 SEEN_FACTS = "seen_attacks_and_links"
 DUPLICATE_GROUPS = "possible_duplicate_groups"
 
+# The columns of arriving attacks that these jobs depend on.
+ATTACK_INPUT = ("attack_id", "started_at", "oblast", "attack_type")
+
 
 def count_attacks(landing: str, output: Store, interval: str | None = None) -> StreamingQuery:
     """Keep attacks per day and oblast current while attacks and links arrive separately.
@@ -44,7 +48,7 @@ def count_attacks(landing: str, output: Store, interval: str | None = None) -> S
 
     attacks = read_arriving(output.spark, landing, "attacks")
     links = read_arriving(output.spark, landing, "attack_regions")
-    arriving = union_all([attacks.select("attack_id", "started_at", "attack_type"), links])
+    arriving = union_all([attacks.select(*ATTACK_INPUT).drop("oblast"), links])
     return publish_batches(arriving, output, add_completed_pairs, interval)
 
 
@@ -67,15 +71,8 @@ def review_duplicates(
 
 def _facts_of_touched_attacks(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Every attack (oblast null) and link with an id in the batch, once, and if it `is_new`."""
-    flags = [f"is_{attack_type}" for attack_type in TYPE_COLUMNS]
-    attacks = dated_attacks(batch).select("attack_id", "day", *flags)
-    arrived = union_all([attacks, distinct_links(batch)])
-    facts = with_columns(arrived, is_new="true")
-    if stored is None:
-        return facts
-    touched = with_ids_of(stored, batch, "attack_id")
-    return (
-        facts.unionByName(with_columns(touched, is_new="false"))
-        .groupBy(*arrived.columns)
-        .agg(*named(is_new="bool_and(is_new)"))
+    is_attack = "started_at IS NOT NULL"
+    arrived = batch.where(f"attack_id IS NOT NULL AND ({is_attack} OR oblast IS NOT NULL)").select(
+        "attack_id", "oblast", *named(day=utc_day("started_at"), **TYPE_FLAGS)
     )
+    return mark_new(arrived, None if stored is None else with_ids_of(stored, batch, "attack_id"))

@@ -16,9 +16,10 @@ from skyledger.errors import InvalidInputError
 from skyledger.operators.aliases import OblastDictionary
 from skyledger.operators.components import cluster_by_shared_keys, connected_components
 from skyledger.operators.intervals import count_covered, merge_intervals
-from skyledger.operators.joins import has_at_most, require_unique, salted_join
+from skyledger.operators.joins import has_at_most, require_unique
 from skyledger.operators.ranking import with_global_rank
 from skyledger.operators.series import consecutive_runs, fill_calendar, with_prior_counts
+from skyledger.operators.skew import salted_join, with_group_figures
 from skyledger.operators.spatial import OutlineIndex
 from tests.helpers import ALIASES, COAST, NORTH, box, day, feature, frame, rows, utc
 
@@ -50,6 +51,25 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, many_partition
     assert max(Counter(partition for *_, partition in placed).values()) < 800
 
 
+@pytest.mark.parametrize("max_hot_keys", [1, 100])
+def test_group_figures_are_exact_and_leave_hot_rows_in_place(
+    spark, many_partitions, monkeypatch, max_hot_keys
+):
+    monkeypatch.setattr("skyledger.operators.skew.MAX_HOT_KEYS", max_hot_keys)
+    key = "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 30 = 1 THEN -1 ELSE id % 500 END"
+    skewed = spark.range(0, 3000, 1, 8).selectExpr("id", f"{key} AS key")
+    groups = defaultdict(list)
+    for number, value in rows(skewed):
+        groups[value].append(number)
+
+    sized = with_group_figures(skewed, ["key"], 50, size="count(*)", first="min(id)")
+
+    placed = rows(sized.select("id", "size", "first", F.spark_partition_id()))
+    expected = [(n, len(group), group[0]) for group in groups.values() for n in group]
+    assert [row[:3] for row in placed] == sorted(expected)
+    assert max(Counter(partition for *_, partition in placed).values()) < 800
+
+
 def test_size_and_uniqueness_checks(spark):
     assert has_at_most(spark.range(5), 5) and not has_at_most(spark.range(6), 5)
     require_unique(spark.range(5), ["id"], "numbers")
@@ -201,7 +221,8 @@ def test_points_match_the_polygons_that_hold_them_strictly(spark, options):
     index = OutlineIndex(outline_rings(frame(spark, schema, features)), **options)
 
     assert rows(index.matches(points), "lon", "lat", "feature_id") == expected
-    assert rows(index.located(points)) == sorted({(x, y) for x, y, _ in expected})
+    unmatched = index.matches(points, keep_unmatched=True).where("feature_id IS NULL")
+    assert rows(unmatched, "lon", "lat") == sorted(set(positions) - {row[:2] for row in expected})
 
 
 @pytest.mark.parametrize("inline_limit", [100, 1])
