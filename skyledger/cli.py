@@ -15,7 +15,7 @@ from skyledger.dashboard.periods import Period
 from skyledger.errors import InvalidInputError, SkyledgerError
 from skyledger.learning.features import daily_outcomes, outcomes_of
 from skyledger.learning.registry import ModelRegistry
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.plans import context, health, learning, processed, quality, snapshot, weekly
 from skyledger.quality.certificates import require_sound_certificates
 from skyledger.queries import all_queries

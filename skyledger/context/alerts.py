@@ -13,7 +13,7 @@ from skyledger.functions.times import (
     parse_time,
     utc_day,
 )
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.operators.columns import with_columns, with_parsed
 from skyledger.operators.intervals import count_covered, merge_intervals
 from skyledger.sources.schemas import check_columns

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.context import alerts, incidents
 from skyledger.context.boundaries import oblast_outlines, ring_summary
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.register.events import dated_links
 from skyledger.sources.inputs import open_tables, read_tables
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from skyledger.context.alerts import alert_oblast_daily, read_alerts
 from skyledger.context.boundaries import oblast_outlines
 from skyledger.context.incidents import distinct_incidents, incident_oblast_daily
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.sources.documents import empty_table
 from skyledger.sources.tables import Tables
 

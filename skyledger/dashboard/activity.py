@@ -13,11 +13,11 @@ from skyledger.context.tables import DAILY_TABLES
 from skyledger.dashboard.periods import Period, standard_periods
 from skyledger.dashboard.rollups import daily_rollup
 from skyledger.functions.expressions import Sql, named
-from skyledger.operators.aliases import alias_table
+from skyledger.oblasts.dictionary import alias_table
 from skyledger.operators.columns import union_all, with_absent_as_null
 from skyledger.register.events import TYPE_COLUMNS
+from skyledger.scratch import checkpoint_with
 from skyledger.session import in_parallel
-from skyledger.sources.scratch import checkpoint_with
 from skyledger.sources.tables import Tables
 
 MEASURES = {

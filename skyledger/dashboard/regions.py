@@ -116,11 +116,16 @@ def relative_activity_index(activity: Activity) -> DataFrame:
     index = components.selectExpr("oblast", f"{percent(mix, weight)} AS index_pct")
     return with_columns(
         index.where("index_pct IS NOT NULL"),
-        level=band_up_to("index_pct", INDEX_LEVELS, "highest"),
+        level=band_up_to(_denoised("index_pct"), INDEX_LEVELS, "highest"),
         position="row_number() OVER (ORDER BY index_pct DESC, oblast)",
     )
 
 
+def _denoised(percentage: Sql) -> Sql:
+    """At 9 decimals, floating-point noise neither breaks a tie nor crosses a threshold."""
+    return f"round({percentage}, 9)"
+
+
 def _weighted_sum(components: dict[str, Sql]) -> Sql:
     terms = (f"{literal(INDEX_WEIGHTS[name])} * {value}" for name, value in components.items())
     return f"({' + '.join(terms)})"
@@ -148,8 +153,7 @@ def _standings(activity: Activity, periods: Sequence[Period] | None) -> DataFram
         active_sources=f"int({overall('attack_events')} > 0) + int({overall('incidents')} > 0)",
     )
     consensus = ratio("attack_share_pct + incident_share_pct", "active_sources", 0.0)
-    # Compared at 9 decimals, so that floating-point noise does not break a true tie.
-    order = f"round({consensus}, 9) DESC, oblast"
+    order = f"{_denoised(consensus)} DESC, oblast"
     return with_columns(
         shares,
         consensus_share_pct=consensus,

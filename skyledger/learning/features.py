@@ -14,8 +14,8 @@ from skyledger.operators.columns import union_all, with_columns
 from skyledger.operators.series import consecutive_runs, fill_calendar, with_prior_counts
 from skyledger.quality.certificates import certified_days
 from skyledger.register.events import dated_attacks, join_on_attack
+from skyledger.scratch import checkpoint, checkpoint_with
 from skyledger.sources.schemas import check_columns
-from skyledger.sources.scratch import checkpoint, checkpoint_with
 from skyledger.sources.tables import Tables
 
 TARGET = "target_next_24h"

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from skyledger.errors import InvalidInputError
 from skyledger.functions.expressions import Sql, lookup, named, one_of, struct_of
 from skyledger.functions.text import trim
+from skyledger.oblasts.spellings import built_in_aliases
 from skyledger.operators.columns import with_columns
 from skyledger.operators.joins import require_unique
 from skyledger.operators.skew import salted_join
 from skyledger.sources.schemas import check_columns
-from skyledger.sources.spellings import built_in_aliases
 from skyledger.sources.tables import Tables
 
 # Spark searches a constant map entry by entry, so a larger dictionary is faster as a join.

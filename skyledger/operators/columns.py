@@ -1,11 +1,10 @@
 """Adding columns and stacking tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import Sql, named, rows_of, struct_of
-from skyledger.sources.schemas import Columns
 
 
 def with_columns(rows: DataFrame, /, **expressions: Sql) -> DataFrame:
@@ -22,8 +21,8 @@ def with_parsed(rows: DataFrame, /, **expressions: Sql) -> DataFrame:
     return rows.selectExpr("*", rows_of([struct_of(**expressions)]))
 
 
-def with_absent_as_null(rows: DataFrame, columns: Columns) -> DataFrame:
-    """Append a null column for each of the given ones that the table lacks."""
+def with_absent_as_null(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Append a null column for each name and type that the table lacks."""
     present = set(rows.columns)
     absent = {name: f"CAST(NULL AS {columns[name]})" for name in columns if name not in present}
     return with_columns(rows, **absent) if absent else rows

@@ -12,7 +12,7 @@ from skyledger.functions.expressions import named
 from skyledger.operators.columns import with_columns
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.skew import salted_join, with_group_figures
-from skyledger.sources.scratch import checkpoint_with, materialize, materialize_with
+from skyledger.scratch import checkpoint_with, materialize, materialize_with
 
 # The most key rows that one scope may have and still be clustered inside a single task.
 MAX_TASK_ROWS = 200_000

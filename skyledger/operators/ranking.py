@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import Sql, named
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sql, limit: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import Sql, named
 from skyledger.operators.columns import with_columns
 from skyledger.operators.joins import null_safe_join
-from skyledger.sources.scratch import checkpoint_with
+from skyledger.scratch import checkpoint_with
 
 # A key with more rows than this is hot.
 HOT_KEY_ROWS = 10_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import Sql, literal, named, struct_of
 from skyledger.operators.columns import with_columns
 from skyledger.operators.joins import MAX_BROADCAST_ROWS, has_at_most
-from skyledger.sources.scratch import checkpoint
+from skyledger.scratch import checkpoint
 
 BAND_DEGREES = 0.04
 

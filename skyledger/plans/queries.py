@@ -14,13 +14,13 @@ from skyledger.learning.challenge import comparison_rows
 from skyledger.learning.features import TARGET, DayTable, feature_table, outcomes_of
 from skyledger.learning.model import fit_day_model
 from skyledger.learning.registry import ModelRegistry
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.plans import context, health, learning, processed, quality, snapshot, weekly
 from skyledger.quality.report import REPORT_COLUMNS
+from skyledger.scratch import scratch_folder
 from skyledger.session import in_parallel
 from skyledger.sources.documents import Document, empty_table, from_documents
 from skyledger.sources.inputs import open_tables, read_tables
-from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.store import scratch_store
 from skyledger.sources.tables import Tables
 

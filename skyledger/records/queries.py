@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.records import normalize
 from skyledger.records.identity import distinct_records
 from skyledger.records.review import review_queue

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.text import trim, trim_column
 from skyledger.functions.times import parse_time
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.operators.columns import with_absent_as_null
 
 

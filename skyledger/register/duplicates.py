@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from skyledger.functions.times import epoch_hour, utc_day, utc_hour, utc_hour_start
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.operators.components import cluster_by_shared_keys
 from skyledger.operators.skew import rows_with_repeated_key
 from skyledger.register.events import dated_links

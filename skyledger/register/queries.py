@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.register import casualties, rollups
 from skyledger.register.cleaning import clean_attacks
 from skyledger.register.duplicates import duplicate_clusters, possible_duplicates

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.functions.expressions import named
+from skyledger.scratch import scratch_folder
 from skyledger.session import in_parallel
 from skyledger.sources.documents import Document, as_utc, to_json
-from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.tables import Tables
 
 RowCounts = dict[str, int]

@@ -11,7 +11,7 @@ from skyledger.context.incidents import (
     with_tag_flags,
 )
 from skyledger.functions.times import parse_time, utc_day
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.operators.columns import with_columns
 from skyledger.operators.history import mark_new, on_days_of
 from skyledger.operators.spatial import OutlineIndex

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.context.boundaries import oblast_outlines
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
+from skyledger.scratch import scratch_folder
 from skyledger.sources.inputs import open_tables
-from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.store import Store, scratch_store
 from skyledger.sources.tables import Tables
 from skyledger.streaming import context, records, register

@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.expressions import named
 from skyledger.functions.times import utc_day
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.operators.columns import union_all
 from skyledger.operators.history import mark_new, with_ids_of
 from skyledger.register.duplicates import EVENT_KEY_PARTS, event_key_parts
 from skyledger.register.events import TYPE_FLAGS, join_on_attack
 from skyledger.register.rollups import count_links
+from skyledger.scratch import materialize
 from skyledger.session import in_parallel
-from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Release, Store
 from skyledger.streaming.runner import publish_batches, publish_totals, read_arriving
 

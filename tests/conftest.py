@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.session import build_session
 from skyledger.sources.store import Store
 from tests.helpers import ALIASES, make_table

@@ -111,6 +111,17 @@ def test_the_index_reweights_around_an_empty_source(spark, tmp_path):
     ]
 
 
+def test_an_index_exactly_on_a_threshold_takes_the_lower_level(spark, tmp_path):
+    counts = {"A": 5, "B": 10, "C": 16, "D": 169}
+    alerts = [helpers.alert(name, "2025-01-01") for name in counts for _ in range(counts[name])]
+    folder = helpers.write_tables(
+        tmp_path, attacks=[], attack_regions=[], raw_alerts=alerts, boundaries=MAP
+    )
+    index = regions.relative_activity_index(load_activity(open_tables(spark, folder)))
+    levels = {"A": "lower", "B": "moderate", "C": "elevated", "D": "highest"}
+    assert dict(rows(index, "oblast", "level")) == levels
+
+
 def test_the_nation_has_a_calendar_even_without_alerts(spark):
     schema = "day date, oblast string, alert_count long, alert_minutes double"
     calendar = overview.alert_calendar(helpers.frame(spark, schema, []), day(32), days=3)

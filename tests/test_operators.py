@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.context.boundaries import outline_rings
 from skyledger.errors import InvalidInputError
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.operators.components import cluster_by_shared_keys, connected_components
 from skyledger.operators.intervals import count_covered, merge_intervals
 from skyledger.operators.joins import has_at_most, require_unique

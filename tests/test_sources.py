@@ -9,13 +9,13 @@ import pytest
 from skyledger.context.boundaries import ring_summary
 from skyledger.context.incidents import distinct_incidents
 from skyledger.errors import InvalidInputError, MissingInputError, SkyledgerError
-from skyledger.operators.aliases import OblastDictionary
+from skyledger.oblasts.dictionary import OblastDictionary
+from skyledger.scratch import shared_folder
 from skyledger.sources import store as stores
 from skyledger.sources.archive import archive_downloads, archived_days, read_archive
 from skyledger.sources.csv_files import read_csv_table
 from skyledger.sources.geojson import read_feature_collection
 from skyledger.sources.inputs import open_tables, read_tables
-from skyledger.sources.scratch import shared_folder
 from tests.helpers import box, day, frame, raw_attack, rows, utc, write_tables
 
 # Made-up values that CSV writers and readers tend to change.
