@@ -21,9 +21,10 @@ from skyledger.quality.certificates import require_sound_certificates
 from skyledger.queries import all_queries
 from skyledger.session import build_session
 from skyledger.sources.archive import archive_downloads, archived_days
-from skyledger.sources.csv_files import csv_writer
 from skyledger.sources.documents import Document, to_json
+from skyledger.sources.export import FORMATS, export_store, save_table
 from skyledger.sources.inputs import open_tables, read_tables
+from skyledger.sources.schemas import require_columns
 from skyledger.sources.store import Store
 from skyledger.streaming import context as context_streams
 from skyledger.streaming import records as record_streams
@@ -156,7 +157,7 @@ def _health(spark: SparkSession, options: Options) -> None:
 def _refresh(spark: SparkSession, options: Options) -> Document:
     """Run the weekly chain. Give the same --run-at again to go on after a stop."""
     inputs, outputs = open_tables(spark, options.input), weekly.Outputs.at(spark, options.output)
-    stages = weekly.run_weekly_refresh(inputs, outputs, options.run_at)
+    stages = weekly.run_weekly_refresh(inputs, outputs, options.run_at, options.deployment)
     return {"run_at": options.run_at, "stages_run": stages}
 
 
@@ -171,14 +172,18 @@ def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query, and show or save its result."""
     query = all_queries()[options.name]
     result = query(spark, options.input, **_query_arguments(query, options))
+    if options.order_by:
+        require_columns(result.columns, options.order_by, options.name)
+        result = result.orderBy(*options.order_by)
     if options.output is None:
         result.show(options.rows, truncate=False)
-    elif options.format == "csv":
-        nested = [name for name, kind in result.dtypes if kind.startswith("array")]
-        flat = (f"to_json({name}) AS {name}" if name in nested else name for name in result.columns)
-        csv_writer(result.selectExpr(*flat)).save(options.output)
     else:
-        result.write.format(options.format).save(options.output)
+        save_table(result, options.output, options.format)
+
+
+def _export(spark: SparkSession, options: Options) -> list[str]:
+    """Copy what a job has published to a new folder of plain files."""
+    return export_store(Store(spark, options.input), options.output, options.format)
 
 
 def _query_arguments(query: Callable, options: Options) -> dict[str, Any]:
@@ -211,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
         "--batch": {"required": True, "help": "name of this batch; a known name is skipped"},
         "--strict": {"action": "store_true", "help": "stop at bad rows, not set them aside"},
         "--quality": {"help": "location of the published quality report"},
+        "--deployment": {"default": snapshot.DEFAULT_DEPLOYMENT, "help": "this installation"},
         "--run-at": {
             "type": datetime.fromisoformat,
             "default": datetime.now(timezone.utc).replace(microsecond=0),
@@ -240,18 +246,20 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, "--output", "--registry")
     score.add_argument("--role", choices=("champion", "candidate"), default="champion")
 
-    publish = command("snapshot", _snapshot, "--output", "--quality", "--run-at")
+    publish = command("snapshot", _snapshot, "--output", "--quality", "--run-at", "--deployment")
     publish.add_argument("--learning", help="location of the published learning report")
     publish.add_argument("--context", help="location of the published context tables")
-    publish.add_argument("--deployment", default=snapshot.DEFAULT_DEPLOYMENT)
 
     command("health", _health, "--output", "--batch")
-    command("refresh", _refresh, "--output", "--run-at")
+    command("refresh", _refresh, "--output", "--run-at", "--deployment")
 
     stream = command("stream", _stream, "--output")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="keep running and look this often, e.g. '10 minutes'")
 
+    export = command("export", _export, "--output")
+    export.add_argument("--format", choices=FORMATS, default="csv")
+
     _add_query_options(command("query", _query))
     return parser
 
@@ -264,8 +272,9 @@ def _add_query_options(parser: argparse.ArgumentParser) -> None:
     )
     parser.add_argument("name", choices=queries, metavar="NAME")
     parser.add_argument("--output", help="new folder for the result (default: show it)")
-    parser.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    parser.add_argument("--format", choices=FORMATS, default="parquet")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    parser.add_argument("--order-by", nargs="+", metavar="COLUMN")
     parser.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     parser.add_argument("--oblast", action="append", default=[], help="may be repeated")
     parser.add_argument("--snapshot-day", type=date.fromisoformat, help="last day of the card feed")

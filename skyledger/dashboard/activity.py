@@ -68,7 +68,9 @@ def load_activity(tables: Tables, context: Sequence[str] = ("incidents", "alerts
     parts += [partial(_register_part, tables), partial(_names_part, tables)]
     rows, spans = zip(*in_parallel(tables.spark, parts))
     totals = named(**{name: f"sum({name})" for name in MEASURES}, on_map="count(on_map) > 0")
-    daily = with_absent_as_null(union_all(rows), _COLUMNS).groupBy("day", "oblast").agg(*totals)
+    # Every view groups by oblast and more, so this one shuffle serves them all.
+    by_oblast = with_absent_as_null(union_all(rows), _COLUMNS).repartition("oblast")
+    daily = by_oblast.groupBy("day", "oblast").agg(*totals)
     return Activity(daily, dict(ChainMap(*spans)))
 
 

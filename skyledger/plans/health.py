@@ -19,11 +19,17 @@ def merge_health_history(run_reports: DataFrame, output: Store, batch: str) -> N
 
 
 def merge_champions(run_reports: DataFrame, output: Store, batch: str) -> None:
-    """Apply a batch to each deployment's candidate and champion. A replay is skipped."""
-    if not output.has_release(batch):
-        updates = champion_updates(decided_runs(run_reports))
-        with output.publish(batch) as release:
-            release.upsert(CHAMPIONS, updates, ["deployment"], CHAMPION_RULES)
+    """Apply a batch to each deployment's candidate and champion.
+
+    Batches must come in the order of their run ids. Runs up to the highest id that was applied
+    are skipped, so a replay counts no promotion twice, however it is cut.
+    """
+    stored = output.optional(CHAMPIONS)
+    applied = None if stored is None else stored.selectExpr("max(candidate_run_id)").first()[0]
+    new = run_reports if applied is None else run_reports.where(f"run_id > {applied}")
+    with output.publish(batch) as release:
+        updates = champion_updates(decided_runs(new))
+        release.upsert(CHAMPIONS, updates, ["deployment"], CHAMPION_RULES)
 
 
 def read_champions(store: Store) -> DataFrame:

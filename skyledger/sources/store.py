@@ -80,6 +80,11 @@ class Store(Tables):
         path = f"{self.location}/{release}/{name}.json"
         return json.loads(self.files.read_text(path)) if release and self.files.exists(path) else {}
 
+    def document_names(self) -> list[str]:
+        """The JSON documents of the newest release."""
+        found = self.files.glob(f"{self.location}/{self.newest()}", "*.json")
+        return [name.removesuffix(".json") for name in found if not name.startswith(("_", "."))]
+
     def contents(self) -> dict[str, StoredTable]:
         """The tables of the newest release."""
         return {name: StoredTable(**entry) for name, entry in self.document(MARKER).items()}
@@ -168,6 +173,7 @@ class Release:
         return self._store.read_parts(name, replace(self.contents[name], releases=[self.name]))[0]
 
     def write_document(self, name: str, document: Document) -> None:
+        """Add a report or other small record, as `<name>.json`."""
         self._store.files.write_text(f"{self.location}/{name}.json", to_json(document))
 
     def _save(self, name: str, rows: DataFrame, entry: StoredTable) -> int:

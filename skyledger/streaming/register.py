@@ -46,10 +46,11 @@ def count_attacks(landing: str, output: Store, interval: str | None = None) -> S
         ]
         in_parallel(output.spark, writes)
 
-    attacks = read_arriving(output.spark, landing, "attacks")
-    links = read_arriving(output.spark, landing, "attack_regions")
-    arriving = union_all([attacks.select(*ATTACK_INPUT).drop("oblast"), links])
-    return publish_batches(arriving, output, add_completed_pairs, interval)
+    arriving = [
+        read_arriving(output.spark, landing, "attacks").select(*ATTACK_INPUT).drop("oblast"),
+        read_arriving(output.spark, landing, "attack_regions"),
+    ]
+    return publish_batches(union_all(arriving), output, add_completed_pairs, interval)
 
 
 def review_duplicates(
@@ -71,8 +72,6 @@ def review_duplicates(
 
 def _facts_of_touched_attacks(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Every attack (oblast null) and link with an id in the batch, once, and if it `is_new`."""
-    is_attack = "started_at IS NOT NULL"
-    arrived = batch.where(f"attack_id IS NOT NULL AND ({is_attack} OR oblast IS NOT NULL)").select(
-        "attack_id", "oblast", *named(day=utc_day("started_at"), **TYPE_FLAGS)
-    )
+    usable = batch.where("attack_id IS NOT NULL AND (started_at IS NOT NULL OR oblast IS NOT NULL)")
+    arrived = usable.select("attack_id", "oblast", *named(day=utc_day("started_at"), **TYPE_FLAGS))
     return mark_new(arrived, None if stored is None else with_ids_of(stored, batch, "attack_id"))

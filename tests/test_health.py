@@ -91,7 +91,7 @@ def test_the_history_keeps_the_last_appended_runs_and_replaces_resent_ones(table
 def test_a_rejected_candidate_or_a_replay_leaves_the_champion(table, store):
     promoted = table("run_reports", run(1), run(2, deployment="desk", quality={}))
     rejected = table("run_reports", run(3, candidate=model(0.9)))
-    for name, batch in [("first", promoted), ("second", rejected), ("first", promoted)]:
+    for name, batch in [("a", promoted), ("b", rejected), ("again", promoted.union(rejected))]:
         health.merge_champions(batch, store, name)
     assert rows(health.read_champions(store)) == [
         ("desk", 2, 0, None, None, None, None),

@@ -139,11 +139,34 @@ def test_a_query_takes_options_and_saves_csv(register, tmp_path, command):
     lines = [line for path in tmp_path.glob("k/*.csv") for line in path.read_text().splitlines()]
     assert "custom,,10,1,,0,0.0,0,0.0,low" in lines
 
-    assert "2025-02-09" in command(f"query national_daily --input {register}")
+    quietest = "--order-by launched_reported --rows 1"
+    first = command(f"query national_daily --input {register} {quietest}")
+    assert "2025-02-09" in first and "2025-01-01" not in first
     refusal = command(f"query national_daily --input {register} {period}", status=1)
     assert "does not take: periods" in refusal
 
 
+def test_exported_csv_tables_can_be_read_as_inputs(spark, raw_files, tmp_path, command):
+    published, exported = tmp_path / "processed", tmp_path / "csv"
+    command(f"process --input {raw_files} --output {published}")
+    command(f"export --input {published} --output {exported}")
+
+    assert json.loads((exported / "row_counts.json").read_text())["attacks"] == 2
+    reports = [quality.measure_quality(open_tables(spark, at)) for at in (published, exported)]
+    assert reports[0] == reports[1]
+
+
+def test_downloads_and_run_reports_are_filed(spark, tmp_path, command):
+    report = {"run_id": 1, "deployment": "desk", "generated_at": RUN_AT}
+    inputs = write_tables(tmp_path / "in", raw_attacks=[helpers.raw_attack()], run_reports=[report])
+    archived = command(f"archive --input {inputs} --output {tmp_path}/archive")
+    assert json.loads(archived) == {"snapshots": 1}
+
+    command(f"health --input {inputs} --output {tmp_path} --batch first")
+    history = Store(spark, tmp_path / "history").table(snapshot.HISTORY)
+    assert rows(history, "deployment", "technical_readiness_score") == [("desk", 30)]
+
+
 def test_a_stream_works_off_its_landing_folder(spark, tmp_path, command):
     write_tables(tmp_path / "in", oblast_aliases=helpers.ALIASES)
     write_tables(tmp_path / "in" / "raw_alerts", raw_alerts=[helpers.alert("north", "2025-01-01")])
