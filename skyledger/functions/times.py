@@ -65,6 +65,11 @@ def utc_midnight(day: Sql) -> Sql:
     return f"timestamp_micros(unix_date({day}) * {MICROS_PER_DAY})"
 
 
+def slice_start(micros: Sql, width: Sql) -> Sql:
+    """Microseconds since 1970, floored to a multiple of the width."""
+    return f"({micros} - pmod({micros}, {width}))"
+
+
 def micros_between(start: Sql, end: Sql) -> Sql:
     """The exact time from start to end; negative if they are reversed."""
     return f"(unix_micros({end}) - unix_micros({start}))"

@@ -1,37 +1,36 @@
 """Merging time intervals and testing instants against them, without pairing rows.
 
 Intervals have the columns `started_at` and `ended_at` and do not end before they start. Both
-operators cut them at UTC midnights, reduce them to one row per start, and then sweep each group
-one day at a time, so no task sees more than one day's distinct starts of a group.
+operators first merge most overlaps by a plain aggregation. They then sweep each group in short
+slices of time, so no task sees a whole group.
 """
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import named
-from skyledger.functions.times import utc_day, utc_midnight
+from skyledger.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, slice_start, utc_day
 from skyledger.operators.columns import union_all, with_columns
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
+# Within this module an interval runs from `low` to `high`, in microseconds since 1970.
+_MERGED = {"low": "min(low)", "high": "max(high)", "intervals": "sum(intervals)"}
+
 
 def merge_intervals(intervals: DataFrame, by: str) -> DataFrame:
     """Merge each group's overlapping or touching intervals.
 
-    The result has `started_at`, `ended_at` and the number of merged `intervals`. Only a day's
-    first and last stretch can continue on another day, so the step that joins the days of a
-    group sees at most two rows for each.
+    The result has `started_at`, `ended_at` and the number of merged `intervals`. Days are merged
+    on their own. Only a day's first and last stretch can continue on another day, so the step
+    that joins the days of a group sees at most two rows for each.
     """
-    starts = (
-        _cut_at_midnight(intervals, by)
-        .groupBy(by, "day", "started_at")
-        .agg(*named(ended_at="max(ended_at)", intervals="count_if(is_first_piece)"))
+    stretches = _merge_within(_pieces(intervals, by, MICROS_PER_DAY), "slice", by)
+    at_edge = f"low = slice OR high >= slice + {MICROS_PER_DAY}"
+    marked = with_columns(stretches, inner_slice=f"if({at_edge}, NULL, slice)")
+    return _merge_within(marked, "inner_slice", by).selectExpr(
+        by, "timestamp_micros(low) AS started_at", "timestamp_micros(high) AS ended_at", "intervals"
     )
-    next_midnight = utc_midnight("date_add(day, 1)")
-    at_edge = f"started_at = {utc_midnight('day')} OR ended_at >= {next_midnight}"
-    stretches = _merge_within(starts, "day", by)
-    marked = with_columns(stretches, inner_day=f"if({at_edge}, NULL, day)")
-    return _merge_within(marked, "inner_day", by).drop("inner_day")
 
 
 def count_covered(instants: DataFrame, intervals: DataFrame, by: str, instant: str) -> DataFrame:
@@ -39,48 +38,57 @@ def count_covered(instants: DataFrame, intervals: DataFrame, by: str, instant: s
 
     Intervals include their start and exclude their end.
     """
-    probes = instants.selectExpr(
-        by, f"{utc_day(instant)} AS day", f"{instant} AS started_at", "true AS is_probe"
-    )
-    timeline = (
-        union_all([_cut_at_midnight(intervals, by), probes])
-        .groupBy(by, "day", "started_at")
-        .agg(*named(ended_at="max(ended_at)", instants="count(is_probe)"))
+    probes = instants.groupBy(by, *named(low=f"unix_micros({instant})")).count()
+    timeline = union_all(
+        [
+            _pieces(intervals, by, MICROS_PER_HOUR),
+            with_columns(probes, slice=slice_start("low", str(MICROS_PER_HOUR))),
+        ]
     )
-    reach = f"max(ended_at) OVER (PARTITION BY day, {by} ORDER BY started_at {_SO_FAR})"
+    reach = f"max(high) OVER (PARTITION BY slice, {by} ORDER BY low, high NULLS LAST {_SO_FAR})"
     return (
-        with_columns(timeline, covered=f"if({reach} > started_at, instants, 0)")
-        .groupBy(by, "day")
-        .agg(*named(instants="sum(instants)", covered="sum(covered)"))
-        .where("instants > 0")
+        with_columns(timeline, covered=f"if({reach} > low, count, 0)")
+        .where("count IS NOT NULL")
+        .groupBy(by, *named(day=utc_day("timestamp_micros(low)")))
+        .agg(*named(instants="sum(count)", covered="sum(covered)"))
     )
 
 
-def _cut_at_midnight(intervals: DataFrame, by: str) -> DataFrame:
-    """One piece per interval and day that it touches. Later pieces start at midnight."""
-    first, last = (f"unix_date({utc_day(end)})" for end in ("started_at", "ended_at"))
-    day = "date_from_unix_date(day_no)"
-    pieces = intervals.selectExpr("*", f"posexplode(sequence({first}, {last})) AS (piece, day_no)")
-    return pieces.selectExpr(
-        by,
-        f"{day} AS day",
-        f"greatest(started_at, {utc_midnight(day)}) AS started_at",
-        "ended_at",
-        "piece = 0 AS is_first_piece",
+def _pieces(intervals: DataFrame, by: str, width: int) -> DataFrame:
+    """The intervals, partly merged, once for each slice of time that they touch.
+
+    Intervals that contain the same instant overlap. So each is keyed by its roundest instant in
+    binary, which it tends to share with its neighbours, and the map side merges the bulk of a
+    crowded day. Pieces after an interval's first start with their slice and count nothing.
+    """
+    bounds = intervals.selectExpr(
+        by, "unix_micros(started_at) AS low", "unix_micros(ended_at) AS high", "1L AS intervals"
+    )
+    bits = "int(log2(low ^ high))"
+    roundest = f"greatest(low, shiftleft(shiftright(high, {bits}), {bits}))"
+    first, last = (slice_start(end, str(width)) for end in ("low", "high"))
+    return (
+        bounds.groupBy(by, *named(shared_instant=roundest))
+        .agg(*named(**_MERGED))
+        .selectExpr("*", f"explode(sequence({first}, {last}, {width}L)) AS slice")
+        .selectExpr(
+            by,
+            "slice",
+            "greatest(low, slice) AS low",
+            "high",
+            "if(low >= slice, intervals, 0) AS intervals",
+        )
     )
 
 
-def _merge_within(intervals: DataFrame, *partition: str) -> DataFrame:
-    """Merge intervals with distinct starts: a new stretch begins where no earlier one reaches."""
-    window = f"PARTITION BY {', '.join(partition)} ORDER BY started_at"
-    begins = f"if(max(ended_at) OVER ({window} {_BEFORE}) >= started_at, 0, 1)"
-    merged = named(
-        started_at="min(started_at)", ended_at="max(ended_at)", intervals="sum(intervals)"
-    )
+def _merge_within(pieces: DataFrame, *partition: str) -> DataFrame:
+    """A new stretch begins where no earlier piece reaches."""
+    window = f"PARTITION BY {', '.join(partition)} ORDER BY low"
+    begins = f"if(max(high) OVER ({window} {_BEFORE}) >= low, 0, 1)"
     return (
-        with_columns(intervals, begins=begins)
-        .selectExpr("*", f"sum(begins) OVER ({window} {_SO_FAR}) AS stretch")
+        with_columns(pieces, begins=begins)
+        .selectExpr("*", f"sum(begins) OVER ({window}) AS stretch")
         .groupBy(*partition, "stretch")
-        .agg(*merged)
+        .agg(*named(**_MERGED))
         .drop("stretch")
     )

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import Sql, Value, literal, named, rows_of, struct_of
-from skyledger.functions.times import MICROS_PER_HOUR
+from skyledger.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, slice_start
 from skyledger.operators.columns import union_all, with_columns
-from skyledger.operators.skew import salted_join
+from skyledger.operators.skew import HOT_KEY_ROWS, hot_key_parts, salted_join, with_parts
 
 
 def fill_calendar(
@@ -52,7 +52,11 @@ def consecutive_runs(rows: DataFrame, by: str, day: str) -> DataFrame:
 
 
 def with_prior_counts(
-    events: DataFrame, by: str, instant: str, hours: Mapping[str, int], slice_hours: int = 24
+    events: DataFrame,
+    by: str,
+    instant: str,
+    hours: Mapping[str, int],
+    slice_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """For each event at time t, count its group's events in `[t - hours, t)`.
 
@@ -60,10 +64,8 @@ def with_prior_counts(
     sort a whole group in one task and revisit every row in the frame. Here each distinct
     instant adds its events to the counts once and takes them out again when a window has
     passed. The changes are summed within slices of time, each opened with the balance of the
-    slices before it.
+    slices before it. A slice is one day of a group, or a part of a day with over `slice_rows`.
     """
-    timed = with_columns(events, _at=f"unix_micros({instant})")
-    instants = timed.groupBy("_at", by).count()
 
     def change(delay: int, is_event: bool, amounts: Mapping[str, Sql]) -> Sql:
         amounts = {name: amounts.get(name, "0L") for name in hours}
@@ -71,9 +73,19 @@ def with_prior_counts(
 
     entering = change(0, True, dict.fromkeys(hours, "count"))
     leaving = [change(n * MICROS_PER_HOUR, False, {name: "-count"}) for name, n in hours.items()]
-    changes = with_columns(
-        instants.selectExpr(by, rows_of([entering, *leaving])),
-        _slice=f"_at DIV {slice_hours * MICROS_PER_HOUR}",
+
+    def changes_of(instants: DataFrame) -> DataFrame:
+        changes = instants.selectExpr(by, rows_of([entering, *leaving]))
+        return with_columns(changes, _day=slice_start("_at", str(MICROS_PER_DAY)))
+
+    timed = with_columns(events, _at=f"unix_micros({instant})")
+    one_by_one = changes_of(timed.selectExpr(by, "_at", "1L AS count"))
+    crowded_days = hot_key_parts(one_by_one, ["_day", by], slice_rows)
+    part_start = slice_start("_at", f"({MICROS_PER_DAY} DIV _parts)")
+    changes = (
+        with_parts(changes_of(timed.groupBy("_at", by).count()), crowded_days, ["_day", by])
+        .selectExpr("*", f"greatest(_day, {part_start}) AS _slice")
+        .drop("_day", "_parts")
     )
 
     def totals_before(partition: Sql, order: Sql) -> list[Sql]:

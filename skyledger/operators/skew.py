@@ -63,19 +63,29 @@ def salted_join(
     key's lookup row is copied to each part. A row's part follows from its values and its input
     partition. That splits exact copies too, and a retried task sends every row the same way.
     """
-    parts = f"int(least(ceil(_rows / {hot_key_rows}), {MAX_PARTS_PER_KEY}))"
-    hot = _hot_groups(rows, keys, hot_key_rows, {}).selectExpr(*keys, f"{parts} AS _parts")
+    hot = hot_key_parts(rows, keys, hot_key_rows)
 
     def salted(table: DataFrame, salt: Sql) -> DataFrame:
-        sized = null_safe_join(table, F.broadcast(hot), keys, "left")
-        return with_columns(sized, _salt=salt).drop("_parts")
+        return with_columns(with_parts(table, hot, keys), _salt=salt).drop("_parts")
 
     row_hash = f"hash(spark_partition_id(), {', '.join(rows.columns)})"
-    left = salted(rows, f"if(_parts IS NULL, 0, pmod({row_hash}, _parts))")
-    right = salted(lookup, "explode(sequence(0, coalesce(_parts, 1) - 1))")
+    left = salted(rows, f"if(_parts = 1, 0, pmod({row_hash}, _parts))")
+    right = salted(lookup, "explode(sequence(0, _parts - 1))")
     return null_safe_join(left, right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_key_parts(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
+    """The hot keys, each with the number of `_parts` that would make it an ordinary one."""
+    parts = f"int(least(ceil(_rows / {hot_key_rows}), {MAX_PARTS_PER_KEY}))"
+    return _hot_groups(rows, keys, hot_key_rows, {}).selectExpr(*keys, f"{parts} AS _parts")
+
+
+def with_parts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the `_parts` of each row's key from `hot_key_parts`; 1 unless it is hot."""
+    sized = null_safe_join(rows, F.broadcast(hot), keys, "left")
+    return sized.withColumn("_parts", F.expr("coalesce(_parts, 1)"))
+
+
 def _hot_groups(
     rows: DataFrame, keys: Sequence[str], hot_key_rows: int, figures: dict[str, Sql]
 ) -> DataFrame:

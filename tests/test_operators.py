@@ -103,7 +103,7 @@ def test_prior_counts_equal_counting_pairs(spark, events):
     timed = [(n, group, hour(at)) for n, (group, at) in enumerate(events)]
     table = frame(spark, "n int, place string, at timestamp", timed)
 
-    counted = with_prior_counts(table, "place", "at", {"short": 6, "long": 50}, slice_hours=7)
+    counted = with_prior_counts(table, "place", "at", {"short": 6, "long": 50}, slice_rows=12)
 
     def earlier(group, at, hours):
         return sum(other == group and at - hours <= then < at for other, then in events)
@@ -133,6 +133,18 @@ def test_merged_intervals_equal_a_sweep(spark, chosen):
     assert rows(merge_intervals(intervals_of(spark, chosen), "place")) == expected
 
 
+def test_merging_is_exact_to_the_microsecond_around_1970(spark):
+    def at(micros):
+        return utc("1970-01-01") + timedelta(microseconds=micros)
+
+    bounds = [(-9, -5), (-4, 0), (0, 0), (-1, 3), (4, 4), (5, 2**31), (2**31 + 1, 2**32)]
+    timed = [("a", at(low), at(high)) for low, high in bounds]
+    intervals = frame(spark, "place string, started_at timestamp, ended_at timestamp", timed)
+    expected = [(-9, -5, 1), (-4, 3, 3), (4, 4, 1), (5, 2**31, 1), (2**31 + 1, 2**32, 1)]
+    merged = rows(merge_intervals(intervals, "place"))
+    assert merged == [("a", at(low), at(high), count) for low, high, count in expected]
+
+
 def test_intervals_that_touch_at_midnight_are_merged(spark):
     merged = merge_intervals(intervals_of(spark, [(22, 2), (24, 24), (48, 1), (50, 1)]), "place")
     assert rows(merged) == [("a", hour(22), hour(49), 3), ("a", hour(50), hour(51), 1)]
