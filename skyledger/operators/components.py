@@ -14,8 +14,10 @@ from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.skew import salted_join, with_group_figures
 from skyledger.scratch import checkpoint_with, materialize, materialize_with
 
-# The most key rows that one scope may have and still be clustered inside a single task.
-MAX_TASK_ROWS = 200_000
+# A scope is crowded if it has more than one core's share of all key rows, but never below the
+# first of these sizes, which a task clusters in under a second, and always above the second.
+MIN_CROWDED_ROWS = 200_000
+MAX_TASK_ROWS = 1_000_000
 
 
 def cluster_by_shared_keys(keys: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
@@ -27,19 +29,21 @@ def cluster_by_shared_keys(keys: DataFrame, max_task_rows: int = MAX_TASK_ROWS)
     whole cluster. Both ways are exact.
     """
     keys, total = materialize_with(keys.select("item", "scope", "key"), rows="count(*)")
-    if total["rows"] <= max_task_rows:
+    fair_share = total["rows"] // keys.sparkSession.sparkContext.defaultParallelism
+    task_rows = min(max(fair_share, MIN_CROWDED_ROWS), max_task_rows)
+    if total["rows"] <= task_rows:
         return _cluster_in_tasks(keys, tasks=1)
 
     crowded, in_crowded = checkpoint_with(
-        keys.groupBy("scope").count().where(f"count > {max_task_rows}"),
-        rows="coalesce(sum(count), 0)",
+        keys.groupBy("scope").count().where(f"count > {task_rows}"), rows="coalesce(sum(count), 0)"
     )
-    tasks = math.ceil((total["rows"] - in_crowded["rows"]) / max_task_rows)
+    tasks = math.ceil((total["rows"] - in_crowded["rows"]) / task_rows)
     if not in_crowded["rows"]:
         return _cluster_in_tasks(keys, tasks)
     crowded = broadcast_if_small(crowded.select("scope"))
     in_tasks = _cluster_in_tasks(keys.join(crowded, "scope", "left_anti"), tasks)
-    return in_tasks.unionByName(_cluster_by_joins(keys.join(crowded, "scope", "left_semi")))
+    by_joins = _cluster_by_joins(keys.join(crowded, "scope", "left_semi"), task_rows)
+    return in_tasks.unionByName(by_joins)
 
 
 def _cluster_in_tasks(keys: DataFrame, tasks: int) -> DataFrame:
@@ -58,6 +62,8 @@ def _cluster_in_tasks(keys: DataFrame, tasks: int) -> DataFrame:
         _, first_row, key_no = np.unique(key, return_index=True, return_inverse=True)
         first_holder = holder[first_row][key_no]
 
+        # Items are numbered in id order. Hook the larger root of every tie to the smaller one,
+        # flatten the trees, and repeat until no tie crosses two trees.
         root = np.arange(len(ids))
         while not np.array_equal(root[holder], root[first_holder]):
             ends = root[holder], root[first_holder]
@@ -75,38 +81,49 @@ def _cluster_in_tasks(keys: DataFrame, tasks: int) -> DataFrame:
     )
 
 
-def _cluster_by_joins(keys: DataFrame) -> DataFrame:
+def _cluster_by_joins(keys: DataFrame, task_rows: int) -> DataFrame:
     """Cluster scopes of any size; no task ever holds a whole scope, key or cluster.
 
-    Each key's smallest item leads it, and each item is anchored to its smallest leader. Only
-    the leaders enter the iteration; all other items follow their anchor afterwards.
+    Each shared key is led by its smallest item, and each item is anchored to its smallest
+    leader. Only the leaders are then connected; all other items follow their anchor.
     """
-    led = with_group_figures(keys, ["scope", "key"], leader="min(item)")
-    anchor = "min(leader) OVER (PARTITION BY item) AS anchor"
-    anchored = materialize(led.selectExpr("item", "leader", anchor).distinct())
-    roots = connected_components(anchored.selectExpr("leader AS larger", "anchor AS smaller"))
+    led = with_group_figures(keys, ["scope", "key"], first="min(item)", holders="count(*)")
+    leader = "if(holders > 1, first, NULL)"
+    anchored = materialize(
+        with_columns(led, anchor=f"coalesce(min({leader}) OVER (PARTITION BY item), item)")
+        .selectExpr("item", f"coalesce({leader}, anchor) AS leader", "anchor")
+        .distinct()
+    )
+    edges = anchored.selectExpr("leader AS larger", "anchor AS smaller")
+    roots = connected_components(edges, task_rows)
     items = anchored.where("leader = anchor").drop("leader")
     followed = salted_join(items, roots.withColumnRenamed("item", "anchor"), ["anchor"], "left")
     labelled = followed.selectExpr("item", "coalesce(cluster_id, anchor) AS cluster_id")
     return with_group_figures(materialize(labelled), ["cluster_id"], cluster_size="count(*)")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_task_edges: int) -> DataFrame:
     """For edges between `larger` and `smaller` ids: each `item` with its `cluster_id`.
 
-    The smallest item of a component is its id and gets no row. This is the alternating
-    large-star and small-star algorithm of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), which never adds edges and about halves long chains in every pass.
+    The smallest item of a component is its id and gets no row. A graph too large for one task
+    goes through the alternating large-star and small-star algorithm of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014), which never adds edges and about
+    halves long chains in every pass.
     """
-    edges = _distinct_edges(edges)
+    edges, size = materialize_with(_simplified(edges), edges="count(*)")
+    if size["edges"] <= max_task_edges:
+        ends = edges.selectExpr(
+            "explode(array(larger, smaller)) AS item", "0L AS scope", "string(larger) AS key"
+        )
+        return _cluster_in_tasks(ends, tasks=1).where("item > cluster_id").drop("cluster_size")
     while not _is_forest_of_stars(edges):
-        edges = _distinct_edges(_small_star(edges))
-        edges = _distinct_edges(_large_star(edges))
+        edges = materialize(_simplified(_small_star(edges)))
+        edges = materialize(_simplified(_large_star(edges)))
     return edges.selectExpr("larger AS item", "smaller AS cluster_id")
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("larger > smaller").distinct())
+def _simplified(edges: DataFrame) -> DataFrame:
+    return edges.where("larger > smaller").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

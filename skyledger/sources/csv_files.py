@@ -4,6 +4,7 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from urllib.parse import unquote
 
@@ -14,7 +15,6 @@ from skyledger.functions.expressions import Sql, named
 from skyledger.functions.numbers import parse_count
 from skyledger.functions.times import parse_time
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.session import in_parallel
 from skyledger.sources.documents import empty_table, from_documents
 from skyledger.sources.files import FileSystem, escape_glob
 from skyledger.sources.schemas import (
@@ -34,6 +34,9 @@ DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 # A file with line breaks inside values cannot be split, so each must be small enough for a task.
 MAX_ROWS_PER_FILE = 1_000_000
 
+# Headers are fetched while the files are listed, which is far cheaper than a scan to find them.
+HEADER_READERS = 32
+
 # Spark's increasing id keeps a row's position within its task in this many low bits.
 _POSITION_BITS = 33
 
@@ -87,7 +90,8 @@ def _files_by_header(spark: SparkSession, location: str) -> dict[tuple[str, ...]
         raise MissingInputError(f"No CSV input at {location}")
     listing = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
     paths = sorted(listing.text(escape_glob(location)).inputFiles())
-    headers = in_parallel(spark, [partial(_read_header, files, path) for path in paths])
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = list(pool.map(partial(_read_header, files), paths))
     layouts = defaultdict(list)
     for path, header in zip(paths, headers):
         if header:

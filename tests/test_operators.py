@@ -174,7 +174,7 @@ def clusters_by_search(keys):
         yield item, min(cluster), len(cluster)
 
 
-@pytest.mark.parametrize("max_task_rows", [10_000, 500, 150])
+@pytest.mark.parametrize("max_task_rows", [10_000, 200, 20])
 def test_clusters_are_the_same_in_tasks_and_by_joins(spark, max_task_rows):
     chance = random.Random(4)
     items = chance.sample(range(-(2**62), 2**62, 2**40), 300)
@@ -191,10 +191,11 @@ def test_clusters_are_the_same_in_tasks_and_by_joins(spark, max_task_rows):
     assert rows(cluster_by_shared_keys(table, max_task_rows)) == list(clusters_by_search(keys))
 
 
-def test_connected_components_follow_a_long_chain(spark):
+@pytest.mark.parametrize("max_task_edges", [0, 100])
+def test_connected_components_follow_a_long_chain(spark, max_task_edges):
     nodes = random.Random(5).sample(range(64), 64)
     edges = frame(spark, "larger long, smaller long", [(max(e), min(e)) for e in pairwise(nodes)])
-    assert rows(connected_components(edges)) == [(node, 0) for node in range(1, 64)]
+    assert rows(connected_components(edges, max_task_edges)) == [(node, 0) for node in range(1, 64)]
 
 
 def winding_number(ring, x, y):
