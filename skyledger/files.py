@@ -17,7 +17,7 @@ class FileSystem:
     """The Hadoop file system (HDFS, an object store or a local disk) behind one location.
 
     It only touches listings, headers and small documents; table data goes through Spark. It
-    has no way to delete.
+    deletes nothing but its own temporary folders.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -27,6 +27,7 @@ class FileSystem:
         self._system = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
     def glob(self, folder: str, pattern: str) -> list[str]:
@@ -36,8 +37,19 @@ class FileSystem:
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless it exists."""
         self._system.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder with a unique name, removed again at the end of the block."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def rename(self, path: str, new_path: str) -> None:
         """Give a file or folder a name that nothing else has."""
         if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
@@ -52,6 +64,7 @@ class FileSystem:
             yield (f"{line}\n" for line in iter(reader.readLine, None))
 
     def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.quality import validation
-from skyledger.quality.certificates import certificate_problems
+from skyledger.quality.certificates import certificate_problems, require_sound_certificates
 from skyledger.quality.readiness import coverage_trend, readiness_criteria
 from skyledger.quality.report import label_figures, quality_report, report_rows
-from skyledger.sources.inputs import read_tables
+from skyledger.sources.inputs import open_tables, read_tables
 
 
 def quality_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +32,25 @@ def attack_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the register's keys, required columns and links between tables."""
-    names = ("attacks", "attack_regions", "weapons", "casualties")
-    return validation.constraint_violations(dict(zip(names, read_tables(spark, data_dir, *names))))
-
-
-def observation_day_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit certificates that may not vouch for a day without attacks."""
-    return certificate_problems(*read_tables(spark, data_dir, "observation_days"))
+    """Violations of the register's keys, required columns and links between tables.
+
+    The other tables of the relational model are checked too where they exist.
+    """
+    inputs = open_tables(spark, data_dir)
+    required = ("attacks", "attack_regions", "weapons", "casualties")
+    tables = dict(zip(required, inputs.require(*required)))
+    for name in validation.CONSTRAINTS:
+        if name not in tables and (rows := inputs.optional(name)) is not None:
+            tables[name] = rows
+    return validation.constraint_violations(tables)
+
+
+def observation_day_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The audit certificates that may not vouch for a day without attacks.
+
+    In strict mode, any problem refuses the whole table instead.
+    """
+    (certificates,) = read_tables(spark, data_dir, "observation_days")
+    if strict:
+        require_sound_certificates(certificates)
+    return certificate_problems(certificates)

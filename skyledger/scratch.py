@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 from urllib.parse import urlparse
@@ -10,6 +12,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from skyledger.errors import SkyledgerError
+from skyledger.files import FileSystem
 from skyledger.functions.expressions import Sql, named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -54,9 +57,7 @@ def checkpoint_with(rows: DataFrame, /, **figures: Sql) -> tuple[DataFrame, dict
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a large table once, as Parquet, so that each reader scans only its columns."""
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
 
 
 def materialize_with(rows: DataFrame, /, **figures: Sql) -> tuple[DataFrame, dict[str, Any]]:
@@ -65,6 +66,19 @@ def materialize_with(rows: DataFrame, /, **figures: Sql) -> tuple[DataFrame, dic
     return materialize(rows.observe(observation, *named(**figures))), observation.get
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for a job that is done with the table at the end of the block."""
+    parent = shared_folder(rows.sparkSession)
+    with FileSystem(rows.sparkSession, parent).temporary_folder(parent) as folder:
+        yield _written(rows, f"{folder}/table")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """A folder made by this process, which lives until the process ends."""

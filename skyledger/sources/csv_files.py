@@ -11,13 +11,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from skyledger.errors import MissingInputError
-from skyledger.functions.expressions import Sql, named
+from skyledger.files import FileSystem, escape_glob
+from skyledger.functions.expressions import Sql, literal, named
 from skyledger.functions.numbers import parse_count
 from skyledger.functions.times import parse_time
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.sources.documents import empty_table, from_documents
-from skyledger.sources.files import FileSystem, escape_glob
 from skyledger.sources.schemas import (
+    FILE_NAME_COLUMNS,
     OMITTED_IF_ABSENT,
     ORDER_COLUMNS,
     REQUIRED_COLUMNS,
@@ -74,7 +75,7 @@ def read_csv_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     parts = []
     for header, paths in layouts.items():
         rows = _read_as_text(spark, paths, len(header))
-        values = _declared_values(header, columns)
+        values = {name: _declared_value(name, kind, header) for name, kind in columns.items()}
         if order_column and order_column not in header:
             rows = _with_line_order(rows, every_path)
             values[order_column] = "line_order"
@@ -108,16 +109,16 @@ def _read_header(files: FileSystem, uri: str) -> tuple[str, ...]:
 def _read_as_text(spark: SparkSession, uris: Sequence[str], width: int) -> DataFrame:
     schema = ddl({f"field_{position}": "string" for position in range(width)})
     reader = spark.read.schema(schema).options(**DIALECT, multiLine=True)
-    return reader.csv([escape_glob(unquote(uri)) for uri in uris])
+    rows = reader.csv([escape_glob(unquote(uri)) for uri in uris])
+    return rows.select("*", "_metadata.file_path", "_metadata.file_name")
 
 
-def _declared_values(header: Sequence[str], columns: Columns) -> dict[str, Sql]:
-    return {
-        name: _converted(f"field_{header.index(name)}", kind)
-        if name in header
-        else f"CAST(NULL AS {kind})"
-        for name, kind in columns.items()
-    }
+def _declared_value(name: str, kind: str, header: Sequence[str]) -> Sql:
+    if name in header:
+        return _converted(f"field_{header.index(name)}", kind)
+    if name in FILE_NAME_COLUMNS:
+        return f"regexp_substr(file_name, {literal(FILE_NAME_COLUMNS[name])})"
+    return f"CAST(NULL AS {kind})"
 
 
 def _converted(text: Sql, kind: str) -> Sql:
@@ -139,7 +140,7 @@ def _with_line_order(rows: DataFrame, uris: Sequence[str]) -> DataFrame:
     return (
         rows.selectExpr(
             "*",
-            f"regexp_replace(_metadata.file_path, '{scheme}', '') AS file",
+            f"regexp_replace(file_path, '{scheme}', '') AS file",
             f"monotonically_increasing_id() & {2**_POSITION_BITS - 1} AS position",
         )
         .join(broadcast_if_small(files), "file", "left")

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from skyledger.errors import MissingInputError
+from skyledger.files import FileSystem
 from skyledger.session import in_parallel
 from skyledger.sources.csv_files import csv_writer
 from skyledger.sources.documents import to_json
-from skyledger.sources.files import FileSystem
 from skyledger.sources.store import Store
 
 FORMATS = ("parquet", "csv", "json")

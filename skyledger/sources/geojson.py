@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.errors import InvalidInputError, MissingInputError
+from skyledger.files import FileSystem
 from skyledger.functions.expressions import named
-from skyledger.sources.files import FileSystem
 
 _COLLECTION = """
     type string,

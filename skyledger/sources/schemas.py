@@ -121,6 +121,9 @@ ORDER_COLUMNS = {
     "event_cards": "card_no",
 }
 
+# Columns that a CSV file may carry in its name instead, and the pattern that finds them there.
+FILE_NAME_COLUMNS = {"file_month": r"(?<!\d)\d{4}-\d\d(?!\w)"}
+
 # Older spellings of column names.
 HEADER_VARIANTS = {"affected region": "affected_region"}
 

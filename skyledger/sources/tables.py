@@ -5,8 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.errors import MissingInputError
+from skyledger.files import FileSystem
 from skyledger.sources.documents import empty_table
-from skyledger.sources.files import FileSystem
 from skyledger.sources.schemas import TABLES
 
 

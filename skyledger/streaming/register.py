@@ -13,7 +13,7 @@ from skyledger.operators.history import mark_new, with_ids_of
 from skyledger.register.duplicates import EVENT_KEY_PARTS, event_key_parts
 from skyledger.register.events import TYPE_FLAGS, join_on_attack
 from skyledger.register.rollups import count_links
-from skyledger.scratch import materialize
+from skyledger.scratch import temporary_table
 from skyledger.session import in_parallel
 from skyledger.sources.store import Release, Store
 from skyledger.streaming.runner import publish_batches, publish_totals, read_arriving
@@ -33,24 +33,21 @@ def count_attacks(landing: str, output: Store, interval: str | None = None) -> S
     batch that completes it, which happens exactly once.
     """
 
-    def add_completed_pairs(batch: DataFrame, release: Release) -> None:
-        facts = materialize(_facts_of_touched_attacks(batch, output.optional(SEEN_FACTS)))
-        attacks = facts.where("oblast IS NULL").drop("oblast")
-        links = facts.where("oblast IS NOT NULL").selectExpr(
-            "attack_id", "oblast", "is_new AS is_new_link"
-        )
-        completed = join_on_attack(links, attacks).where("is_new OR is_new_link")
-        writes = [
-            partial(release.append, SEEN_FACTS, facts.where("is_new").drop("is_new")),
-            partial(release.accumulate, OBLAST_DAILY, count_links(completed), ["day", "oblast"]),
-        ]
-        in_parallel(output.spark, writes)
+    def add_batch(batch: DataFrame, release: Release) -> None:
+        touched = _facts_of_touched_attacks(batch, output.optional(SEEN_FACTS))
+        with temporary_table(touched) as facts:
+            counts = count_links(_newly_completed_links(facts))
+            writes = [
+                partial(release.append, SEEN_FACTS, facts.where("is_new").drop("is_new")),
+                partial(release.accumulate, OBLAST_DAILY, counts, ["day", "oblast"]),
+            ]
+            in_parallel(output.spark, writes)
 
     arriving = [
         read_arriving(output.spark, landing, "attacks").select(*ATTACK_INPUT).drop("oblast"),
         read_arriving(output.spark, landing, "attack_regions"),
     ]
-    return publish_batches(union_all(arriving), output, add_completed_pairs, interval)
+    return publish_batches(union_all(arriving), output, add_batch, interval)
 
 
 def review_duplicates(
@@ -70,6 +67,15 @@ def review_duplicates(
     return publish_totals(repeated, output, DUPLICATE_GROUPS, EVENT_KEY_PARTS, interval)
 
 
+def _newly_completed_links(facts: DataFrame) -> DataFrame:
+    """The links whose attack is known, where either of the two has only just arrived."""
+    attacks = facts.where("oblast IS NULL").drop("oblast")
+    links = facts.where("oblast IS NOT NULL").selectExpr(
+        "attack_id", "oblast", "is_new AS is_new_link"
+    )
+    return join_on_attack(links, attacks).where("is_new OR is_new_link")
+
+
 def _facts_of_touched_attacks(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Every attack (oblast null) and link with an id in the batch, once, and if it `is_new`."""
     usable = batch.where("attack_id IS NOT NULL AND (started_at IS NOT NULL OR oblast IS NOT NULL)")

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,7 +11,7 @@ from skyledger.context.boundaries import ring_summary
 from skyledger.context.incidents import distinct_incidents
 from skyledger.errors import InvalidInputError, MissingInputError, SkyledgerError
 from skyledger.oblasts.dictionary import OblastDictionary
-from skyledger.scratch import shared_folder
+from skyledger.scratch import shared_folder, temporary_table
 from skyledger.sources import store as stores
 from skyledger.sources.archive import archive_downloads, archived_days, read_archive
 from skyledger.sources.csv_files import read_csv_table
@@ -96,7 +97,7 @@ def test_monthly_incident_files_are_deduplicated_in_file_order(spark, tmp_path):
     (folder / "2025-01.csv").write_text(header + "2025-01-31 10:00,1,2,first,uav,Fire,x\n")
     incidents = distinct_incidents(*read_tables(spark, tmp_path, "raw_incidents"))
 
-    assert rows(incidents, "place_name") == [("first",)]
+    assert rows(incidents, "place_name", "file_month") == [("first", "2025-01")]
     assert (rows(nothing), nothing.dtypes) == ([], incidents.dtypes)
 
 
@@ -204,6 +205,16 @@ def test_upserts_merge_by_key_across_compactions(spark, store, monkeypatch):
     assert rows(store.table("totals")) == [(None, 15, 1, 5), ("0", 2, 2, 4), ("1", 3, 1, 5)]
 
 
+def test_a_temporary_table_lives_in_the_shared_folder_until_its_block_ends(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    with pytest.raises(ConnectionError), temporary_table(spark.range(2)) as numbers:
+        assert rows(numbers) == [(0,), (1,)]
+        assert len(set(shared.iterdir()) - before) == 1
+        raise ConnectionError
+    assert set(shared.iterdir()) == before
+
+
 def cluster_session(settings):
     """Just enough of a session on a cluster to choose a checkpoint folder."""
     chosen = [None]
