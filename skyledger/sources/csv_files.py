@@ -23,7 +23,6 @@ from skyledger.sources.schemas import (
     ORDER_COLUMNS,
     REQUIRED_COLUMNS,
     TABLES,
-    Columns,
     clean_header,
     ddl,
     require_columns,
