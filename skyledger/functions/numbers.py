@@ -11,6 +11,9 @@ _NUMBER = r"(?U:^\s*)[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?(?U:\s*\z)
 _PLAIN_NUMBER = r"^-?\d{1,18}(?:\.\d*)?\z"
 _PLAIN_WHOLE_NUMBER = r"^-?\d{1,18}(?:\.0*)?\z"
 
+# A cast to decimal takes `0e99` for an overflow.
+_ZERO_WITH_EXPONENT = r"(?U:^\s*)[+-]?(?:0+\.?0*|\.0+)[eE][+-]?\d+(?U:\s*\z)"
+
 
 def parse_number(text: Sql) -> Sql:
     """A finite decimal number as a double; null for anything else, such as `~12` or `NaN`."""
@@ -42,6 +45,7 @@ def parse_count(text: Sql) -> Sql:
     return f"""CASE
         WHEN {matches(text, _PLAIN_WHOLE_NUMBER)}
             THEN bigint(substring_index({text}, '.', 1))
+        WHEN {matches(text, _ZERO_WITH_EXPONENT)} THEN 0
         WHEN {is_whole(text)}
             THEN try_cast(try_cast({trim(text)} AS DECIMAL(38, 0)) AS BIGINT)
     END"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.errors import InvalidInputError
-from skyledger.functions.expressions import named
+from skyledger.functions.expressions import Sql, named
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -21,13 +21,20 @@ def broadcast_if_small(rows: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(rows) if has_at_most(rows, limit) else rows.hint("merge")
 
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def equi_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Sql = "true",
+    nulls_match: bool = True,
 ) -> DataFrame:
-    """An equi-join in which null keys match each other. The keys come from the left side."""
+    """Join on equal keys and a further condition. The keys come from the left side."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+    equals = "<=>" if nulls_match else "="
+    terms = [*(f"{key} {equals} {other}" for key, other in renamed.items()), f"({condition})"]
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), how)
+    return joined.drop(*renamed.values())
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

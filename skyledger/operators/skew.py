@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import Sql, named
 from skyledger.operators.columns import with_columns
-from skyledger.operators.joins import null_safe_join
+from skyledger.operators.joins import equi_join
 from skyledger.scratch import checkpoint_with
 
 # A key with more rows than this is hot.
@@ -41,8 +41,8 @@ def with_group_figures(
     if not found["groups"]:
         return by_window(rows)
     hot = F.broadcast(hot.drop("_rows"))
-    ordinary = by_window(null_safe_join(rows, hot, keys, "left_anti"))
-    return ordinary.unionByName(null_safe_join(rows, hot, keys))
+    ordinary = by_window(equi_join(rows, hot, keys, "left_anti"))
+    return ordinary.unionByName(equi_join(rows, hot, keys))
 
 
 def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,17 +50,27 @@ def rows_with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_group_figures(rows, keys, group_size="count(*)").where("group_size > 1")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, condition: Sql, is_small: bool
+) -> DataFrame:
+    """Join on a coarse, never null key: by broadcast if the lookup is small, and else salted."""
+    if is_small:
+        return equi_join(rows, F.broadcast(lookup), [key], how, condition, nulls_match=False)
+    return salted_join(rows, lookup, [key], how, condition)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    condition: Sql = "true",
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Inner or left join of skewed rows to a lookup that is too large to broadcast.
 
     The rows of a hot key are dealt over as many parts as their number calls for, and only that
-    key's lookup row is copied to each part. A row's part follows from its values and its input
+    key's lookup rows are copied to each part. A row's part follows from its values and its input
     partition. That splits exact copies too, and a retried task sends every row the same way.
     """
     hot = hot_key_parts(rows, keys, hot_key_rows)
@@ -71,7 +81,7 @@ def salted_join(
     row_hash = f"hash(spark_partition_id(), {', '.join(rows.columns)})"
     left = salted(rows, f"if(_parts = 1, 0, pmod({row_hash}, _parts))")
     right = salted(lookup, "explode(sequence(0, _parts - 1))")
-    return null_safe_join(left, right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return equi_join(left, right.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
 
 
 def hot_key_parts(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
@@ -82,7 +92,7 @@ def hot_key_parts(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> Da
 
 def with_parts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the `_parts` of each row's key from `hot_key_parts`; 1 unless it is hot."""
-    sized = null_safe_join(rows, F.broadcast(hot), keys, "left")
+    sized = equi_join(rows, F.broadcast(hot), keys, "left")
     return sized.withColumn("_parts", F.expr("coalesce(_parts, 1)"))
 
 

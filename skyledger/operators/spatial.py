@@ -7,11 +7,11 @@ is known to be inside. The rest test a handful of edges, however detailed the ma
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions.expressions import Sql, literal, named, struct_of
 from skyledger.operators.columns import with_columns
 from skyledger.operators.joins import MAX_BROADCAST_ROWS, has_at_most
+from skyledger.operators.skew import lookup_join
 from skyledger.scratch import checkpoint
 
 BAND_DEGREES = 0.04
@@ -22,8 +22,8 @@ class OutlineIndex:
 
     `rings` has one row per closed ring: `feature_id`, `oblast`, `polygon_no`, `ring_no` (1 for
     the outer ring) and `positions`, an array of `[lon, lat]`. The index is broadcast if it has
-    at most `broadcast_limit` edges. Beyond that it is joined by shuffle, where adaptive
-    execution splits the bands of crowded places.
+    at most `broadcast_limit` edges. Beyond that it is joined by shuffle, with the bands of crowded
+    places salted.
     """
 
     def __init__(
@@ -34,7 +34,7 @@ class OutlineIndex:
     ):
         self._band_height = literal(band_degrees)
         edges = self._edges_by_band(rings)
-        self._strategy = "broadcast" if has_at_most(edges, broadcast_limit) else "merge"
+        self._is_small = has_at_most(edges, broadcast_limit)
         self._strips = self._with_cores(_strips(edges))
 
     def checkpoint(self) -> None:
@@ -48,11 +48,12 @@ class OutlineIndex:
         feature is dropped, or kept with nulls.
         """
         holds_point = f"""
-            {self._band("lat")} = _band AND lon > _west AND lon < _east
+            lon > _west AND lon < _east
             AND (lon > _core_west AND lon < _core_east OR {_strip_holds("lon", "lat")})
         """
-        strips = self._strips.hint(self._strategy)
-        joined = points.join(strips, F.expr(holds_point), "left" if keep_unmatched else "inner")
+        banded = with_columns(points, _band=self._band("lat"))
+        how = "left" if keep_unmatched else "inner"
+        joined = lookup_join(banded, self._strips, "_band", how, holds_point, self._is_small)
         return joined.select(*points.columns, "feature_id", "oblast")
 
     def _band(self, lat: Sql) -> Sql:

@@ -1,6 +1,9 @@
 """Row-level expressions, case by case. The malformed values are made up."""
 
-from datetime import date
+import random
+import re
+from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal, InvalidOperation
 
 import pytest
 
@@ -92,6 +95,46 @@ def test_parse_time_refuses_everything_else(check):
     check(times.parse_time, dict.fromkeys(refused))
 
 
+def mutations(samples, letters, count=3000):
+    """The samples with up to two characters replaced, added or removed."""
+    chance = random.Random(7)
+    for _ in range(count):
+        characters = list(chance.choice(samples))
+        for _ in range(chance.randint(0, 2)):
+            at = chance.randrange(len(characters) + 1)
+            characters[at : at + chance.randint(0, 1)] = chance.choice([*letters, ""])
+        yield "".join(characters)
+
+
+def test_parse_time_agrees_with_python_on_damaged_text(check):
+    shape = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d(:\d\d(\.\d{1,6})?)?(Z|[+-]\d\d:[0-5]\d)?)?"
+
+    def parse(value):
+        try:
+            instant = datetime.fromisoformat(re.fullmatch(shape, value.strip())[0])
+        except (TypeError, ValueError):
+            return None
+        instant = instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+        return instant if abs(instant.utcoffset()) <= timedelta(hours=18) else None
+
+    short = ["2024-02-29", "2025-11-02 01:30", "1999-12-31T23:59:59Z"]
+    zoned = ["2025-01-01 10:00:00+00:00", "2025-06-01T10:00:00.125-03:30"]
+    values = mutations(short + zoned, "0123459-:+TZ. \n")
+    check(times.parse_time, {value: parse(value) for value in values})
+
+
+def test_parse_count_agrees_with_python_on_damaged_text(check):
+    def parse(value):
+        try:
+            number = Decimal(value)
+        except InvalidOperation:
+            return None
+        return int(number) if -(2**63) <= number < 2**63 and number == int(number) else None
+
+    values = mutations(["12", "-7.00", "1.25e2", "9223372036854775807", "300e-2"], "019.e-+ ")
+    check(numbers.parse_count, {value: parse(value) for value in values})
+
+
 def test_parse_number(check):
     readable = {"7": 7.0, " -7.50\t": -7.5, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01, "1e300": 1e300}
     refused = ["~12", "3-5", "1,200", "NaN", "Infinity", "1e999", "7d", "0x1p3", ".", "e5", ""]
