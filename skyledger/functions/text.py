@@ -43,11 +43,14 @@ def list_tokens(text: Sql) -> Sql:
     `['a', "b"]` gives its quoted strings. Anything else, a broken list included, is cut at
     commas and at the word `and`, so that its pieces surface for review instead of vanishing.
     """
-    return _non_blank_items(
-        f"if({matches(text, _QUOTED_LIST)},"
-        f" regexp_extract_all({text}, {literal(_QUOTED_ITEM)}, 2),"
-        f" split({trim(text)}, {literal(_SEPARATOR)}))"
-    )
+    items = f"""CASE
+        WHEN {matches(text, _QUOTED_LIST)}
+            THEN regexp_extract_all({text}, {literal(_QUOTED_ITEM)}, 2)
+        WHEN contains({text}, ',') OR contains({text}, 'and')
+            THEN split({trim(text)}, {literal(_SEPARATOR)})
+        WHEN {text} IS NOT NULL THEN array({text})
+    END"""
+    return _non_blank_items(items)
 
 
 def pipe_entries(text: Sql) -> Sql:

@@ -10,6 +10,9 @@ from skyledger.session import build_session
 from skyledger.sources.store import Store
 from tests.helpers import ALIASES, make_table
 
+# On tiny tables the optimizing compiler and a concurrent collector cost more time than they save.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms4g"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,9 +20,11 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "6g",
-        # On tiny tables the JVM's optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
