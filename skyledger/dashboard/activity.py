@@ -51,9 +51,11 @@ class Activity:
 
     @property
     def oblast_rows(self) -> DataFrame:
+        """The daily rows without the nation's."""
         return self.daily.where("oblast IS NOT NULL")
 
     def last_day(self, source: str) -> date | None:
+        """The newest day of a source, if it has data."""
         return self.spans[source].last_day if source in self.spans else None
 
     def periods(self) -> list[Period]:
@@ -92,7 +94,7 @@ def _context_part(tables: Tables, source: str) -> _Part:
 
 
 def _names_part(tables: Tables) -> _Part:
-    """The oblasts on the map. The dictionary's stand in only if the map names none."""
+    """The oblasts on the map. Those of the dictionary stand in if the map names none."""
     mapped = oblast_features(tables.table_or_empty("boundaries")).where("oblast != ''")
     if mapped.isEmpty():
         return alias_table(tables).select("oblast"), {}

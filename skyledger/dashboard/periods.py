@@ -32,6 +32,7 @@ class Period:
 
     @property
     def days(self) -> int:
+        """The period's length."""
         return (self.last_day - self.first_day).days + 1
 
     @property

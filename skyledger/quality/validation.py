@@ -28,6 +28,8 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Constraints:
+    """A table's primary key, its columns that may not be null, and any further rules."""
+
     key: tuple[str, ...]
     required: tuple[str, ...]
     foreign_keys: tuple[ForeignKey, ...] = ()
