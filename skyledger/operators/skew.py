@@ -70,20 +70,24 @@ def salted_join(
     """Inner or left join of skewed rows to a lookup that is too large to broadcast.
 
     The rows of a hot key are dealt over as many parts as their number calls for, and only that
-    key's lookup rows are copied to each part. A row's part follows from its values and its input
-    partition. That splits exact copies too, and a retried task sends every row the same way.
+    key's lookup rows are copied to each part.
     """
     hot = hot_key_parts(rows, keys, hot_key_rows)
 
     def salted(table: DataFrame, salt: Sql) -> DataFrame:
         return with_columns(with_parts(table, hot, keys), _salt=salt).drop("_parts")
 
-    row_hash = f"hash(spark_partition_id(), {', '.join(rows.columns)})"
-    left = salted(rows, f"if(_parts = 1, 0, pmod({row_hash}, _parts))")
+    left = salted(rows, _own_part(rows))
     right = salted(lookup, "explode(sequence(0, _parts - 1))")
     return equi_join(left, right.hint("merge"), [*keys, "_salt"], how, condition).drop("_salt")
 
 
+def gather_by(rows: DataFrame, key: str, rows_per_part: int) -> DataFrame:
+    """Bring each key's rows into one task, or into several if there are many, for writing."""
+    sized = with_parts(rows, hot_key_parts(rows, [key], rows_per_part), [key])
+    return sized.repartition(key, F.expr(_own_part(rows))).drop("_parts")
+
+
 def hot_key_parts(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
     """The hot keys, each with the number of `_parts` that would make it an ordinary one."""
     parts = f"int(least(ceil(_rows / {hot_key_rows}), {MAX_PARTS_PER_KEY}))"
@@ -96,6 +100,16 @@ def with_parts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFram
     return sized.withColumn("_parts", F.expr("coalesce(_parts, 1)"))
 
 
+def _own_part(rows: DataFrame) -> Sql:
+    """Which of its key's `_parts` a row goes to, by its values and its input partition.
+
+    The partition splits exact copies too. Unlike a random salt, it sends every row the same way
+    when a lost task is run again.
+    """
+    row_hash = f"hash(spark_partition_id(), {', '.join(rows.columns)})"
+    return f"if(_parts = 1, 0, pmod({row_hash}, _parts))"
+
+
 def _hot_groups(
     rows: DataFrame, keys: Sequence[str], hot_key_rows: int, figures: dict[str, Sql]
 ) -> DataFrame:

@@ -1 +1 @@
-"""Reading inputs, publishing outputs and keeping scratch data on shared storage."""
+"""Reading inputs, publishing outputs and archiving downloads."""

@@ -6,11 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import one_of
+from skyledger.operators.skew import gather_by
 from skyledger.sources.csv_files import DIALECT, csv_writer
 from skyledger.sources.documents import empty_table
 from skyledger.sources.schemas import TABLES, ddl, require_columns
 from skyledger.sources.store import Store
 
+# A download of up to this many records becomes one file; a larger one is written by many tasks.
+ROWS_PER_TASK = 100_000
+
 _COLUMNS = TABLES["raw_attacks"]
 
 
@@ -36,8 +40,8 @@ def archive_downloads(raw_attacks: DataFrame, archive: Store) -> None:
     if finished and pending.isEmpty():
         return
     snapshot = "coalesce(fetched_on, raise_error('A record to archive has no fetched_on'))"
-    # Rebalancing gathers a small download into one file and splits a large one over many tasks.
-    rows = pending.selectExpr(*_COLUMNS, f"{snapshot} AS snapshot").hint("rebalance", "snapshot")
+    rows = gather_by(pending.select(*_COLUMNS), "fetched_on", ROWS_PER_TASK)
+    rows = rows.selectExpr("*", f"{snapshot} AS snapshot")
     with archive.publish("downloads") as release:
         csv_writer(rows).partitionBy("snapshot").save(f"{release.location}/snapshots")
 

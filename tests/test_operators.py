@@ -19,7 +19,7 @@ from skyledger.operators.intervals import count_covered, merge_intervals
 from skyledger.operators.joins import has_at_most, require_unique
 from skyledger.operators.ranking import with_global_rank
 from skyledger.operators.series import consecutive_runs, fill_calendar, with_prior_counts
-from skyledger.operators.skew import salted_join, with_group_figures
+from skyledger.operators.skew import gather_by, salted_join, with_group_figures
 from skyledger.operators.spatial import OutlineIndex
 from tests.helpers import ALIASES, COAST, NORTH, box, day, feature, frame, rows, utc
 
@@ -70,6 +70,29 @@ def test_group_figures_are_exact_and_leave_hot_rows_in_place(
     assert max(Counter(partition for *_, partition in placed).values()) < 800
 
 
+def test_gathering_splits_only_the_large_keys(spark, many_partitions):
+    skewed = spark.range(0, 900, 1, 3).selectExpr("id", "if(id % 3 = 0, -1, id % 20) AS key")
+    placed = rows(gather_by(skewed, "key", 40).select("id", "key", F.spark_partition_id()))
+    assert [row[:2] for row in placed] == rows(skewed)
+    tasks_per_key = Counter(key for key, _ in {row[1:] for row in placed})
+    assert [key for key, tasks in tasks_per_key.items() if tasks > 1] == [-1]
+
+
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, many_partitions):
+    skewed = spark.range(0, 600, 1, 6).selectExpr("id", "if(id % 2 = 0, 0, id % 50) AS key")
+    results = [
+        salted_join(skewed, skewed.groupBy("key").count(), ["key"], hot_key_rows=20),
+        with_group_figures(skewed, ["key"], 20, first="min(id)"),
+        with_global_rank(skewed, ["key", "id"], "rank"),
+    ]
+    before = [sorted(result.collect()) for result in results]
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert [sorted(result.collect()) for result in results] == before
+
+
 def test_size_and_uniqueness_checks(spark):
     assert has_at_most(spark.range(5), 5) and not has_at_most(spark.range(6), 5)
     require_unique(spark.range(5), ["id"], "numbers")
