@@ -120,6 +120,26 @@ def test_the_model_is_the_exact_optimum_and_handles_an_unseen_oblast(audited, mo
     assert model.trained_to == training.days[-1]
 
 
+def test_the_weights_settle_with_an_always_attacked_oblast_and_a_huge_day(spark):
+    chance = random.Random(6)
+    rates = [1.0, 1.0, *(chance.random() for _ in range(18))]
+    counts = [
+        (str(oblast), day(number), int(chance.random() < rate) * (40 if oblast == 0 else 1))
+        for oblast, rate in enumerate(rates)
+        for number in range(1, 601)
+    ]
+    counts[1500] = (*counts[1500][:2], 100_000)
+    outcomes = frame(spark, "oblast string, day date, attack_count long", counts).selectExpr(
+        "*", "int(attack_count > 0) AS target_next_24h"
+    )
+    training = features.feature_table(features.DayTable.of(outcomes)).checkpoint().rows
+
+    fitted = fit_day_model(training)
+
+    weights = [*fitted.oblast_weights.values(), *fitted.feature_weights.values(), fitted.intercept]
+    assert weights == pytest.approx(ExactModel(pd.DataFrame(dicts(training))).weights, abs=1e-3)
+
+
 def test_a_saved_model_scores_as_before(audited, model, registry, store):
     with pytest.raises(MissingInputError):
         learning.score_newest_day(audited, READY, store, registry)
