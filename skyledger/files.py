@@ -30,6 +30,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def address(self, path: str) -> str:
+        """The path as an absolute URI, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toString().rstrip("/")
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The paths below a folder that match the pattern, relative to it and sorted."""
         found = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
