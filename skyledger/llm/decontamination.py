@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents, with DataFrame operations alone.
 
 1. Windows about as long as each item, and half as long, slide over items and documents and get
-   SimHash fingerprints. Items are cut at every word, so documents need only every fourth.
+   SimHash fingerprints. Items are cut at every word, so documents need only every sixth.
 2. The fingerprints are cut into blocks of bits. Two that lie within the radius differ in at most
    one bit of some block, so an equi-join on blocks finds every such pair (Norouzi, Punjani and
    Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
@@ -10,6 +10,7 @@
 """
 
 import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,9 +33,6 @@ RADIUS = 7
 MAX_INDEX_ENTRIES = 8_000_000
 MAX_BROADCAST_BYTES = 32 << 20
 
-# Long texts are fingerprinted in overlapping passages that advance by this many words.
-PASSAGE_WORDS = 8192
-
 # Candidate places are rounded to this many words, and verified with as many to spare each side.
 SLACK_WORDS = 8
 
@@ -48,21 +46,20 @@ class _Scan:
     feature_words: int
     stride: int
 
-    def features(self, words: Sql) -> Sql:
-        run = ", ".join(f"get(w, i + {ahead})" for ahead in range(self.feature_words))
-        count = f"greatest(size(w) - {self.feature_words - 1}, 0)"
-        return let("w", words, f"slice(transform(w, (word, i) -> xxhash64({run})), 1, {count})")
+    def windows(
+        self, texts: DataFrame, key: Sequence[str], words: Sql, sizes: Iterable[int]
+    ) -> DataFrame:
+        return window_fingerprints(texts, key, words, self.feature_words, self.stride, sizes)
 
-    def fitting_blocks(self, features: Sql) -> Sql:
-        """The largest window that lies inside a run of features wherever the strides fall."""
-        room = f"({features} - {self.stride - 1}) DIV {self.stride}"
-        smallest = (self.min_words - self.feature_words + 2) // self.stride - 1
+    def fitting_blocks(self, words: Sql) -> Sql:
+        """The largest window that lies inside so many words, wherever the strides fall."""
+        room = f"({words} - {self.feature_words + self.stride - 2}) DIV {self.stride}"
         listed = ", ".join(map(str, WINDOW_BLOCKS))
-        return f"greatest(array_max(filter(array({listed}), k -> k <= {room})), {smallest})"
+        return f"greatest(array_max(filter(array({listed}), k -> k <= {room})), 1)"
 
 
 _SCANS = (
-    _Scan(min_words=12, max_words=2**31 - 1, feature_words=2, stride=4),
+    _Scan(min_words=12, max_words=2**31 - 1, feature_words=2, stride=6),
     _Scan(min_words=1, max_words=11, feature_words=1, stride=1),
 )
 
@@ -164,14 +161,8 @@ def _candidates(
         _item_windows(items.where(_suits(scan)), scan), count="count(*)", sizes="collect_set(blocks)"
     )
     sizes = found["sizes"] or WINDOW_BLOCKS[-1:]
-    reach = PASSAGE_WORDS + (max(sizes) - 1) * scan.stride
-    passage = struct_of(origin="at", features=f"slice(every, at + 1, {reach})")
-    passages = f"transform(sequence(0, size(every), {PASSAGE_WORDS}), at -> {passage})"
-    cut = texts.selectExpr(
-        *ROW_KEY, f"inline({let('every', scan.features(_words('row.text')), passages)})"
-    )
     keys = ", ".join(key for key, _ in _block_keys(radius))
-    probes = window_fingerprints(cut, [*ROW_KEY, "origin"], scan.stride, sizes)
+    probes = scan.windows(texts.select(*ROW_KEY, "row.text"), ROW_KEY, _words("text"), sizes)
     probes = with_columns(probes, key=f"explode(array({keys}))")
 
     passes = max(math.ceil(found["count"] * (65 + radius // 2) / max_index_entries), 1)
@@ -188,16 +179,15 @@ def _candidates(
 
 def _item_windows(items: DataFrame, scan: _Scan) -> DataFrame:
     """Each item's windows of its two sizes, from every word. `window` names size and fingerprint."""
-    hashed = with_parsed(items, every=scan.features("words"))
-    shifted = hashed.selectExpr(
+    shifted = items.selectExpr(
         "item",
-        "every",
-        f"{scan.fitting_blocks('size(every)')} AS whole",
-        f"{scan.fitting_blocks(f'(size(every) - {scan.feature_words}) DIV 2')} AS half",
+        "words",
+        f"{scan.fitting_blocks('size(words)')} AS whole",
+        f"{scan.fitting_blocks('(size(words) DIV 2)')} AS half",
         f"explode(sequence(0, {scan.stride - 1})) AS origin",
     )
-    cut = with_parsed(shifted, features="slice(every, origin + 1, size(every))")
-    windows = window_fingerprints(cut, ["item", "whole", "half", "origin"], scan.stride, WINDOW_BLOCKS)
+    rest = "slice(words, origin + 1, size(words))"
+    windows = scan.windows(shifted, ["item", "whole", "half", "origin"], rest, WINDOW_BLOCKS)
     # The half of a short item is too common a phrase to be worth a look.
     own_sizes = "blocks = whole OR blocks = half" if scan.stride > 1 else "blocks = whole"
     return windows.where(own_sizes).selectExpr(
@@ -237,5 +227,5 @@ def _hits(probes: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
     )
     met = with_columns(probes.join(F.broadcast(index), "key"), other="explode(listed)")
     return met.where(f"bit_count(fingerprint ^ other) <= {radius}").selectExpr(
-        *ROW_KEY, "origin + position AS position", "xxhash64(blocks, other) AS window"
+        *ROW_KEY, "position", "xxhash64(blocks, other) AS window"
     )

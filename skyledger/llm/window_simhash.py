@@ -1,8 +1,11 @@
-"""SimHash fingerprints of sliding windows, in Spark SQL alone.
+"""SimHash fingerprints of sliding windows of words, in Spark SQL alone.
 
-A window's fingerprint needs 64 vote counts. They are kept as the bytes of eight bigints, so that
-one addition serves eight counts. Counts are summed once per *block* of a few features and then
-over runs of 2, 4, 8 and 16 blocks. Any window is two such runs, whatever its size.
+A fingerprint needs 64 vote counts. Eight counts of six bits are packed into one number, a *lane*,
+so that one addition serves them all. The votes of a *block* of a few features make one row, and a
+window frame adds up the rows of a window.
+
+Lanes are doubles. Their 48 bits are exact, and Spark adds doubles many times faster than
+integers, which it checks for overflow.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,84 +13,92 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.functions.expressions import Sql, rows_of, struct_of
-from skyledger.llm.rows import let
+from skyledger.operators.columns import with_columns
+from skyledger.operators.ranking import top_per_group
 
-# The sizes that windows come in, in blocks. Each is the sum of at most two powers of two, and
-# with up to four features in a block no count leaves its byte.
-WINDOW_BLOCKS = (1, 2, 3, 4, 5, 6, 8, 10, 12, 16, 20, 24)
+# The sizes that windows come in, in blocks. With six features in a block, counts fit six bits.
+WINDOW_BLOCKS = (1, 2, 3, 5, 7, 10)
 
-_LOWEST_BITS = 0x0101010101010101
+_COUNT_BITS = 6
 _LANES = range(8)
+_ONE_EACH = sum(1 << _COUNT_BITS * count for count in range(8))
 
 
 def window_fingerprints(
-    rows: DataFrame, keep: Sequence[str], block_features: int, sizes: Iterable[int]
+    texts: DataFrame,
+    key: Sequence[str],
+    words: Sql,
+    feature_words: int,
+    block_features: int,
+    sizes: Iterable[int],
 ) -> DataFrame:
-    """A row per window over the bigint hashes in `features`, starting at every block.
+    """A row per window of each size, starting at every block of each text's `words`.
 
-    Beside the `keep` columns it has its size in `blocks`, the `position` of its first feature and
-    its `fingerprint`: the bits that are set in over half of its features.
+    A feature is a run of `feature_words` words. Rows with one `key` count once. A window has that
+    key, its size in `blocks`, the `position` of its first word, and its `fingerprint`: the bits
+    that over half of its features vote for.
     """
-    shapes = [_shape(blocks, block_features) for blocks in sorted(sizes)]
-    levels = max(shape["first_level"] for shape in shapes) + 1
-    counted = rows.where(f"size(features) >= {shapes[0]['blocks'] * block_features}").selectExpr(
-        *keep,
-        f"int(size(features) DIV {block_features}) AS n_blocks",
-        f"{let('f', 'features', _run_counts(block_features, levels))} AS counts",
-    )
-    listed = rows_of(struct_of(**{k: str(v) for k, v in shape.items()}) for shape in shapes)
-    windows = (
-        counted.selectExpr("*", listed)
-        .where("blocks <= n_blocks")
-        .selectExpr("*", "explode(sequence(0, n_blocks - blocks)) AS block")
-    )
-    located = windows.selectExpr(
-        "*",
-        "first_level * 8 * n_blocks + block AS first_run",
-        "second_level * 8 * n_blocks + block + second_start AS second_run",
+    sizes = sorted(sizes)
+    frame = f"PARTITION BY {', '.join(key)} ORDER BY position ROWS BETWEEN CURRENT ROW AND"
+    summed = _block_votes(texts, key, words, feature_words, block_features).selectExpr(
+        *key,
+        "position",
+        "room",
+        *(
+            f"sum(lane{lane}) OVER ({frame} {size - 1} FOLLOWING) AS lane{lane}_of_{size}"
+            for size in sizes
+            for lane in _LANES
+        ),
     )
-    return located.selectExpr(
-        *keep,
-        "blocks",
-        f"block * {block_features} AS position",
-        f"{' | '.join(map(_majority_bits, _LANES))} AS fingerprint",
+    windows = rows_of(
+        struct_of(
+            blocks=str(size),
+            # Added to the counts, this sets the top bit of exactly those above one half.
+            bias=f"{(31 - size * block_features // 2) * _ONE_EACH}D",
+            **{f"lane{lane}": f"lane{lane}_of_{size}" for lane in _LANES},
+        )
+        for size in sizes
     )
-
-
-def _shape(blocks: int, block_features: int) -> dict[str, int]:
-    """The two runs that make up a window. A single block is counted twice."""
-    first = 1 << max((blocks - 1).bit_length() - 1, 0)
-    second = max(blocks - first, 1)
-    half = (first + second) * block_features // 2
-    return {
-        "blocks": blocks,
-        "first_level": first.bit_length() - 1,
-        "second_level": second.bit_length() - 1,
-        "second_start": blocks - second,
-        # Added to the counts, it lifts exactly those above one half to 64 or more.
-        "bias": (63 - half) * _LOWEST_BITS,
+    complete = summed.selectExpr(*key, "position", "room", windows).where("blocks <= room")
+    majorities = {
+        f"won{lane}": f"shiftright(bigint(lane{lane} + bias), {_COUNT_BITS - 1}) & {_ONE_EACH}L"
+        for lane in _LANES
     }
+    return with_columns(complete, **majorities).selectExpr(
+        *key, "blocks", "position", f"{' | '.join(map(_placed, _LANES))} AS fingerprint"
+    )
 
 
-def _run_counts(block_features: int, levels: int) -> Sql:
-    """The counts of the 2^level blocks from each block of `f`, by level, then lane, then block."""
-    places = range(block_features)
-    members = struct_of(**{f"h{place}": f"f[at + {place}]" for place in places})
-    starts = f"sequence(0, size(f) - {block_features}, {block_features})"
-
-    def lane_counts(lane: int) -> Sql:
-        votes = (f"(shiftright(b.h{place}, {lane}) & {_LOWEST_BITS}L)" for place in places)
-        return f"transform(grouped, b -> {' + '.join(votes)})"
-
-    counts = f"concat({', '.join(f'level{level}' for level in range(levels))})"
-    for level in reversed(range(1, levels)):
-        below = f"level{level - 1}"
-        later = f"slice({below}, {2 ** (level - 1) + 1}, size({below}))"
-        counts = let(f"level{level}", f"zip_with({below}, {later}, (x, y) -> x + y)", counts)
-    counts = let("level0", f"concat({', '.join(map(lane_counts, _LANES))})", counts)
-    return let("grouped", f"transform({starts}, at -> {members})", counts)
-
-
-def _majority_bits(lane: int) -> Sql:
-    first, second = (f"counts[{run} + {lane} * n_blocks]" for run in ("first_run", "second_run"))
-    return f"shiftleft(shiftright({first} + {second} + bias, 6) & {_LOWEST_BITS}L, {lane})"
+def _block_votes(
+    texts: DataFrame, key: Sequence[str], words: Sql, feature_words: int, block_features: int
+) -> DataFrame:
+    """Each block's `position`, its lanes, and the `room` in blocks up to the end of its text."""
+    # Texts are shuffled here, before they are cut up, so the frames need no shuffle of their own.
+    distinct = top_per_group(texts.repartition(*key), key, key[0], 1)
+    count = f"int((size(words) - {feature_words - 1}) DIV {block_features})"
+    blocks = (
+        distinct.selectExpr(*key, f"{words} AS words")
+        .selectExpr("*", f"posexplode(if({count} > 0, sequence({count}, 1), NULL)) AS (block, room)")
+        .selectExpr("*", f"block * {block_features} AS position")
+    )
+    features = range(block_features)
+    runs = [", ".join(f"words[position + {n + m}]" for m in range(feature_words)) for n in features]
+    hashed = with_columns(blocks, **{f"hash{n}": f"xxhash64({runs[n]})" for n in features})
+    hashed = with_columns(hashed, **{f"rehash{n}": f"xxhash64(hash{n})" for n in features})
+
+    def votes(lane: int) -> Sql:
+        # One hash has bits for six lanes only.
+        source, shift = ("hash", lane) if lane < _COUNT_BITS else ("rehash", lane - _COUNT_BITS)
+        each = (f"double(shiftright({source}{n}, {shift}) & {_ONE_EACH}L)" for n in features)
+        return f"{' + '.join(each)} AS lane{lane}"
+
+    return hashed.selectExpr(*key, "position", "room", *map(votes, _LANES))
+
+
+def _placed(lane: int) -> Sql:
+    """Six lanes interleave in the low 48 bits. The other two are folded into the top 16."""
+    won = f"won{lane}"
+    if lane < _COUNT_BITS:
+        return f"shiftleft({won}, {lane})"
+    folded = f"({won} | shiftright({won}, 16) | shiftright({won}, 32)) & 65535"
+    return f"shiftleft({folded}, {48 + lane - _COUNT_BITS})"
