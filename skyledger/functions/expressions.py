@@ -26,6 +26,11 @@ def literal(value: Value) -> Sql:
     return str(value)
 
 
+def quoted(name: str) -> Sql:
+    """A column, whatever characters its name has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def one_of(expression: Sql, values: Iterable[Value]) -> Sql:
     """Whether the expression equals one of the values; false if there are none."""
     listed = ", ".join(map(literal, values))

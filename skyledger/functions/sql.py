@@ -52,7 +52,7 @@ def tokens_of(text: str) -> str:
         WHEN {text} = '{{}}' THEN []
         WHEN regexp_full_match({text}, '\[({item},)*({item}|{_SPACE}*)\]')
             THEN [quoted[2:-2] FOR quoted IN regexp_extract_all({text}, '{_QUOTED}')]
-        ELSE regexp_split_to_array({text}, ',|{_SPACE}+and{_SPACE}+')
+        ELSE regexp_split_to_array({text}, ',{_SPACE}*|{_SPACE}+and{_SPACE}+')
     END""")
 
 

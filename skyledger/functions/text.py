@@ -11,7 +11,7 @@ WHITE_SPACE = (
 # With (?U), \s stands for the same characters as WHITE_SPACE.
 _QUOTED_LIST = r"""(?U)^\s*(?:\[\s*(?:(?:'[^']*'|"[^"]*")\s*(?:,\s*|(?=\])))*+\]|\{\})\s*\z"""
 _QUOTED_ITEM = r"""(?s)(['"])(.*?)\1"""
-_SEPARATOR = r"(?U),|(?<!\s)\s++and\s+"
+_SEPARATOR = r"(?U),\s*|(?<!\s)\s++and\s+"
 
 
 def matches(text: Sql, pattern: str) -> Sql:
@@ -42,6 +42,7 @@ def list_tokens(text: Sql) -> Sql:
 
     `['a', "b"]` gives its quoted strings. Anything else, a broken list included, is cut at
     commas and at the word `and`, so that its pieces surface for review instead of vanishing.
+    Cuts go from left to right: `and` takes all white space around it, and a comma all after it.
     """
     items = f"""CASE
         WHEN {matches(text, _QUOTED_LIST)}

@@ -45,7 +45,10 @@ def test_list_tokens(check):
     expected = {
         "['a', \"b'c\" , ' d ',]": ["a", "b'c", "d"],
         "['a, b', 'c and d', '']": ["a, b", "c and d"],
-        "a and b,c\u00a0and\td, and e": ["a", "b", "c", "d", "e"],
+        "a and b,c\u00a0and\td, and e": ["a", "b", "c", "d", "and e"],
+        "a and  and b": ["a", "and b"],
+        "a and and b": ["a", "and b"],
+        "a ,and b and , c": ["a", "and b", "c"],
         "Sandy And band": ["Sandy And band"],
         "['a', 'b'": ["['a'", "'b'"],
         "[a, b]": ["[a", "b]"],
