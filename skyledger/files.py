@@ -17,7 +17,7 @@ class FileSystem:
     """The Hadoop file system (HDFS, an object store or a local disk) behind one location.
 
     It only touches listings, headers and small documents; table data goes through Spark. It
-    deletes nothing but its own temporary folders.
+    deletes nothing but temporary folders of this process.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -52,7 +52,11 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.remove_own(folder)
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that the caller itself has named and made."""
+        self._system.delete(self._path(folder), True)
 
     def rename(self, path: str, new_path: str) -> None:
         """Give a file or folder a name that nothing else has."""

@@ -12,7 +12,7 @@ from skyledger.functions.expressions import named
 from skyledger.operators.columns import with_columns
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.skew import salted_join, with_group_figures
-from skyledger.scratch import checkpoint_with, materialize, materialize_with
+from skyledger.scratch import checkpoint_with, discard, materialize, materialize_with
 
 # A scope is crowded if it has more than one core's share of all key rows, but never below the
 # first of these sizes, which a task clusters in under a second, and always above the second.
@@ -117,8 +117,9 @@ def connected_components(edges: DataFrame, max_task_edges: int) -> DataFrame:
         )
         return _cluster_in_tasks(ends, tasks=1).where("item > cluster_id").drop("cluster_size")
     while not _is_forest_of_stars(edges):
-        edges = materialize(_simplified(_small_star(edges)))
-        edges = materialize(_simplified(_large_star(edges)))
+        for star in (_small_star, _large_star):
+            before, edges = edges, materialize(_simplified(star(edges)))
+            discard(before)
     return edges.selectExpr("larger AS item", "smaller AS cluster_id")
 
 

@@ -1,5 +1,6 @@
 """Intermediate results that must outlive an executor."""
 
+import re
 import tempfile
 import threading
 import uuid
@@ -8,6 +9,7 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -19,6 +21,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _CHOOSING_FOLDER = threading.Lock()
 
+# The thread-local Spark property that names the folder of the current `scratch_scope`.
+_SCOPE = "skyledger.scratch"
+
+# The folder that `materialize` made for each table.
+_MADE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
@@ -32,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and (current is None or urlparse(configured).path not in current):
             context.setCheckpointDir(configured)
         elif current is None:
-            if not context.master.startswith("local"):
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise SkyledgerError(f"Set {CHECKPOINT_SETTING} to a folder that executors share")
             context.setCheckpointDir(_local_folder().name)
         return context.getCheckpointDir()
@@ -40,7 +48,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block the scratch tables that this thread and its children made.
+
+    Results are lazy and may read such tables, so write or collect them inside the block.
+    """
+    context, parent = spark.sparkContext, shared_folder(spark)
+    outer = context.getLocalProperty(_SCOPE)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -57,7 +82,16 @@ def checkpoint_with(rows: DataFrame, /, **figures: Sql) -> tuple[DataFrame, dict
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a large table once, as Parquet, so that each reader scans only its columns."""
-    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+    folder = scratch_folder(rows.sparkSession, "table")
+    table = _written(rows, folder)
+    _MADE[table] = folder
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that `materialize` returned, once nothing will read it again."""
+    folder = _MADE.pop(table)
+    FileSystem(table.sparkSession, folder).remove_own(folder)
 
 
 def materialize_with(rows: DataFrame, /, **figures: Sql) -> tuple[DataFrame, dict[str, Any]]:
