@@ -9,6 +9,7 @@ from skyledger.functions.expressions import Sql, Value, literal, named, rows_of,
 from skyledger.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, slice_start
 from skyledger.operators.columns import union_all, with_columns
 from skyledger.operators.skew import HOT_KEY_ROWS, hot_key_parts, salted_join, with_parts
+from skyledger.scratch import checkpoint_with
 
 
 def fill_calendar(
@@ -61,33 +62,45 @@ def with_prior_counts(
     """For each event at time t, count its group's events in `[t - hours, t)`.
 
     `hours` maps each new column to its window; instants must not be null. A range window would
-    sort a whole group in one task and revisit every row in the frame. Here each distinct
-    instant adds its events to the counts once and takes them out again when a window has
-    passed. The changes are summed within slices of time, each opened with the balance of the
-    slices before it. A slice is one day of a group, or a part of a day with over `slice_rows`.
+    sort a whole group in one task and revisit every row in the frame. Here each event adds itself
+    to the counts once and takes itself out again when a window has passed. The changes are summed
+    within slices of time, each opened with the balance of the slices before it. A slice is one
+    day of a group, or a part of a day with over `slice_rows`.
     """
+    timed = with_columns(events, _at=f"unix_micros({instant})")
+    changes = _changes(timed, by, hours, "1L")
+    crowded, found = checkpoint_with(hot_key_parts(changes, ["_slice", by], slice_rows), n="count(*)")
+    if not found["n"]:
+        return _swept(changes, by, hours).drop("_at")
+    if hot_key_parts(timed, ["_at", by], slice_rows).isEmpty():
+        return _swept(_resliced(changes, crowded, by), by, hours).drop("_at")
+
+    # No slice can part the events of one instant, so they go through the sweep as one row.
+    instants = _changes(timed.groupBy("_at", by).count(), by, hours, "count")
+    counts = _swept(_resliced(instants, crowded, by), by, hours).drop("count")
+    return salted_join(timed, counts, ["_at", by]).drop("_at")
+
+
+def _changes(events: DataFrame, by: str, hours: Mapping[str, int], weight: Sql) -> DataFrame:
+    """A row for each event's entry, which carries the `_event`, and one for leaving each window."""
 
-    def change(delay: int, is_event: bool, amounts: Mapping[str, Sql]) -> Sql:
+    def change(delay: int, event: Sql, amounts: Mapping[str, Sql]) -> Sql:
         amounts = {name: amounts.get(name, "0L") for name in hours}
-        return struct_of(_at=f"_at + {delay}L", _is_event=literal(is_event), **amounts)
+        return struct_of(_at=f"_at + {delay}L", _event=event, **amounts)
 
-    entering = change(0, True, dict.fromkeys(hours, "count"))
-    leaving = [change(n * MICROS_PER_HOUR, False, {name: "-count"}) for name, n in hours.items()]
+    entering = change(0, "_event", dict.fromkeys(hours, weight))
+    leaving = [change(n * MICROS_PER_HOUR, "NULL", {name: f"-{weight}"}) for name, n in hours.items()]
+    changes = with_columns(events, _event="struct(*)").selectExpr(by, rows_of([entering, *leaving]))
+    return with_columns(changes, _slice=slice_start("_at", str(MICROS_PER_DAY)))
 
-    def changes_of(instants: DataFrame) -> DataFrame:
-        changes = instants.selectExpr(by, rows_of([entering, *leaving]))
-        return with_columns(changes, _day=slice_start("_at", str(MICROS_PER_DAY)))
 
-    timed = with_columns(events, _at=f"unix_micros({instant})")
-    one_by_one = changes_of(timed.selectExpr(by, "_at", "1L AS count"))
-    crowded_days = hot_key_parts(one_by_one, ["_day", by], slice_rows)
+def _resliced(changes: DataFrame, crowded_days: DataFrame, by: str) -> DataFrame:
     part_start = slice_start("_at", f"({MICROS_PER_DAY} DIV _parts)")
-    changes = (
-        with_parts(changes_of(timed.groupBy("_at", by).count()), crowded_days, ["_day", by])
-        .selectExpr("*", f"greatest(_day, {part_start}) AS _slice")
-        .drop("_day", "_parts")
-    )
+    parted = with_parts(changes, crowded_days, ["_slice", by])
+    return parted.selectExpr("* EXCEPT (_slice, _parts)", f"greatest(_slice, {part_start}) AS _slice")
 
+
+def _swept(changes: DataFrame, by: str, hours: Mapping[str, int]) -> DataFrame:
     def totals_before(partition: Sql, order: Sql) -> list[Sql]:
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         window = f"OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
@@ -98,13 +111,12 @@ def with_prior_counts(
         .agg(*named(**{name: f"sum({name})" for name in hours}))
         .selectExpr(by, "_slice", *totals_before(by, "_slice"))
     )
-    # An event reads the counts before the changes at its own instant: its ties have not yet
+    # The first row of an instant has the counts before its changes: the ties have not yet
     # entered, and the events exactly one window earlier have not yet left.
-    in_order = totals_before(f"_slice, {by}", "_at NULLS FIRST, _is_event DESC")
-    counts = (
-        union_all([changes, balances])
-        .selectExpr(by, "_at", "_is_event", *in_order)
-        .where("_is_event")
-        .drop("_is_event")
+    partition, order = f"_slice, {by}", "_at NULLS FIRST"
+    running = union_all([changes, balances]).selectExpr(
+        by, "_slice", "_at", "_event", *totals_before(partition, order)
     )
-    return salted_join(timed, counts, ["_at", by]).drop("_at")
+    instant = f"PARTITION BY {partition}, _at ORDER BY _at ROWS UNBOUNDED PRECEDING"
+    counts = (f"first({name}) OVER ({instant}) AS {name}" for name in hours)
+    return running.selectExpr("_event", *counts).where("_event IS NOT NULL").select("_event.*", *hours)
