@@ -6,24 +6,37 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from skyledger.context.boundaries import oblast_outlines
 from skyledger.dashboard.periods import Period
+from skyledger.dashboard.serving import serve_views
 from skyledger.errors import InvalidInputError, SkyledgerError
 from skyledger.learning.features import daily_outcomes, outcomes_of
 from skyledger.learning.registry import ModelRegistry
 from skyledger.oblasts.dictionary import OblastDictionary
-from skyledger.plans import context, health, learning, processed, quality, snapshot, weekly
+from skyledger.plans import (
+    context,
+    health,
+    learning,
+    processed,
+    quality,
+    relational,
+    restatements,
+    snapshot,
+    weekly,
+)
 from skyledger.quality.certificates import require_sound_certificates
 from skyledger.queries import all_queries
-from skyledger.session import build_session
+from skyledger.scratch import scratch_scope
+from skyledger.session import build_session, in_parallel
 from skyledger.sources.archive import archive_downloads, archived_days
 from skyledger.sources.documents import Document, to_json
 from skyledger.sources.export import FORMATS, export_store, save_table
-from skyledger.sources.inputs import open_tables, read_tables
+from skyledger.sources.inputs import InputFolder, open_tables, read_tables
 from skyledger.sources.schemas import require_columns
 from skyledger.sources.store import Store
 from skyledger.streaming import context as context_streams
@@ -32,6 +45,8 @@ from skyledger.streaming import register as register_streams
 
 Options = argparse.Namespace
 
+_PERIOD = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
+
 # Each stream, and how to get the static input that it needs beside its arriving files.
 STREAMS = {
     "attack-ingest": (record_streams.ingest_attacks, OblastDictionary.of),
@@ -53,7 +68,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("skyledger").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
-        result = options.run(spark, options)
+        with scratch_scope(spark):
+            result = options.run(spark, options)
     except SkyledgerError as error:
         print(f"skyledger: {error}", file=sys.stderr)
         return 1
@@ -65,8 +81,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _archive(spark: SparkSession, options: Options) -> Document:
     """Keep each download of raw_attacks untouched as CSV."""
     archive = Store(spark, options.output)
-    archive_downloads(*read_tables(spark, options.input, "raw_attacks"), archive)
-    return {"snapshots": len(archived_days(archive))}
+    extracts = InputFolder(spark, options.input).extracts("raw_attacks")
+    late_rows = sum(archive_downloads(extract, archive) for extract in extracts)
+    return {"snapshots": len(archived_days(archive)), "late_rows": late_rows}
 
 
 def _process(spark: SparkSession, options: Options) -> Document:
@@ -90,6 +107,38 @@ def _review(spark: SparkSession, options: Options) -> Document:
     return {"findings": processed.review_raw_records(raw, Store(spark, options.output))}
 
 
+def _corrections(spark: SparkSession, options: Options) -> Document:
+    """List the records of raw_attacks that came again with other counts in a review table."""
+    (raw,) = read_tables(spark, options.input, "raw_attacks")
+    return {"versions": processed.review_corrections(raw, Store(spark, options.output))}
+
+
+def _load(spark: SparkSession, options: Options) -> Document:
+    """Load raw_attacks and raw_alerts into the checked tables of the relational model."""
+    inputs, output = open_tables(spark, options.input), Store(spark, options.output)
+    return relational.load_relational_model(inputs, output, options.run_at)
+
+
+def _backfill(spark: SparkSession, options: Options) -> Document:
+    """Store the register's daily counts as every past weekly run knew them."""
+    register, output = open_tables(spark, options.input), Store(spark, options.output)
+    return {"versions": restatements.backfill_count_history(register, output)}
+
+
+def _as_of(spark: SparkSession, options: Options) -> None:
+    """Save the daily counts that stood published at a time, from the output of backfill."""
+    counts = restatements.read_counts_as_of(open_tables(spark, options.input), options.time)
+    save_table(counts, options.output, options.format)
+
+
+def _serve(spark: SparkSession, options: Options) -> list[str]:
+    """Save every dashboard view of a period, from a published snapshot alone."""
+    views = serve_views(spark, options.input, *options.period, options.oblast)
+    folders = {name: f"{options.output}/{name}.{options.format}" for name in views}
+    in_parallel(spark, [partial(save_table, views[n], folders[n], options.format) for n in views])
+    return list(views)
+
+
 def _quality(spark: SparkSession, options: Options) -> Document:
     """Publish the register's quality report, then fail if it has blocking errors."""
     register = open_tables(spark, options.input)
@@ -144,6 +193,7 @@ def _snapshot(spark: SparkSession, options: Options) -> Document:
         _report(spark, options.learning, learning.REPORT),
         Store(spark, options.context) if options.context else None,
         options.deployment,
+        open_tables(spark, options.curated or options.input),
     )
 
 
@@ -191,7 +241,8 @@ def _query_arguments(query: Callable, options: Options) -> dict[str, Any]:
     accepted = inspect.signature(query).parameters
     given = {"snapshot_day": options.snapshot_day, "official_hosts": options.official_host}
     if options.period:
-        given["periods"] = [Period("custom", *options.period)]
+        period = Period("custom", *options.period)
+        given |= {"period": period} if "period" in accepted else {"periods": [period]}
     if "oblast" in accepted and len(options.oblast) == 1:
         given["oblast"] = options.oblast[0]
     else:
@@ -213,7 +264,8 @@ def _parser() -> argparse.ArgumentParser:
     shared_options = {
         "--output": {"required": True, "help": "location to publish to"},
         "--registry": {"required": True, "help": "location of the model registry"},
-        "--batch": {"required": True, "help": "name of this batch; a known name is skipped"},
+        "--batch": {"default": "batch", "help": "label for the release of this batch"},
+        "--format": {"choices": FORMATS, "default": "csv"},
         "--strict": {"action": "store_true", "help": "stop at bad rows, not set them aside"},
         "--quality": {"help": "location of the published quality report"},
         "--deployment": {"default": snapshot.DEFAULT_DEPLOYMENT, "help": "this installation"},
@@ -236,6 +288,10 @@ def _parser() -> argparse.ArgumentParser:
     command("process", _process, "--output", "--strict")
     command("merge", _merge, "--output", "--batch")
     command("review", _review, "--output")
+    command("corrections", _corrections, "--output")
+    command("load", _load, "--output", "--run-at")
+    command("backfill", _backfill, "--output")
+    command("as-of", _as_of, "--output", "--format").add_argument("time", type=datetime.fromisoformat)
     command("quality", _quality, "--output")
     command("context", _context, "--output")
 
@@ -249,6 +305,11 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("snapshot", _snapshot, "--output", "--quality", "--run-at", "--deployment")
     publish.add_argument("--learning", help="location of the published learning report")
     publish.add_argument("--context", help="location of the published context tables")
+    publish.add_argument("--curated", help="folder with event_cards and aliases (default: INPUT)")
+
+    serve = command("serve", _serve, "--output", "--format")
+    serve.add_argument("--period", required=True, **_PERIOD)
+    serve.add_argument("--oblast")
 
     command("health", _health, "--output", "--batch")
     command("refresh", _refresh, "--output", "--run-at", "--deployment")
@@ -257,8 +318,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="keep running and look this often, e.g. '10 minutes'")
 
-    export = command("export", _export, "--output")
-    export.add_argument("--format", choices=FORMATS, default="csv")
+    command("export", _export, "--output", "--format")
 
     _add_query_options(command("query", _query))
     return parser
@@ -275,7 +335,7 @@ def _add_query_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", choices=FORMATS, default="parquet")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
     parser.add_argument("--order-by", nargs="+", metavar="COLUMN")
-    parser.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    parser.add_argument("--period", **_PERIOD)
     parser.add_argument("--oblast", action="append", default=[], help="may be repeated")
     parser.add_argument("--snapshot-day", type=date.fromisoformat, help="last day of the card feed")
     parser.add_argument("--official-host", action="append", help="may be repeated")

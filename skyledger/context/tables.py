@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 
 from skyledger.context.alerts import alert_oblast_daily, read_alerts
 from skyledger.context.boundaries import oblast_outlines
-from skyledger.context.incidents import distinct_incidents, incident_oblast_daily
+from skyledger.context.incidents import (
+    aerial_reports,
+    distinct_incidents,
+    incident_oblast_daily,
+    with_tag_flags,
+)
 from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.sources.documents import empty_table
 from skyledger.sources.tables import Tables
@@ -14,6 +19,13 @@ from skyledger.sources.tables import Tables
 # The table of daily figures per oblast that each context source is published as.
 DAILY_TABLES = {"incidents": "incident_oblast_daily", "alerts": "alert_oblast_daily"}
 
+_ALERT_DAILY_COLUMNS = {
+    "day": "date",
+    "oblast": "string",
+    "alert_count": "bigint",
+    "alert_minutes": "double",
+}
+
 _INCIDENT_DAILY_COLUMNS = {
     "day": "date",
     "oblast": "string",
@@ -23,17 +35,24 @@ _INCIDENT_DAILY_COLUMNS = {
 
 def alert_daily_of(inputs: Tables) -> DataFrame:
     """The alerts per day and oblast."""
-    alerts = read_alerts(inputs.table_or_empty("raw_alerts"), OblastDictionary.of(inputs))
-    return alert_oblast_daily(alerts)
+    raw = inputs.optional("raw_alerts")
+    if raw is None:
+        return empty_table(inputs.spark, _ALERT_DAILY_COLUMNS)
+    return alert_oblast_daily(read_alerts(raw, OblastDictionary.of(inputs)))
+
 
+def incident_daily_of(inputs: Tables, count_once: bool = True) -> DataFrame:
+    """The incidents per day and oblast. If there are incidents, there must be boundaries.
 
-def incident_daily_of(inputs: Tables) -> DataFrame:
-    """The incidents per day and oblast. If there are incidents, there must be boundaries."""
+    Without `count_once`, repeated reports count again. The days and oblasts are then the same,
+    and the largest table needs no shuffle.
+    """
     raw = inputs.optional("raw_incidents")
     if raw is None:
         return empty_table(inputs.spark, _INCIDENT_DAILY_COLUMNS)
     outlines = oblast_outlines(inputs.table("boundaries"))
-    return incident_oblast_daily(distinct_incidents(raw), outlines)
+    incidents = distinct_incidents(raw) if count_once else with_tag_flags(aerial_reports(raw))
+    return incident_oblast_daily(incidents, outlines)
 
 
 CONTEXT_BUILDERS: dict[str, Callable[[Tables], DataFrame]] = {

@@ -2,17 +2,17 @@
 
 from collections import ChainMap
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.context.boundaries import oblast_features
 from skyledger.context.tables import DAILY_TABLES
 from skyledger.dashboard.periods import Period, standard_periods
-from skyledger.dashboard.rollups import daily_rollup
-from skyledger.functions.expressions import Sql, named
+from skyledger.dashboard.rollups import context_rollup, daily_rollup
+from skyledger.functions.expressions import Sql, between, literal, named
 from skyledger.oblasts.dictionary import alias_table
 from skyledger.operators.columns import union_all, with_absent_as_null
 from skyledger.register.events import TYPE_COLUMNS
@@ -20,6 +20,8 @@ from skyledger.scratch import checkpoint_with
 from skyledger.session import in_parallel
 from skyledger.sources.tables import Tables
 
+KNOWN_OBLASTS = "known_oblasts"
+
 MEASURES = {
     "attack_events": "bigint",
     **dict.fromkeys(TYPE_COLUMNS.values(), "bigint"),
@@ -43,11 +45,25 @@ class Activity:
     `daily` has a row per `day` and `oblast`, where oblast null is the nation, and the MEASURES,
     each null if its source has no row. Rows without a day list oblasts that are known anyway,
     such as those `on_map`. `spans` holds the first and last day of `attacks`, of their `links` to
-    oblasts, of `incidents` and of `alerts`, as far as they have data.
+    oblasts, of `incidents` and of `alerts`, as far as they have data. `lists_all` says that the rows
+    without a day list every known oblast.
     """
 
     daily: DataFrame
     spans: dict[str, Period]
+    lists_all: bool = False
+
+    def within(self, periods: Sequence[Period] | None) -> "Activity":
+        """Leave out the days outside the periods, unless that could lose a quiet oblast's name."""
+        if not periods or not self.lists_all:
+            return self
+        first, last = min(p.first_day for p in periods), max(p.last_day for p in periods)
+        return replace(self, daily=self.daily.where(f"day IS NULL OR {between('day', first, last)}"))
+
+    def of_oblast(self, oblast: str | None) -> "Activity":
+        """Leave out all other territories, if an oblast is given. The spans stay those of all."""
+        only = "true" if oblast is None else f"oblast = {literal(oblast)}"
+        return replace(self, daily=self.daily.where(only))
 
     @property
     def oblast_rows(self) -> DataFrame:
@@ -64,20 +80,31 @@ class Activity:
         return standard_periods(self.last_day("attacks"), earliest)
 
 
-def load_activity(tables: Tables, context: Sequence[str] = ("incidents", "alerts")) -> Activity:
-    """Compute the daily figures of the register and of the context sources, side by side."""
-    parts = [partial(_context_part, tables, source) for source in context]
-    parts += [partial(_register_part, tables), partial(_names_part, tables)]
+def load_activity(
+    tables: Tables, context: Sequence[str] = ("incidents", "alerts"), count_incidents: bool = True
+) -> Activity:
+    """The daily figures of the register and of the context sources, side by side.
+
+    Published tables are read where they lie, so that filters reach their files. Others are rolled
+    up from the sources once. See `context_rollup` for `count_incidents`.
+    """
+    known = tables.optional(KNOWN_OBLASTS)
+    parts = [partial(_context_part, tables, source, count_incidents) for source in context]
+    parts += [partial(_register_part, tables), partial(_names_part, tables, known)]
     rows, spans = zip(*in_parallel(tables.spark, parts))
-    totals = named(**{name: f"sum({name})" for name in MEASURES}, on_map="count(on_map) > 0")
+    totals = named(**{name: f"sum({name})" for name in MEASURES}, on_map="count_if(on_map) > 0")
     daily = with_absent_as_null(union_all(rows), _COLUMNS).groupBy("day", "oblast").agg(*totals)
-    return Activity(daily, dict(ChainMap(*spans)))
+    return Activity(daily, dict(ChainMap(*spans)), lists_all=known is not None)
 
 
 def with_nation(rows: DataFrame) -> DataFrame:
     """Repeat every row under oblast null, so that grouping by oblast also gives the total."""
-    others = [name for name in rows.columns if name != "oblast"]
-    return rows.selectExpr("explode(array(oblast, NULL)) AS oblast", *others)
+    return union_all([rows, rows.drop("oblast")])
+
+
+def nation_row(spark: SparkSession) -> DataFrame:
+    """One row with oblast null, which keeps the nation in a view even without data."""
+    return spark.sql("SELECT string(NULL) AS oblast")
 
 
 def _register_part(tables: Tables) -> _Part:
@@ -85,30 +112,38 @@ def _register_part(tables: Tables) -> _Part:
     national = daily_rollup(tables, "national_daily")
     by_oblast = daily_rollup(tables, "oblast_daily")
     nation = national.selectExpr("day", "attack_records AS attack_events", *TYPE_COLUMNS.values())
-    return _with_spans(union_all([nation, by_oblast]), attacks="true", links="oblast IS NOT NULL")
+    rows, is_stored = union_all([nation, by_oblast]), tables.optional("oblast_daily") is not None
+    return _with_spans(rows, is_stored, attacks="true", links="oblast IS NOT NULL")
 
 
-def _context_part(tables: Tables, source: str) -> _Part:
-    rows, spans = _with_spans(daily_rollup(tables, DAILY_TABLES[source]), **{source: "true"})
+def _context_part(tables: Tables, source: str, count_incidents: bool) -> _Part:
+    daily = context_rollup(tables, source, count_incidents)
+    is_stored = tables.optional(DAILY_TABLES[source]) is not None
+    rows, spans = _with_spans(daily, is_stored, **{source: "true"})
     return with_nation(rows), spans
 
 
-def _names_part(tables: Tables) -> _Part:
-    """The oblasts on the map. Those of the dictionary stand in if the map names none."""
+def _names_part(tables: Tables, known: DataFrame | None) -> _Part:
+    """The known territories, or else those on the map, or else those of the dictionary."""
+    if known is not None:
+        return union_all([known.select("oblast", "on_map"), nation_row(tables.spark)]), {}
     mapped = oblast_features(tables.table_or_empty("boundaries")).where("oblast != ''")
     if mapped.isEmpty():
         return alias_table(tables).select("oblast"), {}
     return mapped.selectExpr("oblast", "true AS on_map"), {}
 
 
-def _with_spans(daily: DataFrame, **sources: Sql) -> _Part:
-    """Compute daily rows once, noting the span of the rows that belong to each source."""
+def _with_spans(daily: DataFrame, is_stored: bool, **sources: Sql) -> _Part:
+    """Note the span of each source's rows. Rows that are not stored yet are computed once."""
     bounds = {
         f"{pick}_{source}": f"{pick}(if({belongs}, day, NULL))"
         for source, belongs in sources.items()
         for pick in ("min", "max")
     }
-    rows, seen = checkpoint_with(daily, **bounds)
+    if is_stored:
+        rows, seen = daily, daily.agg(*named(**bounds)).first()
+    else:
+        rows, seen = checkpoint_with(daily, **bounds)
     return rows, {
         source: Period(source, seen[f"min_{source}"], seen[f"max_{source}"])
         for source in sources

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.dashboard.periods import IN_PERIOD, Period, per_period
-from skyledger.functions.expressions import Sql, literal, named
+from skyledger.functions.expressions import Sql, between, literal, named
 from skyledger.functions.numbers import percent, ratio
 from skyledger.functions.times import GRAINS, chart_bucket, chart_step
 from skyledger.operators.columns import with_columns
@@ -48,9 +48,19 @@ def interception_trend(daily: DataFrame, grains: Sequence[str] = GRAINS) -> Data
     return fill_calendar(buckets, ["grain"], "bucket", zeros, step=chart_step("grain"))
 
 
+def period_trend(daily: DataFrame, period: Period) -> DataFrame:
+    """The `interception_trend` of a period's days, at the grain that suits its length."""
+    return interception_trend(_within(daily, [period]), [period.grain])
+
+
+def _within(daily: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    spans = [between("day", period.first_day, period.last_day) for period in periods]
+    return daily.where(" OR ".join(spans) or "false")
+
+
 def _category_totals(daily: DataFrame, periods: Sequence[Period]) -> DataFrame:
     return (
-        per_period(daily, periods)
+        per_period(_within(daily, periods), periods)
         .where(IN_PERIOD)
         .groupBy("period", "category")
         .agg(*named(**{name: f"sum({name})" for name in (*_COUNTS, "source_records")}))

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from skyledger.context.incidents import AERIAL_TAGS
-from skyledger.dashboard.activity import Activity, with_nation
+from skyledger.dashboard.activity import Activity, nation_row, with_nation
 from skyledger.dashboard.periods import (
     IN_PERIOD,
     TRAILING_PERIODS,
@@ -38,7 +38,7 @@ def period_kpis(
 
     Incidents are null, not 0, in a period that the incident source does not reach.
     """
-    rows = activity.daily if oblast is None else activity.daily.where(f"oblast = {literal(oblast)}")
+    rows = activity.within(periods).of_oblast(oblast).daily
     covered = "false"
     if span := activity.spans.get("incidents"):
         covered = (
@@ -74,7 +74,8 @@ def period_comparison(activity: Activity, periods: Sequence[Period] | None = Non
     values = named(
         current_value=period_sum("value"), previous_value=period_sum("value", in_previous)
     )
-    rows = per_period(activity.daily.selectExpr("day", "oblast", stacked), periods)
+    compared = activity.within([*periods, *(period.previous for period in periods)])
+    rows = per_period(compared.daily.selectExpr("day", "oblast", stacked), periods)
     return with_columns(
         rows.groupBy("period", "oblast", "measure").agg(*values),
         change_pct=percent_change("current_value", "previous_value"),
@@ -84,7 +85,7 @@ def period_comparison(activity: Activity, periods: Sequence[Period] | None = Non
 def activity_trend(activity: Activity, periods: Sequence[Period] | None = None) -> DataFrame:
     """Gapless series of attacks and incidents, at the grain that suits each period."""
     sources = "stack(2, 'attacks', attack_events, 'incidents', incidents) AS (source, events)"
-    rows = activity.daily.selectExpr("day", "oblast", sources)
+    rows = activity.within(periods).daily.selectExpr("day", "oblast", sources)
     series = ["period", "source", "oblast", "grain"]
     buckets = (
         per_period(rows, periods or activity.periods())
@@ -108,7 +109,7 @@ def event_type_breakdown(activity: Activity, periods: Sequence[Period] | None =
         struct_of(source=literal(source), event_type=literal(kind), events=column)
         for source, kind, column in kinds
     )
-    rows = activity.daily.selectExpr("day", "oblast", stacked)
+    rows = activity.within(periods).daily.selectExpr("day", "oblast", stacked)
     totals = (
         per_period(rows, periods or activity.periods())
         .where(f"{IN_PERIOD} AND events > 0")
@@ -131,10 +132,9 @@ def alert_calendar(
     first_day = last_day - timedelta(days - 1)
     shown = between("day", first_day, last_day)
     zeros = {"alert_count": 0, "alert_minutes": 0.0}
-    nation = alert_daily.sparkSession.sql("SELECT string(NULL) AS oblast")
     # Days outside the calendar shrink to zeros on its first day, which keeps their territory.
     cells = (
-        union_all([with_nation(alert_daily), nation])
+        union_all([with_nation(alert_daily), nation_row(alert_daily.sparkSession)])
         .groupBy("oblast", *named(cell=f"if({shown}, day, {literal(first_day)})"))
         .agg(*named(**{name: period_sum(name, shown) for name in zeros}))
     )
@@ -149,3 +149,8 @@ def alert_calendar(
         "int(count_if(alert_count > 0) OVER (PARTITION BY oblast)) AS active_days",
         "int(count_if(alert_count = 0) OVER (PARTITION BY oblast)) AS quiet_days",
     )
+
+
+def period_calendar(alert_daily: DataFrame, period: Period) -> DataFrame:
+    """The `alert_calendar` of a period, or of its last 90 days if it is longer."""
+    return alert_calendar(alert_daily, period.last_day, min(period.days, CALENDAR_DAYS))

@@ -35,6 +35,12 @@ class Period:
         """The period's length."""
         return (self.last_day - self.first_day).days + 1
 
+    @property
+    def previous(self) -> "Period":
+        """The equally long period that ends the day before, as far as the calendar goes back."""
+        first, last = (max(self.first_day.toordinal() - days, 1) for days in (self.days, 1))
+        return Period(self.name, date.fromordinal(first), date.fromordinal(last))
+
     @property
     def grain(self) -> str:
         """The bucket size that suits a chart of this period."""

@@ -9,11 +9,20 @@ from skyledger.context.tables import DAILY_TABLES
 from skyledger.dashboard import cards, coverage, interception, overview, regions
 from skyledger.dashboard.activity import Activity, load_activity
 from skyledger.dashboard.periods import Period, standard_periods
-from skyledger.dashboard.rollups import attack_days, daily_rollup, latest_attack_day
+from skyledger.dashboard.rollups import (
+    attack_days,
+    context_rollup,
+    daily_rollup,
+    latest_attack_day,
+)
+from skyledger.dashboard.serving import METADATA, snapshot_day_of
 from skyledger.sources.inputs import open_tables, read_tables
+from skyledger.sources.store import Store
 
-# The day that the card feed was last curated, and the hosts that its cards may cite.
+# The last day of a card feed that is read from plain files. A snapshot has a day of its own.
 SNAPSHOT_DAY = date(2025, 12, 31)
+
+# The hosts that cards may cite, unless others are given.
 OFFICIAL_HOSTS = (
     "rescue.example",
     "north.example",
@@ -27,19 +36,20 @@ Periods = Sequence[Period] | None
 
 def known_oblasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every oblast name that the map or any source knows."""
-    return coverage.known_oblasts(_activity(spark, data_dir))
+    return coverage.known_oblasts(_activity(spark, data_dir, count_incidents=False))
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period that each source covers, and whether it has gone stale."""
     tables = open_tables(spark, data_dir)
-    context = {source: daily_rollup(tables, name) for source, name in DAILY_TABLES.items()}
+    context = {name: context_rollup(tables, name, count_incidents=False) for name in DAILY_TABLES}
     return coverage.source_coverage({"attacks": attack_days(tables), **context})
 
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the register and the incident source agree on each oblast's active days."""
-    return coverage.source_agreement(_activity(spark, data_dir, ["incidents"]))
+    activity = _activity(spark, data_dir, ["incidents"], count_incidents=False)
+    return coverage.source_agreement(activity)
 
 
 def period_kpis(
@@ -51,7 +61,7 @@ def period_kpis(
 
 def period_comparison(spark: SparkSession, data_dir: str, periods: Periods = None) -> DataFrame:
     """The latest 30 and 90 days against the equally long periods before."""
-    return overview.period_comparison(_activity(spark, data_dir), periods)
+    return overview.period_comparison(_activity(spark, data_dir, count_incidents=False), periods)
 
 
 def activity_trend(spark: SparkSession, data_dir: str, periods: Periods = None) -> DataFrame:
@@ -64,10 +74,12 @@ def event_type_breakdown(spark: SparkSession, data_dir: str, periods: Periods =
     return overview.event_type_breakdown(_activity(spark, data_dir, ["incidents"]), periods)
 
 
-def alert_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_calendar(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The last 90 days of alerts by week and weekday, per territory."""
     tables = open_tables(spark, data_dir)
     daily = daily_rollup(tables, DAILY_TABLES["alerts"])
+    if period:
+        return overview.period_calendar(daily, period)
     return overview.alert_calendar(daily, latest_attack_day(tables))
 
 
@@ -95,7 +107,7 @@ def oblast_leaderboard(spark: SparkSession, data_dir: str, periods: Periods = No
 
 def relative_activity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oblasts ranked by recent attacks, recency and alerts; not a forecast."""
-    return regions.relative_activity_index(_activity(spark, data_dir))
+    return regions.relative_activity_index(_activity(spark, data_dir, count_incidents=False))
 
 
 def interception_rates(spark: SparkSession, data_dir: str, periods: Periods = None) -> DataFrame:
@@ -110,9 +122,14 @@ def launch_structure(spark: SparkSession, data_dir: str, periods: Periods = None
     return interception.launch_structure(daily, periods or _attack_periods(spark, data_dir))
 
 
-def interception_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def interception_trend(
+    spark: SparkSession, data_dir: str, period: Period | None = None
+) -> DataFrame:
     """Launched and intercepted weapons by day, week and month, without gaps."""
-    return interception.interception_trend(_interceptions(spark, data_dir))
+    daily = _interceptions(spark, data_dir)
+    if period:
+        return interception.period_trend(daily, period)
+    return interception.interception_trend(daily)
 
 
 def card_feed_violations(
@@ -123,30 +140,33 @@ def card_feed_violations(
 
 
 def recent_verified_cards(
-    spark: SparkSession, data_dir: str, snapshot_day: date = SNAPSHOT_DAY, oblast: str | None = None
+    spark: SparkSession, data_dir: str, snapshot_day: date | None = None, oblast: str | None = None
 ) -> DataFrame:
     """Each oblast's four newest verified cards, with captioned photos."""
     return cards.oblast_feeds(_recent_cards(spark, data_dir, snapshot_day, oblast))
 
 
 def featured_cards(
-    spark: SparkSession, data_dir: str, snapshot_day: date = SNAPSHOT_DAY
+    spark: SparkSession, data_dir: str, snapshot_day: date | None = None
 ) -> DataFrame:
     """The three newest verified cards with photos, at most one per oblast."""
     return cards.featured_cards(_recent_cards(spark, data_dir, snapshot_day))
 
 
 def card_feed_metrics(
-    spark: SparkSession, data_dir: str, snapshot_day: date = SNAPSHOT_DAY
+    spark: SparkSession, data_dir: str, snapshot_day: date | None = None
 ) -> DataFrame:
     """The recent verified cards, their sources and their photos per oblast."""
     return cards.feed_metrics(_recent_cards(spark, data_dir, snapshot_day))
 
 
 def _activity(
-    spark: SparkSession, data_dir: str, context: Sequence[str] = tuple(DAILY_TABLES)
+    spark: SparkSession,
+    data_dir: str,
+    context: Sequence[str] = tuple(DAILY_TABLES),
+    count_incidents: bool = True,
 ) -> Activity:
-    return load_activity(open_tables(spark, data_dir), context)
+    return load_activity(open_tables(spark, data_dir), context, count_incidents)
 
 
 def _interceptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +178,9 @@ def _attack_periods(spark: SparkSession, data_dir: str) -> list[Period]:
 
 
 def _recent_cards(
-    spark: SparkSession, data_dir: str, snapshot_day: date, oblast: str | None = None
+    spark: SparkSession, data_dir: str, snapshot_day: date | None, oblast: str | None = None
 ) -> DataFrame:
-    return cards.recent_cards(*read_tables(spark, data_dir, "event_cards"), snapshot_day, oblast)
+    tables = open_tables(spark, data_dir)
+    if isinstance(tables, Store):
+        snapshot_day = snapshot_day or snapshot_day_of(tables.document(METADATA))
+    return cards.recent_cards(tables.table("event_cards"), snapshot_day or SNAPSHOT_DAY, oblast)

@@ -139,7 +139,7 @@ def _standings(activity: Activity, periods: Sequence[Period] | None) -> DataFram
         active_days=f"count_if({IN_PERIOD} AND attack_events > 0)",
         on_map="bool_or(on_map)",
     )
-    rows = per_period(activity.oblast_rows, periods or activity.periods())
+    rows = per_period(activity.within(periods).oblast_rows, periods or activity.periods())
 
     def overall(measure: str) -> Sql:
         return f"sum({measure}) OVER (PARTITION BY period)"

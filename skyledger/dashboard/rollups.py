@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from skyledger.context.tables import CONTEXT_BUILDERS
+from skyledger.context.tables import CONTEXT_BUILDERS, DAILY_TABLES, incident_daily_of
 from skyledger.functions.times import utc_day
 from skyledger.register.rollups import attacks_per_day, interception_by_type_daily, oblast_daily
 from skyledger.sources.tables import Tables
@@ -30,6 +30,17 @@ def daily_rollup(tables: Tables, name: str) -> DataFrame:
     return _BUILDERS[name](tables) if published is None else published
 
 
+def context_rollup(tables: Tables, source: str, count_incidents: bool = True) -> DataFrame:
+    """The daily table of a context source.
+
+    A view that only asks on which days an oblast had incidents need not have them counted.
+    """
+    name = DAILY_TABLES[source]
+    if source == "incidents" and not count_incidents and tables.optional(name) is None:
+        return incident_daily_of(tables, count_once=False)
+    return daily_rollup(tables, name)
+
+
 def attack_days(tables: Tables) -> DataFrame:
     """A `day` column with every day that has an attack; days may repeat."""
     published = tables.optional("national_daily")

@@ -23,6 +23,11 @@ known AS (
     UNION SELECT oblast FROM oblast_aliases WHERE NOT EXISTS (SELECT * FROM mapped)
 )"""
 
+_START_WITH_DATA = "greatest(first_day, (SELECT min(day) FROM figures))"
+_CALENDAR = f"""SELECT {days_from("max(day) - 89", "max(day)")} AS cell FROM dated"""
+_CHARTED = "charted AS (SELECT * FROM comparable)"
+_FEED_DAYS = "DATE '2025-12-02' AND DATE '2025-12-31'"
+
 # Every daily figure as one row, per oblast and for the nation.
 _FIGURES = f"""{_KNOWN},
 context (day, oblast, measure, value) AS (
@@ -37,7 +42,7 @@ figures AS (
     UNION ALL SELECT day, NULL, 'attacks', 1 FROM dated
 ),
 scopes AS (
-    SELECT *, greatest(first_day, (SELECT min(day) FROM figures)) AS start,
+    SELECT *, {_START_WITH_DATA} AS start,
            unnest((SELECT list_append(list(oblast), NULL) FROM known)) AS territory
     FROM periods
 )"""
@@ -93,7 +98,7 @@ recent AS (
     FROM (SELECT *, {time_of("date")}::DATE AS day, {entries_of("image_urls")} AS urls,
                  {entries_of("image_alts")} AS alts
           FROM event_cards)
-    WHERE lower(is_verified) = 'true' AND day BETWEEN DATE '2025-12-02' AND DATE '2025-12-31'
+    WHERE lower(is_verified) = 'true' AND day BETWEEN {_FEED_DAYS}
 )"""
 
 _OFFICIAL = r"'^https://(rescue|north|south|www\.council|press)\.example([/?#]|$)'"
@@ -220,7 +225,7 @@ ALERT_CALENDAR_SQL = f"""
 WITH {DATED}, {ALERT_DAYS},
 calendar AS (
     SELECT cell, unnest((SELECT list_append(list(DISTINCT oblast), NULL) FROM alerts)) AS territory
-    FROM (SELECT {days_from("max(day) - 89", "max(day)")} AS cell FROM dated)
+    FROM ({_CALENDAR})
 ),
 cells AS (
     SELECT territory AS oblast, cell AS day, date_trunc('week', cell)::DATE AS week_start,
@@ -313,13 +318,13 @@ FROM totals WHERE category IN ('uav', 'missile') WINDOW whole AS (PARTITION BY p
 """
 
 INTERCEPTION_TREND_SQL = f"""
-WITH {COMPARABLE},
+WITH {COMPARABLE}, {_CHARTED},
 calendar AS (
     SELECT day, unnest(['day', 'week', 'month']) AS grain
-    FROM (SELECT {days_from("min(day)", "max(day)")} AS day FROM comparable)
+    FROM (SELECT {days_from("min(day)", "max(day)")} AS day FROM charted)
 )
 SELECT grain, {_bucket("day")} AS bucket, {INTERCEPTION_SUMS}
-FROM calendar LEFT JOIN comparable USING (day) GROUP BY ALL
+FROM calendar LEFT JOIN charted USING (day) GROUP BY ALL
 """
 
 CARD_FEED_VIOLATIONS_SQL = f"""
@@ -366,3 +371,51 @@ SELECT oblast, count(*) AS cards, count(DISTINCT source_name) AS sources,
        (sum(len(urls)) FILTER (newness <= 4))::BIGINT AS visible_photos
 FROM recent WHERE oblast IS NOT NULL GROUP BY oblast
 """
+
+# Each served view: its statement, its oblast, day and item, and the columns of its key.
+_SERVED = {
+    "period_kpis": (PERIOD_KPIS_SQL, "oblast, NULL, NULL", "period, oblast"),
+    "period_comparison": (PERIOD_COMPARISON_SQL, "oblast, NULL, measure", "period, oblast, measure"),
+    "activity_trend": (ACTIVITY_TREND_SQL, "oblast, bucket, source", "period, source, oblast, bucket"),
+    "event_type_breakdown": (
+        EVENT_TYPE_BREAKDOWN_SQL,
+        "oblast, NULL, source || '/' || event_type",
+        "period, oblast, source, event_type",
+    ),
+    "oblast_consensus": (OBLAST_CONSENSUS_SQL, "oblast, NULL, NULL", "period, oblast"),
+    "oblast_map_layer": (OBLAST_MAP_LAYER_SQL, "oblast, NULL, NULL", "period, oblast"),
+    "oblast_comparison": (OBLAST_COMPARISON_SQL, "oblast, NULL, NULL", "period, oblast"),
+    "interception_rates": (INTERCEPTION_RATES_SQL, "NULL, NULL, category", "period, category"),
+    "launch_structure": (LAUNCH_STRUCTURE_SQL, "NULL, NULL, category", "period, category"),
+    "interception_trend": (INTERCEPTION_TREND_SQL, "NULL, bucket, NULL", "grain, bucket"),
+    "alert_calendar": (ALERT_CALENDAR_SQL, "oblast, day, NULL", "oblast, day"),
+    "card_feed_metrics": (CARD_FEED_METRICS_SQL, "oblast, NULL, NULL", "oblast"),
+}
+
+
+def served_cells(first_day: str, last_day: str, grain: str, snapshot_day: str) -> str:
+    """Every view's statement with one period in place of the standard ones, a row per figure."""
+    first, last, published = (f"DATE '{day}'" for day in (first_day, last_day, snapshot_day))
+    changes = {
+        _OPEN_PERIODS: f"""periods AS (
+            SELECT 'custom' AS period, ({last} - {first} + 1)::INT AS length,
+                   {last} AS last_day, {first} AS first_day)""",
+        _START_WITH_DATA: "first_day",
+        _CALENDAR: f"SELECT {days_from(f'greatest({first}, {last} - 89)', last)} AS cell",
+        _CHARTED: f"charted AS (SELECT * FROM comparable WHERE day BETWEEN {first} AND {last})",
+        "['day', 'week', 'month']": f"['{grain}']",
+        _FEED_DAYS: f"{published} - 29 AND {published}",
+    }
+    views = []
+    for name, (statement, place, key) in _SERVED.items():
+        for standard, custom in changes.items():
+            statement = statement.replace(standard, custom)
+        views.append(f"""
+            SELECT '{name}', {place}, field, cell
+            FROM (SELECT {key}, COLUMNS(* EXCLUDE ({key}))::VARCHAR FROM ({statement}))
+            UNPIVOT INCLUDE NULLS (cell FOR field IN (COLUMNS(* EXCLUDE ({key}))))""")
+    return f"""
+        SELECT view_name, oblast, day, item, field, try_cast(cell AS DOUBLE) AS value,
+               CASE WHEN value IS NULL THEN cell END AS label
+        FROM ({" UNION ALL ".join(views)}) AS cells (view_name, oblast, day, item, field, cell)
+        WHERE EXISTS (SELECT * FROM attacks WHERE started_at IS NOT NULL)"""

@@ -1,8 +1,9 @@
 """Resolving oblast spellings with the alias dictionary."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from skyledger.errors import InvalidInputError
 from skyledger.functions.expressions import Sql, lookup, named, one_of, struct_of
 from skyledger.functions.text import trim
 from skyledger.oblasts.spellings import built_in_aliases
@@ -12,14 +13,19 @@ from skyledger.operators.skew import salted_join
 from skyledger.sources.schemas import check_columns
 from skyledger.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 # Spark searches a constant map entry by entry, so a larger dictionary is faster as a join.
 MAX_INLINE_ALIASES = 1_000
 
 
 def alias_table(tables: Tables) -> DataFrame:
-    """The `oblast_aliases` table among the inputs, or else the built-in spellings."""
+    """The `oblast_aliases` table among the inputs, or else, with a warning, the built-in spellings."""
     aliases = tables.optional("oblast_aliases")
-    return built_in_aliases(tables.spark) if aliases is None else aliases
+    if aliases is None:
+        logger.warning("%s has no oblast_aliases; using the built-in spellings", tables.location)
+        return built_in_aliases(tables.spark)
+    return aliases
 
 
 class OblastDictionary:
@@ -29,7 +35,7 @@ class OblastDictionary:
     dictionary lists it as an oblast.
 
     A dictionary of at most `inline_limit` entries becomes part of the query, so that resolving
-    names needs no join and works on streams. A larger one is joined, with hot spellings spread.
+    names needs no join. A larger one is joined, with hot spellings spread, to the same result.
     """
 
     def __init__(self, aliases: DataFrame, inline_limit: int = MAX_INLINE_ALIASES):
@@ -50,8 +56,6 @@ class OblastDictionary:
         if self._entries is not None:
             resolved = f"coalesce({self._oblast_of(trim(spelling))}, {trim(spelling)})"
             return with_columns(rows, **{name: self._unless_canonical(spelling, resolved)})
-        if rows.isStreaming:
-            raise InvalidInputError("Raise inline_limit to use this dictionary on a stream")
         keyed = with_columns(rows, _alias=f"lower({trim(spelling)})")
         joined = salted_join(keyed, self.aliases.toDF("_alias", "_oblast"), ["_alias"], "left")
         return joined.selectExpr(*rows.columns, f"coalesce(_oblast, {trim(spelling)}) AS {name}")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.expressions import Sql, named
+from skyledger.functions.expressions import Sql, named, quoted
 from skyledger.operators.columns import with_columns
 from skyledger.operators.joins import equi_join
 from skyledger.scratch import checkpoint_with
@@ -106,7 +106,7 @@ def _own_part(rows: DataFrame) -> Sql:
     The partition splits exact copies too. Unlike a random salt, it sends every row the same way
     when a lost task is run again.
     """
-    row_hash = f"hash(spark_partition_id(), {', '.join(rows.columns)})"
+    row_hash = f"hash(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
     return f"if(_parts = 1, 0, pmod({row_hash}, _parts))"
 
 

@@ -1,35 +1,49 @@
 """Merging batches of run reports from many installations into stored tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from skyledger.health.ledgers import CHAMPION_RULES, champion_updates, merged_history
 from skyledger.health.runs import decided_runs, read_runs
+from skyledger.operators.history import with_keys_of
 from skyledger.plans.snapshot import HISTORY
+from skyledger.session import in_parallel
+from skyledger.sources.layouts import by_bucket
 from skyledger.sources.store import Store
 
 CHAMPIONS = "champion_registry"
+APPLIED_RUNS = "applied_runs"
 
 
 def merge_health_history(run_reports: DataFrame, output: Store, batch: str) -> None:
-    """Merge a batch into the health history, creating it if need be. A replay is skipped."""
-    if not output.has_release(batch):
-        history = merged_history(output.optional(HISTORY), read_runs(run_reports))
-        with output.publish(batch) as release:
-            release.write(HISTORY, history)
+    """Merge a batch into the health history, creating it if need be.
+
+    Only the deployments in the batch are read and written. A replay changes nothing, and `batch`
+    only labels the release.
+    """
+    stored = with_keys_of(output, HISTORY, run_reports, "deployment")
+    history = merged_history(stored, read_runs(run_reports))
+    with output.publish(batch) as release:
+        release.replace_groups(HISTORY, history, ["deployment"], by_bucket("deployment"))
 
 
 def merge_champions(run_reports: DataFrame, output: Store, batch: str) -> None:
     """Apply a batch to each deployment's candidate and champion.
 
-    Batches must come in the order of their run ids. Runs up to the highest id that was applied
-    are skipped, so a replay counts no promotion twice, however it is cut.
+    The ids of applied runs are stored beside the registry. So batches may be cut in any way, come
+    in any order and overlap, and no promotion is lost or counted twice.
     """
-    stored = output.optional(CHAMPIONS)
-    applied = None if stored is None else stored.selectExpr("max(candidate_run_id)").first()[0]
-    new = run_reports if applied is None else run_reports.where(f"run_id > {applied}")
+    applied = with_keys_of(output, APPLIED_RUNS, run_reports, "run_id")
+    if applied is not None:
+        run_reports = run_reports.join(applied.hint("merge"), "run_id", "left_anti")
+    new = decided_runs(run_reports)
     with output.publish(batch) as release:
-        updates = champion_updates(decided_runs(new))
-        release.upsert(CHAMPIONS, updates, ["deployment"], CHAMPION_RULES)
+        writes = [
+            partial(release.upsert, CHAMPIONS, champion_updates(new), ["deployment"], CHAMPION_RULES),
+            partial(release.append, APPLIED_RUNS, new.select("run_id"), by_bucket("run_id")),
+        ]
+        in_parallel(output.spark, writes)
 
 
 def read_champions(store: Store) -> DataFrame:

@@ -4,18 +4,30 @@ The outputs go to new folders below the session's checkpoint folder. To keep the
 themselves or use the command line.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.dashboard.periods import Period
+from skyledger.dashboard.serving import as_cells, serve_views
 from skyledger.errors import GateError
 from skyledger.learning.challenge import comparison_rows
 from skyledger.learning.features import TARGET, DayTable, feature_table, outcomes_of
 from skyledger.learning.model import fit_day_model
 from skyledger.learning.registry import ModelRegistry
 from skyledger.oblasts.dictionary import OblastDictionary
-from skyledger.plans import context, health, learning, processed, quality, snapshot, weekly
+from skyledger.plans import (
+    context,
+    health,
+    learning,
+    processed,
+    quality,
+    relational,
+    restatements,
+    snapshot,
+    weekly,
+)
 from skyledger.quality.report import REPORT_COLUMNS
 from skyledger.scratch import scratch_folder
 from skyledger.session import in_parallel
@@ -27,6 +39,9 @@ from skyledger.sources.tables import Tables
 # The time of the run unless another is given: the Monday refresh after the end of 2025.
 RUN_AT = datetime(2026, 1, 5, 3, tzinfo=timezone.utc)
 
+# The period that is served unless another is given.
+SERVED_PERIOD = Period("custom", date(2025, 8, 14), date(2025, 11, 26))
+
 REPORT_BATCHES = 3
 
 # The share of the newest days that the incumbent of `champion_challenger_cycle` has not seen.
@@ -98,6 +113,29 @@ def raw_record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.table(processed.REJECTS)
 
 
+def source_record_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the versions of records that came again with corrected counts to a review table."""
+    output = scratch_store(spark, "review")
+    processed.review_corrections(*read_tables(spark, data_dir, "raw_attacks"), output)
+    return output.table(processed.CORRECTIONS)
+
+
+def relational_model_load(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Load and check the seven tables of the relational model; count their rows by label."""
+    output = scratch_store(spark, "relational")
+    relational.load_relational_model(open_tables(spark, data_dir), output, run_at)
+    return relational.rows_by_label(output.pinned())
+
+
+def snapshot_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily attack counts as every past weekly run knew them."""
+    output = scratch_store(spark, "history")
+    restatements.backfill_count_history(open_tables(spark, data_dir), output)
+    return output.table(restatements.VERSIONS)
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the register's quality report, and return it whether or not the gate passes."""
     output = scratch_store(spark, "quality")
@@ -196,6 +234,22 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, run_at: datetime = RU
     return from_documents(spark, [gist], _SNAPSHOT_COLUMNS)
 
 
+def dashboard_views_from_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = SERVED_PERIOD,
+    oblast: str | None = None,
+    run_at: datetime = RUN_AT,
+) -> DataFrame:
+    """Publish a snapshot with context and cards, then serve all views of a period from it alone."""
+    inputs = open_tables(spark, data_dir)
+    sources, output = scratch_store(spark, "context"), scratch_store(spark, "snapshot")
+    steps = [partial(quality.measure_quality, inputs), partial(context.build_context, inputs, sources)]
+    report, _ = in_parallel(spark, steps)
+    snapshot.publish_snapshot(inputs, output, run_at, report, context=sources, curated=inputs)
+    return as_cells(serve_views(spark, output.location, period.first_day, period.last_day, oblast))
+
+
 def health_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the run reports, batch by batch, into each deployment's health history."""
     output = scratch_store(spark, "health")

@@ -1,11 +1,12 @@
 """What the batch jobs publish, stated for DuckDB as if each ran in a single batch."""
 
 from skyledger.context.sql import ALERT_DAYS, INCIDENT_DAYS
-from skyledger.functions.sql import time_of, utc
+from skyledger.dashboard.sql import served_cells
+from skyledger.functions.sql import blank, canonical, time_of, trimmed, utc
 from skyledger.health.sql import ADVISED, RUNS, SCORED
 from skyledger.learning.sql import FEATURES
 from skyledger.quality.sql import REPORT
-from skyledger.records.sql import FIELD_FAULTS, MENTIONS, RECORDS
+from skyledger.records.sql import FIELD_FAULTS, MENTIONS, RECORDS, WEAPON_RECORDS_SQL
 from skyledger.register.sql import (
     INTERCEPTION_BY_TYPE_DAILY_SQL,
     NATIONAL_DAILY_SQL,
@@ -106,3 +107,65 @@ SELECT day, oblast, attack_events, incidents, alert_count
 FROM attack_days FULL JOIN incident_days USING (day, oblast)
 FULL JOIN alert_days USING (day, oblast)
 """
+
+DASHBOARD_VIEWS_FROM_SNAPSHOT_SQL = served_cells("2025-08-14", "2025-11-26", "week", "2026-01-05")
+
+_REPORT = ", ".join(
+    f"coalesce({trimmed(name)}, '')"
+    for name in ("time_start", "time_end", "model", "affected_region", "target_main", "source")
+)
+
+SOURCE_RECORD_CORRECTIONS_SQL = f"""
+WITH {RECORDS}
+SELECT attack_id, first(attack_id) OVER versions AS report_id,
+       (row_number() OVER versions)::INT AS version, fetched_on AS first_seen_on,
+       lead(attack_id) OVER versions AS superseded_by, quantity, intercepted_quantity,
+       row_number() OVER versions > 1 AND (
+           quantity IS DISTINCT FROM lag(quantity) OVER versions
+           OR intercepted_quantity IS DISTINCT FROM lag(intercepted_quantity) OVER versions
+       ) AS counts_changed
+FROM records JOIN ({WEAPON_RECORDS_SQL}) USING (attack_id)
+WHERE NOT {blank("source")}
+WINDOW versions AS (PARTITION BY {_REPORT} ORDER BY record_no)
+QUALIFY version > 1 OR superseded_by IS NOT NULL
+"""
+
+RELATIONAL_MODEL_LOAD_SQL = f"""
+WITH {MENTIONS},
+cited AS (
+    SELECT attack_id, nullif({trimmed("source")}, '') AS url, min(fetched_on)::TIMESTAMP AS seen
+    FROM delivered WHERE started_at IS NOT NULL GROUP BY ALL
+),
+stored (table_name, label, instant) AS (
+    SELECT 'attacks', oblast, started_at FROM ({BUILD_PROCESSED_TABLES_SQL})
+    UNION ALL SELECT 'attack_regions', name, NULL FROM (
+        SELECT DISTINCT attack_id, name FROM records JOIN mentions USING (record_no)
+        WHERE recognised
+    )
+    UNION ALL SELECT 'weapons', url, NULL FROM cited
+    UNION ALL SELECT 'attack_sources', url, seen FROM cited WHERE url IS NOT NULL
+    UNION ALL SELECT DISTINCT 'sources', url, NULL FROM cited WHERE url IS NOT NULL
+    UNION ALL SELECT DISTINCT 'geography', oblast, NULL FROM oblast_aliases
+    UNION ALL SELECT 'alerts', nullif({canonical("region")}, ''), {time_of("started_at")}
+        FROM raw_alerts WHERE {time_of("started_at")} IS NOT NULL
+)
+SELECT table_name, label, count(*) AS row_count, min(instant) AS first_at FROM stored GROUP BY ALL
+"""
+
+SNAPSHOT_HISTORY_BACKFILL_SQL = f"""
+WITH entered AS (
+    SELECT DISTINCT attack_id, {utc("started_at")}::DATE AS day,
+           date_trunc('week', {utc("coalesce(created_at, started_at)")} - INTERVAL 3 HOUR
+               - INTERVAL 1 MICROSECOND)::TIMESTAMP + INTERVAL '7 days 3 hours' AS valid_from
+    FROM attacks WHERE started_at IS NOT NULL
+),
+counted AS (
+    SELECT *, NULL AS oblast FROM entered
+    UNION SELECT entered.*, oblast FROM entered JOIN attack_regions USING (attack_id)
+)
+SELECT day, oblast, valid_from, lead(valid_from) OVER runs AS valid_to, count(*) AS added,
+       (sum(count(*)) OVER runs)::BIGINT AS attack_events,
+       day < valid_from::DATE - 7 AS restated
+FROM counted GROUP BY day, oblast, valid_from
+WINDOW runs AS (PARTITION BY day, oblast ORDER BY valid_from)
+"""

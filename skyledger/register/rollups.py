@@ -33,6 +33,11 @@ COMPARABLE: Sql = "intercepted_quantity >= 0 AND intercepted_quantity <= quantit
 
 def daily_totals(attacks: DataFrame, weapons: DataFrame) -> DataFrame:
     """Per day: attacks, their reported weapons, and how many of those reports are comparable."""
+    return count_days(dated_attacks(attacks), weapons)
+
+
+def count_days(dated: DataFrame, weapons: DataFrame) -> DataFrame:
+    """`daily_totals` of attacks that are already distinct and dated."""
     check_columns(weapons.columns, "weapons")
     per_attack = {
         "launched_reported": "sum(quantity)",
@@ -46,7 +51,7 @@ def daily_totals(attacks: DataFrame, weapons: DataFrame) -> DataFrame:
         **{name: f"coalesce(sum({name}), 0)" for name in per_attack},
         **TYPE_COUNTS,
     )
-    return join_on_attack(dated_attacks(attacks), reported, "left").groupBy("day").agg(*totals)
+    return join_on_attack(dated, reported, "left").groupBy("day").agg(*totals)
 
 
 def national_daily(totals: DataFrame) -> DataFrame:
@@ -98,7 +103,12 @@ def oblast_summary(daily: DataFrame) -> DataFrame:
 
 def attack_type_summary(attacks: DataFrame) -> DataFrame:
     """Attacks per type as it is stored. A type without a display name is its own label."""
-    counts = dated_attacks(attacks).where("attack_type IS NOT NULL").groupBy("attack_type").count()
+    return count_types(dated_attacks(attacks))
+
+
+def count_types(dated: DataFrame) -> DataFrame:
+    """`attack_type_summary` of attacks that are already distinct and dated."""
+    counts = dated.where("attack_type IS NOT NULL").groupBy("attack_type").count()
     return counts.selectExpr(
         "attack_type",
         f"coalesce({lookup('attack_type', TYPE_LABELS)}, attack_type) AS label",
@@ -111,6 +121,11 @@ def interception_by_type_daily(attacks: DataFrame, weapons: DataFrame) -> DataFr
 
     A report without a category takes the type of its attack.
     """
+    return count_interceptions(dated_attacks(attacks), weapons)
+
+
+def count_interceptions(dated: DataFrame, weapons: DataFrame) -> DataFrame:
+    """`interception_by_type_daily` of attacks that are already distinct and dated."""
     check_columns(weapons.columns, "weapons")
     reported = (
         with_absent_as_null(weapons, {"category": "string"})
@@ -131,7 +146,7 @@ def interception_by_type_daily(attacks: DataFrame, weapons: DataFrame) -> DataFr
         source_records="sum(reports)",
     )
     return (
-        join_on_attack(reported, dated_attacks(attacks))
+        join_on_attack(reported, dated)
         .groupBy("day", *named(category="coalesce(category, attack_type)"))
         .agg(*totals)
         .where("category IS NOT NULL")

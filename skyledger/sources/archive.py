@@ -1,63 +1,153 @@
-"""The untouched record of what the attack source delivered, one CSV snapshot per download."""
+"""The untouched record of what the attack source delivered, one CSV snapshot per download.
 
-import uuid
+A snapshot has exactly the columns of its extract, declared or not, and only its header says which.
+"""
+
+import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skyledger.functions.expressions import one_of
+from skyledger.errors import InvalidInputError
+from skyledger.functions.expressions import literal, named, one_of, quoted
+from skyledger.operators.columns import union_all
 from skyledger.operators.skew import gather_by
-from skyledger.sources.csv_files import DIALECT, csv_writer
+from skyledger.sources.csv_files import csv_writer, keeping_empty_text, profile_files, read_fields
 from skyledger.sources.documents import empty_table
-from skyledger.sources.schemas import TABLES, ddl, require_columns
+from skyledger.sources.schemas import SOURCE_COLUMNS, TABLES, require_columns
 from skyledger.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 # A download of up to this many records becomes one file; a larger one is written by many tasks.
 ROWS_PER_TASK = 100_000
 
-_COLUMNS = TABLES["raw_attacks"]
+# The document that says which release holds each day's snapshot.
+CATALOG = "snapshots"
+
+# Rows that came for a day whose snapshot was finished, each as a JSON object.
+LATE_ROWS = "late_rows"
+_LATE_COLUMNS = {"fetched_on": "date", "record": "string"}
+
+_BOOKKEEPING = {"record_no": "bigint", "fetched_on": "date"}
+_CELL_COLUMNS = {"fetched_on": "date", "column_name": "string", "value": "string"}
 
 
 def archived_days(archive: Store) -> list[date]:
     """The download days that have a finished snapshot."""
-    finished = set(archive.releases())
-    folders = archive.files.glob(archive.location, "*/snapshots/snapshot=*")
-    return sorted(
-        date.fromisoformat(folder.rpartition("=")[2])
-        for folder in folders
-        if folder.partition("/")[0] in finished
-    )
+    return sorted(map(date.fromisoformat, archive.document(CATALOG)))
 
 
-def archive_downloads(raw_attacks: DataFrame, archive: Store) -> None:
-    """Write a snapshot folder for every download day that has no finished one yet.
+def archive_downloads(extracts: DataFrame, archive: Store) -> int:
+    """Write a snapshot for every `fetched_on` that has none yet; return the number of late rows.
 
-    Finished snapshots are never touched, so the job can be repeated or restarted at will.
+    Finished snapshots are never touched, so the job can be repeated or restarted at will. A row
+    that a finished snapshot lacks, new or changed, is kept in the table `late_rows`.
     """
-    require_columns(raw_attacks.columns, _COLUMNS, "raw_attacks")
-    finished = archived_days(archive)
-    pending = raw_attacks.where(f"fetched_on IS NULL OR NOT {one_of('fetched_on', finished)}")
-    if finished and pending.isEmpty():
-        return
-    snapshot = "coalesce(fetched_on, raise_error('A record to archive has no fetched_on'))"
-    rows = gather_by(pending.select(*_COLUMNS), "fetched_on", ROWS_PER_TASK)
-    rows = rows.selectExpr("*", f"{snapshot} AS snapshot")
+    require_columns(extracts.columns, _BOOKKEEPING, "The extract")
+    days, undated = extracts.selectExpr(
+        "sort_array(collect_set(fetched_on))", "count_if(fetched_on IS NULL)"
+    ).first()
+    if undated:
+        raise InvalidInputError(f"{undated} records to archive have no fetched_on")
+    catalog = archive.document(CATALOG)
+    new_days = [day for day in days if day.isoformat() not in catalog]
+    late = _late_rows(extracts, archive, set(days) - set(new_days))
+    if archive.has_release() and not new_days and late.isEmpty():
+        return 0
+
     with archive.publish("downloads") as release:
-        csv_writer(rows).partitionBy("snapshot").save(f"{release.location}/snapshots")
+        rows = gather_by(extracts.where(one_of("fetched_on", new_days)), "fetched_on", ROWS_PER_TASK)
+        folder = _unused_name("snapshot", rows.columns)
+        writer = csv_writer(rows.withColumn(folder, F.col("fetched_on"))).partitionBy(folder)
+        writer.save(f"{release.location}/snapshots")
+        catalog |= {day.isoformat(): f"{release.name}/snapshots/{folder}={day}" for day in new_days}
+        release.write_document(CATALOG, catalog)
+        late_rows = release.append(LATE_ROWS, late)
+    if late_rows:
+        logger.warning("%d rows came after their snapshot and are in %s", late_rows, LATE_ROWS)
+    return late_rows
+
+
+def read_extracts(archive: Store, days: Collection[date] | None = None) -> list[DataFrame]:
+    """All snapshots, or those of some days, as one table per header. Source values are text."""
+    folders = [
+        f"{archive.location}/{folder}"
+        for day, folder in archive.document(CATALOG).items()
+        if days is None or date.fromisoformat(day) in days
+    ]
+    exactly = {"lineSep": "\n", **keeping_empty_text()}
+    return [
+        read_fields(archive.spark, files, **exactly).selectExpr(
+            *(
+                f"CAST(field_{position} AS {_BOOKKEEPING.get(name, 'string')}) AS {quoted(name)}"
+                for position, name in enumerate(files.header)
+            )
+        )
+        for files in profile_files(archive.spark, folders)
+    ]
 
 
 def read_archive(archive: Store) -> DataFrame:
-    """Every archived record, exactly as it was delivered."""
-    folders = [f"{archive.location}/{release}/snapshots" for release in archive.releases()]
-    if not folders:
-        return empty_table(archive.spark, _COLUMNS)
-    # An unquoted empty field is always null. By default `""` is too; naming a null marker
-    # that no file can contain keeps it as empty text.
-    reader = archive.spark.read.schema(ddl(_COLUMNS)).options(
-        **DIALECT,
-        lineSep="\n",
-        multiLine=True,
-        nullValue=uuid.uuid4().hex,
-        recursiveFileLookup=True,
+    """Every record of every snapshot, exactly as it was delivered, the declared columns first."""
+    return union_all([empty_table(archive.spark, TABLES["raw_attacks"]), *read_extracts(archive)])
+
+
+def column_changes(archive: Store) -> DataFrame:
+    """Which source columns each extract `added`, `dropped` or `kept`, and what they hold."""
+    cells = union_all([empty_table(archive.spark, _CELL_COLUMNS), *map(_cells, read_extracts(archive))])
+    figures = {
+        "null_values": "sum(if(value IS NULL, count, 0))",
+        "distinct_values": "count(value)",
+        "code_points": "coalesce(sum(length(value) * count), 0)",
+    }
+    # From here on there is one row per download, so a window over all of them stays small.
+    extracts = (
+        cells.groupBy(*_CELL_COLUMNS)
+        .count()
+        .groupBy("fetched_on", "column_name")
+        .agg(*named(records="sum(count)", **figures))
+        .groupBy("fetched_on", "records")
+        .agg(
+            *named(held=f"map_from_entries(collect_list((column_name, ({', '.join(figures)}))))")
+        )
+        .selectExpr("*", "lag(map_keys(held), 1, array()) OVER (ORDER BY fetched_on) AS earlier")
+    )
+    listed = extracts.selectExpr("*", "explode(array_union(map_keys(held), earlier)) AS column_name")
+    return listed.selectExpr(
+        "fetched_on",
+        "column_name",
+        """CASE WHEN NOT map_contains_key(held, column_name) THEN 'dropped'
+                WHEN array_contains(earlier, column_name) THEN 'kept' ELSE 'added' END AS change""",
+        f"{one_of('column_name', SOURCE_COLUMNS)} AS declared",
+        "records",
+        *(f"held[column_name].{name} AS {name}" for name in figures),
     )
-    return reader.csv(folders)
+
+
+def _cells(extract: DataFrame) -> DataFrame:
+    values = _as_map([name for name in extract.columns if name not in _BOOKKEEPING])
+    return extract.selectExpr("fetched_on", f"explode({values}) AS (column_name, value)")
+
+
+def _late_rows(extracts: DataFrame, archive: Store, finished: Collection[date]) -> DataFrame:
+    """The rows of finished days that neither their snapshots nor the late rows hold."""
+    if not finished:
+        return empty_table(archive.spark, _LATE_COLUMNS)
+
+    def as_records(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("fetched_on", f"to_json({_as_map(rows.columns)}) AS record")
+
+    kept = union_all([*map(as_records, read_extracts(archive, finished)), archive.table(LATE_ROWS)])
+    return as_records(extracts.where(one_of("fetched_on", finished))).exceptAll(kept)
+
+
+def _as_map(columns: Collection[str]) -> str:
+    entries = ", ".join(f"{literal(name)}, string({quoted(name)})" for name in sorted(columns))
+    return f"CAST(map({entries}) AS map<string, string>)"
+
+
+def _unused_name(name: str, taken: Collection[str]) -> str:
+    return _unused_name(f"{name}_", taken) if name in map(str.lower, taken) else name

@@ -1,22 +1,23 @@
 """CSV files whose columns are known only from each file's own header."""
 
 import csv
-import re
-from collections import defaultdict
+import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from skyledger.errors import MissingInputError
 from skyledger.files import FileSystem, escape_glob
-from skyledger.functions.expressions import Sql, literal, named
+from skyledger.functions.expressions import Sql, literal, named, quoted
 from skyledger.functions.numbers import parse_count
+from skyledger.functions.text import matches
 from skyledger.functions.times import parse_time
+from skyledger.operators.columns import union_all
 from skyledger.operators.joins import broadcast_if_small
-from skyledger.sources.documents import empty_table, from_documents
+from skyledger.operators.ranking import with_global_rank
+from skyledger.sources.documents import empty_table
 from skyledger.sources.schemas import (
     FILE_NAME_COLUMNS,
     OMITTED_IF_ABSENT,
@@ -34,12 +35,27 @@ DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 # A file with line breaks inside values cannot be split, so each must be small enough for a task.
 MAX_ROWS_PER_FILE = 1_000_000
 
-# Headers are fetched while the files are listed, which is far cheaper than a scan to find them.
-HEADER_READERS = 32
+_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+
+_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_WHOLE_RECORD = rf"^\uFEFF?{_FIELD}(?:,{_FIELD})*+\z"
 
 # Spark's increasing id keeps a row's position within its task in this many low bits.
 _POSITION_BITS = 33
 
+# The line numbers of one file, of up to 512 GiB, take this many bits.
+_FILE_BITS = 40
+_LINE_NUMBER = f"shiftleft(file_no - 1, {_FILE_BITS}) + line_order"
+
+
+@dataclass
+class CsvFiles:
+    """The files with one header. Only those whose records each fill one line can be split."""
+
+    header: tuple[str, ...]
+    single_line: list[str] = field(default_factory=list)
+    multi_line: list[str] = field(default_factory=list)
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that keeps white space, and writes null as nothing and empty text as `""`."""
@@ -62,54 +78,123 @@ def read_csv_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     is read in one scan. No types are inferred. Undeclared columns are ignored; empty values
     and optional columns that a file lacks are null. A folder without files gives no rows.
     """
-    layouts = _files_by_header(spark, location)
-    for header, paths in layouts.items():
-        require_columns(header, REQUIRED_COLUMNS.get(table, ()), unquote(paths[0]))
-    columns = TABLES.get(table) or {name: "string" for header in layouts for name in header}
+    layouts = [(clean_header(files.header), files) for files in _files_at(spark, location)]
+    for header, files in layouts:
+        example = min(files.single_line + files.multi_line)
+        require_columns(header, REQUIRED_COLUMNS.get(table, ()), example)
+    columns = TABLES.get(table) or {name: "string" for header, _ in layouts for name in header}
     if not layouts:
         return empty_table(spark, columns)
 
-    order_column = ORDER_COLUMNS.get(table)
-    every_path = sorted(path for paths in layouts.values() for path in paths)
-    parts = []
-    for header, paths in layouts.items():
-        rows = _read_as_text(spark, paths, len(header))
+    order_column, file_numbers, parts = ORDER_COLUMNS.get(table), None, []
+    for header, files in layouts:
+        rows = read_fields(spark, files)
         values = {name: _declared_value(name, kind, header) for name, kind in columns.items()}
         if order_column and order_column not in header:
-            rows = _with_line_order(rows, every_path)
-            values[order_column] = "line_order"
+            file_numbers = file_numbers or _file_numbers(spark, location)
+            rows = rows.join(file_numbers, "file_path", "left")
+            values[order_column] = _LINE_NUMBER
         parts.append(rows.select(*named(**values)))
-    in_no_file = set(OMITTED_IF_ABSENT).difference(*layouts)
-    return reduce(DataFrame.unionByName, parts).drop(*in_no_file)
+    in_no_file = set(OMITTED_IF_ABSENT).difference(*(header for header, _ in layouts))
+    return union_all(parts).drop(*in_no_file)
+
 
+def read_csv_extracts(spark: SparkSession, location: str, table: str) -> list[DataFrame]:
+    """One table per header, with every column under its own name and empty text kept.
 
-def _files_by_header(spark: SparkSession, location: str) -> dict[tuple[str, ...], list[str]]:
-    """The URIs of the non-empty files for each header. Only their first records are read."""
-    files = FileSystem(spark, location)
-    if not files.exists(location):
+    Only declared columns of another type than text are converted. Files that lack the table's
+    order column are numbered as `read_csv_table` numbers them.
+    """
+    order_column, extracts = ORDER_COLUMNS.get(table), []
+    for files in _files_at(spark, location):
+        rows, values = read_fields(spark, files, **keeping_empty_text()), []
+        if order_column and order_column not in clean_header(files.header):
+            rows = rows.join(_file_numbers(spark, location), "file_path", "left")
+            values.append(f"{_LINE_NUMBER} AS {order_column}")
+        for position, name in enumerate(files.header):
+            kind = TABLES[table].get(name.strip(), "string")
+            name = name if kind == "string" else name.strip()
+            values.append(f"{_converted(f'field_{position}', kind)} AS {quoted(name)}")
+        extracts.append(rows.selectExpr(*values))
+    return extracts
+
+
+def keeping_empty_text() -> dict[str, str]:
+    """Reader options under which only an unquoted empty field is null.
+
+    By default `""` is null too. Naming a null marker that no file contains prevents that.
+    """
+    return {"nullValue": uuid.uuid4().hex}
+
+
+def profile_files(spark: SparkSession, locations: Sequence[str]) -> list[CsvFiles]:
+    """Group the non-empty CSV files by header, and find those with line breaks inside values.
+
+    It is one scan of plain lines on the executors, in which files of any size are split.
+    """
+    if not locations:
+        return []
+    lines = spark.read.options(**_CSV_FILES).text([escape_glob(path) for path in locations])
+    is_broken = f"""contains(value, '"') AND NOT {matches("value", _WHOLE_RECORD)}"""
+    kinds = (
+        lines.selectExpr(
+            "_metadata.file_path",
+            "struct(_metadata.file_block_start, monotonically_increasing_id(), value) AS line",
+            f"{is_broken} AS is_broken",
+        )
+        .where("line.value != ''")
+        .groupBy("file_path")
+        # With a set among the aggregates, Spark finds the minimum without sorting the lines.
+        .agg(*named(first="min(line).value", multi_line="array_max(collect_set(is_broken))"))
+        .groupBy("first", "multi_line")
+        .agg(*named(uris="sort_array(collect_list(file_path))"))
+    )
+    found: dict[tuple[str, ...], CsvFiles] = {}
+    for first, multi_line, uris in sorted(kinds.collect()):
+        for path in map(unquote, uris):
+            header = _header(spark, path, first)
+            files = found.setdefault(header, CsvFiles(header))
+            (files.multi_line if multi_line else files.single_line).append(path)
+    return list(found.values())
+
+
+def read_fields(spark: SparkSession, files: CsvFiles, **options: str) -> DataFrame:
+    """The records as text in `field_0` and so on, with their `file_path` and `file_name`.
+
+    `line_order` rises through each file. It is unique there, but has gaps.
+    """
+    schema = ddl({f"field_{position}": "string" for position in range(len(files.header))})
+    # A task reads fewer records than twice the bytes of a split.
+    in_task = f"(monotonically_increasing_id() & {2**_POSITION_BITS - 1})"
+    line_order = f"2 * _metadata.file_block_start + {in_task} + 1 AS line_order"
+    return union_all(
+        spark.read.schema(schema)
+        .options(**DIALECT, **options, multiLine=multi_line)
+        .csv([escape_glob(path) for path in paths])
+        .selectExpr("*", "_metadata.file_path", "_metadata.file_name", line_order)
+        for multi_line, paths in ((False, files.single_line), (True, files.multi_line))
+        if paths
+    )
+
+
+def _files_at(spark: SparkSession, location: str) -> list[CsvFiles]:
+    if not FileSystem(spark, location).exists(location):
         raise MissingInputError(f"No CSV input at {location}")
-    listing = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    paths = sorted(listing.text(escape_glob(location)).inputFiles())
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        headers = list(pool.map(partial(_read_header, files), paths))
-    layouts = defaultdict(list)
-    for path, header in zip(paths, headers):
-        if header:
-            layouts[header].append(path)
-    return layouts
+    return profile_files(spark, [location])
 
 
-def _read_header(files: FileSystem, uri: str) -> tuple[str, ...]:
-    with files.open_lines(unquote(uri)) as lines:
-        records = csv.reader(line.removeprefix("\ufeff") for line in lines)
-        return tuple(clean_header(next(filter(None, records), [])))
+def _header(spark: SparkSession, path: str, first_line: str) -> tuple[str, ...]:
+    """Only a header with a line break inside a name makes it necessary to open the file."""
+    if first_line.count('"') % 2 == 0:
+        return tuple(next(csv.reader([first_line.removeprefix("\ufeff")])))
+    with FileSystem(spark, path).open_lines(path) as lines:
+        return tuple(next(filter(None, csv.reader(line.removeprefix("\ufeff") for line in lines))))
 
 
-def _read_as_text(spark: SparkSession, uris: Sequence[str], width: int) -> DataFrame:
-    schema = ddl({f"field_{position}": "string" for position in range(width)})
-    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True)
-    rows = reader.csv([escape_glob(unquote(uri)) for uri in uris])
-    return rows.select("*", "_metadata.file_path", "_metadata.file_name")
+def _file_numbers(spark: SparkSession, location: str) -> DataFrame:
+    listing = spark.read.format("binaryFile").options(**_CSV_FILES).load(escape_glob(location))
+    paths = listing.select("_metadata.file_path")
+    return broadcast_if_small(with_global_rank(paths, ["file_path"], "file_no"))
 
 
 def _declared_value(name: str, kind: str, header: Sequence[str]) -> Sql:
@@ -128,20 +213,3 @@ def _converted(text: Sql, kind: str) -> Sql:
     if kind.startswith("struct"):
         return f"from_json({text}, '{kind}')"
     return f"try_cast({text} AS {kind})"
-
-
-def _with_line_order(rows: DataFrame, uris: Sequence[str]) -> DataFrame:
-    """Add a number that rises by file name and then by line. It is unique, but has gaps."""
-    # Listings and row metadata spell the slashes after a URI's scheme differently.
-    scheme = "^[^/]*/+"
-    listed = [{"file": re.sub(scheme, "", uri), "file_no": n} for n, uri in enumerate(uris)]
-    files = from_documents(rows.sparkSession, listed, {"file": "string", "file_no": "bigint"})
-    return (
-        rows.selectExpr(
-            "*",
-            f"regexp_replace(file_path, '{scheme}', '') AS file",
-            f"monotonically_increasing_id() & {2**_POSITION_BITS - 1} AS position",
-        )
-        .join(broadcast_if_small(files), "file", "left")
-        .selectExpr("*", f"shiftleft(file_no, {_POSITION_BITS}) + position + 1 AS line_order")
-    )

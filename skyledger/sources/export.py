@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyledger.errors import MissingInputError
 from skyledger.files import FileSystem
 from skyledger.session import in_parallel
 from skyledger.sources.csv_files import csv_writer
@@ -28,8 +27,7 @@ def save_table(rows: DataFrame, folder: str, file_format: str) -> None:
 
 def export_store(store: Store, folder: str, file_format: str) -> list[str]:
     """Write a store's current tables and documents as plain files, and return their names."""
-    if not store.has_release():
-        raise MissingInputError(f"Nothing is published at {store.location}")
+    store = store.pinned()
     tables = {f"{name}.{file_format}": store.table(name) for name in store.contents()}
     documents = {f"{name}.json": store.document(name) for name in store.document_names()}
     in_parallel(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources.csv_files import read_csv_table
+from skyledger.sources.csv_files import read_csv_extracts, read_csv_table
 from skyledger.sources.geojson import read_feature_collection
 from skyledger.sources.schemas import TABLES, ddl
 from skyledger.sources.store import Store
@@ -25,6 +25,13 @@ class InputFolder(Tables):
             return read_feature_collection(self.spark, f"{path}.geojson")
         return None
 
+    def extracts(self, name: str) -> list[DataFrame]:
+        """A table with all the columns that its files bring, in one part per CSV header."""
+        path = f"{self.location}/{name}"
+        if self.files.exists(f"{path}.parquet"):
+            return [self.spark.read.parquet(f"{path}.parquet", mergeSchema=True)]
+        return read_csv_extracts(self.spark, f"{path}.csv", name)
+
     def _read_parquet(self, path: str, name: str) -> DataFrame:
         # A declared schema would turn an absent column into nulls and so hide it from the
         # column checks. It applies only where the file has exactly the declared columns.
@@ -35,9 +42,9 @@ class InputFolder(Tables):
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
-    """The tables at a location: what a job has published there, or else plain input files."""
-    store = Store(spark, location)
-    return store if store.has_release() else InputFolder(spark, location)
+    """The tables at a location: the release that is newest now, or else plain input files."""
+    release = Store(spark, location).newest()
+    return Store(spark, location, release) if release else InputFolder(spark, location)
 
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:

@@ -1,78 +1,116 @@
 """Job outputs as numbered releases that are never changed or deleted.
 
-    <location>/000001-<label>/attacks.parquet/
+    <location>/000001-<label>/attacks.parquet/part=202501/
                               report.json
                               _RELEASE.json
+               _releases/000001
 
 A job writes its tables and documents into a new folder and adds `_RELEASE.json` last. Readers
 follow the newest folder that has this marker, so a job that stops halfway changes nothing and
-all outputs of a run appear together. The label tells a restarted job what it has already done.
-One job at a time may publish to a location.
+all outputs of a run appear together. `_releases` names each number's folder, so the newest is
+found without listing them all. One job at a time may publish to a location.
 """
 
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
+from itertools import count
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from skyledger.errors import MissingInputError
 from skyledger.functions.expressions import named
+from skyledger.operators.columns import with_columns
 from skyledger.scratch import scratch_folder
 from skyledger.session import in_parallel
 from skyledger.sources.documents import Document, as_utc, to_json
+from skyledger.sources.layouts import Layout
 from skyledger.sources.tables import Tables
 
 RowCounts = dict[str, int]
 
 MARKER = "_RELEASE"
 
-# An upserted table is written whole again once it has this many parts.
-MAX_UPSERT_PARTS = 16
+# This many parts of a partition are merged into one, this many of those again, and so on. So the
+# parts to read, and the times that a row is copied, grow only with the logarithm of the batches.
+PARTS_PER_MERGE = 8
+
+# The only partition of a table without a layout.
+_WHOLE = ""
 
 # How an upsert may merge the values that a key has in several parts.
 _COMBINERS = {
     "sum": "sum({})",
     "min": "min({})",
     "max": "max({})",
-    "first": "min_by({}, _part)",
-    "last": "max_by({}, _part)",
+    "first": "min_by({}, _release)",
+    "last": "max_by({}, _release)",
 }
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's entry in the marker: the releases holding its parts, and how they combine."""
+    """A table's entry in the marker.
+
+    For each partition, `parts` lists the releases that hold its rows and `batches` counts the
+    writes so far. Rows with one `key` merge by `combine`; if that is None, the newest part's stand.
+    """
 
     schema: dict
-    releases: list[str]
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
-    combine: dict[str, str] = field(default_factory=dict)
+    combine: dict[str, str] | None = None
 
 
 class Store(Tables):
-    """The releases below one location, read as of the newest finished one."""
+    """The releases below one location, read as of the newest finished one, or of a pinned one."""
+
+    def __init__(self, spark: SparkSession, location: str, pinned: str | None = None):
+        super().__init__(spark, location)
+        self._pinned = pinned
+
+    def pinned(self, label: str | None = None) -> "Store":
+        """A view of the newest release, or the newest with a label, that later ones do not move."""
+        release = self.newest(label)
+        if release is None:
+            raise MissingInputError(f"Nothing is published at {self.location} {label or ''}".strip())
+        return Store(self.spark, self.location, release)
 
     def releases(self) -> list[str]:
         """The folders of all finished releases, oldest first."""
-        return list(filter(self._is_finished, self._folders()))
+        return list(self._finished_backwards())[::-1]
 
     def newest(self, label: str | None = None) -> str | None:
-        """The folder of the newest finished release, or of the newest with a label."""
-        return next(filter(self._is_finished, reversed(self._folders(label))), None)
+        """The folder of the release that is read, or of the newest finished one with a label."""
+        if label is None:
+            return self._pinned or next(self._finished_backwards(), None)
+        found = self.files.glob(self.location, f"*-{_safe(label)}")
+        exact = (name for name in found if re.fullmatch(rf"\d+-{re.escape(_safe(label))}", name))
+        return max(filter(self._is_finished, exact), key=_number, default=None)
 
     def has_release(self, label: str | None = None) -> bool:
         """Whether any release, or one with this label, was finished."""
         return self.newest(label) is not None
 
-    def optional(self, name: str) -> DataFrame | None:
+    def ends_with(self, label: str) -> bool:
+        """Whether the newest release has this label."""
+        return (self.newest() or "").partition("-")[2] == _safe(label)
+
+    def optional(self, name: str, partitions: Collection[str] | None = None) -> DataFrame | None:
+        """The table, or only the named partitions of it; None if it is absent."""
         entry = self.contents().get(name)
-        return None if entry is None else _combined(self.read_parts(name, entry), entry)
+        if entry is not None and partitions is not None:
+            wanted = {_WHOLE, *partitions}
+            entry = replace(entry, parts={p: own for p, own in entry.parts.items() if p in wanted})
+        return None if entry is None else self.read(name, entry)
 
     def document(self, name: str, label: str | None = None) -> Document:
         """A JSON document of the newest release, or the newest with a label; empty if absent."""
@@ -89,54 +127,88 @@ class Store(Tables):
         """The tables of the newest release."""
         return {name: StoredTable(**entry) for name, entry in self.document(MARKER).items()}
 
-    def read_parts(self, name: str, entry: StoredTable) -> list[DataFrame]:
-        """A table's parts, oldest first. Appended parts need no order and come as one."""
-        reader = self.spark.read.schema(StructType.fromJson(entry.schema))
-        paths = [f"{self.location}/{release}/{name}.parquet" for release in entry.releases]
-        return [reader.parquet(path) for path in paths] if entry.key else [reader.parquet(*paths)]
+    def read(self, name: str, entry: StoredTable) -> DataFrame:
+        """The rows that an entry stands for."""
+        rows = self.read_parts(name, entry)
+        overlapping = entry.key and any(len(own) > 1 for own in entry.parts.values())
+        return _combined(rows, entry) if overlapping else rows.drop("_release")
+
+    def read_parts(self, name: str, entry: StoredTable) -> DataFrame:
+        """An entry's parts in one scan. The rows of a table with a key tell their `_release`."""
+        schema = StructType.fromJson(entry.schema)
+        schema = schema.add("_release", "integer") if entry.key else schema
+        folders = [
+            f"{self.location}/{release}/{name}.parquet" + (partition and f"/part={partition}")
+            for partition, releases in entry.parts.items()
+            for release in releases
+        ]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     @contextmanager
     def publish(self, label: str) -> Iterator["Release"]:
         """Open a new release. It becomes visible only if the block ends without an error."""
-        release = Release(self, max(map(_number, self._folders()), default=0) + 1, label)
+        for number in count(self._last_number() + 1):
+            name = f"{number:06d}-{_safe(label)}"
+            self.files.write_text(self._claim(number), name)
+            if not self.files.exists(f"{self.location}/{name}"):
+                break
+        release = Release(self, name)
         yield release
         marker = {name: asdict(entry) for name, entry in release.contents.items()}
         release.write_document(MARKER, marker)
 
-    def _folders(self, label: str | None = None) -> list[str]:
-        pattern = "*-*" if label is None else f"*-{_safe(label)}"
-        exact = r"\d{6,}-" + (".*" if label is None else re.escape(_safe(label)))
-        names = self.files.glob(self.location, pattern)
-        return sorted((name for name in names if re.fullmatch(exact, name)), key=_number)
+    def _claim(self, number: int) -> str:
+        return f"{self.location}/_releases/{number:06d}"
+
+    def _last_number(self) -> int:
+        """Numbers have no gaps, so doubling and bisecting finds the last in a few probes."""
+
+        def is_free(number: int) -> bool:
+            return not self.files.exists(self._claim(number))
+
+        free = next(2**power for power in count() if is_free(2**power))
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+    def _finished_backwards(self) -> Iterator[str]:
+        claims = map(self._claim, range(self._last_number(), 0, -1))
+        return filter(self._is_finished, map(self.files.read_text, claims))
 
     def _is_finished(self, release: str) -> bool:
         return self.files.exists(f"{self.location}/{release}/{MARKER}.json")
 
 
-class Release:
-    """A release that is being written. Each table method returns the rows it wrote."""
+class Release(Tables):
+    """A release that is being written, from which its tables so far can be read back.
+
+    Each method that writes a table returns the number of rows that it was given. A table must
+    keep its layout from batch to batch.
+    """
 
-    def __init__(self, store: Store, number: int, label: str):
-        self.number = number
-        self.name = f"{number:06d}-{_safe(label)}"
-        self.location = f"{store.location}/{self.name}"
+    def __init__(self, store: Store, name: str):
+        super().__init__(store.spark, f"{store.location}/{name}")
+        self.name, self.number = name, _number(name)
         self.contents: dict[str, StoredTable] = {}
         self._store = store
         self._previous = store.contents()
 
-    def write(self, name: str, rows: DataFrame) -> int:
+    def optional(self, name: str) -> DataFrame | None:
+        return self._store.read(name, self.contents[name]) if name in self.contents else None
+
+    def write(self, name: str, rows: DataFrame, layout: Layout | None = None) -> int:
         """Replace a table."""
-        return self._save(name, rows, StoredTable(rows.schema.jsonValue(), []))
+        return self._save(name, rows, StoredTable(rows.schema.jsonValue()), layout)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> RowCounts:
+    def write_all(
+        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None
+    ) -> RowCounts:
         """Replace several tables side by side."""
-        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
-        return dict(zip(tables, in_parallel(self._store.spark, writes)))
+        layouts = layouts or {}
+        writes = [partial(self.write, name, tables[name], layouts.get(name)) for name in tables]
+        return dict(zip(tables, in_parallel(self.spark, writes)))
 
-    def append(self, name: str, rows: DataFrame) -> int:
+    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> int:
         """Add rows to a table, leaving its stored files as they are."""
-        entry = self._previous.get(name, StoredTable(rows.schema.jsonValue(), []))
-        return self._save(name, rows, entry)
+        return self._save(name, rows, self._continued(name, rows), layout)
 
     def upsert(
         self,
@@ -144,44 +216,65 @@ class Release:
         rows: DataFrame,
         key: Sequence[str],
         combine: Mapping[str, str] | None = None,
+        layout: Layout | None = None,
     ) -> int:
-        """Insert or update rows, given one per key.
+        """Insert or update rows, given one per key. The key must decide the partition.
 
         `combine` says how a column's stored and new value merge: `sum`, `min`, `max` or `first`.
         Other columns take the new value. Only the given rows are written and readers merge the
         parts, so an update costs as much as its batch, not as much as the table.
         """
-        stored = self._previous.get(name)
-        earlier = stored.releases if stored else []
-        entry = StoredTable(rows.schema.jsonValue(), earlier, list(key), dict(combine or {}))
-        if len(earlier) >= MAX_UPSERT_PARTS:
-            rows = _combined([*self._store.read_parts(name, entry), rows], entry)
-            entry = replace(entry, releases=[])
-        return self._save(name, rows, entry)
+        entry = replace(self._continued(name, rows), key=list(key), combine=dict(combine or {}))
+        return self._save(name, rows, entry, layout)
 
     def accumulate(self, name: str, counts: DataFrame, key: Sequence[str]) -> int:
         """Add counts to the stored totals of their keys."""
         return self.upsert(name, counts, key, {c: "sum" for c in counts.columns if c not in key})
 
-    def table(self, name: str) -> DataFrame:
-        """A table of this release, read back from its files."""
-        entry = self.contents[name]
-        return _combined(self._store.read_parts(name, entry), entry)
-
-    def added_rows(self, name: str) -> DataFrame:
-        """Only the rows that this release appended to a table."""
-        return self._store.read_parts(name, replace(self.contents[name], releases=[self.name]))[0]
+    def replace_groups(
+        self, name: str, rows: DataFrame, key: Sequence[str], layout: Layout | None = None
+    ) -> int:
+        """Let the rows replace all stored rows of their keys. Each key's rows must be few."""
+        return self._save(name, rows, replace(self._continued(name, rows), key=list(key)), layout)
 
     def write_document(self, name: str, document: Document) -> None:
         """Add a report or other small record, as `<name>.json`."""
-        self._store.files.write_text(f"{self.location}/{name}.json", to_json(document))
-
-    def _save(self, name: str, rows: DataFrame, entry: StoredTable) -> int:
+        self.files.write_text(f"{self.location}/{name}.json", to_json(document))
+
+    def _continued(self, name: str, rows: DataFrame) -> StoredTable:
+        return replace(self._previous.get(name, StoredTable({})), schema=rows.schema.jsonValue())
+
+    def _save(self, name: str, rows: DataFrame, entry: StoredTable, layout: Layout | None) -> int:
+        given, touched = self._write_part(name, rows, entry, layout, self.name)
+        parts = entry.parts | {p: [*entry.parts.get(p, []), self.name] for p in touched}
+        batches = entry.batches | {p: entry.batches.get(p, 0) + 1 for p in touched}
+
+        due = {p: parts[p][-n:] for p in touched if (n := _parts_due(batches[p])) > 1}
+        if due:
+            merged = f"{self.name}/merged"
+            rows = self._store.read(name, replace(entry, parts=due))
+            self._write_part(name, rows if layout else rows.hint("rebalance"), entry, layout, merged)
+            parts |= {p: [*parts[p][: -len(own)], merged] for p, own in due.items()}
+        self.contents[name] = replace(entry, parts=parts, batches=batches)
+        return given
+
+    def _write_part(
+        self, name: str, rows: DataFrame, entry: StoredTable, layout: Layout | None, folder: str
+    ) -> tuple[int, list[str]]:
+        """Return the number of rows, and the partitions that got any."""
+        rows = with_columns(rows, _release=str(self.number)) if entry.key else rows
+        figures = {"rows": "count(*)"}
+        if layout:
+            # Rebalancing gives a small partition one file, and splits a large one over tasks.
+            rows = with_columns(rows, part=layout.partition).hint("rebalance", "part")
+            rows = rows.sortWithinPartitions("part", layout.order)
+            figures["partitions"] = "collect_set(part)"
         written = Observation()
-        counted = rows.observe(written, *named(rows="count(*)"))
-        counted.write.parquet(f"{self.location}/{name}.parquet")
-        self.contents[name] = replace(entry, releases=[*entry.releases, self.name])
-        return written.get["rows"]
+        writer = rows.observe(written, *named(**figures)).write
+        writer = writer.partitionBy("part") if layout else writer
+        writer.parquet(f"{self._store.location}/{folder}/{name}.parquet")
+        found = written.get
+        return found["rows"], sorted(found.get("partitions", [_WHOLE])) if found["rows"] else []
 
 
 def run_label(run_at: datetime) -> str:
@@ -194,18 +287,25 @@ def scratch_store(spark: SparkSession, purpose: str) -> Store:
     return Store(spark, scratch_folder(spark, purpose))
 
 
-def _combined(parts: Sequence[DataFrame], entry: StoredTable) -> DataFrame:
-    if len(parts) == 1:
-        return parts[0]
-    columns = parts[0].columns
+def _parts_due(batches: int) -> int:
+    """How many of the newest parts merge after so many batches, like the carries of a counter."""
+    due = 1
+    while batches % PARTS_PER_MERGE == 0:
+        due, batches = due + PARTS_PER_MERGE - 1, batches // PARTS_PER_MERGE
+    return due
+
+
+def _combined(parts: DataFrame, entry: StoredTable) -> DataFrame:
+    columns = parts.columns[:-1]
+    if entry.combine is None:
+        newest = f"max(_release) OVER (PARTITION BY {', '.join(entry.key)})"
+        return with_columns(parts, _newest=newest).where("_release = _newest").select(*columns)
     values = {
         name: _COMBINERS[entry.combine.get(name, "last")].format(name)
         for name in columns
         if name not in entry.key
     }
-    numbered = [part.selectExpr("*", f"{n} AS _part") for n, part in enumerate(parts)]
-    merged = reduce(DataFrame.unionByName, numbered).groupBy(*entry.key).agg(*named(**values))
-    return merged.select(*columns)
+    return parts.groupBy(*entry.key).agg(*named(**values)).select(*columns)
 
 
 def _number(release: str) -> int:

@@ -1,6 +1,6 @@
 """Keeping tables current as files arrive in a landing folder.
 
 Sources resend and backfill months later, so no job has a watermark and no row is too late.
-Spark's state store holds only totals whose keys are bounded by the calendar and the oblasts.
-Memory that grows with the data, such as the records already seen, lives in stored tables.
+Totals, and memory such as the records already seen, live in stored tables that each micro-batch is
+merged into. No job keeps state in Spark, so none is tied to a number of partitions.
 """

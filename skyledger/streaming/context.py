@@ -1,5 +1,7 @@
 """Streams of alerts and incidents."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +17,11 @@ from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.operators.columns import with_columns
 from skyledger.operators.history import mark_new, on_days_of
 from skyledger.operators.spatial import OutlineIndex
+from skyledger.scratch import temporary_table
+from skyledger.session import in_parallel
+from skyledger.sources.layouts import by_month
 from skyledger.sources.store import Release, Store
-from skyledger.streaming.runner import publish_batches, publish_totals, read_arriving
+from skyledger.streaming.runner import publish_batches, read_arriving
 
 ALERT_DAILY = "alert_oblast_daily"
 INCIDENT_DAILY = "incident_oblast_daily"
@@ -32,8 +37,13 @@ def count_alerts(
     landing: str, output: Store, dictionary: OblastDictionary, interval: str | None = None
 ) -> StreamingQuery:
     """Keep alerts and their minutes per day and oblast current."""
-    alerts = read_alerts(read_arriving(output.spark, landing, "raw_alerts"), dictionary)
-    return publish_totals(alert_oblast_daily(alerts), output, ALERT_DAILY, _DAILY_KEY, interval)
+
+    def add_counts(batch: DataFrame, release: Release) -> None:
+        counts = alert_oblast_daily(read_alerts(batch, dictionary))
+        release.accumulate(ALERT_DAILY, counts, _DAILY_KEY)
+
+    arriving = read_arriving(output.spark, landing, "raw_alerts")
+    return publish_batches(arriving, output, add_counts, interval)
 
 
 def count_incidents(
@@ -42,13 +52,15 @@ def count_incidents(
     """Keep incidents per day and oblast current, counting each once across overlapping files."""
 
     def add_new(batch: DataFrame, release: Release) -> None:
-        seen = output.optional(SEEN_INCIDENTS)
-        if seen is not None:
-            seen = on_days_of(seen, batch, utc_day(parse_time("datetime"))).drop("day")
-        new = mark_new(aerial_reports(batch).select(*INCIDENT_KEY), seen).where("is_new")
-        release.append(SEEN_INCIDENTS, with_columns(new.drop("is_new"), day=utc_day("occurred_at")))
-        added = with_tag_flags(release.added_rows(SEEN_INCIDENTS).drop("day"))
-        release.accumulate(INCIDENT_DAILY, incident_oblast_daily(added, outlines), _DAILY_KEY)
+        seen = on_days_of(output, SEEN_INCIDENTS, batch, utc_day(parse_time("datetime")))
+        arrived = with_columns(aerial_reports(batch).select(*INCIDENT_KEY), day=utc_day("occurred_at"))
+        with temporary_table(mark_new(arrived, seen).where("is_new").drop("is_new")) as new:
+            counts = incident_oblast_daily(with_tag_flags(new.drop("day")), outlines)
+            writes = [
+                partial(release.append, SEEN_INCIDENTS, new, by_month()),
+                partial(release.accumulate, INCIDENT_DAILY, counts, _DAILY_KEY),
+            ]
+            in_parallel(output.spark, writes)
 
     outlines.checkpoint()
     arriving = read_arriving(output.spark, landing, "raw_incidents").select(*INCIDENT_INPUT)

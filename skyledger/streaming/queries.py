@@ -58,7 +58,7 @@ def stream_possible_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table of attacks sharing hour, oblast and type, kept current."""
     tables = open_tables(spark, data_dir)
     job = partial(register.review_duplicates, dictionary=OblastDictionary.of(tables))
-    return _backfilled(job, tables, attacks=register.ATTACK_INPUT).table(register.DUPLICATE_GROUPS)
+    return register.read_duplicates(_backfilled(job, tables, attacks=register.ATTACK_INPUT))
 
 
 def _backfilled(

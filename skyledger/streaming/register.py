@@ -9,22 +9,25 @@ from skyledger.functions.expressions import named
 from skyledger.functions.times import utc_day
 from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.operators.columns import union_all
-from skyledger.operators.history import mark_new, with_ids_of
+from skyledger.operators.history import mark_new, with_keys_of
 from skyledger.register.duplicates import EVENT_KEY_PARTS, event_key_parts
 from skyledger.register.events import TYPE_FLAGS, join_on_attack
 from skyledger.register.rollups import count_links
 from skyledger.scratch import temporary_table
 from skyledger.session import in_parallel
+from skyledger.sources.layouts import by_bucket, by_month
 from skyledger.sources.store import Release, Store
-from skyledger.streaming.runner import publish_batches, publish_totals, read_arriving
+from skyledger.streaming.runner import publish_batches, read_arriving
 
 OBLAST_DAILY = "oblast_daily"
 SEEN_FACTS = "seen_attacks_and_links"
-DUPLICATE_GROUPS = "possible_duplicate_groups"
+EVENT_GROUPS = "event_groups"
 
 # The columns of arriving attacks that these jobs depend on.
 ATTACK_INPUT = ("attack_id", "started_at", "oblast", "attack_type")
 
+_GROUP_RULES = {"group_size": "sum", "first_attack_id": "min", "last_attack_id": "max"}
+
 
 def count_attacks(landing: str, output: Store, interval: str | None = None) -> StreamingQuery:
     """Keep attacks per day and oblast current while attacks and links arrive separately.
@@ -34,11 +37,12 @@ def count_attacks(landing: str, output: Store, interval: str | None = None) -> S
     """
 
     def add_batch(batch: DataFrame, release: Release) -> None:
-        touched = _facts_of_touched_attacks(batch, output.optional(SEEN_FACTS))
+        touched = _facts_of_touched_attacks(batch, output)
         with temporary_table(touched) as facts:
             counts = count_links(_newly_completed_links(facts))
+            new = facts.where("is_new").drop("is_new")
             writes = [
-                partial(release.append, SEEN_FACTS, facts.where("is_new").drop("is_new")),
+                partial(release.append, SEEN_FACTS, new, by_bucket("attack_id")),
                 partial(release.accumulate, OBLAST_DAILY, counts, ["day", "oblast"]),
             ]
             in_parallel(output.spark, writes)
@@ -53,18 +57,28 @@ def count_attacks(landing: str, output: Store, interval: str | None = None) -> S
 def review_duplicates(
     landing: str, output: Store, dictionary: OblastDictionary, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the groups of attacks that share hour, oblast and type current."""
-    figures = named(
-        group_size="count(*)", first_attack_id="min(attack_id)", last_attack_id="max(attack_id)"
-    )
-    repeated = (
-        event_key_parts(read_arriving(output.spark, landing, "attacks"), dictionary)
-        .dropna(subset=list(EVENT_KEY_PARTS))
-        .groupBy(*EVENT_KEY_PARTS)
-        .agg(*figures)
-        .where("group_size > 1")
-    )
-    return publish_totals(repeated, output, DUPLICATE_GROUPS, EVENT_KEY_PARTS, interval)
+    """Keep the groups of attacks that share hour, oblast and type current.
+
+    Groups of one are stored too, as a second row may come at any time. `read_duplicates` leaves
+    them out.
+    """
+
+    def add_groups(batch: DataFrame, release: Release) -> None:
+        figures = named(
+            group_size="count(*)", first_attack_id="min(attack_id)", last_attack_id="max(attack_id)"
+        )
+        keyed = event_key_parts(batch, dictionary).dropna(subset=list(EVENT_KEY_PARTS))
+        groups = keyed.groupBy(*EVENT_KEY_PARTS).agg(*figures)
+        layout = by_month(utc_day("hour_start"), "hour_start")
+        release.upsert(EVENT_GROUPS, groups, EVENT_KEY_PARTS, _GROUP_RULES, layout)
+
+    arriving = read_arriving(output.spark, landing, "attacks").select(*ATTACK_INPUT)
+    return publish_batches(arriving, output, add_groups, interval)
+
+
+def read_duplicates(store: Store) -> DataFrame:
+    """The review table of `review_duplicates`: its groups of two or more rows."""
+    return store.table(EVENT_GROUPS).where("group_size > 1")
 
 
 def _newly_completed_links(facts: DataFrame) -> DataFrame:
@@ -76,8 +90,8 @@ def _newly_completed_links(facts: DataFrame) -> DataFrame:
     return join_on_attack(links, attacks).where("is_new OR is_new_link")
 
 
-def _facts_of_touched_attacks(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _facts_of_touched_attacks(batch: DataFrame, output: Store) -> DataFrame:
     """Every attack (oblast null) and link with an id in the batch, once, and if it `is_new`."""
     usable = batch.where("attack_id IS NOT NULL AND (started_at IS NOT NULL OR oblast IS NOT NULL)")
     arrived = usable.select("attack_id", "oblast", *named(day=utc_day("started_at"), **TYPE_FLAGS))
-    return mark_new(arrived, None if stored is None else with_ids_of(stored, batch, "attack_id"))
+    return mark_new(arrived, with_keys_of(output, SEEN_FACTS, batch, "attack_id"))

@@ -1,6 +1,7 @@
 """The weekly chain, the snapshot and the command line, from files to published outputs."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -95,6 +96,32 @@ def test_the_weekly_chain_goes_on_after_a_stop(spark, raw_files, tmp_path, monke
     assert rows(rates, "category", "intercepted_pct") == [("uav", 70)] * 3
 
 
+def test_a_restarted_run_ignores_what_another_has_published_meanwhile(
+    spark, raw_files, tmp_path, monkeypatch
+):
+    inputs, outputs = open_tables(spark, raw_files), weekly.Outputs.at(spark, tmp_path / "out")
+
+    def lose_connection(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(learning, "run_learning_cycle", lose_connection)
+        weekly.run_weekly_refresh(inputs, outputs, RUN_AT)
+    Path(raw_files, "raw_alerts.csv").write_text("region,started_at,finished_at\n")
+    Path(raw_files, "raw_attacks.csv").write_text(
+        "time_start,model,launched,destroyed,affected_region,source\n2025-01-09,R-2,1,1,north,s3\n"
+    )
+    weekly.run_weekly_refresh(inputs, outputs, noon(13))
+
+    assert weekly.run_weekly_refresh(inputs, outputs, RUN_AT) == ["learning", "snapshot"]
+    assert rows(weekly.published_activity(outputs.snapshot)) == [
+        (day(1), NORTH, 1, 1, None),
+        (day(2), NORTH, None, None, 1),
+        (day(3), NORTH, 1, None, None),
+    ]
+    assert outputs.snapshot.document(snapshot.METADATA)["quality"]["blocking_errors"] == 1
+
+
 def test_a_snapshot_without_reports_keeps_one_history_row_per_run(spark, register, store):
     for run_at in (noon(41), noon(48), noon(41)):
         metadata = snapshot.publish_snapshot(open_tables(spark, register), store, run_at)
@@ -121,7 +148,7 @@ def test_the_stages_can_be_run_one_by_one(spark, raw_files, tmp_path, command):
     assert json.loads(command(f"review --input {raw_files} --output {out}/r")) == {"findings": 1}
 
     assert "1 blocking errors" in command(f"quality --input {tables} --output {out}/q", status=1)
-    assert Store(spark, out / "q").document(quality.REPORT)["source_duplicate_groups"] == 2
+    assert Store(spark, out / "q").document(quality.REPORT)["source_duplicate_groups"] == 1
 
     command(f"context --input {raw_files} --output {out}/c")
     command(f"learn --input {tables} --output {out}/l --registry {out}/m")
@@ -160,7 +187,7 @@ def test_downloads_and_run_reports_are_filed(spark, tmp_path, command):
     report = {"run_id": 1, "deployment": "desk", "generated_at": RUN_AT}
     inputs = write_tables(tmp_path / "in", raw_attacks=[helpers.raw_attack()], run_reports=[report])
     archived = command(f"archive --input {inputs} --output {tmp_path}/archive")
-    assert json.loads(archived) == {"snapshots": 1}
+    assert json.loads(archived) == {"snapshots": 1, "late_rows": 0}
 
     command(f"health --input {inputs} --output {tmp_path} --batch first")
     history = Store(spark, tmp_path / "history").table(snapshot.HISTORY)

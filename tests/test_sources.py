@@ -10,13 +10,16 @@ import pytest
 from skyledger.context.boundaries import ring_summary
 from skyledger.context.incidents import distinct_incidents
 from skyledger.errors import InvalidInputError, MissingInputError, SkyledgerError
+from skyledger.files import FileSystem
 from skyledger.oblasts.dictionary import OblastDictionary
-from skyledger.scratch import shared_folder, temporary_table
+from skyledger.operators.history import on_days_of, with_keys_of
+from skyledger.scratch import discard, materialize, scratch_scope, shared_folder, temporary_table
 from skyledger.sources import store as stores
-from skyledger.sources.archive import archive_downloads, archived_days, read_archive
+from skyledger.sources.archive import archive_downloads, archived_days, column_changes, read_archive
 from skyledger.sources.csv_files import read_csv_table
 from skyledger.sources.geojson import read_feature_collection
-from skyledger.sources.inputs import open_tables, read_tables
+from skyledger.sources.inputs import InputFolder, open_tables, read_tables
+from skyledger.sources.layouts import by_bucket, by_month
 from tests.helpers import box, day, frame, raw_attack, rows, utc, write_tables
 
 # Made-up values that CSV writers and readers tend to change.
@@ -54,6 +57,47 @@ def test_the_archive_completes_unfinished_snapshots_and_keeps_finished_ones(tabl
     assert rows(read_archive(store)) == rows(table("raw_attacks", first, second))
     assert finished.items() <= files_below(store.location).items()
     assert len(store.releases()) == 2
+    late = [json.loads(record) for _, record in rows(store.table("late_rows"))]
+    assert [(record["record_no"], record["model"]) for record in late] == [("1", "changed")]
+
+
+def test_new_rows_for_a_finished_snapshot_are_kept_apart_once(table, store):
+    records = [raw_attack(source=text) for text in HARD_TEXTS]
+    late = [archive_downloads(table("raw_attacks", *records[:n]), store) for n in (10, 12, 12)]
+    assert late == [0, 2, 0]
+    assert (read_archive(store).count(), store.table("late_rows").count()) == (10, 2)
+
+
+def test_the_archive_keeps_undeclared_columns_and_reports_their_changes(spark, store, tmp_path):
+    folder = tmp_path / "raw_attacks.csv"
+    folder.mkdir()
+    (folder / "1.csv").write_text('fetched_on,model\n2025-01-01,""\n2025-01-01,\n2025-01-01,ї\n')
+    (folder / "2.csv").write_text('fetched_on,"a, `b`.c",snapshot\n2025-01-08,"x\ny",z\n')
+    for extract in InputFolder(spark, tmp_path).extracts("raw_attacks"):
+        archive_downloads(extract, store)
+
+    assert rows(column_changes(store)) == [
+        (day(1), "model", "added", True, 3, 1, 2, 1),
+        (day(8), "a, `b`.c", "added", False, 1, 0, 1, 3),
+        (day(8), "model", "dropped", True, 1, None, None, None),
+        (day(8), "snapshot", "added", False, 1, 0, 1, 1),
+    ]
+
+
+def test_a_large_csv_file_is_split_unless_its_values_hold_line_breaks(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    monkeypatch.delattr(FileSystem, "open_lines")
+    header = "datetime,lon,lat,place_name,event_type,headline\n"
+    for name, headline in {"plain": "a, b", "broken": "a\nb"}.items():
+        lines = "".join(f'2025-01-01,{n},0,x,uav,"{headline}"\n' for n in range(1000))
+        (tmp_path / f"{name}.csv").write_text(header + lines)
+        loaded = read_csv_table(session, str(tmp_path / f"{name}.csv"), "raw_incidents")
+        found = rows(loaded.selectExpr("incident_no", "lon", "headline", "spark_partition_id()"))
+
+        assert [row[1:3] for row in found] == [(str(n), headline) for n in range(1000)]
+        assert len({row[0] for row in found} - {None}) == 1000
+        assert (len({row[3] for row in found}) > 1) == (name == "plain")
 
 
 def test_csv_files_are_matched_by_their_own_headers(spark, tmp_path):
@@ -195,16 +239,67 @@ def test_labels_may_hold_any_character(spark, store):
 
 
 def test_upserts_merge_by_key_across_compactions(spark, store, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_UPSERT_PARTS", 2)
+    monkeypatch.setattr(stores, "PARTS_PER_MERGE", 2)
     for n in range(1, 6):
         changed = [(None, n, n, n), (str(n % 2), 1, n, n)]
         batch = frame(spark, "key string, total long, oldest int, newest int", changed)
         with store.publish(str(n)) as release:
             release.upsert("totals", batch, ["key"], {"total": "sum", "oldest": "first"})
-        assert len(store.contents()["totals"].releases) <= 2
+        assert len(store.contents()["totals"].parts[""]) <= 2
     assert rows(store.table("totals")) == [(None, 15, 1, 5), ("0", 2, 2, 4), ("1", 3, 1, 5)]
 
 
+def test_a_batch_reads_only_its_own_partitions_which_stay_compact(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "PARTS_PER_MERGE", 2)
+    for n, days in enumerate([(1, 40, 70), (41,), (42,), (43,)]):
+        batch = frame(spark, "id long, day date", [(number, day(number)) for number in days])
+        with store.publish(str(n)) as release:
+            release.append("by_day", batch, by_month())
+            release.append("by_id", batch, by_bucket("id"))
+    assert rows(store.table("by_day"), "id") == [(n,) for n in (1, 40, 41, 42, 43, 70)]
+
+    for found in on_days_of(store, "by_day", batch, "day"), with_keys_of(store, "by_id", batch, "id"):
+        assert rows(found) == [(43, day(43))]
+        assert len({Path(path).parent.name for path in found.inputFiles()}) == 1
+    (february,) = on_days_of(store, "by_day", batch, "day").inputFiles()
+    assert Path(february).parent.name == "part=202502"
+
+
+def test_publishing_does_not_visit_all_earlier_releases(store, monkeypatch):
+    for n in range(100):
+        Path(store.location, "_releases").mkdir(parents=True, exist_ok=True)
+        Path(store.location, "_releases", f"{n + 1:06d}").write_text(f"{n + 1:06d}-old")
+        Path(store.location, f"{n + 1:06d}-old").mkdir()
+        Path(store.location, f"{n + 1:06d}-old", "_RELEASE.json").write_text("{}")
+    probes, exists = [], store.files.exists
+    monkeypatch.setattr(store.files, "exists", lambda path: probes.append(path) or exists(path))
+    monkeypatch.delattr(FileSystem, "glob")
+    with store.publish("new"):
+        pass
+    assert len(probes) < 40 and store.newest() == "000101-new"
+
+
+def test_opened_tables_stay_on_their_release(spark, store):
+    opened = []
+    for size in (1, 2):
+        with store.publish("numbers") as release:
+            release.write("numbers", spark.range(size))
+        opened.append(open_tables(spark, store.location))
+    assert [tables.table("numbers").count() for tables in opened] == [1, 2]
+
+
+def test_scratch_tables_go_when_discarded_or_when_their_scope_ends(spark):
+    def folder_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    with scratch_scope(spark):
+        first, second = materialize(spark.range(1)), materialize(spark.range(1))
+        discard(first)
+        assert (folder_of(first).exists(), folder_of(second).exists()) == (False, True)
+    assert not folder_of(second).exists()
+    assert folder_of(materialize(spark.range(1))).exists()
+
+
 def test_a_temporary_table_lives_in_the_shared_folder_until_its_block_ends(spark):
     shared = Path(urlparse(shared_folder(spark)).path)
     before = set(shared.iterdir())

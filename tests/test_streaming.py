@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.context.boundaries import oblast_outlines
+from skyledger.oblasts.dictionary import OblastDictionary
 from skyledger.sources.store import Release
 from skyledger.streaming import context, records, register
 from tests import helpers
@@ -36,6 +37,14 @@ def deliver(spark, landing):
     return drop
 
 
+@pytest.fixture(params=[109, 5000])
+def any_dictionary(request, table):
+    """A dictionary that becomes part of the query, and one so large that it is joined."""
+    towns = range(request.param - len(helpers.ALIASES))
+    more = ({"alias": f"town {n}", "oblast": COAST} for n in towns)
+    return OblastDictionary(table("oblast_aliases", *helpers.ALIASES, *more))
+
+
 def forget_last_commit(store):
     """Leave the checkpoint as a stop just after publishing a batch would."""
     commits = Path(store.location, "_checkpoint", "commits")
@@ -44,7 +53,8 @@ def forget_last_commit(store):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def test_alert_totals_survive_a_replay_and_take_late_files(landing, deliver, store, dictionary):
+def test_alert_totals_survive_a_replay_and_take_late_files(landing, deliver, store, any_dictionary):
+    dictionary, settings = any_dictionary, store.spark.conf.getAll
     report = alert("north", "2025-01-01 10:00", "2025-01-01 10:30")
     deliver(raw_alerts=[report, alert("north", "2025-12-01")])
     context.count_alerts(landing, store, dictionary).awaitTermination()
@@ -56,6 +66,7 @@ def test_alert_totals_survive_a_replay_and_take_late_files(landing, deliver, sto
     totals = rows(store.table(context.ALERT_DAILY))
     assert totals == [(day(1), NORTH, 2, 60), (day(335), NORTH, 1, 0)]
     assert len(store.releases()) == 2
+    assert store.spark.conf.getAll == settings
 
 
 def test_a_record_is_stored_once_however_often_it_comes(landing, deliver, store, dictionary):
@@ -119,10 +130,10 @@ def test_a_link_counts_once_whether_it_comes_before_or_after_its_attack(landing,
     ]
 
 
-def test_a_duplicate_group_forms_across_restarts(landing, deliver, store, dictionary):
+def test_a_duplicate_group_forms_across_restarts(landing, deliver, store, any_dictionary):
     sizes = []
     for attack_id, oblast in [(5, "north"), (3, NORTH)]:
         deliver(attacks=[attack(attack_id, noon(1), oblast=oblast), attack(9, noon(1))])
-        register.review_duplicates(landing, store, dictionary).awaitTermination()
-        sizes.append(rows(store.table(register.DUPLICATE_GROUPS)))
+        register.review_duplicates(landing, store, any_dictionary).awaitTermination()
+        sizes.append(rows(register.read_duplicates(store)))
     assert sizes == [[], [(noon(1), NORTH, "uav", 2, 3, 5)]]
