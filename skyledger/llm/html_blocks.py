@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # Elements whose content is never shown as text.
@@ -41,24 +41,31 @@ HINT_WORDS = {
     "form": "form search login signup newsletter subscribe",
     "comments": "comment comments reply replies respond responses discussion",
 }
+
+# The marks of main content and of page furniture: tags, and hints with a dot in front.
+CONTENT = frozenset({"article", "main", ".content"})
+FURNITURE = LANDMARKS.union([".hidden", ".nested"], (f".{hint}" for hint in HINT_WORDS)) - CONTENT
+
 _HINTS = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False, repr=False)
 class Element:
     """A block element, with what it inherits from its ancestors.
 
-    `within` holds its own and all ancestors' tags, and their hints with a dot in front. `nearest`
-    is the innermost landmark or hint. `number` and `parent` count elements in page order.
+    `marks` are its tag and its hints, and `within` those of all its ancestors too. `nearest` is
+    the innermost landmark or hint. `prose` counts the characters outside links below it.
     """
 
     tag: str
-    within: frozenset[str] = field(default_factory=frozenset)
+    marks: list[str]
+    parent: "Element | None"
+    within: frozenset[str] = frozenset()
     nearest: str = ""
-    number: int = 0
-    parent: int = 0
+    prose: float = 0.0
+    holds_title: bool = False
 
 
 @dataclass(slots=True)
@@ -69,56 +76,99 @@ class Block:
     element: Element
     link_share: float
 
+    @property
+    def prose(self) -> float:
+        """The number of its characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 def leaf_blocks(html: str) -> list[Block]:
     """The non-blank blocks in page order, with entities decoded and white space collapsed."""
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
+    _inherit_marks(reader.elements, reader.blocks)
+    _mark_densest(reader.elements, reader.blocks)
     return reader.blocks
 
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """For each block, the names of what holds for its ancestors, its text and its place."""
-    prose = [len(block.text) * (1 - block.link_share) for block in blocks]
-    by_parent: Counter[int] = Counter()
-    for block, length in zip(blocks, prose, strict=True):
-        by_parent[block.element.parent] += length
-    largest = max(by_parent.values(), default=0) or 1
-    on_page = frozenset().union(*{block.element.within for block in blocks})
-    marks = on_page & {"article", "main", ".content"}
-
+    contexts = {block.element.within for block in blocks}
+    on_page = frozenset().union(*contexts)
+    of_context = {
+        within: [
+            "furniture" if within & FURNITURE else "densest" if ".densest" in within else "other",
+            *(f"in={name}" for name in sorted(within - HEADINGS)),
+            *(f"outside={name}" for name in sorted(on_page & CONTENT - within)),
+        ]
+        for within in contexts
+    }
     described, place = [], "before_title" if "h1" in on_page else "untitled"
     for block in blocks:
         element, text = block.element, block.text
         place = "after_title" if element.tag == "h1" else place
-        names = [f"in={name}" for name in sorted(element.within)]
-        names += [f"outside={name}" for name in sorted(marks - element.within)]
-        names += [
+        # A short line or a heading means one thing amid prose, and another beside it.
+        zone, *_ = context = of_context[element.within]
+        names = [
+            *context,
             place,
-            f"tag={element.tag}",
             f"nearest={element.nearest}",
-            f"length={min(len(text).bit_length() // 2, 5)}",
-            f"links={round(3 * block.link_share)}",
-            f"siblings={round(3 * by_parent[element.parent] / largest)}",
-            f"sentence={text[-1] in '.!?。'}",
-            f"copyright={'©' in text}",
+            f"{zone},tag={element.tag}",
+            f"{zone},length={min(len(text).bit_length() // 2, 5)}",
+            f"{zone},sentence={text[-1] in '.!?。'}",
+            f"{zone},links={round(3 * block.link_share)}",
+            f"{zone},copyright={'©' in text}",
         ]
         if element.tag == "h1":
-            names += [f"title_in={name}" for name in sorted(element.within)]
+            names += [f"title,{name}" for name in context]
         described.append(names)
     return described
 
 
+def _inherit_marks(elements: list[Element], blocks: list[Block]) -> None:
+    """Hand the marks down the tree, whose elements come in page order from the root.
+
+    What holds both a title and the bulk of the prose is a frame, whatever it is called. Pages wrap
+    everything in a form, or in a class such as "with-sidebar".
+    """
+    for block in blocks:
+        block.element.prose += block.prose
+    root, *others = elements
+    for element in reversed(others):
+        element.parent.prose += element.prose
+        element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
+    for element in others:
+        marks, parent = element.marks, element.parent
+        if element.holds_title and element.tag != "header" and 2 * element.prose > root.prose:
+            marks = [mark for mark in marks if mark not in FURNITURE]
+        element.within = parent.within.union(marks)
+        telling = (mark for mark in reversed(marks) if mark in FURNITURE or mark in CONTENT)
+        element.nearest = next(telling, parent.nearest)
+
+
+def _mark_densest(elements: list[Element], blocks: list[Block]) -> None:
+    """Mark all below the element whose own children hold the most prose outside furniture."""
+    by_parent: Counter[Element] = Counter()
+    for block in blocks:
+        if block.prose and not block.element.within & FURNITURE:
+            by_parent[block.element.parent or block.element] += block.prose
+    inside = {element for element, _ in by_parent.most_common(1)}
+    for element in elements:
+        if element in inside or element.parent in inside:
+            inside.add(element)
+            element.within |= {".densest"}
+
+
 class _BlockReader(HTMLParser):
     """Tolerates unclosed and stray tags, as browsers do. Inline elements leave no trace."""
 
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [Element("html")]
+        self.elements = [Element("html", [], None)]
+        self._open = self.elements[:]
         self._open_tags: Counter[str] = Counter()
-        self._elements = 0
         self._unshown: list[str] = []
         self._parts: list[str] = []
         self._in_link, self._linked = False, 0
@@ -169,15 +219,12 @@ class _BlockReader(HTMLParser):
         ended = IMPLIED_ENDS.get(tag, ())
         while (last := self._open[-1].tag) == "p" or last in HEADINGS or last in ended:
             self._leave()
-        parent = self._open[-1]
         # The classes of the body describe the whole page, such as "has-sidebar".
-        hints = _hints(attrs) if attrs and tag != "body" else []
-        if tag == "article" and tag in parent.within:
-            hints.append(".nested")
-        nearest = hints[-1] if hints else tag if tag in LANDMARKS else parent.nearest
-        self._elements += 1
-        within = parent.within.union([tag], hints)
-        self._open.append(Element(tag, within, nearest, self._elements, parent.number))
+        marks = [] if tag == "body" else [tag, *_hints(attrs)] if attrs else [tag]
+        if tag == "article" and self._open_tags[tag]:
+            marks.append(".nested")
+        self.elements.append(Element(tag, marks, self._open[-1]))
+        self._open.append(self.elements[-1])
         self._open_tags[tag] += 1
 
     def _leave(self) -> str:

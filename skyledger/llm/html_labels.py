@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import values
-from skyledger.llm.html_blocks import HINT_WORDS, Block, leaf_blocks
+from skyledger.llm.html_blocks import FURNITURE, HINT_WORDS, Block, leaf_blocks
 
 MAX_SAMPLE_PAGES = 500
 LAYOUTS = 1500
@@ -22,10 +22,8 @@ LAYOUTS = 1500
 # A composed article has at most this many paragraphs.
 MAX_PARAGRAPHS = 12
 
-_FURNITURE = [hint for hint in HINT_WORDS if hint != "content"]
-_NOT_ARTICLE = {"nav", "aside", "footer", "form", "dialog", ".hidden", ".nested"}.union(
-    f".{hint}" for hint in _FURNITURE if hint != "header"
-)
+_KINDS = [hint for hint in HINT_WORDS if hint != "content"]
+_NOT_ARTICLE = FURNITURE - {"header", ".header"}
 
 # The element that HTML provides for a kind of page furniture.
 _SEMANTIC_TAGS = {
@@ -94,8 +92,9 @@ class _Layout:
         if self._chance(0.5):
             middle = self._wrapped("content", middle, "main")
         after = self._some("sidebar", "comments", "advert", "notice", "footer", share=0.5)
-        body = before + middle + after
-        return f"<html><body>{f'<div>{body}</div>' if self._chance(0.4) else body}</body></html>"
+        in_table = "<table><tr><td>{}<td>{}<tr><td>{}</table>"
+        (frame,) = self._random.choices(["{}{}{}", "<div>{}{}{}</div>", in_table], [5, 4, 1])
+        return f"<html><body>{frame.format(before, middle, after)}</body></html>"
 
     def _article(self) -> str:
         title = self._kept("h1", self._phrase(2, 10)) if self._chance(0.85) else ""
@@ -108,7 +107,7 @@ class _Layout:
             if self._chance(0.25):
                 parts.append(self._article_detail())
             if self._chance(0.12):
-                parts.append(self._furniture(self._random.choice(_FURNITURE), named=True))
+                parts.append(self._furniture(self._random.choice(_KINDS), named=True))
         body = "".join(parts)
         if self._chance(0.3):
             body = self._wrapped("content", body, "section")
@@ -128,13 +127,13 @@ class _Layout:
                 ("<table><tr>{}</tr></table>", "td", 4),
             ]
         )
-        count = self._random.randint(1, most)
-        return frame.format("".join(self._kept(tag, self._phrase(2, 14)) for _ in range(count)))
+        count, longest = self._random.randint(1, most), self._random.choice([3, 14])
+        return frame.format("".join(self._kept(tag, self._phrase(1, longest)) for _ in range(count)))
 
     def _kept(self, tag: str, text: str) -> str:
         self.main.append(text)
         first, space, rest = escape(text).partition(" ")
-        if rest and self._chance(0.2):
+        if self._chance(0.15):
             first = f'<a href="/">{first}</a>'
         return f"<{tag}>{first}{space}{rest}</{tag}>"
 
