@@ -161,15 +161,11 @@ def _candidates(
         _item_windows(items.where(_suits(scan)), scan), count="count(*)", sizes="collect_set(blocks)"
     )
     sizes = found["sizes"] or WINDOW_BLOCKS[-1:]
-    keys = ", ".join(key for key, _ in _block_keys(radius))
-    probes = scan.windows(texts.select(*ROW_KEY, "row.text"), ROW_KEY, _words("text"), sizes)
-    probes = with_columns(probes, key=f"explode(array({keys}))")
+    places = scan.windows(texts.select(*ROW_KEY, "row.text"), ROW_KEY, _words("text"), sizes)
 
     passes = max(math.ceil(found["count"] * (65 + radius // 2) / max_index_entries), 1)
-    hits = union_all(
-        materialize(_hits(probes, windows.where(f"pmod(window, {passes}) = {number}"), radius))
-        for number in range(passes)
-    )
+    shares = (windows.where(f"pmod(window, {passes}) = {number}") for number in range(passes))
+    hits = union_all(materialize(close_windows(places, share, radius)) for share in shares)
     owners = windows.select("window", "item", "item_position")
     is_small = found["count"] <= MAX_BROADCAST_ROWS
     start = f"int(floor((position - item_position) / {SLACK_WORDS}) * {SLACK_WORDS})"
@@ -214,8 +210,13 @@ def _block_keys(radius: int) -> list[tuple[Sql, int]]:
     return keys
 
 
-def _hits(probes: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
-    """The places in documents whose fingerprint lies within the radius of an item's `window`."""
+def close_windows(places: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
+    """Each place with each `window` of as many `blocks` whose `fingerprint` is within the radius.
+
+    A pair comes once for every block that finds it. The windows are broadcast.
+    """
+    keys = ", ".join(key for key, _ in _block_keys(radius))
+    probes = with_columns(places, key=f"explode(array({keys}))")
     variants = []
     for key, width in _block_keys(radius):
         flips = ", ".join(f"{1 << bit >> 1}L" for bit in range(width + 1))
@@ -227,5 +228,5 @@ def _hits(probes: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
     )
     met = with_columns(probes.join(F.broadcast(index), "key"), other="explode(listed)")
     return met.where(f"bit_count(fingerprint ^ other) <= {radius}").selectExpr(
-        *ROW_KEY, "position", "xxhash64(blocks, other) AS window"
+        *places.drop("blocks", "fingerprint").columns, "xxhash64(blocks, other) AS window"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.expressions import named
 from skyledger.llm.batches import run_starts, whole_groups
 from skyledger.operators.skew import salted_join
-from skyledger.scratch import materialize_with
+from skyledger.scratch import discard, materialize_with
 
 EDGES_AT_ONCE = 1_000_000
 
@@ -42,9 +42,9 @@ def components(links: DataFrame) -> DataFrame:
         )
         stars = moved.repartition("node").sortWithinPartitions("node")
         stars = stars.mapInArrow(_contracted, "node bigint, root bigint, moved boolean")
-        links, figures = materialize_with(stars, open="count_if(moved)")
-        links = links.drop("moved")
-    return links
+        before, (links, figures) = links, materialize_with(stars, open="count_if(moved)")
+        discard(before)
+    return links.select("node", "root")
 
 
 def _contracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
