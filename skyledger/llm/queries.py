@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.files import FileSystem
 from skyledger.llm.decontamination import flag_contamination
 from skyledger.llm.embedding_dedup import near_duplicate_vectors
 from skyledger.llm.html_extraction import extract_main_text, train_extractor
@@ -81,8 +82,9 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     """Archive all pages, index the archives, and report each page's record as it is read back."""
     (pages,) = read_tables(spark, location, "pages")
     folder = scratch_folder(spark, "archives")
-    write_archives(pages, f"{folder}/whole")
-    normalise_archives(spark, f"{folder}/whole", f"{folder}/indexed")
+    with FileSystem(spark, folder).temporary_folder(folder) as whole:
+        write_archives(pages, whole)
+        normalise_archives(spark, whole, f"{folder}/indexed")
     records = read_records(read_index(spark, f"{folder}/indexed"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
