@@ -23,7 +23,8 @@ def cut_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     )
     opening = "filter(r, (x, i) -> i = 0 OR x.start > get(r, i - 1).stop)"
     closing = "filter(r, (x, i) -> i = size(r) - 1 OR x.stop < get(r, i + 1).start)"
-    merged = f"zip_with({opening}, {closing}, (a, b) -> {struct_of(start='a.start', stop='b.stop')})"
+    run = struct_of(start="a.start", stop="b.stop")
+    merged = f"zip_with({opening}, {closing}, (a, b) -> {run})"
     cuts = listed.selectExpr(*ROW_KEY, f"{let('r', 'ranges', merged)} AS cuts")
 
     joined = keyed(docs).join(cuts.hint("merge"), ROW_KEY, "left")

@@ -158,7 +158,9 @@ def _candidates(
 ) -> DataFrame:
     """Each row key and `item` with close windows, and the word where the item would `start`."""
     windows, found = materialize_with(
-        _item_windows(items.where(_suits(scan)), scan), count="count(*)", sizes="collect_set(blocks)"
+        _item_windows(
+            items.where(_suits(scan)), scan
+        ), count="count(*)", sizes="collect_set(blocks)"
     )
     sizes = found["sizes"] or WINDOW_BLOCKS[-1:]
     places = scan.windows(texts.select(*ROW_KEY, "row.text"), ROW_KEY, _words("text"), sizes)
@@ -174,7 +176,7 @@ def _candidates(
 
 
 def _item_windows(items: DataFrame, scan: _Scan) -> DataFrame:
-    """Each item's windows of its two sizes, from every word. `window` names size and fingerprint."""
+    """Each item's windows of its two sizes, from every word. Equal ones share a `window`."""
     shifted = items.selectExpr(
         "item",
         "words",

@@ -8,7 +8,6 @@ visits only such cells, and each cell is joined on its own.
 
 import math
 from collections import defaultdict
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +39,7 @@ _USABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x != 0) "
     "AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
 )
+_LINKS = "node bigint, root bigint, links bigint"
 _DIGEST = {"high": "xxhash64(space, embedding)", "low": "xxhash64(1, embedding, space)"}
 
 
@@ -72,10 +72,7 @@ def near_duplicate_vectors(
     pivots = min(math.ceil(found["points"] / cell_rows), MAX_PIVOT_VALUES // found["width"])
     routed = materialize(_routed(points, pivots, math.sqrt(2 - 2 * min_cosine)))
     tiles = _tiled(routed, block_rows).groupBy("space", "cell", "left_block", "right_block")
-    join = partial(_joined, min_cosine=min_cosine)
-    linked = materialize(
-        tiles.applyInArrow(lambda tile: join(tile), "node bigint, root bigint, links bigint")
-    )
+    linked = materialize(tiles.applyInArrow(lambda tile: _joined(tile, min_cosine), _LINKS))
 
     members = materialize(with_columns(rows, **_DIGEST).select("vec_id", *_DIGEST))
     return salted_join(members, _described(points, linked), list(_DIGEST), "left").selectExpr(
@@ -90,8 +87,8 @@ def _described(points: DataFrame, linked: DataFrame) -> DataFrame:
     """The `n_links` and `component_id` that all copies of a distinct vector share."""
     links = linked.groupBy("node").agg(*named(links="sum(links)"))
     roots = components(linked.select("node", "root"))
-    joined = points.hint("merge").join(links, "node", "left").hint("merge").join(roots, "node", "left")
-    rooted = joined.selectExpr(
+    counted = points.join(links.hint("merge"), "node", "left")
+    rooted = counted.join(roots.hint("merge"), "node", "left").selectExpr(
         *_DIGEST,
         "first_id",
         "coalesce(links, 0) + copies - 1 AS n_links",
@@ -154,7 +151,9 @@ def _tiled(routed: DataFrame, block_rows: int) -> DataFrame:
         ),
         cells="count(*)",
     )
-    sized = lookup_join(arrivals, sizes, "cell", "inner", "true", found["cells"] <= MAX_BROADCAST_ROWS)
+    sized = lookup_join(
+        arrivals, sizes, "cell", "inner", "true", found["cells"] <= MAX_BROADCAST_ROWS
+    )
     as_visitor = "home_blocks + pmod(hash(node), visitor_blocks)"
     dealt = with_columns(sized, block=f"if(home, pmod(hash(node), home_blocks), {as_visitor})")
     partners = "sequence(0, home_blocks + if(home, visitor_blocks, 0) - 1)"

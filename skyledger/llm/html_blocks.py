@@ -118,8 +118,9 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"{zone},length={min(len(text).bit_length() // 2, 5)}",
             f"{zone},sentence={text[-1] in '.!?。'}",
             f"{zone},links={round(3 * block.link_share)}",
-            f"{zone},copyright={'©' in text}",
         ]
+        if "©" in text:
+            names += ["copyright", f"{zone},copyright", f"copyright_first={text[0] == '©'}"]
         if element.tag == "h1":
             names += [f"title,{name}" for name in context]
         described.append(names)
@@ -152,7 +153,10 @@ def _mark_densest(elements: list[Element], blocks: list[Block]) -> None:
     by_parent: Counter[Element] = Counter()
     for block in blocks:
         if block.prose and not block.element.within & FURNITURE:
-            by_parent[block.element.parent or block.element] += block.prose
+            element = block.element
+            # A box with text of its own and no paragraphs is more often a notice than prose.
+            weight = 1 if element.tag == "p" or element.within & CONTENT else 0.5
+            by_parent[element.parent or element] += weight * block.prose
     inside = {element for element, _ in by_parent.most_common(1)}
     for element in elements:
         if element in inside or element.parent in inside:

@@ -33,7 +33,9 @@ def train_extractor(
         return pa.array(blocks, pa.list_(block_type))
 
     blocks = described.asNondeterministic()(F.expr(utf8("html")), F.expr(utf8("main_text")))
-    examples = labelled.select(F.xxhash64("html", "main_text").alias("draw"), blocks.alias("blocks"))
+    examples = labelled.select(
+        F.xxhash64("html", "main_text").alias("draw"), blocks.alias("blocks")
+    )
     sample = collect_sample(examples, "size(blocks)", max_pages, max_blocks)
     return fit(
         ([block["features"].split() for block in page], [block["is_main"] for block in page])

@@ -92,6 +92,8 @@ class _Layout:
         if self._chance(0.5):
             middle = self._wrapped("content", middle, "main")
         after = self._some("sidebar", "comments", "advert", "notice", "footer", share=0.5)
+        if self._chance(0.3):
+            after += f"&copy; {self._filler(1, 8)}"
         in_table = "<table><tr><td>{}<td>{}<tr><td>{}</table>"
         (frame,) = self._random.choices(["{}{}{}", "<div>{}{}{}</div>", in_table], [5, 4, 1])
         return f"<html><body>{frame.format(before, middle, after)}</body></html>"
@@ -128,9 +130,13 @@ class _Layout:
             ]
         )
         count, longest = self._random.randint(1, most), self._random.choice([3, 14])
-        return frame.format("".join(self._kept(tag, self._phrase(1, longest)) for _ in range(count)))
+        return frame.format(
+            "".join(self._kept(tag, self._phrase(1, longest)) for _ in range(count))
+        )
 
     def _kept(self, tag: str, text: str) -> str:
+        if self._chance(0.02):
+            text += " © a picture credit"
         self.main.append(text)
         first, space, rest = escape(text).partition(" ")
         if self._chance(0.15):

@@ -111,7 +111,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("lang_pred string, score double")
     def identified(texts: pa.Array) -> pa.Array:
         pooled = model.pooled(values(texts), len(texts))
-        names = np.where(pooled.any(axis=1), np.take(model.languages, pooled.argmax(1)), UNDETERMINED)
+        names = np.where(
+            pooled.any(axis=1), np.take(model.languages, pooled.argmax(1)), UNDETERMINED
+        )
         scores = np.where(names == UNDETERMINED, 0.0, pooled.max(axis=1))
         columns = [pa.array(names.tolist(), pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
@@ -145,5 +147,6 @@ def _windows(texts: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
 def _padded(sequences: Sequence[bytes]) -> np.ndarray:
     lengths = np.fromiter(map(len, sequences), np.int64)
     batch = np.full((len(sequences), lengths.max()), PADDING, np.int16)
-    batch[np.arange(batch.shape[1]) < lengths[:, None]] = np.frombuffer(b"".join(sequences), np.uint8)
+    filled = np.arange(batch.shape[1]) < lengths[:, None]
+    batch[filled] = np.frombuffer(b"".join(sequences), np.uint8)
     return np.ascontiguousarray(batch.T)

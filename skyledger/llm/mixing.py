@@ -90,9 +90,8 @@ def repeated(mix: DataFrame) -> DataFrame:
 
 def _sources(histogram: DataFrame, weights: DataFrame, max_repeats: int) -> tuple[DataFrame, dict]:
     """Each source's `source_size`, `weight` and `ceiling`, and the totals over all of them."""
-    stacked = union_all(
-        [histogram.select("source", "size"), weights.selectExpr("source", "double(weight) AS weight")]
-    )
+    weights = weights.selectExpr("source", "double(weight) AS weight")
+    stacked = union_all([histogram.select("source", "size"), weights])
     sources = stacked.groupBy("source").agg(
         *named(
             source_size="sum(size)",
@@ -159,4 +158,6 @@ def _histogram(sizes: DataFrame, keys: Sequence[str], shift: int) -> DataFrame:
 
 
 def _joined(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_small: bool) -> DataFrame:
-    return equi_join(rows, F.broadcast(lookup), keys) if is_small else salted_join(rows, lookup, keys)
+    if is_small:
+        return equi_join(rows, F.broadcast(lookup), keys)
+    return salted_join(rows, lookup, keys)

@@ -92,7 +92,9 @@ def _grouped(prints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
     """Each distinct `fingerprint` with its `first` row, and its group's smallest as `root`."""
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be 0 to 31")
-    firsts = prints.groupBy("fingerprint").agg(*named(first="min(struct(row_id, row_hash, doc_id))"))
+    firsts = prints.groupBy("fingerprint").agg(
+        *named(first="min(struct(row_id, row_hash, doc_id))")
+    )
     distinct, found = materialize_with(firsts, fingerprints="count(*)")
     roots = components(close_links(distinct, found["fingerprints"], max_distance, cell_rows))
     rooted = distinct.join(roots.hint("merge"), F.expr("fingerprint = node"), "left")

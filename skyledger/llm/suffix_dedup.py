@@ -61,7 +61,9 @@ def remove_repeats(
     of copies costs as much as one of them. `shard_bytes` bounds memory and changes no result.
     """
     if not 1 <= min_length <= MAX_MIN_LENGTH or not 1 <= shard_bytes <= SHARD_BYTES:
-        raise ValueError(f"min_length must be 1 to {MAX_MIN_LENGTH}, shard_bytes 1 to {SHARD_BYTES}")
+        raise ValueError(
+            f"min_length must be 1 to {MAX_MIN_LENGTH}, shard_bytes 1 to {SHARD_BYTES}"
+        )
     texts = keyed(docs).selectExpr(*ROW_KEY, f"{utf8('row.text')} AS bytes")
     anchor_lengths = sorted({max(min_length // 4, 1), max(min_length * 7 // 8, 1), min_length})
     return cut_ranges(docs, _repeats(texts, min_length, anchor_lengths, shard_bytes))
@@ -93,7 +95,9 @@ def _repeats(
         inner = inner.toDF("anchor", "digest", "inner_start", "inner_stop")
         placed = crowded.where("NOT copied").join(inner.hint("merge"), ["anchor", "digest"])
         ranges.append(
-            placed.selectExpr(*ROW_KEY, "start + inner_start AS start", "start + inner_stop AS stop")
+            placed.selectExpr(
+                *ROW_KEY, "start + inner_start AS start", "start + inner_stop AS stop"
+            )
         )
     shards = pieces.select(*_PLACE, "size", "anchor", "copied", "bytes")
     shards = shards.repartition("anchor").sortWithinPartitions("anchor")

@@ -78,7 +78,9 @@ def _block_votes(
     count = f"int((size(words) - {feature_words - 1}) DIV {block_features})"
     blocks = (
         distinct.selectExpr(*key, f"{words} AS words")
-        .selectExpr("*", f"posexplode(if({count} > 0, sequence({count}, 1), NULL)) AS (block, room)")
+        .selectExpr(
+            "*", f"posexplode(if({count} > 0, sequence({count}, 1), NULL)) AS (block, room)"
+        )
         .selectExpr("*", f"block * {block_features} AS position")
     )
     features = range(block_features)

@@ -19,7 +19,11 @@ SYLLABLES = {"open": ["ta", "ko", "mi", "su"], "shut": ["at", "ok", "im", "us"]}
 
 def junk(seed):
     """Made-up text, spoiled on purpose in one of three ways."""
-    spoil = [lambda word: f"{word.upper()}!!", lambda word: f"{word} |", lambda word: f"{word} " * 5]
+    spoil = [
+        lambda word: f"{word.upper()}!!",
+        lambda word: f"{word} |",
+        lambda word: f"{word} " * 5,
+    ]
     return " ".join(map(spoil[seed % 3], words(seed, 40)))
 
 
@@ -39,10 +43,11 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_loss(monkeypatch):
     inputs = np.column_stack([scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(30)])
 
     def loss(weights):
-        return weights @ weights / 2 + np.maximum(1 - (2 * labels - 1) * (inputs @ weights), 0).sum()
+        margins = (2 * labels - 1) * (inputs @ weights)
+        return weights @ weights / 2 + np.maximum(1 - margins, 0).sum()
 
     fitted = np.append(model.weights, model.bias)
-    assert min(loss(fitted + step) for step in random.normal(0, 0.02, (500, 9))) > loss(fitted) - 1e-4
+    assert min(map(loss, random.normal(fitted, 0.02, (500, 9)))) > loss(fitted) - 1e-4
 
 
 def test_the_end_of_a_very_long_text_has_features_too():
@@ -56,10 +61,14 @@ def test_quality_is_learned_from_labelled_texts(spark):
     known = [(n, int(n % 4 > 0)) for n in range(300)] + [(1, 1), (2, 0), (None, 0), (301, None)]
     model = train_quality_model(docs, frame(spark, "doc_id long, quality int", known))
 
-    scored = dicts(score_quality(corpus.with_clashing_columns(docs.selectExpr("*", "7 score")), model))
+    scored = dicts(
+        score_quality(corpus.with_clashing_columns(docs.selectExpr("*", "7 score")), model)
+    )
     by_id = {row["doc_id"]: row for row in scored}
     assert len(scored) == docs.count()
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in scored)
+    assert all(
+        0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in scored
+    )
     assert [by_id[n]["predicted"] for n in range(300, 400)] == [n % 4 > 0 for n in range(300, 400)]
     assert (by_id[407]["predicted"], by_id[None]["predicted"]) == (1, 0)
     assert by_id[400]["score"] == by_id[401]["score"]

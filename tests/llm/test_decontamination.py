@@ -51,7 +51,9 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     flips = [random.sample(range(64), radius + n % 2) for n in range(4000)]
     prints = [((centre ^ sum(1 << bit for bit in own)) + 2**63) % 2**64 - 2**63 for own in flips]
     schema = "position int, blocks int, fingerprint long"
-    places = frame(spark, schema, [(n, 2, bits) for n, bits in enumerate(prints)] + [(-1, 3, centre)])
+    places = frame(
+        spark, schema, [(n, 2, bits) for n, bits in enumerate(prints)] + [(-1, 3, centre)]
+    )
     hits = decontamination.close_windows(places, frame(spark, schema, [(0, 2, centre)]), radius)
     assert sorted(set(rows(hits, "position"))) == [(n,) for n in range(0, 4000, 2)]
 

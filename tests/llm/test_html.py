@@ -15,7 +15,8 @@ from tests.llm.corpus import prose
 
 PAGES = "page_id long, html string"
 
-TITLE, FIRST, SECOND, ASIDE = prose(1, 5), f"{prose(2, 60)}.", f"{prose(3, 40)}.", f"{prose(4, 50)}."
+TITLE = prose(1, 5)
+FIRST, SECOND, ASIDE = f"{prose(2, 60)}.", f"{prose(3, 40)}.", f"{prose(4, 50)}."
 MENU = "<ul>" + "".join(f'<li><a href="/">{prose(n, 1)}</a>' for n in range(5)) + "</ul>"
 ARTICLE = f"<h1>{TITLE}</h1><p>{FIRST}<h2>Next</h2><ul><li>an item<li>one more</ul><p>{SECOND}</p>"
 MAIN_TEXT = "\n\n".join([TITLE, FIRST, "Next", "an item", "one more", SECOND])
@@ -50,7 +51,10 @@ def model(spark):
 @pytest.mark.parametrize(
     "html, texts",
     [
-        ("<p>a<b>b</b> \n c<br>d<p>&lt;e&gt; &amp;amp; &#x416;&nbsp;f", ["ab c d", "<e> &amp; Ж f"]),
+        (
+            "<p>a<b>b</b> \n c<br>d<p>&lt;e&gt; &amp;amp; &#x416;&nbsp;f",
+            ["ab c d", "<e> &amp; Ж f"],
+        ),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>c -->a', ["a"]),
         ("<div>a<div>b</div>c</span></p></div><hr>d", ["a", "b", "c", "d"]),
         ("<svg><svg></svg>hidden</svg><svg/>a<![odd]>b", ["ab"]),
@@ -104,8 +108,12 @@ def test_every_page_gets_its_whole_text(spark, model):
 
 
 def test_the_labels_decide_what_is_main_text(spark):
-    labelled = [(f"<article>{prose(n, 9)}</article><footer>{n}</footer>", f" {n}\n") for n in range(9)]
-    model = train_extractor(frame(spark, "html string, main_text string", [*labelled, (None, None)]))
+    labelled = [
+        (f"<article>{prose(n, 9)}</article><footer>{n}</footer>", f" {n}\n") for n in range(9)
+    ]
+    model = train_extractor(
+        frame(spark, "html string, main_text string", [*labelled, (None, None)])
+    )
     assert main_text("<article>some words</article><footer>kept</footer>", model) == "kept"
 
 

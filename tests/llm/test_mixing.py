@@ -45,7 +45,9 @@ def test_thresholds_equal_those_of_a_sort_and_budgets_nest(spark, monkeypatch, m
     sources = random.choices(["hot", "warm", None, "unwanted"], [20, 9, 5, 1], k=20_000)
     docs = [(n, source, random.randrange(50)) for n, source in enumerate(sources)]
     table = frame(spark, "doc_id long, source string, tokens int", docs)
-    weights = frame(spark, "source string, weight int", [("hot", 1), ("warm", 2), (None, 1), ("x", 9)])
+    weights = frame(
+        spark, "source string, weight int", [("hot", 1), ("warm", 2), (None, 1), ("x", 9)]
+    )
     mix = mix_sources(table, weights, budgets=[0.2, 1.0], size="tokens")
 
     groups, copies = defaultdict(list), defaultdict(dict)

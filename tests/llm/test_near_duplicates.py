@@ -71,7 +71,9 @@ def test_neither_tiles_nor_finer_cells_lose_a_link(spark, count, cell_rows):
     table = frame(spark, "fingerprint long", zip(prints))
     links = set(rows(gray_index.close_links(table, count, 4, cell_rows)))
     found = smallest_reachable(len(prints), lambda a, b: (prints[b], prints[a]) in links)
-    assert found == smallest_reachable(len(prints), lambda a, b: distance(prints[a], prints[b]) <= 4)
+    assert found == smallest_reachable(
+        len(prints), lambda a, b: distance(prints[a], prints[b]) <= 4
+    )
 
 
 def test_documents_are_grouped_with_their_near_copies(spark):

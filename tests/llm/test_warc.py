@@ -17,7 +17,9 @@ PAGES = "page_id long, url string, html string"
 
 
 def record(kind, block, *fields):
-    header = "\r\n".join(["WARC/1.0", f"warc-type: {kind}", *fields, f"Content-Length: {len(block)}"])
+    header = "\r\n".join(
+        ["WARC/1.0", f"warc-type: {kind}", *fields, f"Content-Length: {len(block)}"]
+    )
     return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -50,14 +52,20 @@ def test_pages_come_back_whole_and_copies_are_revisits(spark, tmp_path):
     for page_id, url, html in [*pages, (8, "a%20b%0D%0AWARC-Type:%20x", "")]:
         payload = (html or "").encode()
         kind = ("revisit", -2) if page_id in (None, 1) else ("response", None)
-        expected.append((page_id, url, *kind, len(payload), hashlib.sha256(payload).hexdigest(), payload))
+        expected.append(
+            (page_id, url, *kind, len(payload), hashlib.sha256(payload).hexdigest(), payload)
+        )
     assert rows(records.drop("record_id")) == expected
     with pytest.raises(InvalidInputError, match="holds archives already"):
         warc.write_archives(table, tmp_path / "ї 100%" / "whole")
 
 
 def test_each_record_becomes_a_member_that_the_index_points_at(spark, tmp_path):
-    records = [record("warcinfo", b"by: test"), record("resource", bytes(3 << 20)), record("x", b"")]
+    records = [
+        record("warcinfo", b"by: test"),
+        record("resource", bytes(3 << 20)),
+        record("x", b""),
+    ]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
     (tmp_path / "in" / "split.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
