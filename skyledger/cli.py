@@ -291,7 +291,8 @@ def _parser() -> argparse.ArgumentParser:
     command("corrections", _corrections, "--output")
     command("load", _load, "--output", "--run-at")
     command("backfill", _backfill, "--output")
-    command("as-of", _as_of, "--output", "--format").add_argument("time", type=datetime.fromisoformat)
+    as_of = command("as-of", _as_of, "--output", "--format")
+    as_of.add_argument("time", type=datetime.fromisoformat)
     command("quality", _quality, "--output")
     command("context", _context, "--output")
 

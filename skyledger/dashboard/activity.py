@@ -45,8 +45,8 @@ class Activity:
     `daily` has a row per `day` and `oblast`, where oblast null is the nation, and the MEASURES,
     each null if its source has no row. Rows without a day list oblasts that are known anyway,
     such as those `on_map`. `spans` holds the first and last day of `attacks`, of their `links` to
-    oblasts, of `incidents` and of `alerts`, as far as they have data. `lists_all` says that the rows
-    without a day list every known oblast.
+    oblasts, of `incidents` and of `alerts`, as far as they have data. `lists_all` says that the
+    rows without a day list every known oblast.
     """
 
     daily: DataFrame
@@ -58,7 +58,9 @@ class Activity:
         if not periods or not self.lists_all:
             return self
         first, last = min(p.first_day for p in periods), max(p.last_day for p in periods)
-        return replace(self, daily=self.daily.where(f"day IS NULL OR {between('day', first, last)}"))
+        return replace(
+            self, daily=self.daily.where(f"day IS NULL OR {between('day', first, last)}")
+        )
 
     def of_oblast(self, oblast: str | None) -> "Activity":
         """Leave out all other territories, if an oblast is given. The spans stay those of all."""

@@ -59,7 +59,9 @@ def serve_views(
     snapshot = Store(spark, location).pinned()
     if METADATA not in snapshot.document_names():
         raise MissingInputError(f"The snapshot at {location} lacks its {METADATA}")
-    _, _, launches = snapshot.require("national_daily", "oblast_daily", "interception_by_type_daily")
+    _, _, launches = snapshot.require(
+        "national_daily", "oblast_daily", "interception_by_type_daily"
+    )
     activity = load_activity(snapshot)
     chosen = [] if oblast is None else [oblast]
     snapshot_day = snapshot_day_of(snapshot.document(METADATA))

@@ -375,8 +375,12 @@ FROM recent WHERE oblast IS NOT NULL GROUP BY oblast
 # Each served view: its statement, its oblast, day and item, and the columns of its key.
 _SERVED = {
     "period_kpis": (PERIOD_KPIS_SQL, "oblast, NULL, NULL", "period, oblast"),
-    "period_comparison": (PERIOD_COMPARISON_SQL, "oblast, NULL, measure", "period, oblast, measure"),
-    "activity_trend": (ACTIVITY_TREND_SQL, "oblast, bucket, source", "period, source, oblast, bucket"),
+    "period_comparison": (
+        PERIOD_COMPARISON_SQL, "oblast, NULL, measure", "period, oblast, measure"
+    ),
+    "activity_trend": (
+        ACTIVITY_TREND_SQL, "oblast, bucket, source", "period, source, oblast, bucket"
+    ),
     "event_type_breakdown": (
         EVENT_TYPE_BREAKDOWN_SQL,
         "oblast, NULL, source || '/' || event_type",

@@ -20,7 +20,7 @@ MAX_INLINE_ALIASES = 1_000
 
 
 def alias_table(tables: Tables) -> DataFrame:
-    """The `oblast_aliases` table among the inputs, or else, with a warning, the built-in spellings."""
+    """The `oblast_aliases` table of the inputs, or else, with a warning, the built-in ones."""
     aliases = tables.optional("oblast_aliases")
     if aliases is None:
         logger.warning("%s has no oblast_aliases; using the built-in spellings", tables.location)

@@ -69,7 +69,9 @@ def with_prior_counts(
     """
     timed = with_columns(events, _at=f"unix_micros({instant})")
     changes = _changes(timed, by, hours, "1L")
-    crowded, found = checkpoint_with(hot_key_parts(changes, ["_slice", by], slice_rows), n="count(*)")
+    crowded, found = checkpoint_with(
+        hot_key_parts(changes, ["_slice", by], slice_rows), n="count(*)"
+    )
     if not found["n"]:
         return _swept(changes, by, hours).drop("_at")
     if hot_key_parts(timed, ["_at", by], slice_rows).isEmpty():
@@ -89,7 +91,9 @@ def _changes(events: DataFrame, by: str, hours: Mapping[str, int], weight: Sql)
         return struct_of(_at=f"_at + {delay}L", _event=event, **amounts)
 
     entering = change(0, "_event", dict.fromkeys(hours, weight))
-    leaving = [change(n * MICROS_PER_HOUR, "NULL", {name: f"-{weight}"}) for name, n in hours.items()]
+    leaving = [
+        change(n * MICROS_PER_HOUR, "NULL", {name: f"-{weight}"}) for name, n in hours.items()
+    ]
     changes = with_columns(events, _event="struct(*)").selectExpr(by, rows_of([entering, *leaving]))
     return with_columns(changes, _slice=slice_start("_at", str(MICROS_PER_DAY)))
 
@@ -97,7 +101,9 @@ def _changes(events: DataFrame, by: str, hours: Mapping[str, int], weight: Sql)
 def _resliced(changes: DataFrame, crowded_days: DataFrame, by: str) -> DataFrame:
     part_start = slice_start("_at", f"({MICROS_PER_DAY} DIV _parts)")
     parted = with_parts(changes, crowded_days, ["_slice", by])
-    return parted.selectExpr("* EXCEPT (_slice, _parts)", f"greatest(_slice, {part_start}) AS _slice")
+    return parted.selectExpr(
+        "* EXCEPT (_slice, _parts)", f"greatest(_slice, {part_start}) AS _slice"
+    )
 
 
 def _swept(changes: DataFrame, by: str, hours: Mapping[str, int]) -> DataFrame:
@@ -119,4 +125,5 @@ def _swept(changes: DataFrame, by: str, hours: Mapping[str, int]) -> DataFrame:
     )
     instant = f"PARTITION BY {partition}, _at ORDER BY _at ROWS UNBOUNDED PRECEDING"
     counts = (f"first({name}) OVER ({instant}) AS {name}" for name in hours)
-    return running.selectExpr("_event", *counts).where("_event IS NOT NULL").select("_event.*", *hours)
+    events = running.selectExpr("_event", *counts).where("_event IS NOT NULL")
+    return events.select("_event.*", *hours)

@@ -40,7 +40,9 @@ def merge_champions(run_reports: DataFrame, output: Store, batch: str) -> None:
     new = decided_runs(run_reports)
     with output.publish(batch) as release:
         writes = [
-            partial(release.upsert, CHAMPIONS, champion_updates(new), ["deployment"], CHAMPION_RULES),
+            partial(
+                release.upsert, CHAMPIONS, champion_updates(new), ["deployment"], CHAMPION_RULES
+            ),
             partial(release.append, APPLIED_RUNS, new.select("run_id"), by_bucket("run_id")),
         ]
         in_parallel(output.spark, writes)

@@ -244,7 +244,10 @@ def dashboard_views_from_snapshot(
     """Publish a snapshot with context and cards, then serve all views of a period from it alone."""
     inputs = open_tables(spark, data_dir)
     sources, output = scratch_store(spark, "context"), scratch_store(spark, "snapshot")
-    steps = [partial(quality.measure_quality, inputs), partial(context.build_context, inputs, sources)]
+    steps = [
+        partial(quality.measure_quality, inputs),
+        partial(context.build_context, inputs, sources),
+    ]
     report, _ = in_parallel(spark, steps)
     snapshot.publish_snapshot(inputs, output, run_at, report, context=sources, curated=inputs)
     return as_cells(serve_views(spark, output.location, period.first_day, period.last_day, oblast))

@@ -76,7 +76,9 @@ def load_relational_model(inputs: Tables, output: Store, run_at: datetime) -> Ro
         output.publish(run_label(run_at)) as release,
     ):
         known = _record_tables(records) | {
-            "geography": with_columns(dictionary.aliases.select("oblast").distinct(), geo_id=_GEO_ID),
+            "geography": with_columns(
+                dictionary.aliases.select("oblast").distinct(), geo_id=_GEO_ID
+            ),
             "alerts": _alerts(alerts.where("start IS NOT NULL"), dictionary),
         }
         tables = {name: _as_declared(known[name], name, run_at) for name in MODEL}

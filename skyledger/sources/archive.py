@@ -59,7 +59,9 @@ def archive_downloads(extracts: DataFrame, archive: Store) -> int:
         return 0
 
     with archive.publish("downloads") as release:
-        rows = gather_by(extracts.where(one_of("fetched_on", new_days)), "fetched_on", ROWS_PER_TASK)
+        rows = gather_by(
+            extracts.where(one_of("fetched_on", new_days)), "fetched_on", ROWS_PER_TASK
+        )
         folder = _unused_name("snapshot", rows.columns)
         writer = csv_writer(rows.withColumn(folder, F.col("fetched_on"))).partitionBy(folder)
         writer.save(f"{release.location}/snapshots")
@@ -97,7 +99,9 @@ def read_archive(archive: Store) -> DataFrame:
 
 def column_changes(archive: Store) -> DataFrame:
     """Which source columns each extract `added`, `dropped` or `kept`, and what they hold."""
-    cells = union_all([empty_table(archive.spark, _CELL_COLUMNS), *map(_cells, read_extracts(archive))])
+    cells = union_all(
+        [empty_table(archive.spark, _CELL_COLUMNS), *map(_cells, read_extracts(archive))]
+    )
     figures = {
         "null_values": "sum(if(value IS NULL, count, 0))",
         "distinct_values": "count(value)",
@@ -115,7 +119,9 @@ def column_changes(archive: Store) -> DataFrame:
         )
         .selectExpr("*", "lag(map_keys(held), 1, array()) OVER (ORDER BY fetched_on) AS earlier")
     )
-    listed = extracts.selectExpr("*", "explode(array_union(map_keys(held), earlier)) AS column_name")
+    listed = extracts.selectExpr(
+        "*", "explode(array_union(map_keys(held), earlier)) AS column_name"
+    )
     return listed.selectExpr(
         "fetched_on",
         "column_name",

@@ -81,7 +81,9 @@ class Store(Tables):
         """A view of the newest release, or the newest with a label, that later ones do not move."""
         release = self.newest(label)
         if release is None:
-            raise MissingInputError(f"Nothing is published at {self.location} {label or ''}".strip())
+            raise MissingInputError(
+                f"Nothing is published at {self.location} {label or ''}".strip()
+            )
         return Store(self.spark, self.location, release)
 
     def releases(self) -> list[str]:
@@ -253,7 +255,9 @@ class Release(Tables):
         if due:
             merged = f"{self.name}/merged"
             rows = self._store.read(name, replace(entry, parts=due))
-            self._write_part(name, rows if layout else rows.hint("rebalance"), entry, layout, merged)
+            self._write_part(
+                name, rows if layout else rows.hint("rebalance"), entry, layout, merged
+            )
             parts |= {p: [*parts[p][: -len(own)], merged] for p, own in due.items()}
         self.contents[name] = replace(entry, parts=parts, batches=batches)
         return given

@@ -53,7 +53,9 @@ def count_incidents(
 
     def add_new(batch: DataFrame, release: Release) -> None:
         seen = on_days_of(output, SEEN_INCIDENTS, batch, utc_day(parse_time("datetime")))
-        arrived = with_columns(aerial_reports(batch).select(*INCIDENT_KEY), day=utc_day("occurred_at"))
+        arrived = with_columns(
+            aerial_reports(batch).select(*INCIDENT_KEY), day=utc_day("occurred_at")
+        )
         with temporary_table(mark_new(arrived, seen).where("is_new").drop("is_new")) as new:
             counts = incident_oblast_daily(with_tag_flags(new.drop("day")), outlines)
             writes = [

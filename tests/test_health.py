@@ -101,7 +101,9 @@ def test_a_rejected_candidate_or_a_replay_leaves_the_champion(table, store):
 
 
 def test_batches_cut_by_deployment_give_the_same_champions_and_history(spark, table, tmp_path):
-    reports = [run(n, deployment="desk" if n % 2 else "main", generated_at=noon(n)) for n in range(5)]
+    reports = [
+        run(n, deployment="desk" if n % 2 else "main", generated_at=noon(n)) for n in range(5)
+    ]
     champions, history = Store(spark, tmp_path / "champions"), Store(spark, tmp_path / "history")
     for batch in (reports[::2], reports[3:4], reports[1::2]):
         health.merge_champions(table("run_reports", *batch), champions, "same label")
@@ -113,14 +115,24 @@ def test_batches_cut_by_deployment_give_the_same_champions_and_history(spark, ta
         ("main", 3, 4),
     ]
     assert rows(history.table(health.HISTORY), "run_id") == [(n,) for n in range(5)]
-    written_last = spark.read.parquet(f"{history.location}/{history.newest()}/{health.HISTORY}.parquet")
+    written_last = spark.read.parquet(
+        f"{history.location}/{history.newest()}/{health.HISTORY}.parquet"
+    )
     assert rows(written_last, "deployment") == [("desk",)] * 2
 
 
 def test_only_one_complete_json_object_gives_figures(table):
     # All but the first of these made-up reports are broken on purpose.
     whole = '{"warnings":3}'
-    texts = [f" {whole} ", f"{whole}]", f"{whole},{{}}]", f"{whole},{whole}", f"[{whole}]", whole[:-1], ""]
+    texts = [
+        f" {whole} ",
+        f"{whole}]",
+        f"{whole},{{}}]",
+        f"{whole},{whole}",
+        f"[{whole}]",
+        whole[:-1],
+        "",
+    ]
     reports = [run(n, quality_json=text) for n, text in enumerate(texts)]
     found = rows(read_runs(table("run_reports", *reports)), "run_id", "warnings")
     assert [warnings for _, warnings in found] == [3] + [None] * 6

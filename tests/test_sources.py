@@ -258,10 +258,11 @@ def test_a_batch_reads_only_its_own_partitions_which_stay_compact(spark, store,
             release.append("by_id", batch, by_bucket("id"))
     assert rows(store.table("by_day"), "id") == [(n,) for n in (1, 40, 41, 42, 43, 70)]
 
-    for found in on_days_of(store, "by_day", batch, "day"), with_keys_of(store, "by_id", batch, "id"):
+    of_days = on_days_of(store, "by_day", batch, "day")
+    for found in of_days, with_keys_of(store, "by_id", batch, "id"):
         assert rows(found) == [(43, day(43))]
         assert len({Path(path).parent.name for path in found.inputFiles()}) == 1
-    (february,) = on_days_of(store, "by_day", batch, "day").inputFiles()
+    (february,) = of_days.inputFiles()
     assert Path(february).parent.name == "part=202502"
 
 
