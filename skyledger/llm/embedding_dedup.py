@@ -4,6 +4,10 @@ On the unit sphere a cosine threshold is a distance, the *reach*. Every vector i
 cell of its nearest pivot. If it lies within reach of a vector of another cell, the triangle
 inequality puts that cell's pivot at most twice the reach farther from it than its own. So it
 visits only such cells, and each cell is joined on its own.
+
+Pivots prune well where vectors form clusters or the threshold is strict. Vectors that are spread
+evenly over many dimensions visit half of their label's cells, and the work then grows with the
+square of a label's size, as for any exact join. It still comes in tiles of bounded size.
 """
 
 import math
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.expressions import named
 from skyledger.llm.batches import run_starts
 from skyledger.llm.graph import components, united
+from skyledger.llm.samples import among_lowest
 from skyledger.operators.columns import with_columns
 from skyledger.operators.joins import MAX_BROADCAST_ROWS
 from skyledger.operators.skew import lookup_join, salted_join, with_group_figures
@@ -70,7 +75,8 @@ def near_duplicate_vectors(
         width="coalesce(max(size(embedding)), 1)",
     )
     pivots = min(math.ceil(found["points"] / cell_rows), MAX_PIVOT_VALUES // found["width"])
-    routed = materialize(_routed(points, pivots, math.sqrt(2 - 2 * min_cosine)))
+    drawn = points.where(among_lowest("high", pivots, str(found["points"]))).orderBy(*_DIGEST)
+    routed = materialize(_routed(points, drawn.limit(pivots), math.sqrt(2 - 2 * min_cosine)))
     tiles = _tiled(routed, block_rows).groupBy("space", "cell", "left_block", "right_block")
     linked = materialize(tiles.applyInArrow(lambda tile: _joined(tile, min_cosine), _LINKS))
 
@@ -98,10 +104,10 @@ def _described(points: DataFrame, linked: DataFrame) -> DataFrame:
     return labelled.select(*_DIGEST, "n_links", "component_id")
 
 
-def _routed(points: DataFrame, pivot_count: int, reach: float) -> DataFrame:
+def _routed(points: DataFrame, pivot_points: DataFrame, reach: float) -> DataFrame:
     """Add the `cells` that each vector goes to, its home first."""
     chosen = defaultdict(list)
-    for pivot in points.orderBy(*_DIGEST).limit(pivot_count).select("space", "embedding").collect():
+    for pivot in pivot_points.select("space", "embedding").collect():
         chosen[pivot.space].append(pivot.embedding)
     pivots = {space: _unit_vectors(pa.array(listed)) for space, listed in chosen.items()}
 

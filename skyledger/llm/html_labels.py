@@ -54,7 +54,8 @@ def self_labelled_pages(
                 for html, main in _examples(raw.decode(errors="replace"), each, Random(draw)):
                     yield pa.record_batch({"html": [html], "main_text": ["\n\n".join(main)]})
 
-    sample = drawn.where(F.col("draw") <= F.lit(last)).distinct()
+    tasks = min(pages.sparkSession.sparkContext.defaultParallelism, max(count, 1))
+    sample = drawn.where(F.col("draw") <= F.lit(last)).distinct().repartition(tasks)
     return sample.mapInArrow(labelled, "html string, main_text string")
 
 

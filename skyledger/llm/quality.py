@@ -10,8 +10,9 @@ from skyledger.llm.batches import values
 from skyledger.llm.nbsvm import NbSvm, fit
 from skyledger.llm.ngrams import FEATURE_BITS, NgramHasher
 from skyledger.llm.rows import utf8
-from skyledger.llm.samples import collect_sample
+from skyledger.llm.samples import among_lowest, collect_sample
 from skyledger.operators.ranking import top_per_group
+from skyledger.scratch import materialize_with
 
 THRESHOLD = 0.3
 
@@ -40,8 +41,11 @@ def train_quality_model(
         .where("agreed")
         .join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi")
     )
-    chosen = known.selectExpr("doc_id", "label", "xxhash64(doc_id) AS draw")
-    chosen = F.broadcast(chosen.orderBy("draw").limit(max_examples))
+    drawn, found = materialize_with(
+        known.selectExpr("doc_id", "label", "xxhash64(doc_id) AS draw"), rows="count(*)"
+    )
+    drawn = drawn.where(among_lowest("draw", max_examples, str(found["rows"])))
+    chosen = F.broadcast(drawn.orderBy("draw").limit(max_examples))
     texts = docs.selectExpr("doc_id", f"{utf8('text')} AS bytes").join(chosen, "doc_id")
 
     @F.arrow_udf("array<int>")
@@ -51,8 +55,8 @@ def train_quality_model(
     examples = top_per_group(texts, ["draw"], "xxhash64(bytes)", 1)
     examples = examples.select("draw", "label", features("bytes").alias("features"))
     sample = collect_sample(examples, "size(features)", max_examples, max_sample_features)
-    found = [example.values.to_numpy() for example in sample["features"]]
-    return fit(found, sample["label"].to_numpy().astype(np.bool_), 1 << FEATURE_BITS)
+    listed = [example.values.to_numpy() for example in sample["features"]]
+    return fit(listed, sample["label"].to_numpy().astype(np.bool_), 1 << FEATURE_BITS)
 
 
 def score_quality(docs: DataFrame, model: NbSvm, threshold: float = THRESHOLD) -> DataFrame:

@@ -7,6 +7,15 @@ from skyledger.functions.expressions import Sql, named
 from skyledger.scratch import temporary_table
 
 
+def among_lowest(draw: Sql, wanted: int, total: Sql) -> Sql:
+    """Whether a 64-bit hash may be among the `wanted` lowest of `total` distinct ones.
+
+    A limit alone still sends `wanted` rows of every task to a single one. This filter leaves about
+    twice that number in all, however many tasks there are.
+    """
+    return f"({draw} / {2.0**64}D + 0.5) * {total} <= {2 * wanted + 50}"
+
+
 def collect_sample(examples: DataFrame, size: Sql, max_rows: int, max_size: int) -> pa.Table:
     """The examples with the smallest bigint `draw`, in that order, as far as both bounds allow.
 

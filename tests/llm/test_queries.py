@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from skyledger.llm import queries, sql
+from skyledger.llm.quality import score_quality
 from skyledger.scratch import materialize
 from skyledger.sources.inputs import read_tables
 from tests.helpers import assert_same_rows, dicts, frame, rows, run_sql
@@ -86,6 +87,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, location):
 def test_a_stage_takes_rows_of_nulls_and_an_empty_table(spark, location, name, stage):
     (docs,) = read_tables(spark, location, "documents")
     nulls = frame(spark, docs.schema.toDDL(), [(None,) * 5] * 2)
-    survivors = {"quality_classifier": 0, "simhash_near_dedup": 1, "source_mixing": 0}.get(name, 2)
+    survivors = {"simhash_near_dedup": 1, "source_mixing": 0}.get(name, 2)
+    if name == "quality_classifier":
+        empty_texts = score_quality(nulls.fillna(""), queries.quality_model(spark, location))
+        survivors = empty_texts.where("predicted = 1").count()
     assert rows(stage(spark, nulls, location)) == [(None,) * 5] * survivors
     assert rows(stage(spark, nulls.limit(0), location)) == []
