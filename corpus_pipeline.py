@@ -18,7 +18,7 @@ from skyledger.llm.queries import quality_model
 from skyledger.llm.rows import release_shuffles, spread, unpacked
 from skyledger.llm.simhash import drop_near_duplicates
 from skyledger.llm.suffix_dedup import remove_repeats
-from skyledger.scratch import materialize
+from skyledger.scratch import scratch_folder, scratch_scope
 from skyledger.session import build_session
 from skyledger.sources.inputs import read_tables
 
@@ -68,9 +68,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and read again."""
     (docs,) = read_tables(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
         release_shuffles(spark)
+        docs = spark.read.parquet(folder)
     return docs
 
 
@@ -84,4 +87,6 @@ if __name__ == "__main__":
     parser.add_argument("input", help="location of the tables documents, labels and benchmark")
     parser.add_argument("output", help="new Parquet folder for the mix")
     arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output)
+    session = build_session()
+    with scratch_scope(session):
+        run(session, arguments.input).write.parquet(arguments.output)
