@@ -17,11 +17,9 @@ from skyledger.scratch import checkpoint_with
 # A key with more rows than this is hot.
 HOT_KEY_ROWS = 10_000
 
-# This bounds the broadcast of hot keys. A key that misses the cut holds under 1/10,000 of the
+# This bounds the broadcast of hot keys. A key that misses the cut holds under 1/250,000 of the
 # rows, and is handled exactly, like any ordinary key.
-MAX_HOT_KEYS = 10_000
-
-MAX_PARTS_PER_KEY = 10_000
+MAX_HOT_KEYS = 250_000
 
 
 def with_group_figures(
@@ -90,7 +88,7 @@ def gather_by(rows: DataFrame, key: str, rows_per_part: int) -> DataFrame:
 
 def hot_key_parts(rows: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
     """The hot keys, each with the number of `_parts` that would make it an ordinary one."""
-    parts = f"int(least(ceil(_rows / {hot_key_rows}), {MAX_PARTS_PER_KEY}))"
+    parts = f"int(ceil(_rows / {hot_key_rows}))"
     return _hot_groups(rows, keys, hot_key_rows, {}).selectExpr(*keys, f"{parts} AS _parts")
 
 
