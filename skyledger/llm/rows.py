@@ -1,8 +1,5 @@
 """Carrying a caller's rows through an operator, whatever their columns are called."""
 
-from contextlib import suppress
-
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +13,6 @@ LAST_ID = 2**63 - 1
 # Spark cuts no file into smaller splits than this, however many cores are idle.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
-LISTENER_WAIT_MILLIS = 2000
-
 
 def keyed(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
     """Pack each row into the struct `row`, beside the two never-null columns of `ROW_KEY`.
@@ -64,8 +59,7 @@ def spread(rows: DataFrame) -> DataFrame:
 def release_shuffles(spark: SparkSession) -> None:
     """Free the shuffle files of finished writes, which Spark keeps until it collects garbage.
 
-    The listeners hold on to a write's plan until they have seen its end, so they go first.
+    The scheduler holds on to its latest job, so a trivial one takes that place first.
     """
-    with suppress(Py4JJavaError):
-        spark._jsc.sc().listenerBus().waitUntilEmpty(LISTENER_WAIT_MILLIS)
+    spark.range(1, numPartitions=1).collect()
     spark._jvm.System.gc()
