@@ -71,19 +71,27 @@ class FileSystem:
         with closing(buffer(decode(self._system.open(self._path(path)), "UTF-8"))) as reader:
             yield (f"{line}\n" for line in iter(reader.readLine, None))
 
-    def read_text(self, path: str) -> str:
-        """The whole of a small UTF-8 file."""
+    def read_bytes(self, path: str) -> bytes:
+        """The whole of a small file."""
         with closing(self._system.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
-        folder, _, name = path.rpartition("/")
-        unfinished = f"{folder}/_{name}.{uuid.uuid4().hex}"
+        folder, slash, name = path.rpartition("/")
+        unfinished = f"{folder}{slash}_{name}.{uuid.uuid4().hex}"
         with closing(self._system.create(self._path(unfinished), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.rename(unfinished, path)
 
+    def read_text(self, path: str) -> str:
+        """`read_bytes` of a UTF-8 file."""
+        return self.read_bytes(path).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """`write_bytes` in UTF-8."""
+        self.write_bytes(path, text.encode())
+
     def parquet_columns(self, path: str) -> list[str]:
         """The column names in the footer of a Parquet file, or of a folder's first data file."""
         status = self._system.getFileStatus(self._path(path))

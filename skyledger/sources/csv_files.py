@@ -14,9 +14,10 @@ from skyledger.functions.expressions import Sql, literal, named, quoted
 from skyledger.functions.numbers import parse_count
 from skyledger.functions.text import matches
 from skyledger.functions.times import parse_time
-from skyledger.operators.columns import union_all
+from skyledger.operators.columns import union_all, with_columns
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.operators.ranking import with_global_rank
+from skyledger.scratch import checkpoint, materialize
 from skyledger.sources.documents import empty_table
 from skyledger.sources.schemas import (
     FILE_NAME_COLUMNS,
@@ -43,9 +44,8 @@ _WHOLE_RECORD = rf"^\uFEFF?{_FIELD}(?:,{_FIELD})*+\z"
 # Spark's increasing id keeps a row's position within its task in this many low bits.
 _POSITION_BITS = 33
 
-# The line numbers of one file, of up to 512 GiB, take this many bits.
+# A record's number has its position within its file in this many low bits.
 _FILE_BITS = 40
-_LINE_NUMBER = f"shiftleft(file_no - 1, {_FILE_BITS}) + line_order"
 
 
 @dataclass
@@ -86,14 +86,12 @@ def read_csv_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     if not layouts:
         return empty_table(spark, columns)
 
-    order_column, file_numbers, parts = ORDER_COLUMNS.get(table), None, []
+    order_column, parts = ORDER_COLUMNS.get(table), []
     for header, files in layouts:
         rows = read_fields(spark, files)
         values = {name: _declared_value(name, kind, header) for name, kind in columns.items()}
         if order_column and order_column not in header:
-            file_numbers = file_numbers or _file_numbers(spark, location)
-            rows = rows.join(file_numbers, "file_path", "left")
-            values[order_column] = _LINE_NUMBER
+            rows, values[order_column] = _numbered(rows, location), "record_number"
         parts.append(rows.select(*named(**values)))
     in_no_file = set(OMITTED_IF_ABSENT).difference(*(header for header, _ in layouts))
     return union_all(parts).drop(*in_no_file)
@@ -109,8 +107,8 @@ def read_csv_extracts(spark: SparkSession, location: str, table: str) -> list[Da
     for files in _files_at(spark, location):
         rows, values = read_fields(spark, files, **keeping_empty_text()), []
         if order_column and order_column not in clean_header(files.header):
-            rows = rows.join(_file_numbers(spark, location), "file_path", "left")
-            values.append(f"{_LINE_NUMBER} AS {order_column}")
+            rows = _numbered(rows, location)
+            values.append(f"record_number AS {order_column}")
         for position, name in enumerate(files.header):
             kind = TABLES[table].get(name.strip(), "string")
             name = name if kind == "string" else name.strip()
@@ -159,19 +157,13 @@ def profile_files(spark: SparkSession, locations: Sequence[str]) -> list[CsvFile
 
 
 def read_fields(spark: SparkSession, files: CsvFiles, **options: str) -> DataFrame:
-    """The records as text in `field_0` and so on, with their `file_path` and `file_name`.
-
-    `line_order` rises through each file. It is unique there, but has gaps.
-    """
+    """The records as text in `field_0` and so on, with the file and split they come from."""
     schema = ddl({f"field_{position}": "string" for position in range(len(files.header))})
-    # A task reads fewer records than twice the bytes of a split.
-    in_task = f"(monotonically_increasing_id() & {2**_POSITION_BITS - 1})"
-    line_order = f"2 * _metadata.file_block_start + {in_task} + 1 AS line_order"
     return union_all(
         spark.read.schema(schema)
         .options(**DIALECT, **options, multiLine=multi_line)
         .csv([escape_glob(path) for path in paths])
-        .selectExpr("*", "_metadata.file_path", "_metadata.file_name", line_order)
+        .select("*", "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start")
         for multi_line, paths in ((False, files.single_line), (True, files.multi_line))
         if paths
     )
@@ -191,10 +183,26 @@ def _header(spark: SparkSession, path: str, first_line: str) -> tuple[str, ...]:
         return tuple(next(filter(None, csv.reader(line.removeprefix("\ufeff") for line in lines))))
 
 
-def _file_numbers(spark: SparkSession, location: str) -> DataFrame:
-    listing = spark.read.format("binaryFile").options(**_CSV_FILES).load(escape_glob(location))
-    paths = listing.select("_metadata.file_path")
-    return broadcast_if_small(with_global_rank(paths, ["file_path"], "file_no"))
+def _numbered(rows: DataFrame, location: str) -> DataFrame:
+    """Add a `record_number` made of the file's rank by name and the record's position in it.
+
+    The records are written down, because a second scan could split the files otherwise, and then
+    counted per split. So the numbers stay the same when files with later names are added.
+    """
+    listing = rows.sparkSession.read.format("binaryFile").options(**_CSV_FILES)
+    paths = listing.load(escape_glob(location)).select("_metadata.file_path")
+    split = ["file_path", "file_block_start"]
+    in_task = f"monotonically_increasing_id() & {2**_POSITION_BITS - 1}"
+    placed = materialize(with_columns(rows, in_task=in_task))
+    so_far = "sum(size) OVER (PARTITION BY file_path ORDER BY file_block_start)"
+    shifts = checkpoint(
+        placed.groupBy(*split)
+        .agg(*named(size="count(*)", last="max(in_task)"))
+        .join(with_global_rank(paths, ["file_path"], "file_no"), "file_path")
+        .selectExpr(*split, f"shiftleft(file_no - 1, {_FILE_BITS}) + {so_far} - last AS shift")
+    )
+    shifted = placed.join(broadcast_if_small(shifts), split)
+    return with_columns(shifted, record_number="in_task + shift")
 
 
 def _declared_value(name: str, kind: str, header: Sequence[str]) -> Sql:

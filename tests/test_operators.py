@@ -135,6 +135,15 @@ def test_prior_counts_equal_counting_pairs(spark, events):
     assert rows(counted, "n", "short", "long") == expected
 
 
+@pytest.mark.parametrize("slice_rows", [1000, 8, 2])
+def test_prior_counts_agree_for_quiet_days_crowded_days_and_crowded_instants(spark, slice_rows):
+    times = [*range(30), 6, 6, 6]
+    table = frame(spark, "n int, place string, at timestamp", [(n, None, hour(n)) for n in times])
+    counted = with_prior_counts(table, "place", "at", {"short": 6}, slice_rows)
+    expected = [(n, sum(n - 6 <= other < n for other in times)) for n in sorted(times)]
+    assert rows(counted, "n", "short") == expected
+
+
 spans = st.lists(st.tuples(st.integers(0, 400), st.sampled_from([1, 2, 5, 24, 60])), min_size=15)
 
 

@@ -57,3 +57,9 @@ def test_a_record_is_hashed_once_and_its_start_is_parsed_once(plan):
 @pytest.mark.parametrize("name", ["recent_verified_cards", "run_status_board"])
 def test_the_newest_rows_of_a_group_are_picked_before_the_shuffle(plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(name))
+
+
+def test_prior_counts_scan_their_events_twice_and_join_nothing(plan):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan("attack_recent_counts"), re.MULTILINE)
+    assert (steps.count("Scan"), steps.count("Exchange")) == (2, 3)
+    assert not [step for step in steps if "Join" in step]

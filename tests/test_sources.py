@@ -72,9 +72,10 @@ def test_the_archive_keeps_undeclared_columns_and_reports_their_changes(spark, s
     folder = tmp_path / "raw_attacks.csv"
     folder.mkdir()
     (folder / "1.csv").write_text('fetched_on,model\n2025-01-01,""\n2025-01-01,\n2025-01-01,ї\n')
+    archive_downloads(*InputFolder(spark, tmp_path).extracts("raw_attacks"), store)
     (folder / "2.csv").write_text('fetched_on,"a, `b`.c",snapshot\n2025-01-08,"x\ny",z\n')
     for extract in InputFolder(spark, tmp_path).extracts("raw_attacks"):
-        archive_downloads(extract, store)
+        assert archive_downloads(extract, store) == 0
 
     assert rows(column_changes(store)) == [
         (day(1), "model", "added", True, 3, 1, 2, 1),
@@ -95,8 +96,7 @@ def test_a_large_csv_file_is_split_unless_its_values_hold_line_breaks(spark, tmp
         loaded = read_csv_table(session, str(tmp_path / f"{name}.csv"), "raw_incidents")
         found = rows(loaded.selectExpr("incident_no", "lon", "headline", "spark_partition_id()"))
 
-        assert [row[1:3] for row in found] == [(str(n), headline) for n in range(1000)]
-        assert len({row[0] for row in found} - {None}) == 1000
+        assert [row[:3] for row in found] == [(n + 1, str(n), headline) for n in range(1000)]
         assert (len({row[3] for row in found}) > 1) == (name == "plain")
 
 
