@@ -145,7 +145,9 @@ def _weighted_shingles(items: DataFrame, item_count: int, shingle_words: int) ->
 
 def _verified() -> Sql:
     """The match of suspect `s` with the words `w`, at the best of its candidate places."""
-    stretch = f"slice(w, greatest(at - {SLACK_WORDS}, 0) + 1, s.n_words + {3 * SLACK_WORDS})"
+    # Inside a lambda, `slice` would copy all words of the document for every place.
+    positions = f"sequence(at - {SLACK_WORDS}, at + s.n_words + {2 * SLACK_WORDS - 1})"
+    stretch = f"array_compact(transform({positions}, place -> get(w, place)))"
     found = "(total, x) -> total + if(array_contains(held, x.shingle), x.weight, 0)"
     weight = let("held", _shingles(stretch, "s.width"), f"aggregate(s.shingles, 0D, {found})")
     whole = "aggregate(s.shingles, 0D, (total, x) -> total + x.weight)"
@@ -165,9 +167,14 @@ def _candidates(
     sizes = found["sizes"] or WINDOW_BLOCKS[-1:]
     places = scan.windows(texts.select(*ROW_KEY, "row.text"), ROW_KEY, _words("text"), sizes)
 
-    passes = max(math.ceil(found["count"] * (65 + radius // 2) / max_index_entries), 1)
+    index_blocks = len(_block_keys(radius))
+    flip_in_index = found["count"] * (index_blocks + 64) <= 2 * max_index_entries
+    entries = found["count"] * (index_blocks + 64 * flip_in_index)
+    passes = max(math.ceil(entries / max_index_entries), 1)
     shares = (windows.where(f"pmod(window, {passes}) = {number}") for number in range(passes))
-    hits = union_all(materialize(close_windows(places, share, radius)) for share in shares)
+    hits = union_all(
+        materialize(close_windows(places, share, radius, flip_in_index)) for share in shares
+    )
     owners = windows.select("window", "item", "item_position")
     is_small = found["count"] <= MAX_BROADCAST_ROWS
     start = f"int(floor((position - item_position) / {SLACK_WORDS}) * {SLACK_WORDS})"
@@ -212,22 +219,30 @@ def _block_keys(radius: int) -> list[tuple[Sql, int]]:
     return keys
 
 
-def close_windows(places: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
+def close_windows(
+    places: DataFrame, windows: DataFrame, radius: int, flip_in_index: bool = True
+) -> DataFrame:
     """Each place with each `window` of as many `blocks` whose `fingerprint` is within the radius.
 
-    A pair comes once for every block that finds it. The windows are broadcast.
+    A pair comes once for every block that finds it. The windows are broadcast as an index. One
+    side must also list each key with every single bit flipped: the index, which is faster, or the
+    places, which keeps the index of a large benchmark many times smaller.
     """
-    keys = ", ".join(key for key, _ in _block_keys(radius))
-    probes = with_columns(places, key=f"explode(array({keys}))")
-    variants = []
+    exact, flipped = [], []
     for key, width in _block_keys(radius):
-        flips = ", ".join(f"{1 << bit >> 1}L" for bit in range(width + 1))
-        variants.append(f"transform(array({flips}), flip -> {key} ^ flip)")
-    index = (
-        windows.selectExpr(f"explode(concat({', '.join(variants)})) AS key", "fingerprint")
-        .groupBy("key")
-        .agg(*named(listed="collect_set(fingerprint)"))
-    )
+        exact.append(key)
+        flipped.append(f"array({', '.join(f'{1 << bit >> 1}L' for bit in range(width + 1))})")
+
+    def with_keys(rows: DataFrame, flips: bool) -> DataFrame:
+        rows = rows.selectExpr("*", f"posexplode(array({', '.join(exact)})) AS (key_no, key)")
+        if flips:
+            rows = with_columns(rows, flip=f"explode(array({', '.join(flipped)})[key_no])")
+            rows = rows.withColumn("key", F.expr("key ^ flip"))
+        return rows
+
+    probes = with_keys(places, not flip_in_index)
+    index = with_keys(windows, flip_in_index).groupBy("key")
+    index = index.agg(*named(listed="collect_set(fingerprint)"))
     met = with_columns(probes.join(F.broadcast(index), "key"), other="explode(listed)")
     return met.where(f"bit_count(fingerprint ^ other) <= {radius}").selectExpr(
         *places.drop("blocks", "fingerprint").columns, "xxhash64(blocks, other) AS window"

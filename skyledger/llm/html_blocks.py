@@ -50,6 +50,9 @@ _HINTS = {word: hint for hint, words in HINT_WORDS.items() for word in words.spl
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses numbers with thousands of digits. Eight are already beyond every character.
+_OVERLONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True, eq=False, repr=False)
 class Element:
@@ -85,7 +88,7 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """The non-blank blocks in page order, with entities decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_ENTITY.sub(r"&#\1", html))
     reader.close()
     _inherit_marks(reader.elements, reader.blocks)
     _mark_densest(reader.elements, reader.blocks)

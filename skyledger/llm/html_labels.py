@@ -19,8 +19,9 @@ from skyledger.llm.html_blocks import FURNITURE, HINT_WORDS, Block, leaf_blocks
 MAX_SAMPLE_PAGES = 500
 LAYOUTS = 1500
 
-# A composed article has at most this many paragraphs.
+# A composed article has at most this many paragraphs, each at most so long.
 MAX_PARAGRAPHS = 12
+MAX_PARAGRAPH_CHARACTERS = 1000
 
 _KINDS = [hint for hint in HINT_WORDS if hint != "content"]
 _NOT_ARTICLE = FURNITURE - {"header", ".header"}
@@ -82,7 +83,8 @@ class _Layout:
     def __init__(self, prose: list[str], random: Random):
         self.main: list[str] = []
         self._random = random
-        self._prose = random.sample(prose, min(len(prose), random.randint(1, MAX_PARAGRAPHS)))
+        chosen = random.sample(prose, min(len(prose), random.randint(1, MAX_PARAGRAPHS)))
+        self._prose = [paragraph[-MAX_PARAGRAPH_CHARACTERS:].strip() for paragraph in chosen]
         self._words = " ".join(self._prose).split()
         self._semantic = self._chance(0.5)
 

@@ -45,8 +45,9 @@ def test_a_window_has_the_bits_that_most_of_its_features_have(spark):
     ]
 
 
+@pytest.mark.parametrize("flip_in_index", [True, False])
 @pytest.mark.parametrize("radius", [0, 7, 10])
-def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
+def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius, flip_in_index):
     random, centre = Random(0), 0x0123_4567_89AB_CDEF
     flips = [random.sample(range(64), radius + n % 2) for n in range(4000)]
     prints = [((centre ^ sum(1 << bit for bit in own)) + 2**63) % 2**64 - 2**63 for own in flips]
@@ -54,7 +55,8 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
     places = frame(
         spark, schema, [(n, 2, bits) for n, bits in enumerate(prints)] + [(-1, 3, centre)]
     )
-    hits = decontamination.close_windows(places, frame(spark, schema, [(0, 2, centre)]), radius)
+    windows = frame(spark, schema, [(0, 2, centre)])
+    hits = decontamination.close_windows(places, windows, radius, flip_in_index)
     assert sorted(set(rows(hits, "position"))) == [(n,) for n in range(0, 4000, 2)]
 
 
@@ -63,7 +65,7 @@ def test_an_exact_copy_is_found_at_any_length_and_place(spark):
     items = [" ".join(f"w{n}x{k}" for k in range(length)) for n, length in enumerate(lengths)]
     texts = [f"{prose(n, n)} {item} {prose(n, n % 2)}" for item in items for n in range(7)]
     table = benchmark(spark, items)
-    flagged = flag_contamination(documents(spark, texts), table, max_index_entries=30_000)
+    flagged = flag_contamination(documents(spark, texts), table, max_index_entries=1000)
     assert matches_of(dicts(flagged)) == {n: {n // 7: 1.0} for n in range(len(texts))}
 
 
