@@ -28,9 +28,11 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 RADIUS = 7
 
-# A broadcast index holds at most about so many fingerprints, of 8 bytes each. A larger benchmark
-# is searched in several passes. Its shingles are broadcast up to the second size, in bytes.
+# A broadcast index lists at most about so many fingerprints, some 200 MB at the usual radius. A
+# larger benchmark is searched in several passes.
 MAX_INDEX_ENTRIES = 8_000_000
+
+# The items' shingles are broadcast up to this size, and joined by a salted shuffle beyond it.
 MAX_BROADCAST_BYTES = 32 << 20
 
 # Candidate places are rounded to this many words, and verified with as many to spare each side.
@@ -118,9 +120,14 @@ def _words(text: Sql) -> Sql:
     return f"regexp_extract_all(lower(coalesce({text}, '')), {word}, 0)"
 
 
-def _shingles(words: Sql, width: Sql) -> Sql:
-    every = f"transform(run, (word, i) -> array_join(slice(run, i + 1, {width}), ' '))"
-    return let("run", words, f"slice({every}, 1, greatest(size(run) - {width} + 1, 0))")
+def _shingles(first: Sql, stop: Sql, width: Sql) -> Sql:
+    """The shingles of the words `w` from `first` up to `stop`, as far as there are words.
+
+    Inside a lambda, `slice` would copy all of `w` for every shingle.
+    """
+    shingle = f"array_join(transform(sequence(i, i + {width} - 1), k -> w[k]), ' ')"
+    starts = f"filter(sequence({first}, {stop} - {width}), i -> i >= 0 AND i + {width} <= size(w))"
+    return f"transform({starts}, i -> {shingle})"
 
 
 def _suits(scan: _Scan) -> Sql:
@@ -134,36 +141,39 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 
 def _weighted_shingles(items: DataFrame, item_count: int, shingle_words: int) -> DataFrame:
+    """Each item's distinct `shingles`, in groups of `members` with one `weight`."""
     sized = with_columns(items, n_words="size(words)", width=f"least(size(words), {shingle_words})")
     about = ["item", "item_id", "n_words", "width"]
-    distinct = f"array_distinct({_shingles('words', 'width')})"
+    distinct = let("w", "words", f"array_distinct({_shingles('0', 'n_words', 'width')})")
     held = sized.selectExpr(*about, f"explode({distinct}) AS shingle")
-    weighted = struct_of(shingle="shingle", weight=f"ln(1 + {item_count} / holders)")
-    counted = with_group_figures(held, ["shingle"], holders="count(*)")
-    return counted.groupBy(*about).agg(*named(shingles=f"sort_array(collect_list({weighted}))"))
+    return (
+        with_group_figures(held, ["shingle"], holders="count(*)")
+        .groupBy(*about, *named(weight=f"ln(1 + {item_count} / holders)"))
+        .agg(*named(members="collect_list(shingle)"))
+        .groupBy(*about)
+        .agg(*named(shingles="sort_array(collect_list(struct(weight, members)))"))
+    )
 
 
 def _verified() -> Sql:
     """The match of suspect `s` with the words `w`, at the best of its candidate places."""
-    # Inside a lambda, `slice` would copy all words of the document for every place.
-    positions = f"sequence(at - {SLACK_WORDS}, at + s.n_words + {2 * SLACK_WORDS - 1})"
-    stretch = f"array_compact(transform({positions}, place -> get(w, place)))"
-    found = "(total, x) -> total + if(array_contains(held, x.shingle), x.weight, 0)"
-    weight = let("held", _shingles(stretch, "s.width"), f"aggregate(s.shingles, 0D, {found})")
-    whole = "aggregate(s.shingles, 0D, (total, x) -> total + x.weight)"
-    best = f"array_max(transform(s.starts, at -> {weight}))"
-    return struct_of(item_id="s.item_id", similarity=f"round({best} / {whole}, 12)")
+
+    def weight_of(members: Sql) -> Sql:
+        return f"aggregate(s.shingles, 0D, (total, g) -> total + g.weight * size({members}))"
+
+    stretch = _shingles(f"at - {SLACK_WORDS}", f"at + s.n_words + {2 * SLACK_WORDS}", "s.width")
+    found = let("held", stretch, weight_of("array_intersect(g.members, held)"))
+    best = f"array_max(transform(s.starts, at -> {found}))"
+    similarity = f"round({best} / {weight_of('g.members')}, 12)"
+    return struct_of(item_id="s.item_id", similarity=similarity)
 
 
 def _candidates(
     texts: DataFrame, items: DataFrame, scan: _Scan, radius: int, max_index_entries: int
 ) -> DataFrame:
     """Each row key and `item` with close windows, and the word where the item would `start`."""
-    windows, found = materialize_with(
-        _item_windows(
-            items.where(_suits(scan)), scan
-        ), count="count(*)", sizes="collect_set(blocks)"
-    )
+    windows = _item_windows(items.where(_suits(scan)), scan)
+    windows, found = materialize_with(windows, count="count(*)", sizes="collect_set(blocks)")
     sizes = found["sizes"] or WINDOW_BLOCKS[-1:]
     places = scan.windows(texts.select(*ROW_KEY, "row.text"), ROW_KEY, _words("text"), sizes)
 
