@@ -37,9 +37,8 @@ def country(tmp_path_factory):
             weapon(0, 10, 5), weapon(1, 6, 6), weapon(2, 2, 0), weapon(3, 1, 2), weapon(4, 1, 1)
         ],
         raw_incidents=[
-            raw_incident(
-                datetime=str(day(at)), lon=lon, event_type=tags
-            ) for at, lon, tags in sightings
+            raw_incident(datetime=str(day(at)), lon=lon, event_type=tags)
+            for at, lon, tags in sightings
         ],
         raw_alerts=[
             alert("A", f"{day(10)} 12:00", f"{day(10)} 13:00"),
