@@ -26,6 +26,17 @@ class ChainModel:
     weights: dict[str, float]
     transitions: list[list[float]]
 
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        """What `from_arrays` needs to rebuild the model."""
+        names, weights = np.array(list(self.weights), str), np.array(list(self.weights.values()))
+        return {"names": names, "weights": weights, "transitions": np.array(self.transitions)}
+
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> "ChainModel":
+        """The model that gave these arrays."""
+        weights = zip(arrays["names"].tolist(), arrays["weights"].tolist(), strict=True)
+        return cls(dict(weights), arrays["transitions"].tolist())
+
     def score(self, item: Item) -> float:
         """What speaks for label 1. Unknown features say nothing."""
         return sum(map(self.weights.get, item, repeat(0.0)))

@@ -54,6 +54,20 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: BidirectionalGru
 
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        """What `from_arrays` needs to rebuild the model."""
+        numbered = {f"parameter{n}": array for n, array in enumerate(self.network.parameters)}
+        return {"languages": np.array(self.languages), **numbered}
+
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> "LanguageModel":
+        """The model that gave these arrays."""
+        languages, width = tuple(arrays["languages"].tolist()), arrays["parameter0"].shape[-1]
+        network = BidirectionalGru(len(languages), width, np.random.default_rng())
+        for n, array in enumerate(network.parameters):
+            array[...] = arrays[f"parameter{n}"]
+        return cls(languages, network)
+
     def byte_probabilities(self, text: bytes) -> np.ndarray:
         """For each byte of a text, the probability of each language."""
         parts = [np.empty((0, len(self.languages)), np.float32)]

@@ -31,6 +31,15 @@ class NbSvm:
     slope: float = DEFAULT_SLOPE
     offset: float = 0.0
 
+    def to_arrays(self) -> dict[str, np.ndarray]:
+        """What `from_arrays` needs to rebuild the model."""
+        return {name: np.asarray(value) for name, value in vars(self).items()}
+
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> "NbSvm":
+        """The model that gave these arrays."""
+        return cls(**{name: array[()] for name, array in arrays.items()})
+
     def margin(self, example: np.ndarray) -> float:
         """How far the example lies on the side of class 1."""
         return float(self.weights[example] @ _scaled(self.ratios, example)) + self.bias

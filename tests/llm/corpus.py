@@ -2,6 +2,7 @@
 
 from random import Random
 
+from skyledger.llm.stored_models import load_model, save_model
 from tests.helpers import frame
 
 # Texts that operators tend to stumble over.
@@ -36,6 +37,11 @@ def assert_clashing_columns_survive(found):
     assert {row[name] for row in found for name in CLASHING} == {"mine"}
 
 
+def saved_and_loaded(spark, model, folder):
+    save_model(spark, model, folder / "model.npz")
+    return load_model(spark, folder / "model.npz")
+
+
 def smallest_reachable(count, are_linked):
     """For items 0 to `count - 1`, the smallest item that links lead to."""
     groups = list(range(count))

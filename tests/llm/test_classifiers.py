@@ -55,11 +55,12 @@ def test_the_end_of_a_very_long_text_has_features_too():
     assert set(hasher.features(b"THE END!!")) <= set(hasher.features(start + b"THE END!!"))
 
 
-def test_quality_is_learned_from_labelled_texts(spark):
+def test_quality_is_learned_from_labelled_texts(spark, tmp_path):
     texts = [junk(n) if n % 4 == 0 else prose(n, 40) for n in range(400)]
     docs = documents(spark, [*texts, *ODD_TEXTS, prose(0, 80_000), (1, texts[1]), (None, junk(1))])
     known = [(n, int(n % 4 > 0)) for n in range(300)] + [(1, 1), (2, 0), (None, 0), (301, None)]
     model = train_quality_model(docs, frame(spark, "doc_id long, quality int", known))
+    model = corpus.saved_and_loaded(spark, model, tmp_path)
 
     scored = dicts(
         score_quality(corpus.with_clashing_columns(docs.selectExpr("*", "7 score")), model)
@@ -110,12 +111,13 @@ def test_every_position_sees_both_ends_and_no_padding():
     assert len(set(plain[1, 0])) == 3
 
 
-def test_languages_are_told_apart_on_unseen_texts(spark):
+def test_languages_are_told_apart_on_unseen_texts(spark, tmp_path):
     names = list(SYLLABLES)
     labelled = [(prose(n, 30, SYLLABLES[names[n % 2]]), names[n % 2]) for n in range(140)]
     unusable = [("no language", None), (None, "none"), ("123", "digits")]
     training = frame(spark, "text string, lang string", labelled[:100] * 2 + unusable)
     model = train_language_model(training, Training(steps=60, batch_sequences=32))
+    model = corpus.saved_and_loaded(spark, model, tmp_path)
     assert model.languages == ("open", "shut")
 
     mixed = f"{prose(0, 20_000, SYLLABLES['open'])} {prose(0, 30_000, SYLLABLES['shut'])}"

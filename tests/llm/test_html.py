@@ -4,9 +4,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from skyledger.llm.crf import ChainModel, TrainingSet
-from skyledger.llm.html_blocks import leaf_blocks
+from skyledger.llm.html_blocks import block_features, leaf_blocks
 from skyledger.llm.html_extraction import extract_main_text, main_text, train_extractor
 from skyledger.llm.html_labels import self_labelled_pages
 from tests.helpers import dicts, frame, rows
@@ -21,6 +23,8 @@ MENU = "<ul>" + "".join(f'<li><a href="/">{prose(n, 1)}</a>' for n in range(5))
 ARTICLE = f"<h1>{TITLE}</h1><p>{FIRST}<h2>Next</h2><ul><li>an item<li>one more</ul><p>{SECOND}</p>"
 MAIN_TEXT = "\n\n".join([TITLE, FIRST, "Next", "an item", "one more", SECOND])
 
+MARKUP = [*"<>/!-[]&#;=\"' x1?", "p", "div", "a href", "svg", "CDATA", "h1"]
+
 # Layouts that no training page has.
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{MENU}</header><main><article>{ARTICLE}</article>
@@ -60,12 +64,20 @@ def model(spark):
         ("<svg><svg></svg>hidden</svg><svg/>a<![odd]>b", ["ab"]),
         ("<nav><button>never closed</nav>a", ["a"]),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deep"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="overlong"),
     ],
 )
 def test_blocks_are_read_from_broken_markup(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(MARKUP)))
+def test_no_jumble_of_markup_fails(pieces):
+    blocks = leaf_blocks("".join(pieces))
+    assert len(block_features(blocks)) == len(blocks)
+
+
 def test_the_chain_agrees_with_trying_every_labelling():
     random = np.random.default_rng(0)
     items, labels = [["a"], ["a", "b"], [], ["c"], ["b", "c"]], [False, True, True, False, True]
@@ -107,13 +119,14 @@ def test_every_page_gets_its_whole_text(spark, model):
     corpus.assert_clashing_columns_survive(found)
 
 
-def test_the_labels_decide_what_is_main_text(spark):
+def test_the_labels_decide_what_is_main_text(spark, tmp_path):
     labelled = [
         (f"<article>{prose(n, 9)}</article><footer>{n}</footer>", f" {n}\n") for n in range(9)
     ]
     model = train_extractor(
         frame(spark, "html string, main_text string", [*labelled, (None, None)])
     )
+    model = corpus.saved_and_loaded(spark, model, tmp_path)
     assert main_text("<article>some words</article><footer>kept</footer>", model) == "kept"
 
 
