@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.expressions import literal
+from skyledger.functions.expressions import literal, named
 from skyledger.llm.adam import Adam
 from skyledger.llm.batches import values
 from skyledger.llm.gru import PADDING, BidirectionalGru
 from skyledger.llm.rows import unpacked, utf8
+from skyledger.llm.samples import among_lowest
 from skyledger.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -144,10 +145,16 @@ def _excerpts(docs: DataFrame, training: Training) -> dict[str, list[str]]:
         .selectExpr("string(lang) AS lang", "text", "xxhash64(text) AS draw")
         .selectExpr("lang", "draw", f"substring(text, {start}, {EXCERPT_CHARACTERS}) AS excerpt")
     )
-    sample = top_per_group(candidates, ["lang"], "draw", training.docs_per_language)
+    counts = candidates.groupBy("lang").agg(*named(texts="approx_count_distinct(draw)"))
+    # The sample could not hold more languages than this, which bounds the broadcast.
+    counts = F.broadcast(counts.orderBy(F.desc("texts"), "lang").limit(training.max_docs))
+    likely = candidates.join(counts, "lang").where(
+        among_lowest("draw", training.docs_per_language, "texts")
+    )
+    sample = top_per_group(likely.distinct(), ["lang"], "draw", training.docs_per_language)
     sample = sample.orderBy("position", "lang").limit(training.max_docs)
     excerpts: dict[str, list[str]] = {}
-    for lang, excerpt in dict.fromkeys(sample.select("lang", "excerpt").collect()):
+    for lang, excerpt in sample.select("lang", "excerpt").collect():
         excerpts.setdefault(lang, []).append(excerpt)
     return excerpts
 
