@@ -92,7 +92,6 @@ def _uncalibrated(
 ) -> NbSvm:
     """Optimise one example's multiplier at a time, setting aside those that are clearly right."""
     ratios = log_count_ratios(examples, labels, dimensions)
-    vectors = [_scaled(ratios, example) for example in examples]
     signs = np.where(labels, 1.0, -1.0).tolist()
     weights, bias, multipliers = np.zeros(dimensions, np.float32), 0.0, [0.0] * len(signs)
     random = np.random.default_rng(0)
@@ -100,8 +99,8 @@ def _uncalibrated(
     for _ in range(MAX_PASSES):
         worst, remaining = 0.0, []
         for number in random.permutation(active).tolist():
-            example, vector, sign = examples[number], vectors[number], signs[number]
-            old = multipliers[number]
+            example = examples[number].astype(np.intp)
+            vector, sign, old = _scaled(ratios, example), signs[number], multipliers[number]
             gradient = sign * (float(weights[example] @ vector) + bias) - 1
             # The bias is the weight of one more feature, which is always 1.
             new = min(max(old - gradient / (float(vector @ vector) + 1), 0.0), cost)

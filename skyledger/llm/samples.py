@@ -27,4 +27,4 @@ def collect_sample(examples: DataFrame, size: Sql, max_rows: int, max_size: int)
         rows, sizes = (draws[name].to_numpy().cumsum() for name in ("rows", "size"))
         fitting = draws["draw"].to_numpy()[(rows <= max_rows) & (sizes <= max_size)]
         taken = f"draw <= {fitting[-1]}L" if len(fitting) else "false"
-        return stored.where(taken).toArrow().sort_by("draw")
+        return stored.where(taken).orderBy("draw").toArrow()
