@@ -93,3 +93,13 @@ def test_a_stage_takes_rows_of_nulls_and_an_empty_table(spark, location, name, s
         survivors = empty_texts.where("predicted = 1").count()
     assert rows(stage(spark, nulls, location)) == [(None,) * 5] * survivors
     assert rows(stage(spark, nulls.limit(0), location)) == []
+
+
+def test_the_whole_pipeline_gives_a_mix_without_junk_or_benchmark_items(spark, location):
+    labels, items = read_tables(spark, location, "labels", "benchmark")
+    mix = corpus_pipeline.run(spark, location)
+    ids, epochs, texts = zip(*rows(mix, "doc_id", "epoch", "text"))
+
+    assert len(set(zip(ids, epochs))) == len(ids) > 500 and max(epochs) <= 3
+    assert not set(ids) & {doc_id for doc_id, *_ in rows(labels.where("quality = 0"))}
+    assert not any(item in text for _, item in rows(items) for text in texts)
