@@ -1,13 +1,14 @@
 """Groups of near-duplicate embeddings, by an exact range join around pivots.
 
 On the unit sphere a cosine threshold is a distance, the *reach*. Every vector is at home in the
-cell of its nearest pivot. If it lies within reach of a vector of another cell, the triangle
-inequality puts that cell's pivot at most twice the reach farther from it than its own. So it
-visits only such cells, and each cell is joined on its own.
+cell of its nearest pivot. By the triangle inequality, two vectors of different cells are at least
+as far apart as their distances to the boundary between those cells add up to. So if they are
+linked, one of them lies within half the reach of that boundary. A vector visits only the cells
+across such boundaries, and each cell is joined on its own.
 
 Pivots prune well where vectors form clusters or the threshold is strict. Vectors that are spread
-evenly over many dimensions visit half of their label's cells, and the work then grows with the
-square of a label's size, as for any exact join. It still comes in tiles of bounded size.
+evenly over many dimensions visit a share of their label's cells that falls only slowly as cells
+multiply, so the work grows almost with the square of a label's size. It comes in bounded tiles.
 """
 
 import math
@@ -44,6 +45,7 @@ _USABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x != 0) "
     "AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
 )
+_CARRIED = ("space", "node", "copies", "embedding", "origin")
 _LINKS = "node bigint, root bigint, links bigint"
 _DIGEST = {"high": "xxhash64(space, embedding)", "low": "xxhash64(1, embedding, space)"}
 
@@ -109,7 +111,9 @@ def _routed(points: DataFrame, pivot_points: DataFrame, reach: float) -> DataFra
     chosen = defaultdict(list)
     for pivot in pivot_points.select("space", "embedding").collect():
         chosen[pivot.space].append(pivot.embedding)
-    pivots = {space: _unit_vectors(pa.array(listed)) for space, listed in chosen.items()}
+    pivots = {
+        space: separated(_unit_vectors(pa.array(listed)), reach) for space, listed in chosen.items()
+    }
 
     @F.arrow_udf("array<int>")
     def cells(spaces: pa.Array, embeddings: pa.Array) -> pa.Array:
@@ -121,7 +125,7 @@ def _routed(points: DataFrame, pivot_points: DataFrame, reach: float) -> DataFra
             if own is None:
                 continue
             for part in np.array_split(rows, math.ceil(len(rows) * len(own) / PRODUCTS_AT_ONCE)):
-                found = _routes(_unit_vectors(embeddings.take(part)), own, reach)
+                found = cell_routes(_unit_vectors(embeddings.take(part)), own, reach)
                 for row, route in zip(part, found, strict=True):
                     routes[row] = route
         return pa.array(routes, pa.list_(pa.int32()))
@@ -130,23 +134,42 @@ def _routed(points: DataFrame, pivot_points: DataFrame, reach: float) -> DataFra
     return points.select(*kept, cells("space", "embedding").alias("cells"))
 
 
-def _routes(vectors: np.ndarray, pivots: np.ndarray, reach: float) -> list[list[int]]:
-    distances = np.sqrt(np.maximum(2 - 2 * vectors @ pivots.T, 0))
-    home, cell = distances.argmin(axis=1)[:, None], np.arange(len(pivots))
-    near = distances <= distances.min(axis=1, keepdims=True) + 2 * reach + SLACK
-    # Of two cells only one receives the other's vectors, so a pair is found once. Alternating
-    # the direction gives all cells about as many visitors.
-    visits = near & np.where((home + cell) % 2, cell < home, cell > home)
-    return [[own, *cell[row].tolist()] for (own,), row in zip(home.tolist(), visits, strict=True)]
+def separated(pivots: np.ndarray, reach: float) -> np.ndarray:
+    """The unit vectors that have no earlier kept one within reach.
+
+    Several pivots in one group of near copies would make the whole group visit all their cells.
+    """
+    kept = np.ones(len(pivots), bool)
+    for number, pivot in enumerate(pivots):
+        if kept[number]:
+            kept[number + 1 :] &= 2 - 2 * (pivots[number + 1 :] @ pivot) > reach**2
+    return pivots[kept]
+
+
+def cell_routes(vectors: np.ndarray, pivots: np.ndarray, reach: float) -> list[list[int]]:
+    """Each unit vector's home cell, and then in rising order the cells that it visits."""
+    cosines = vectors @ pivots.T
+    home = cosines.argmax(axis=1)
+    # The distance to a boundary is the lead of the home's cosine, over the pivots' distance.
+    lead = cosines.max(axis=1, keepdims=True) - cosines
+    apart = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0))
+    visits = (lead <= apart * reach / 2 + SLACK) & (np.arange(len(pivots)) != home[:, None])
+    routes = zip(home.tolist(), visits, strict=True)
+    return [[own, *np.flatnonzero(visited).tolist()] for own, visited in routes]
 
 
 def _tiled(routed: DataFrame, block_rows: int) -> DataFrame:
     """Copy each vector to its tiles. A tile is a block of a cell's own vectors and any later one.
 
-    A cell's own vectors fill its first `home_blocks` blocks, and its visitors the others.
+    A cell's own vectors fill its first `home_blocks` blocks, and its visitors the others. Each
+    names its home as `origin`, and at home it lists the earlier cells that it has `met`.
     """
-    arrivals = routed.selectExpr("*", "posexplode(cells) AS (stop, pivot_no)").selectExpr(
-        "* EXCEPT (cells, stop, pivot_no)", "xxhash64(space, pivot_no) AS cell", "stop = 0 AS home"
+    routed = with_columns(routed, origin="cells[0]", met="filter(cells, c -> c < cells[0])")
+    arrivals = routed.selectExpr("*", "explode(cells) AS pivot_no").selectExpr(
+        *_CARRIED,
+        "xxhash64(space, pivot_no) AS cell",
+        "pivot_no = origin AS home",
+        "if(pivot_no = origin, met, array()) AS met",
     )
     sizes, found = materialize_with(
         arrivals.groupBy("cell").agg(
@@ -164,7 +187,7 @@ def _tiled(routed: DataFrame, block_rows: int) -> DataFrame:
     dealt = with_columns(sized, block=f"if(home, pmod(hash(node), home_blocks), {as_visitor})")
     partners = "sequence(0, home_blocks + if(home, visitor_blocks, 0) - 1)"
     return with_columns(dealt, partner=f"explode({partners})").selectExpr(
-        *("space", "cell", "node", "copies", "embedding"),
+        *(*_CARRIED, "cell", "met"),
         "least(block, partner) AS left_block",
         "greatest(block, partner) AS right_block",
         "block",
@@ -172,12 +195,17 @@ def _tiled(routed: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _joined(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Each linked vector of a tile, with its number of links there and its smallest relative."""
+    """Each linked vector of a tile, with its number of links there and its smallest relative.
+
+    Two vectors that visit each other's cells count in the earlier of the two alone.
+    """
     tile = tile.sort_by("node")
     vectors = _unit_vectors(tile["embedding"].combine_chunks())
     nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     left_block, right_block = tile["left_block"][0].as_py(), tile["right_block"][0].as_py()
     left, right = np.flatnonzero(block == left_block), np.flatnonzero(block == right_block)
+    origin, met = tile["origin"].to_numpy(), tile["met"].combine_chunks()
+    meetings = met.value_parent_indices().to_numpy() << 32 | met.flatten().to_numpy()
 
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     others = vectors[right].T
@@ -185,14 +213,18 @@ def _joined(tile: pa.Table, min_cosine: float) -> pa.Table:
     for start in range(0, len(left), step):
         a, b = np.nonzero(vectors[left[start : start + step]] @ others >= min_cosine)
         a, b = left[start + a], right[b]
-        if left_block == right_block:
-            a, b = a[a < b], b[a < b]
+        counted = a < b if left_block == right_block else _lacks(meetings, a << 32 | origin[b])
+        a, b = a[counted], b[counted]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
         roots = united(roots, a, b)
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
+def _lacks(in_order: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return in_order.searchsorted(wanted, "left") == in_order.searchsorted(wanted, "right")
+
+
 def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from skyledger.llm import gray_index
-from skyledger.llm.embedding_dedup import near_duplicate_vectors
+from skyledger.llm.embedding_dedup import cell_routes, near_duplicate_vectors, separated
 from skyledger.llm.graph import components
 from skyledger.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from tests.helpers import dicts, frame, rows
@@ -106,6 +106,30 @@ def test_vectors_are_linked_as_by_comparing_all_pairs(spark, sizes):
     ]
 
 
+def random_unit_vectors(seed, count, width):
+    vectors = np.random.default_rng(seed).normal(size=(count, width))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("reach", [0.05, 0.37, 1.5])
+def test_of_two_close_vectors_one_comes_to_the_home_of_the_other(reach):
+    vectors = random_unit_vectors(0, 500, 3)
+    routes = cell_routes(vectors, vectors[:40], reach)
+    for a, b in zip(*np.nonzero(2 - 2 * vectors @ vectors.T <= reach**2)):
+        assert routes[a][0] in routes[b] or routes[b][0] in routes[a]
+
+
+def test_evenly_spread_vectors_visit_a_small_share_of_many_cells():
+    routes = cell_routes(random_unit_vectors(0, 500, 64), random_unit_vectors(1, 1000, 64), 0.37)
+    assert np.mean([len(route) for route in routes]) < 160
+
+
+def test_a_group_of_near_copies_keeps_one_pivot():
+    angles = np.array([0, 0.1, 1, 0.3, 0.5, 1])
+    pivots = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    assert np.array_equal(separated(pivots, 0.37), pivots[[0, 2, 4]])
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     lonely = [(vector, 1) for vector in unusable] + [([1.0, 0.0], None)] * 2
