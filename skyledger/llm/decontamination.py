@@ -7,6 +7,9 @@
    Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 3. Each candidate is verified on the words themselves, by the weight of the item's shingles that
    the document has at that place.
+
+Items that share a template have close windows, and would all meet every document that quotes it.
+Their windows meet only those documents that have one of their rarest shingles, as a match must.
 """
 
 import math
@@ -35,9 +38,14 @@ MAX_INDEX_ENTRIES = 8_000_000
 # The items' shingles are broadcast up to this size, and joined by a salted shuffle beyond it.
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A shingle that more items have is part of a template. This sizes the work and changes no result.
+TEMPLATE_ITEMS = 16
+
 # Candidate places are rounded to this many words, and verified with as many to spare each side.
 SLACK_WORDS = 8
 
+_START = f"int(floor((position - item_position) / {SLACK_WORDS}) * {SLACK_WORDS}) AS start"
+
 
 @dataclass(frozen=True)
 class _Scan:
@@ -88,6 +96,8 @@ def flag_contamination(
     """
     if shingle_words < 1 or not 0 <= radius < 32:
         raise ValueError("shingle_words must be at least 1, and radius 0 to 31")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0, and at most 1")
     items, figures = materialize_with(
         _items(benchmark),
         items="count(*)",
@@ -96,10 +106,19 @@ def flag_contamination(
     )
     texts = keyed(docs)
     scans = [scan for n, scan in enumerate(_SCANS) if figures[f"scan{n}"]] or _SCANS[:1]
-    places = union_all(_candidates(texts, items, scan, radius, max_index_entries) for scan in scans)
-    suspects = places.groupBy(*ROW_KEY, "item").agg(*named(starts="collect_set(start)"))
+    shingles, sharing = materialize_with(
+        _weighted_shingles(items, figures["items"], shingle_words), items="count_if(templated)"
+    )
+    places = []
+    if sharing["items"]:
+        templated = shingles.where("templated")
+        pairs = materialize(_possible_pairs(texts, templated, shingle_words, min_similarity))
+        alike = items.join(templated.hint("merge"), "item", "left_semi")
+        items = items.join(templated.hint("merge"), "item", "left_anti")
+        places += [_candidates_among(pairs, texts, alike, scan, radius) for scan in scans]
+    places += [_candidates(texts, items, scan, radius, max_index_entries) for scan in scans]
+    suspects = union_all(places).groupBy(*ROW_KEY, "item").agg(*named(starts="collect_set(start)"))
 
-    shingles = _weighted_shingles(items, figures["items"], shingle_words)
     is_small = figures["bytes"] * shingle_words <= MAX_BROADCAST_BYTES
     listed = (
         lookup_join(suspects, shingles, "item", "inner", "true", is_small)
@@ -141,7 +160,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 
 def _weighted_shingles(items: DataFrame, item_count: int, shingle_words: int) -> DataFrame:
-    """Each item's distinct `shingles`, in groups of `members` with one `weight`."""
+    """Each item's distinct `shingles`, as `members` by `weight`, and whether it is `templated`."""
     sized = with_columns(items, n_words="size(words)", width=f"least(size(words), {shingle_words})")
     about = ["item", "item_id", "n_words", "width"]
     distinct = let("w", "words", f"array_distinct({_shingles('0', 'n_words', 'width')})")
@@ -149,10 +168,43 @@ def _weighted_shingles(items: DataFrame, item_count: int, shingle_words: int) ->
     return (
         with_group_figures(held, ["shingle"], holders="count(*)")
         .groupBy(*about, *named(weight=f"ln(1 + {item_count} / holders)"))
-        .agg(*named(members="collect_list(shingle)"))
+        .agg(*named(members="collect_list(shingle)", holders="max(holders)"))
         .groupBy(*about)
-        .agg(*named(shingles="sort_array(collect_list(struct(weight, members)))"))
+        .agg(
+            *named(
+                shingles="sort_array(collect_list(struct(weight, members)))",
+                templated=f"max(holders) > {TEMPLATE_ITEMS}",
+            )
+        )
+    )
+
+
+def _possible_pairs(
+    texts: DataFrame, shingles: DataFrame, width: int, min_similarity: float
+) -> DataFrame:
+    """Each row key, with each `item` of whose heaviest shingles its text has one.
+
+    These are so many that the others together weigh too little for a match.
+    """
+    single = shingles.selectExpr("item", "inline(shingles)")
+    single = single.selectExpr("item", "weight", "explode(members) AS shingle")
+    summed = "sum(weight) OVER (PARTITION BY item"
+    shares = with_columns(single, share=f"{summed} ORDER BY weight, shingle) / {summed})")
+    # The allowance for rounding can only add shingles.
+    heaviest = shares.where(f"share >= {literal(min_similarity)} - 1E-9")
+    heaviest, found = materialize_with(
+        heaviest.selectExpr("item", "xxhash64(shingle) AS shingle"), count="count(*)"
+    )
+    shingle = f"concat_ws(' ', {', '.join(f'w[at + {n}]' for n in range(width))})"
+    starts = f"if(size(w) >= {width}, sequence(0, size(w) - {width}), NULL)"
+    held = (
+        texts.selectExpr(*ROW_KEY, f"{_words('row.text')} AS w")
+        .selectExpr("*", f"explode({starts}) AS at")
+        .selectExpr(*ROW_KEY, f"xxhash64({shingle}) AS shingle")
     )
+    is_small = found["count"] <= MAX_BROADCAST_ROWS
+    met = lookup_join(held, heaviest, "shingle", "inner", "true", is_small)
+    return met.select(*ROW_KEY, "item").distinct()
 
 
 def _verified() -> Sql:
@@ -187,9 +239,30 @@ def _candidates(
     )
     owners = windows.select("window", "item", "item_position")
     is_small = found["count"] <= MAX_BROADCAST_ROWS
-    start = f"int(floor((position - item_position) / {SLACK_WORDS}) * {SLACK_WORDS})"
     placed = lookup_join(hits, owners, "window", "inner", "true", is_small)
-    return placed.selectExpr(*ROW_KEY, "item", f"{start} AS start")
+    return placed.selectExpr(*ROW_KEY, "item", _START)
+
+
+def _candidates_among(
+    pairs: DataFrame, texts: DataFrame, items: DataFrame, scan: _Scan, radius: int
+) -> DataFrame:
+    """The `_candidates` that belong to the given pairs of row key and `item`."""
+    windows, found = materialize_with(
+        _item_windows(items.where(_suits(scan)), scan),
+        count="count(*)",
+        sizes="collect_set(blocks)",
+    )
+    texts = texts.select(*ROW_KEY, "row.text").join(pairs.hint("merge"), ROW_KEY, "left_semi")
+    places = scan.windows(texts, ROW_KEY, _words("text"), found["sizes"] or WINDOW_BLOCKS[-1:])
+    placed = lookup_join(
+        places.join(pairs.hint("merge"), ROW_KEY),
+        windows.withColumnsRenamed({"blocks": "item_blocks", "fingerprint": "other"}),
+        "item",
+        "inner",
+        f"blocks = item_blocks AND bit_count(fingerprint ^ other) <= {radius}",
+        found["count"] <= MAX_BROADCAST_ROWS,
+    )
+    return placed.selectExpr(*ROW_KEY, "item", _START)
 
 
 def _item_windows(items: DataFrame, scan: _Scan) -> DataFrame:

@@ -100,6 +100,25 @@ def test_edited_copies_are_judged_by_the_weight_of_their_shingles(spark):
     corpus.assert_clashing_columns_survive(flagged)
 
 
+def test_a_template_brings_up_only_the_items_that_can_match(spark, monkeypatch):
+    template = prose(0, 40)
+    items = [f"{template} {prose(n, 20)}" for n in range(1, 41)]
+    items += [f"{template} end", prose(50, 30)]
+    texts = [f"{prose(100 + n, n)} {template} {prose(200 + n, 30)}" for n in range(30)]
+    texts += [f"{prose(300, 9)} {items[7]}", f"so {items[41]} then", *ODD_TEXTS]
+    pairs, candidates_among = [], decontamination._candidates_among
+
+    def noting_pairs(possible, *others):
+        pairs.extend(rows(possible))
+        return candidates_among(possible, *others)
+
+    monkeypatch.setattr(decontamination, "_candidates_among", noting_pairs)
+    flagged = flag_contamination(documents(spark, texts), benchmark(spark, items))
+    found = {doc_id: set(own) for doc_id, own in matches_of(dicts(flagged)).items()}
+    assert found == {**dict.fromkeys(range(30), {40}), 30: {7, 40}, 31: {41}}
+    assert len(pairs) == 32
+
+
 def test_an_empty_side_matches_nothing(spark):
     docs, items = documents(spark, [prose(0, 20)]), benchmark(spark, [prose(0, 20)])
     assert rows(flag_contamination(docs, items.limit(0)), "contaminated") == [(False,)]
