@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise
 
 # Elements whose content is never shown as text.
 UNSHOWN = frozenset(
@@ -19,6 +20,9 @@ BLOCKS = HEADINGS.union(
     "ul ol li menu dl dt dd table caption thead tbody tfoot tr td th fieldset legend".split(),
 )
 
+# Inline elements that can be hidden, or hold an advert, in the middle of a block.
+INSERTS = frozenset("span a ins small label".split())
+
 # The elements that a start tag ends, where they were left open, besides paragraphs and headings.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -42,11 +46,20 @@ HINT_WORDS = {
     "comments": "comment comments reply replies respond responses discussion",
 }
 
+# Headings that say the same about the section which they open. Numbers and signs are ignored.
+HINT_HEADINGS = {
+    "comments": "comment, comments, reader comments, replies, responses, leave a reply, "
+    "leave a comment, kommentare, comentarios, commentaires",
+    "sidebar": "related articles, related posts, related stories, most read, you may also like",
+    "advert": "advertisement, sponsored, anzeige, publicidad, publicité",
+}
+
 # The marks of main content and of page furniture: tags, and hints with a dot in front.
-CONTENT = frozenset({"article", "main", ".content"})
+CONTENT = frozenset({"article", "main", ".content", ".titled"})
 FURNITURE = LANDMARKS.union([".hidden", ".nested"], (f".{hint}" for hint in HINT_WORDS)) - CONTENT
 
 _HINTS = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
+_HEADING_HINTS = {text: hint for hint, own in HINT_HEADINGS.items() for text in own.split(", ")}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -59,7 +72,8 @@ class Element:
     """A block element, with what it inherits from its ancestors.
 
     `marks` are its tag and its hints, and `within` those of all its ancestors too. `nearest` is
-    the innermost landmark or hint. `prose` counts the characters outside links below it.
+    the innermost landmark or hint. `prose` counts the characters outside links below it, and
+    `free_prose` those of them outside furniture that has no title.
     """
 
     tag: str
@@ -68,7 +82,9 @@ class Element:
     within: frozenset[str] = frozenset()
     nearest: str = ""
     prose: float = 0.0
+    free_prose: float = 0.0
     holds_title: bool = False
+    holds_article: bool = False
 
 
 @dataclass(slots=True)
@@ -90,7 +106,9 @@ def leaf_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     reader.feed(_OVERLONG_ENTITY.sub(r"&#\1", html))
     reader.close()
-    _inherit_marks(reader.elements, reader.blocks)
+    _sum_up(reader.elements, reader.blocks)
+    _mark_by_headings(reader.elements, reader.blocks)
+    _inherit_marks(reader.elements)
     _mark_densest(reader.elements, reader.blocks)
     return reader.blocks
 
@@ -130,36 +148,66 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     return described
 
 
-def _inherit_marks(elements: list[Element], blocks: list[Block]) -> None:
-    """Hand the marks down the tree, whose elements come in page order from the root.
+def _sum_up(elements: list[Element], blocks: list[Block]) -> None:
+    """Hand prose and titles up the tree, whose elements come in page order from the root."""
+    for block in blocks:
+        block.element.free_prose = block.element.prose = block.element.prose + block.prose
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        parent.prose += element.prose
+        if element.holds_title or FURNITURE.isdisjoint(element.marks):
+            parent.free_prose += element.free_prose
+        element.holds_article |= element.holds_title and not CONTENT.isdisjoint(element.marks)
+        parent.holds_article |= element.holds_article
+        parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
+
+
+def _mark_by_headings(elements: list[Element], blocks: list[Block]) -> None:
+    """Give a section without a title the hint of the heading that is its first element."""
+    hints = {
+        block.element: _HEADING_HINTS.get(block.text.lower().strip("0123456789():. "))
+        for block in blocks
+        if block.element.tag in HEADINGS
+    }
+    for section, first in pairwise(elements):
+        if hints.get(first) and first.parent is section and not section.holds_title:
+            section.marks.append(f".{hints[first]}")
+
+
+def _inherit_marks(elements: list[Element]) -> None:
+    """Hand the marks down the tree.
 
     What holds both a title and the bulk of the prose is a frame, whatever it is called. Pages wrap
-    everything in a form, or in a class such as "with-sidebar".
+    everything in a form, or in a class such as "with-sidebar". If the title's place is marked as
+    content, furniture does not count towards the bulk: comments may outweigh their article.
     """
-    for block in blocks:
-        block.element.prose += block.prose
     root, *others = elements
-    for element in reversed(others):
-        element.parent.prose += element.prose
-        element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
     for element in others:
         marks, parent = element.marks, element.parent
-        if element.holds_title and element.tag != "header" and 2 * element.prose > root.prose:
-            marks = [mark for mark in marks if mark not in FURNITURE]
+        if element.holds_title and element.tag != "header":
+            leads = element.holds_article and 2 * element.free_prose > root.free_prose
+            if leads or 2 * element.prose > root.prose:
+                marks = [mark for mark in marks if mark not in FURNITURE]
+            if element.tag == "article":
+                marks = [".titled", *marks]
         element.within = parent.within.union(marks)
         telling = (mark for mark in reversed(marks) if mark in FURNITURE or mark in CONTENT)
         element.nearest = next(telling, parent.nearest)
 
 
 def _mark_densest(elements: list[Element], blocks: list[Block]) -> None:
-    """Mark all below the element whose own children hold the most prose outside furniture."""
+    """Mark all below the element whose own children hold the most prose outside furniture.
+
+    An article with a title and prose of its own goes before all that lies outside it.
+    """
+    free = [block for block in blocks if block.prose and not block.element.within & FURNITURE]
+    titled = [block for block in free if ".titled" in block.element.within]
     by_parent: Counter[Element] = Counter()
-    for block in blocks:
-        if block.prose and not block.element.within & FURNITURE:
-            element = block.element
-            # A box with text of its own and no paragraphs is more often a notice than prose.
-            weight = 1 if element.tag == "p" or element.within & CONTENT else 0.5
-            by_parent[element.parent or element] += weight * block.prose
+    for block in titled if any(block.element.tag != "h1" for block in titled) else free:
+        element = block.element
+        # A box with text of its own and no paragraphs is more often a notice than prose.
+        weight = 1 if element.tag == "p" or element.within & CONTENT else 0.5
+        by_parent[element.parent or element] += weight * block.prose
     inside = {element for element, _ in by_parent.most_common(1)}
     for element in elements:
         if element in inside or element.parent in inside:
@@ -168,7 +216,11 @@ def _mark_densest(elements: list[Element], blocks: list[Block]) -> None:
 
 
 class _BlockReader(HTMLParser):
-    """Tolerates unclosed and stray tags, as browsers do. Inline elements leave no trace."""
+    """Tolerates unclosed and stray tags, as browsers do.
+
+    Inline elements leave only their text. Hidden ones and adverts are muted up to their end tag,
+    or at most to the end of their block.
+    """
 
     def __init__(self):
         super().__init__()
@@ -177,6 +229,7 @@ class _BlockReader(HTMLParser):
         self._open = self.elements[:]
         self._open_tags: Counter[str] = Counter()
         self._unshown: list[str] = []
+        self._muted: list[str] = []
         self._parts: list[str] = []
         self._in_link, self._linked = False, 0
 
@@ -188,6 +241,8 @@ class _BlockReader(HTMLParser):
             self._begin(tag, attrs)
         elif tag in UNSHOWN:
             self._unshown.append(tag)
+        elif tag in self._muted[:1] or not self._muted and _is_insert(tag, attrs):
+            self._muted.append(tag)
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
         elif tag == "br":
@@ -200,6 +255,8 @@ class _BlockReader(HTMLParser):
             self._unshown.pop()
         elif self._unshown and not (tag in LANDMARKS and self._open_tags[tag]):
             return
+        elif tag in self._muted[:1]:
+            self._muted.pop()
         elif tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
@@ -209,7 +266,7 @@ class _BlockReader(HTMLParser):
                 pass
 
     def handle_data(self, data):
-        if not self._unshown:
+        if not self._unshown and not self._muted:
             self._parts.append(data)
             self._linked += len(data.strip()) if self._in_link else 0
 
@@ -243,7 +300,11 @@ class _BlockReader(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(Block(text, self._open[-1], min(self._linked / len(text), 1)))
-        self._parts, self._linked = [], 0
+        self._parts, self._muted, self._linked = [], [], 0
+
+
+def _is_insert(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    return tag in INSERTS and not {".hidden", ".advert"}.isdisjoint(_hints(attrs))
 
 
 def _hints(attrs: list[tuple[str, str | None]]) -> list[str]:

@@ -90,7 +90,10 @@ class _Layout:
 
     def page(self) -> str:
         before = self._some("header", "menu", "notice", "advert", "form", "sidebar")
-        middle = self._some("menu", "advert", share=0.15) + self._article()
+        article = self._article()
+        middle = self._some("menu", "advert", share=0.15) + article
+        if article.startswith("<article") and "<h1>" in article and self._chance(0.4):
+            middle += self._unnamed_prose()
         middle += self._some("comments", "sidebar", "form", share=0.3)
         if self._chance(0.5):
             middle = self._wrapped("content", middle, "main")
@@ -137,6 +140,15 @@ class _Layout:
             "".join(self._kept(tag, self._phrase(1, longest)) for _ in range(count))
         )
 
+    def _unnamed_prose(self) -> str:
+        """Teasers or replies, which nothing but their place outside the article gives away."""
+        tag = self._random.choice(["div", "article"])
+        frame = self._random.choice(["{}", f"<{tag}>{{}}</{tag}>"])
+        count = self._random.randint(1, 5)
+        items = (frame.format(f"<p>{self._filler(4, 90)}</p>") for _ in range(count))
+        heading = f"<h3>{self._filler(1, 4)}</h3>" if self._chance(0.5) else ""
+        return f"<section>{heading}{''.join(items)}</section>"
+
     def _kept(self, tag: str, text: str) -> str:
         if self._chance(0.02):
             text += " © a picture credit"

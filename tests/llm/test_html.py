@@ -21,6 +21,7 @@ TITLE = prose(1, 5)
 FIRST, SECOND, ASIDE = f"{prose(2, 60)}.", f"{prose(3, 40)}.", f"{prose(4, 50)}."
 MENU = "<ul>" + "".join(f'<li><a href="/">{prose(n, 1)}</a>' for n in range(5)) + "</ul>"
 ARTICLE = f"<h1>{TITLE}</h1><p>{FIRST}<h2>Next</h2><ul><li>an item<li>one more</ul><p>{SECOND}</p>"
+THREAD = f"<p>{ASIDE}</p>" * 12
 MAIN_TEXT = "\n\n".join([TITLE, FIRST, "Next", "an item", "one more", SECOND])
 
 MARKUP = [*"<>/!-[]&#;=\"' x1?", "p", "div", "a href", "svg", "CDATA", "h1"]
@@ -39,6 +40,11 @@ LAYOUTS = {
         <nav>{MENU}</nav><article>{ARTICLE}</article><div class="sidebar">{ASIDE}</div>""",
     "bare": f"<div>{MENU}</div><div>{ARTICLE}</div><div>{MENU}</div><div>&copy; Site</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>&copy; Site</table>",
+    "outweighed": f"""<div class="layout-sidebar"><article class="post has-comments">{ARTICLE}
+        </article></div><div id="comments">{THREAD}</div>""",
+    "unnamed replies": f"<main><article>{ARTICLE}</article><div>{THREAD}</div></main>",
+    "headed replies": f"<div>{ARTICLE}</div><div><h3>Comments (12)</h3>{THREAD}</div>",
+    "teasers": f"<article>{ARTICLE}</article><div>{f'<article><p>{ASIDE}</article>' * 4}</div>",
 }
 
 
@@ -63,6 +69,8 @@ def model(spark):
         ("<div>a<div>b</div>c</span></p></div><hr>d", ["a", "b", "c", "d"]),
         ("<svg><svg></svg>hidden</svg><svg/>a<![odd]>b", ["ab"]),
         ("<nav><button>never closed</nav>a", ["a"]),
+        ('<p>a <span hidden>b <span>c</span> d</span>e<a class="ad" href="/">f</a>', ["a e"]),
+        ('<p>a<span style="display: none">never closed<p>b</span>c', ["a", "bc"]),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deep"),
         pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="overlong"),
     ],
