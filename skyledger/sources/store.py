@@ -4,15 +4,15 @@
                               report.json
                               _RELEASE.json
                _releases/000001
+               _labels/release-<label>/000001
 
 A job writes its tables and documents into a new folder and adds `_RELEASE.json` last. Readers
 follow the newest folder that has this marker, so a job that stops halfway changes nothing and
-all outputs of a run appear together. `_releases` names each number's folder, so the newest is
-found without listing them all. One job at a time may publish to a location.
+all outputs of a run appear together. `_releases` names each number's folder and `_labels` each
+label's numbers, so no lookup lists all releases. One job at a time may publish to a location.
 """
 
 import json
-import re
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -94,9 +94,9 @@ class Store(Tables):
         """The folder of the release that is read, or of the newest finished one with a label."""
         if label is None:
             return self._pinned or next(self._finished_backwards(), None)
-        found = self.files.glob(self.location, f"*-{_safe(label)}")
-        exact = (name for name in found if re.fullmatch(rf"\d+-{re.escape(_safe(label))}", name))
-        return max(filter(self._is_finished, exact), key=_number, default=None)
+        numbers = sorted(map(int, self.files.glob(self._label_index(label), "[0-9]*")))
+        names = (_release_name(number, label) for number in reversed(numbers))
+        return next(filter(self._is_finished, names), None)
 
     def has_release(self, label: str | None = None) -> bool:
         """Whether any release, or one with this label, was finished."""
@@ -150,10 +150,11 @@ class Store(Tables):
     def publish(self, label: str) -> Iterator["Release"]:
         """Open a new release. It becomes visible only if the block ends without an error."""
         for number in count(self._last_number() + 1):
-            name = f"{number:06d}-{_safe(label)}"
+            name = _release_name(number, label)
             self.files.write_text(self._claim(number), name)
             if not self.files.exists(f"{self.location}/{name}"):
                 break
+        self.files.make_folder(f"{self._label_index(label)}/{number:06d}")
         release = Release(self, name)
         yield release
         marker = {name: asdict(entry) for name, entry in release.contents.items()}
@@ -162,6 +163,9 @@ class Store(Tables):
     def _claim(self, number: int) -> str:
         return f"{self.location}/_releases/{number:06d}"
 
+    def _label_index(self, label: str) -> str:
+        return f"{self.location}/_labels/release-{_safe(label)}"
+
     def _last_number(self) -> int:
         """Numbers have no gaps, so doubling and bisecting finds the last in a few probes."""
 
@@ -312,6 +316,10 @@ def _combined(parts: DataFrame, entry: StoredTable) -> DataFrame:
     return parts.groupBy(*entry.key).agg(*named(**values)).select(*columns)
 
 
+def _release_name(number: int, label: str) -> str:
+    return f"{number:06d}-{_safe(label)}"
+
+
 def _number(release: str) -> int:
     return int(release.partition("-")[0])
 

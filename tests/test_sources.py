@@ -280,6 +280,18 @@ def test_publishing_does_not_visit_all_earlier_releases(store, monkeypatch):
     assert len(probes) < 40 and store.newest() == "000101-new"
 
 
+def test_a_label_is_looked_up_without_listing_the_store(store, monkeypatch):
+    for label in ("weekly", "other", "weekly", "other"):
+        with store.publish(label):
+            pass
+    with pytest.raises(InterruptedError), store.publish("weekly"):
+        raise InterruptedError
+    listed, glob = [], store.files.glob
+    monkeypatch.setattr(store.files, "glob", lambda at, names: listed.append(at) or glob(at, names))
+    assert (store.newest("weekly"), store.newest("never")) == ("000003-weekly", None)
+    assert listed and store.location not in listed
+
+
 def test_opened_tables_stay_on_their_release(spark, store):
     opened = []
     for size in (1, 2):
