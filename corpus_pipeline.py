@@ -10,7 +10,9 @@ An empty table passes through every stage; the operators' docstrings say the res
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.expressions import Sql
 from skyledger.llm.decontamination import flag_contamination
 from skyledger.llm.mixing import cyclic_weights, mix_sources, repeated
 from skyledger.llm.quality import score_quality
@@ -26,7 +28,7 @@ from skyledger.sources.inputs import read_tables
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. A null text is judged as an empty one."""
     scored = score_quality(_shielded(docs), quality_model(spark, sf_dir))
-    return unpacked(scored.where("predicted = 1"))
+    return _restored(scored.where("predicted = 1"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,20 +42,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     `n_chars` follows the shortened text. Documents without a cut, null ones too, stay as they are.
     """
     cut = remove_repeats(_shielded(docs)).where(r"n_removed = 0 OR text RLIKE '\\S'")
-    changed = {"text": "text", "n_chars": "if(n_removed = 0, row.n_chars, length(text))"}
-    return unpacked(cut, **{name: sql for name, sql in changed.items() if name in docs.columns})
+    if "n_chars" not in docs.columns:
+        return _restored(cut)
+    return _restored(cut, n_chars="if(n_removed = 0, row.n_chars, length(text))")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a benchmark item. Null and empty texts stay."""
     flagged = flag_contamination(_shielded(docs), *read_tables(spark, sf_dir, "benchmark"))
-    return unpacked(flagged.where("NOT contaminated"))
+    return _restored(flagged.where("NOT contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it, up to 3 times, numbered as `epoch`."""
     mixed = mix_sources(_shielded(docs, "source"), cyclic_weights(docs))
-    return unpacked(repeated(mixed), epoch="epoch")
+    return _restored(repeated(mixed), epoch="epoch")
 
 
 STAGES = [
@@ -78,8 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
-    """What an operator reads, beside the whole `row`, in which its results replace nothing."""
-    return spread(docs).selectExpr("doc_id", "text", *needed, "struct(*) AS row")
+    """What an operator reads, beside the `row`, in which its results replace nothing.
+
+    The row's own text is left empty, so that no shuffle carries it twice.
+    """
+    row = F.struct("*").withField("text", F.lit(""))
+    return spread(docs).select("doc_id", "text", *needed, row.alias("row"))
+
+
+def _restored(shielded: DataFrame, **results: Sql) -> DataFrame:
+    return unpacked(shielded, text="text", **results)
 
 
 if __name__ == "__main__":
