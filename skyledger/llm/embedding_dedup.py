@@ -32,7 +32,7 @@ MIN_COSINE = 0.93
 
 # There is a pivot for about this many distinct vectors, as long as all pivots together hold at
 # most so many numbers. Beyond that, cells grow and are joined block by block.
-CELL_ROWS = 1024
+CELL_ROWS = 4096
 MAX_PIVOT_VALUES = 1 << 20
 BLOCK_ROWS = 8192
 
