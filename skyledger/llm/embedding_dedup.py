@@ -6,6 +6,9 @@ as far apart as their distances to the boundary between those cells add up to. S
 linked, one of them lies within half the reach of that boundary. A vector visits only the cells
 across such boundaries, and each cell is joined on its own.
 
+The same inequality links all vectors within half the reach of one pivot, its *core*. A large core
+is counted instead of compared, so a huge group of close copies takes time in step with its size.
+
 Pivots prune well where vectors form clusters or the threshold is strict. Vectors that are spread
 evenly over many dimensions visit a share of their label's cells that falls only slowly as cells
 multiply, so the work grows almost with the square of a label's size. It comes in bounded tiles.
@@ -36,9 +39,12 @@ CELL_ROWS = 4096
 MAX_PIVOT_VALUES = 1 << 20
 BLOCK_ROWS = 8192
 
+# A core gets blocks of its own if it fills more than this share of one.
+LARGE_CORE = 0.25
+
 PRODUCTS_AT_ONCE = 1 << 21
 
-# Covers the rounding of a distance near 0. It can only add visits.
+# Covers the rounding of a distance near 0. It can only add visits and comparisons.
 SLACK = 1e-6
 
 _USABLE = (
@@ -79,8 +85,13 @@ def near_duplicate_vectors(
     pivots = min(math.ceil(found["points"] / cell_rows), MAX_PIVOT_VALUES // found["width"])
     drawn = points.where(among_lowest("high", pivots, str(found["points"]))).orderBy(*_DIGEST)
     routed = materialize(_routed(points, drawn.limit(pivots), math.sqrt(2 - 2 * min_cosine)))
-    tiles = _tiled(routed, block_rows).groupBy("space", "cell", "left_block", "right_block")
-    linked = materialize(tiles.applyInArrow(lambda tile: _joined(tile, min_cosine), _LINKS))
+    arrivals = _arrivals(routed, block_rows)
+    tiles = _tiled(arrivals).groupBy("space", "cell", "left_block", "right_block")
+    compared = tiles.applyInArrow(lambda tile: _joined(tile, min_cosine), _LINKS)
+    counted = arrivals.where("core").selectExpr(
+        "node", "core_root AS root", "core_copies - copies AS links"
+    )
+    linked = materialize(compared.unionByName(counted))
 
     members = materialize(with_columns(rows, **_DIGEST).select("vec_id", *_DIGEST))
     return salted_join(members, _described(points, linked), list(_DIGEST), "left").selectExpr(
@@ -107,7 +118,7 @@ def _described(points: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def _routed(points: DataFrame, pivot_points: DataFrame, reach: float) -> DataFrame:
-    """Add the `cells` that each vector goes to, its home first."""
+    """Add the `cells` that each vector goes to, its home first, and if it is in that `core`."""
     chosen = defaultdict(list)
     for pivot in pivot_points.select("space", "embedding").collect():
         chosen[pivot.space].append(pivot.embedding)
@@ -115,9 +126,9 @@ def _routed(points: DataFrame, pivot_points: DataFrame, reach: float) -> DataFra
         space: separated(_unit_vectors(pa.array(listed)), reach) for space, listed in chosen.items()
     }
 
-    @F.arrow_udf("array<int>")
-    def cells(spaces: pa.Array, embeddings: pa.Array) -> pa.Array:
-        routes = [[0]] * len(spaces)
+    @F.arrow_udf("cells array<int>, core boolean")
+    def placed(spaces: pa.Array, embeddings: pa.Array) -> pa.Array:
+        routes, core = [[0]] * len(spaces), np.zeros(len(spaces), bool)
         numbers = spaces.dictionary_encode().indices.to_numpy()
         order = np.argsort(numbers)
         for rows in np.split(order, run_starts(numbers[order]))[1:]:
@@ -125,25 +136,34 @@ def _routed(points: DataFrame, pivot_points: DataFrame, reach: float) -> DataFra
             if own is None:
                 continue
             for part in np.array_split(rows, math.ceil(len(rows) * len(own) / PRODUCTS_AT_ONCE)):
-                found = cell_routes(_unit_vectors(embeddings.take(part)), own, reach)
-                for row, route in zip(part, found, strict=True):
+                vectors = _unit_vectors(embeddings.take(part))
+                for row, route in zip(part, cell_routes(vectors, own, reach), strict=True):
                     routes[row] = route
-        return pa.array(routes, pa.list_(pa.int32()))
+                homes = own[[routes[row][0] for row in part]]
+                core[part] = np.linalg.norm(vectors - homes, axis=1) <= reach / 2 - SLACK
+        columns = [pa.array(routes, pa.list_(pa.int32())), pa.array(core)]
+        return pa.StructArray.from_arrays(columns, ["cells", "core"])
 
-    kept = ["space", "embedding", "node", "copies"]
-    return points.select(*kept, cells("space", "embedding").alias("cells"))
+    located = points.withColumn("place", placed("space", "embedding"))
+    return located.select("space", "embedding", "node", "copies", "place.*")
 
 
 def separated(pivots: np.ndarray, reach: float) -> np.ndarray:
-    """The unit vectors that have no earlier kept one within reach.
+    """Replace each unit vector and the later ones within its reach by their mean direction.
 
     Several pivots in one group of near copies would make the whole group visit all their cells.
+    One in its middle has most of the group in its core.
     """
-    kept = np.ones(len(pivots), bool)
+    # Directions under a right angle apart cannot cancel out.
+    least_cosine = max(1 - reach**2 / 2, 0)
+    merged, free = [], np.ones(len(pivots), bool)
     for number, pivot in enumerate(pivots):
-        if kept[number]:
-            kept[number + 1 :] &= 2 - 2 * (pivots[number + 1 :] @ pivot) > reach**2
-    return pivots[kept]
+        if free[number]:
+            later, still_free = pivots[number + 1 :], free[number + 1 :]
+            near = still_free & (later @ pivot >= least_cosine)
+            merged.append(pivot + later[near].sum(axis=0))
+            still_free[near] = False
+    return merged / np.linalg.norm(merged, axis=1, keepdims=True)
 
 
 def cell_routes(vectors: np.ndarray, pivots: np.ndarray, reach: float) -> list[list[int]]:
@@ -158,35 +178,55 @@ def cell_routes(vectors: np.ndarray, pivots: np.ndarray, reach: float) -> list[l
     return [[own, *np.flatnonzero(visited).tolist()] for own, visited in routes]
 
 
-def _tiled(routed: DataFrame, block_rows: int) -> DataFrame:
-    """Copy each vector to its tiles. A tile is a block of a cell's own vectors and any later one.
+def _arrivals(routed: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector in each of its cells, with that cell's numbers of blocks and its core's figures.
 
-    A cell's own vectors fill its first `home_blocks` blocks, and its visitors the others. Each
-    names its home as `origin`, and at home it lists the earlier cells that it has `met`.
+    Each names its home as `origin`, and at `home` it lists the earlier cells that it has `met`.
+    It stays in the `core` only there, and only if that is large. The rest of a home is its *rim*.
     """
     routed = with_columns(routed, origin="cells[0]", met="filter(cells, c -> c < cells[0])")
     arrivals = routed.selectExpr("*", "explode(cells) AS pivot_no").selectExpr(
         *_CARRIED,
         "xxhash64(space, pivot_no) AS cell",
         "pivot_no = origin AS home",
+        "pivot_no = origin AND core AS core",
         "if(pivot_no = origin, met, array()) AS met",
     )
+    core_rows = f"if(count_if(core) > {LARGE_CORE * block_rows}, count_if(core), 0)"
     sizes, found = materialize_with(
         arrivals.groupBy("cell").agg(
             *named(
-                home_blocks=f"int(greatest(ceil(count_if(home) / {block_rows}), 1))",
+                core_blocks=f"int(ceil({core_rows} / {block_rows}))",
+                rim_blocks=f"int(ceil((count_if(home) - {core_rows}) / {block_rows}))",
                 visitor_blocks=f"int(ceil(count_if(NOT home) / {block_rows}))",
+                core_root="min(node) FILTER (WHERE core)",
+                core_copies="sum(copies) FILTER (WHERE core)",
             )
         ),
         cells="count(*)",
     )
-    sized = lookup_join(
-        arrivals, sizes, "cell", "inner", "true", found["cells"] <= MAX_BROADCAST_ROWS
+    is_small = found["cells"] <= MAX_BROADCAST_ROWS
+    sized = lookup_join(arrivals, sizes, "cell", "inner", "true", is_small)
+    return sized.withColumn("core", F.expr("core AND core_blocks > 0"))
+
+
+def _tiled(arrivals: DataFrame) -> DataFrame:
+    """Copy each vector to its tiles. A tile is a block of a cell's own vectors and any later one.
+
+    A cell's blocks hold first its core, then its rim, then its visitors. Neither the core nor the
+    visitors are compared among themselves.
+    """
+    home_blocks = "core_blocks + rim_blocks"
+    dealt = with_columns(
+        arrivals,
+        block="CASE WHEN core THEN pmod(hash(node), core_blocks) "
+        "WHEN home THEN core_blocks + pmod(hash(node), rim_blocks) "
+        f"ELSE {home_blocks} + pmod(hash(node), visitor_blocks) END",
+        first_partner="if(core, core_blocks, 0)",
+        last_partner=f"{home_blocks} + if(home, visitor_blocks, 0) - 1",
     )
-    as_visitor = "home_blocks + pmod(hash(node), visitor_blocks)"
-    dealt = with_columns(sized, block=f"if(home, pmod(hash(node), home_blocks), {as_visitor})")
-    partners = "sequence(0, home_blocks + if(home, visitor_blocks, 0) - 1)"
-    return with_columns(dealt, partner=f"explode({partners})").selectExpr(
+    partners = "explode(sequence(first_partner, last_partner))"
+    return with_columns(dealt.where("first_partner <= last_partner"), partner=partners).selectExpr(
         *(*_CARRIED, "cell", "met"),
         "least(block, partner) AS left_block",
         "greatest(block, partner) AS right_block",
@@ -197,7 +237,8 @@ def _tiled(routed: DataFrame, block_rows: int) -> DataFrame:
 def _joined(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Each linked vector of a tile, with its number of links there and its smallest relative.
 
-    Two vectors that visit each other's cells count in the earlier of the two alone.
+    Two vectors that visit each other's cells count in the earlier of the two alone. Links are
+    summed as a matrix, since listing them would cost many times more where most pairs link.
     """
     tile = tile.sort_by("node")
     vectors = _unit_vectors(tile["embedding"].combine_chunks())
@@ -211,16 +252,31 @@ def _joined(tile: pa.Table, min_cosine: float) -> pa.Table:
     others = vectors[right].T
     step = max(PRODUCTS_AT_ONCE // max(len(right), 1), 1)
     for start in range(0, len(left), step):
-        a, b = np.nonzero(vectors[left[start : start + step]] @ others >= min_cosine)
-        a, b = left[start + a], right[b]
-        counted = a < b if left_block == right_block else _lacks(meetings, a << 32 | origin[b])
-        a, b = a[counted], b[counted]
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        roots = united(roots, a, b)
+        part = left[start : start + step]
+        close = vectors[part] @ others >= min_cosine
+        rows, columns = close.any(axis=1), close.any(axis=0)
+        a, b, close = part[rows], right[columns], close[rows].compress(columns, axis=1)
+        if left_block == right_block:
+            close &= a[:, None] < b
+        else:
+            homes, numbers = np.unique(origin[b], return_inverse=True)
+            close &= _lacks(meetings, a[:, None] << 32 | homes).take(numbers, axis=1)
+        if close.any():
+            links[a] += np.einsum("ab,b->a", close, copies[b])
+            links[b] += np.einsum("ab,a->b", close, copies[a])
+            roots = _connected(roots, a, b, close)
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
+def _connected(roots: np.ndarray, a: np.ndarray, b: np.ndarray, close: np.ndarray) -> np.ndarray:
+    """Unite the `close` pairs of `a` and `b`. After one link of each, few are still apart."""
+    rows, columns = close.any(axis=1), close.any(axis=0)
+    roots = united(roots, a[rows], b[close.argmax(axis=1)[rows]])
+    roots = united(roots, a[close.argmax(axis=0)[columns]], b[columns])
+    left, right = np.nonzero(close & (roots[a, None] != roots[b]))
+    return united(roots, a[left], b[right])
+
+
 def _lacks(in_order: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return in_order.searchsorted(wanted, "left") == in_order.searchsorted(wanted, "right")
 

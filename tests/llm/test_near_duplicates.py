@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from skyledger.llm import gray_index
+from skyledger.llm import embedding_dedup, gray_index
 from skyledger.llm.embedding_dedup import cell_routes, near_duplicate_vectors, separated
 from skyledger.llm.graph import components
 from skyledger.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
@@ -91,11 +91,7 @@ def test_documents_are_grouped_with_their_near_copies(spark):
     corpus.assert_clashing_columns_survive(kept)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"cell_rows": 10, "block_rows": 9}])
-def test_vectors_are_linked_as_by_comparing_all_pairs(spark, sizes):
-    random = np.random.default_rng(0)
-    vectors = random.normal(size=(300, 4))[random.integers(300, size=400)]
-    labels = random.integers(2, size=len(vectors))
+def assert_linked_as_all_pairs(spark, vectors, labels, **sizes):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels == labels[:, None])
     groups = smallest_reachable(len(vectors), lambda a, b: linked[a, b])
@@ -106,6 +102,29 @@ def test_vectors_are_linked_as_by_comparing_all_pairs(spark, sizes):
     ]
 
 
+@pytest.mark.parametrize("sizes", [{}, {"cell_rows": 10, "block_rows": 9}])
+def test_vectors_are_linked_as_by_comparing_all_pairs(spark, sizes):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(300, 4))[random.integers(300, size=400)]
+    assert_linked_as_all_pairs(spark, vectors, random.integers(2, size=len(vectors)), **sizes)
+
+
+def test_a_tight_group_links_with_its_loose_edge_and_its_neighbours(spark):
+    random = np.random.default_rng(1)
+    noise = np.repeat([0.02, 0.15, 5], [300, 150, 150])[:, None] * random.normal(size=(600, 6))
+    vectors = (np.eye(6)[0] + noise)[random.integers(600, size=800)]
+    assert_linked_as_all_pairs(spark, vectors, np.zeros(800, int), cell_rows=20, block_rows=40)
+
+
+def test_close_copies_are_counted_without_being_compared(spark, monkeypatch):
+    def refuse(tile, min_cosine):
+        raise RuntimeError("A tile was compared")
+
+    monkeypatch.setattr(embedding_dedup, "_joined", refuse)
+    vectors = 1 + 0.1 * np.random.default_rng(2).normal(size=(400, 32))
+    assert_linked_as_all_pairs(spark, vectors, np.zeros(400, int), cell_rows=20, block_rows=40)
+
+
 def random_unit_vectors(seed, count, width):
     vectors = np.random.default_rng(seed).normal(size=(count, width))
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -124,10 +143,11 @@ def test_evenly_spread_vectors_visit_a_small_share_of_many_cells():
     assert np.mean([len(route) for route in routes]) < 160
 
 
-def test_a_group_of_near_copies_keeps_one_pivot():
+def test_a_group_of_near_copies_gets_one_pivot_in_its_middle():
     angles = np.array([0, 0.1, 1, 0.3, 0.5, 1])
     pivots = np.stack([np.cos(angles), np.sin(angles)], axis=1)
-    assert np.array_equal(separated(pivots, 0.37), pivots[[0, 2, 4]])
+    sums = np.array([pivots[group].sum(axis=0) for group in ([0, 1, 3], [2, 5], [4])])
+    assert separated(pivots, 0.37) == pytest.approx(sums / np.hypot(*sums.T)[:, None])
 
 
 def test_unusable_vectors_link_with_nothing(spark):
