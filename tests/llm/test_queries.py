@@ -2,8 +2,11 @@
 
 import html
 import re
+from collections import Counter
+from hashlib import sha256
 
 import pytest
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from skyledger.llm import queries, sql
@@ -19,6 +22,11 @@ def location(data_dir):
     return data_dir / "sf0.01"
 
 
+@pytest.fixture(scope="module")
+def texts_by_id(spark, location):
+    return dict(rows(*read_tables(spark, location, "documents"), "doc_id", "text"))
+
+
 @pytest.mark.parametrize("name", ["archived_pages", "embedding_duplicate_groups"])
 def test_a_query_equals_its_statement(spark, location, name):
     found = dicts(getattr(queries, name)(spark, location))
@@ -35,6 +43,58 @@ def test_each_page_gives_the_blocks_of_its_article(spark, location):
     assert rows(queries.page_main_texts(spark, location).drop("url")) == expected
 
 
+def test_repeated_bytes_are_those_that_counting_all_strings_finds(spark, location, texts_by_id):
+    texts, expected = [text.encode() for text in texts_by_id.values()], []
+    for doc_id, text, marks in zip(texts_by_id, texts, corpus.covered(texts, 400)):
+        kept = bytes(byte for byte, mark in zip(text, marks) if not mark)
+        runs = len(re.findall(b"\1+", marks))
+        expected.append((doc_id, len(text), sum(marks), runs, sha256(kept).hexdigest()))
+    assert any(n_removed for _, _, n_removed, _, _ in expected)
+    assert rows(queries.repeated_byte_removal(spark, location)) == expected
+
+
+def test_simhash_groups_are_those_of_comparing_all_pairs(spark, location, texts_by_id):
+    ids, prints = list(texts_by_id), []
+    for text in texts_by_id.values():
+        words = text.encode().lower().split()
+        starts = range(max(len(words) - 3, 1) if words else 0)
+        hashes = [f"{xxh64_intdigest(b' '.join(words[at : at + 4]), 42):064b}" for at in starts]
+        majority = ("01"[2 * votes.count("1") > len(votes)] for votes in zip(*hashes))
+        prints.append(int("0" + "".join(majority), 2))
+    groups = corpus.smallest_reachable(
+        len(ids), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4
+    )
+    assert len(set(groups)) < len(ids)
+    assert rows(queries.simhash_duplicate_groups(spark, location)) == [
+        (doc_id, f"{bits:016x}", ids[group]) for doc_id, bits, group in zip(ids, prints, groups)
+    ]
+
+
+def test_the_documents_that_quote_an_item_are_contaminated(spark, location, texts_by_id):
+    def plain(text):
+        return " ".join(re.findall(r"\w+", text.lower()))
+
+    items = [plain(item) for (item,) in rows(*read_tables(spark, location, "benchmark"), "text")]
+    texts = {doc_id: plain(text) for doc_id, text in texts_by_id.items()}
+    expected = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
+    found = queries.benchmark_contamination(spark, location)
+    assert any(expected.values()) and dict(rows(found, "doc_id", "contaminated")) == expected
+
+
+def test_each_source_ends_within_half_a_document_of_its_target(spark, location, texts_by_id):
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text in texts_by_id.items()}
+    mix = dicts(queries.source_mixture(spark, location))
+    assert sorted((row["doc_id"], row["size"]) for row in mix) == list(sizes.items())
+
+    targets, taken, longest = {row["source"]: row["target"] for row in mix}, Counter(), Counter()
+    for row in mix:
+        assert row["taken"] <= 3 * row["size"]
+        taken[row["source"]] += row["taken"]
+        longest[row["source"]] = max(longest[row["source"]], row["size"])
+    assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
+    assert all(abs(taken[name] - target) <= longest[name] / 2 for name, target in targets.items())
+
+
 def test_quality_is_right_on_held_out_documents(spark, location):
     (labels,) = read_tables(spark, location, "labels")
     judged = queries.document_quality(spark, location).where("held_out").join(labels, "doc_id")
