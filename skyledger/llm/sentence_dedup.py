@@ -5,7 +5,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,9 @@ class SpanRule:
 
     It holds `sentences` sentences. It grows until it has `min_words` words, as runs of very short
     sentences recur by chance, and it ends early once it has `enough_words`.
+
+    A sentence at which no such span ends gets the shortest that does. So a repeated run of
+    sentences that is long enough for one span is covered from its first sentence to its last.
     """
 
     sentences: int = 3
@@ -52,15 +55,15 @@ class SpanRule:
         if edges[-1] < len(text):
             edges.append(len(text))
         lowered = text.lower()
-        bounds = zip(edges, edges[1:], strict=False)
-        sentences = [b" ".join(lowered[start:stop].split()) for start, stop in bounds]
+        sentences = [b" ".join(lowered[start:stop].split()) for start, stop in pairwise(edges)]
         words_before = [0, *accumulate(sentence.count(b" ") + 1 for sentence in sentences)]
+        ends = []
         for first, words in enumerate(words_before):
             usual = max(first + self.sentences, bisect_left(words_before, words + self.min_words))
-            end = min(usual, bisect_left(words_before, words + self.enough_words))
-            if end > len(sentences):
-                return
-            yield edges[first], edges[end], b" ".join(sentences[first:end])
+            ends.append(min(usual, bisect_left(words_before, words + self.enough_words)))
+        for first, (own_end, next_end) in enumerate(pairwise(ends)):
+            for end in range(own_end, min(max(next_end, own_end + 1), len(edges))):
+                yield edges[first], edges[end], b" ".join(sentences[first:end])
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:

@@ -14,23 +14,11 @@ from skyledger.llm.sentence_dedup import SpanRule, remove_repeated_sentences
 from skyledger.llm.suffix_dedup import remove_repeats
 from tests.helpers import dicts, rows
 from tests.llm import corpus
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, covered, documents, prose
 
 few_letters = st.text("ab\0é", max_size=30).map(str.encode)
 
 
-def covered(texts, length):
-    """For each text, a byte per byte that is 1 where a repeated string covers it."""
-    starts = [range(len(text) - length + 1) for text in texts]
-    seen = Counter(text[at : at + length] for text, own in zip(texts, starts) for at in own)
-    marks = [bytearray(len(text)) for text in texts]
-    for text, own, mark in zip(texts, starts, marks):
-        for at in own:
-            if seen[text[at : at + length]] > 1:
-                mark[at : at + length] = b"\1" * length
-    return marks
-
-
 def assert_equals_brute_force(docs, length, **options):
     given_rows = rows(docs, "doc_id", "text")
     texts = [(text or "").encode() for _, text in given_rows]
@@ -109,13 +97,31 @@ def test_a_span_grows_to_enough_words_and_ends_early_at_many():
     spans = SpanRule(sentences=2, min_words=3, enough_words=6).spans(text)
     assert [(text[start:stop], words) for start, stop, words in spans] == [
         (b"One two. Three!\n", b"one two. three!"),
+        (b'One two. Three!\n"Four?" ', b'one two. three! "four?"'),
         (b'Three!\n"Four?" Five. ', b'three! "four?" five.'),
         (b'"Four?" Five. v1.2 is six seven eight nine. ', text[17:60].lower()),
         (b"Five. v1.2 is six seven eight nine. ", text[25:60].lower()),
         (b"v1.2 is six seven eight nine. ", text[31:60]),
+        ("v1.2 is six seven eight nine. Ten。".encode(), text[31:67].lower()),
+        ("v1.2 is six seven eight nine. Ten。End".encode(), text[31:67].lower() + b" end"),
     ]
 
 
+@settings(deadline=None, max_examples=300)
+@given(*[st.lists(st.integers(1, 45), max_size=6)] * 3)
+def test_spans_cover_a_long_enough_run_of_sentences_whatever_surrounds_it(before, run, after):
+    opening, passage, closing = (
+        b"".join(b"word " * (words - 1) + b"end. " for words in part)
+        for part in (before, run, after)
+    )
+    inside, covered_bytes = range(len(opening), len(opening + passage)), set()
+    for start, stop, _ in SpanRule().spans(opening + passage + closing):
+        if start in inside and stop - 1 in inside:
+            covered_bytes.update(range(start, stop))
+    is_long_enough = sum(run) >= (20 if len(run) >= 3 else 40)
+    assert covered_bytes == set(inside if is_long_enough else ())
+
+
 def test_sentences_go_if_any_span_over_them_came_before(spark):
     def text(numbers):
         return "".join(f"{prose(number, 8)}. " for number in numbers)
@@ -137,6 +143,14 @@ def test_sentences_go_if_any_span_over_them_came_before(spark):
     corpus.assert_clashing_columns_survive(found)
 
 
+def test_a_short_last_sentence_goes_with_its_passage(spark):
+    passage = f"{prose(0, 45)}. {prose(1, 8)}. "
+    own = [f"{prose(seed, 12)}. " for seed in range(2, 6)]
+    texts = [own[0] + passage + own[1], own[2] + passage + own[3]]
+    kept = rows(remove_repeated_sentences(documents(spark, texts)), "doc_id", "text")
+    assert kept == [(0, texts[0]), (1, own[2] + own[3])]
+
+
 def test_tied_ids_are_equally_early_and_null_ids_come_last(spark):
     passage = prose(0, 60)
     shouted = passage.upper().replace(" ", "  ")
