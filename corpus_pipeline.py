@@ -17,10 +17,11 @@ from skyledger.llm.decontamination import flag_contamination
 from skyledger.llm.mixing import cyclic_weights, mix_sources, repeated
 from skyledger.llm.quality import score_quality
 from skyledger.llm.queries import quality_model
-from skyledger.llm.rows import release_shuffles, spread, unpacked
+from skyledger.llm.rows import ROW_KEY, keyed, release_shuffles, spread, unpacked
 from skyledger.llm.simhash import drop_near_duplicates
-from skyledger.llm.suffix_dedup import remove_repeats
-from skyledger.scratch import scratch_folder, scratch_scope
+from skyledger.llm.suffix_dedup import PASSAGE_WORDS, remove_repeats
+from skyledger.operators.joins import broadcast_if_small
+from skyledger.scratch import materialize, scratch_folder, scratch_scope
 from skyledger.session import build_session
 from skyledger.sources.inputs import read_tables
 
@@ -37,20 +38,31 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 400 bytes that recur, and drop documents that this leaves blank.
+    """Cut out all passages of 400 bytes or 50 words that recur; drop documents left blank by it.
 
     `n_chars` follows the shortened text. Documents without a cut, null ones too, stay as they are.
     """
-    cut = remove_repeats(_shielded(docs)).where(r"n_removed = 0 OR text RLIKE '\\S'")
+    cut = remove_repeats(_shielded(docs), min_words=PASSAGE_WORDS)
+    cut = cut.where(r"n_removed = 0 OR text RLIKE '\\S'")
     if "n_chars" not in docs.columns:
         return _restored(cut)
     return _restored(cut, n_chars="if(n_removed = 0, row.n_chars, length(text))")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a benchmark item. Null and empty texts stay."""
-    flagged = flag_contamination(_shielded(docs), *read_tables(spark, sf_dir, "benchmark"))
-    return _restored(flagged.where("NOT contaminated"))
+    """Drop every document that holds a benchmark item, or held one before it was cut.
+
+    An item that several documents quote is a repeated passage, and cutting it leaves its answer
+    behind. So a changed text is also judged by what `documents` has under its id, if it has one.
+    Null and empty texts hold no item.
+    """
+    originals, benchmark = read_tables(spark, sf_dir, "documents", "benchmark")
+    uncut = flag_contamination(_uncut(docs, originals), benchmark)
+    hidden_leaks = materialize(uncut.where("contaminated").select(ROW_KEY))
+    release_shuffles(spark)
+    flagged = flag_contamination(_shielded(docs), benchmark)
+    clean = keyed(_restored(flagged.where("NOT contaminated")))
+    return unpacked(clean.join(broadcast_if_small(hidden_leaks), ROW_KEY, "left_anti"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,6 +92,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _uncut(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The row key of each document whose text has changed, beside its id and original `text`."""
+    before = keyed(originals.where("doc_id IS NOT NULL"))
+    changed = materialize(keyed(docs).select(ROW_KEY).subtract(before.select(ROW_KEY)))
+    texts = before.select("row_id", "row.doc_id", "row.text")
+    return materialize(texts.join(broadcast_if_small(changed), "row_id"))
+
+
 def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
     """What an operator reads, beside the `row`, in which its results replace nothing.
 

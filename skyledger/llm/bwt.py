@@ -9,6 +9,7 @@ is still open then is at least that long.
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
 from skyledger.llm.batches import run_starts
 
@@ -18,20 +19,43 @@ MAX_SYMBOLS = 1 << 21
 
 def repeated_ranges(pieces: Sequence[bytes], length: int) -> tuple[np.ndarray, ...]:
     """The `piece`, `start` and `stop` of each run of `length`-byte strings that occur twice."""
-    ends = np.cumsum([len(piece) + 1 for piece in pieces])
-    # Each piece ends in a symbol of its own, below all bytes, so no match reaches past it.
-    symbols = np.frombuffer(b"\0".join([*pieces, b""]), np.uint8) + np.uint64(len(pieces))
-    symbols[ends - 1] = np.arange(len(pieces))
+    origins = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
+    symbols = np.frombuffer(b"\0".join([*pieces, b""]), np.uint8)
+    piece, start, stop = _repeated_runs(symbols, origins[1:], length)
+    return piece, start - origins[piece], stop - origins[piece]
+
+
+def repeated_word_ranges(pieces: Sequence[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """The same, still in bytes, for strings of `length` words (two at least), however spaced."""
+    last_word = b" \0 "
+    origins = np.cumsum([0, *(len(piece) + len(last_word) for piece in pieces)])
+    joined = last_word.join([*pieces, b""])
+    starts, stops = word_bounds(joined)
+    symbols = pa.array(joined.split()).dictionary_encode().indices.to_numpy()
+    piece, first, end = _repeated_runs(symbols, starts.searchsorted(origins[1:]), length)
+    return piece, starts[first] - origins[piece], stops[end - 1] - origins[piece]
+
+
+def word_bounds(text: bytes) -> np.ndarray:
+    """The starts and the stops of the words that `text.split()` gives."""
+    data = np.frombuffer(b" %b " % text, np.uint8)
+    blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    return np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T
+
+
+def _repeated_runs(symbols: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Piece, start and stop of the repeats in joined pieces, each with one spare last symbol."""
+    # Each piece ends in a symbol of its own, below all others, so no match reaches past it.
+    symbols = symbols.astype(np.uint64) + np.uint64(len(ends))
+    symbols[ends - 1] = np.arange(len(ends))
 
     order = suffix_order(symbols, length)
-    long_enough = common_prefixes(symbols, order, len(pieces), length) == length
+    long_enough = common_prefixes(symbols, order, len(ends), length) == length
     repeated = np.zeros(len(symbols) + 1, bool)
     repeated[order[long_enough[:-1] | long_enough[1:]] + 1] = True
 
     first, after_last = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).T
-    piece = np.searchsorted(ends, first, side="right")
-    origin = np.append(0, ends)[piece]
-    return piece, first - origin, after_last - 1 + length - origin
+    return np.searchsorted(ends, first, side="right"), first, after_last - 1 + length
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -96,8 +120,8 @@ class _Transform:
 
     def __init__(self, symbols: np.ndarray, order: np.ndarray, terminators: int):
         # All terminators become 0. Extending by one leads to entries that are settled already.
-        before = (np.maximum(symbols, terminators - 1) - (terminators - 1)).astype(np.uint16)
-        before = before[order - 1]
+        before = np.maximum(symbols, terminators - 1) - (terminators - 1)
+        before = before.astype(np.min_scalar_type(before.max()))[order - 1]
         self._step_back = np.empty(len(order), np.int64)
         self._step_back[np.argsort(before, kind="stable")] = np.arange(len(order))
 

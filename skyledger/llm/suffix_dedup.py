@@ -1,10 +1,12 @@
-"""Removing every long byte string that occurs more than once in a corpus.
+"""Removing every long string, of bytes or of words, that occurs more than once in a corpus.
 
 No machine can index a whole corpus, so the index is cut into shards that lose no match. The
 *anchor* of a string of the minimum length is the smallest hash among its shorter substrings;
 equal strings have equal anchors. A *segment* is a run of consecutive strings with one anchor.
 Segments that share an anchor meet in one shard, whose Burrows-Wheeler transform tells which of
 their strings really repeat. Text whose anchor occurs once never enters an index.
+
+Strings of words take the same way, with a word as one symbol.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -17,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from skyledger.functions.expressions import named
 from skyledger.llm.batches import run_starts, values, whole_groups
-from skyledger.llm.bwt import MAX_SYMBOLS, repeated_ranges
+from skyledger.llm.bwt import MAX_SYMBOLS, repeated_ranges, repeated_word_ranges, word_bounds
 from skyledger.llm.cutting import cut_ranges
 from skyledger.llm.hashing import RollingHash
 from skyledger.llm.rows import ROW_KEY, keyed, let, release_shuffles, utf8
@@ -26,6 +28,7 @@ from skyledger.operators.joins import broadcast_if_small
 from skyledger.scratch import materialize, materialize_with
 
 MIN_LENGTH = 400
+PASSAGE_WORDS = 50
 MAX_MIN_LENGTH = 1 << 16
 
 # An anchor whose segments hold more bytes is crowded. An index takes about 100 bytes per byte.
@@ -47,8 +50,41 @@ _SEGMENT_SCHEMA = (
 _RANGE_SCHEMA = "row_id bigint, row_hash bigint, start int, stop int"
 
 
+class _Bytes:
+    """A text whose symbols are its bytes."""
+
+    shortest = 1
+    search = staticmethod(repeated_ranges)
+
+    def __init__(self, text: bytes):
+        self.symbols = np.frombuffer(text, np.uint8)
+
+    def in_bytes(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return starts, stops
+
+
+class _Words:
+    """A text whose symbols are the hashes of its words."""
+
+    shortest = 2
+    search = staticmethod(repeated_word_ranges)
+
+    def __init__(self, text: bytes):
+        self.symbols = np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
+        self._starts, self._stops = word_bounds(text)
+
+    def in_bytes(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._starts[starts], self._stops[stops - 1]
+
+
+_Unit = type[_Bytes | _Words]
+
+
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    shard_bytes: int = SHARD_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte covered by a `min_length`-byte string that also starts anywhere else.
 
@@ -57,20 +93,44 @@ def remove_repeats(
     the result's columns. Null, empty and short texts stay as they are. A repeated row is a copy
     like any other, and ids play no part.
 
+    A passage of short words can be long without filling `min_length` bytes. With `min_words`,
+    every recurring string of so many words goes as well, from its first word to its last. Words
+    are parted by ASCII white space, which may differ. Both rules are judged on the input.
+
     Identical segments are recognised by two 64-bit hashes and enter the index once, so a group
     of copies costs as much as one of them. `shard_bytes` bounds memory and changes no result.
     """
-    if not 1 <= min_length <= MAX_MIN_LENGTH or not 1 <= shard_bytes <= SHARD_BYTES:
+    if min_words is None:
+        return cut_ranges(docs, _ranges(docs, _Bytes, min_length, shard_bytes))
+    passages = _ranges(docs, _Words, min_words, shard_bytes)
+    ranges = passages.unionByName(_ranges(docs, _Bytes, min_length, shard_bytes))
+    return cut_ranges(docs, _disjoint(ranges))
+
+
+def _ranges(docs: DataFrame, unit: _Unit, length: int, shard_bytes: int) -> DataFrame:
+    """The byte ranges of the recurring strings of `length` symbols. They may overlap."""
+    if not unit.shortest <= length <= MAX_MIN_LENGTH or not 1 <= shard_bytes <= SHARD_BYTES:
         raise ValueError(
-            f"min_length must be 1 to {MAX_MIN_LENGTH}, shard_bytes 1 to {SHARD_BYTES}"
+            f"min_length must be 1 to {MAX_MIN_LENGTH}, min_words 2 to {MAX_MIN_LENGTH}, "
+            f"shard_bytes 1 to {SHARD_BYTES}"
         )
     texts = keyed(docs).selectExpr(*ROW_KEY, f"{utf8('row.text')} AS bytes")
-    anchor_lengths = sorted({max(min_length // 4, 1), max(min_length * 7 // 8, 1), min_length})
-    return cut_ranges(docs, _repeats(texts, min_length, anchor_lengths, shard_bytes))
+    anchor_lengths = sorted({max(length // 4, 1), max(length * 7 // 8, 1), length})
+    return _repeats(texts, unit, length, anchor_lengths, shard_bytes)
+
+
+def _disjoint(ranges: DataFrame) -> DataFrame:
+    """What each range adds to those that start before it."""
+    earlier = (
+        f"PARTITION BY {', '.join(ROW_KEY)} ORDER BY start, stop "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
+    start = f"greatest(start, max(stop) OVER ({earlier})) AS start"
+    return ranges.selectExpr(*ROW_KEY, start, "stop").where("start < stop")
 
 
 def _repeats(
-    texts: DataFrame, length: int, anchor_lengths: Sequence[int], shard_bytes: int
+    texts: DataFrame, unit: _Unit, length: int, anchor_lengths: Sequence[int], shard_bytes: int
 ) -> DataFrame:
     """The repeated ranges of `texts`, using the first of the anchor lengths.
 
@@ -78,7 +138,7 @@ def _repeats(
     longer anchors. The last anchors are whole strings, which only identical segments share.
     """
     anchor_length, *longer = anchor_lengths
-    cut = partial(_segment_batches, length=length, anchor_length=anchor_length)
+    cut = partial(_segment_batches, unit=unit, length=length, anchor_length=anchor_length)
     segments = materialize(texts.mapInArrow(cut, _SEGMENT_SCHEMA))
     shared, found = materialize_with(
         _shared(segments, shard_bytes), crowded="count_if(crowded AND indexed)"
@@ -91,7 +151,7 @@ def _repeats(
     if found["crowded"] and longer:
         crowded, pieces = pieces.where("crowded"), pieces.where("NOT crowded")
         as_texts = crowded.selectExpr("anchor AS row_id", "digest AS row_hash", "bytes")
-        inner = _repeats(as_texts, length, longer, shard_bytes)
+        inner = _repeats(as_texts, unit, length, longer, shard_bytes)
         inner = inner.toDF("anchor", "digest", "inner_start", "inner_stop")
         placed = crowded.where("NOT copied").join(inner.hint("merge"), ["anchor", "digest"])
         ranges.append(
@@ -101,7 +161,8 @@ def _repeats(
         )
     shards = pieces.select(*_PLACE, "size", "anchor", "copied", "bytes")
     shards = shards.repartition("anchor").sortWithinPartitions("anchor")
-    ranges.append(materialize(shards.mapInArrow(partial(_searched, length=length), _RANGE_SCHEMA)))
+    search = partial(_searched, unit=unit, length=length)
+    ranges.append(materialize(shards.mapInArrow(search, _RANGE_SCHEMA)))
     release_shuffles(texts.sparkSession)
     return union_all(ranges)
 
@@ -165,17 +226,18 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _segment_batches(
-    batches: Iterable[pa.RecordBatch], length: int, anchor_length: int
+    batches: Iterable[pa.RecordBatch], unit: _Unit, length: int, anchor_length: int
 ) -> Iterator[pa.RecordBatch]:
     hasher = RollingHash(STRINGS_AT_ONCE + length)
     for batch in batches:
         rows, found = [], []
-        for row, text in enumerate(values(batch["bytes"])):
-            for offset in range(0, len(text) - length + 1, STRINGS_AT_ONCE):
-                part = text[offset : offset + STRINGS_AT_ONCE + length - 1]
-                starts, *others = _segments(part, length, anchor_length, hasher)
+        for row, text in enumerate(map(unit, values(batch["bytes"]))):
+            for offset in range(0, len(text.symbols) - length + 1, STRINGS_AT_ONCE):
+                part = text.symbols[offset : offset + STRINGS_AT_ONCE + length - 1]
+                starts, stops, *others = _segments(part, length, anchor_length, hasher)
+                starts, stops = text.in_bytes(starts + offset, stops + offset)
                 rows.append(row)
-                found.append((starts + offset, *others))
+                found.append((starts.astype(np.int32), (stops - starts).astype(np.int32), *others))
         if found:
             keys = batch.select(ROW_KEY).take(np.repeat(rows, [len(part[0]) for part in found]))
             columns = [np.concatenate(column) for column in zip(*found, strict=True)]
@@ -183,21 +245,21 @@ def _segment_batches(
 
 
 def _segments(
-    text: bytes, length: int, anchor_length: int, hasher: RollingHash
+    symbols: np.ndarray, length: int, anchor_length: int, hasher: RollingHash
 ) -> tuple[np.ndarray, ...]:
-    """Start, size, anchor and digest of each segment, and whether it may repeat within itself."""
-    hashes = hasher.of_windows(np.frombuffer(text, np.uint8), anchor_length).view(np.int64)
+    """Start, stop, anchor and digest of each segment, and whether it may repeat within itself."""
+    hashes = hasher.of_windows(symbols, anchor_length).view(np.int64)
     anchors = _sliding_minimum(hashes, length - anchor_length + 1)
-    starts = run_starts(anchors)
+    # Runs of one symbol share their last anchor whatever their size, so they go string by string.
+    starts = run_starts(anchors) if anchor_length < length else np.arange(len(anchors))
     stops = np.append(starts[1:], len(anchors)) + length - 1
     anchors = anchors[starts]
-    bounds = zip(starts.tolist(), stops.tolist(), strict=True)
-    digests = np.array([xxh3_64_intdigest(text[start:stop]) for start, stop in bounds], np.uint64)
+    view, bounds = symbols.data, zip(starts.tolist(), stops.tolist(), strict=True)
+    digests = np.array([xxh3_64_intdigest(view[start:stop]) for start, stop in bounds], np.uint64)
     # Two equal strings in one segment hold its anchor at two places.
     hashes = np.sort(hashes)
     periodic = hashes.searchsorted(anchors, "right") - hashes.searchsorted(anchors) > 1
-    sizes = (stops - starts).astype(np.int32)
-    return starts.astype(np.int32), sizes, anchors, digests.view(np.int64), periodic
+    return starts, stops, anchors, digests.view(np.int64), periodic
 
 
 def _sliding_minimum(items: np.ndarray, width: int) -> np.ndarray:
@@ -209,7 +271,9 @@ def _sliding_minimum(items: np.ndarray, width: int) -> np.ndarray:
     return items
 
 
-def _searched(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _searched(
+    batches: Iterable[pa.RecordBatch], unit: _Unit, length: int
+) -> Iterator[pa.RecordBatch]:
     """The repeated ranges of the segments that have no copy, in their texts' offsets."""
     for table in whole_groups(batches, "anchor", SEGMENTS_AT_ONCE):
         shards = run_starts(table["anchor"].to_numpy())
@@ -217,7 +281,7 @@ def _searched(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         cuts = [*shards[run_starts(bytes_before // INDEX_BYTES)], table.num_rows]
         for first, end in zip(cuts, cuts[1:], strict=False):
             indexed = table.slice(first, end - first)
-            piece, start, stop = repeated_ranges(indexed["bytes"].to_pylist(), length)
+            piece, start, stop = unit.search(indexed["bytes"].to_pylist(), length)
             hit = indexed.select([*_PLACE, "copied"]).take(piece)
             origin = hit["start"].to_numpy()
             ranges = {key: hit[key] for key in ROW_KEY} | {

@@ -1,5 +1,6 @@
 """Made-up documents and plain restatements that the corpus tests share."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -55,6 +56,22 @@ def covered(texts, length):
     return marks
 
 
+def covered_by_words(texts, count):
+    """The same for repeated strings of `count` words, from their first word to their last."""
+    places = {}
+    for number, text in enumerate(texts):
+        found = list(re.finditer(rb"\S+", text))
+        for at in range(len(found) - count + 1):
+            run = found[at : at + count]
+            place = (number, run[0].start(), run[-1].end())
+            places.setdefault(b" ".join(word[0] for word in run), []).append(place)
+    marks = [bytearray(len(text)) for text in texts]
+    for alike in places.values():
+        for number, start, stop in alike if len(alike) > 1 else ():
+            marks[number][start:stop] = b"\1" * (stop - start)
+    return marks
+
+
 def smallest_reachable(count, are_linked):
     """For items 0 to `count - 1`, the smallest item that links lead to."""
     groups = list(range(count))

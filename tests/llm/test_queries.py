@@ -143,6 +143,30 @@ def test_each_stage_removes_what_was_planted_for_it(spark, location):
     corpus.assert_clashing_columns_survive(dicts(kept))
 
 
+def test_the_pipeline_cuts_a_repeated_passage_of_many_short_words(spark, tmp_path):
+    passage, own = corpus.prose(0, 51), [corpus.prose(seed, 30) for seed in range(1, 4)]
+    assert len(passage) < 400
+    docs = corpus.documents(spark, [f"{own[0]} {passage}", f"{passage}\n{own[1]}", own[2]])
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs, tmp_path)
+    assert rows(kept) == [(0, f"{own[0]} "), (1, f"\n{own[1]}"), (2, own[2])]
+
+
+def test_cutting_a_quoted_item_does_not_hide_the_leak(spark, tmp_path):
+    # A made-up benchmark item and a made-up notice, each quoted twice.
+    item, notice = corpus.prose(10, 55), corpus.prose(11, 55)
+    own = [corpus.prose(seed, 30) for seed in range(4)]
+    texts = [f"{text} {quote}" for text, quote in zip(own, [item, item, notice, notice])]
+    docs = corpus.documents(spark, list(zip([0, 1, 2, None], texts)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark = frame(spark, "item_id long, text string", [(1, item)])
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    cut = materialize(corpus_pipeline.cut_repeated_passages(spark, docs, tmp_path))
+    assert rows(cut, "text") == sorted((f"{text} ",) for text in own)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, cut, tmp_path)
+    assert rows(kept) == [(None, f"{own[3]} "), (2, f"{own[2]} ")]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_rows_of_nulls_and_an_empty_table(spark, location, name, stage):
     (docs,) = read_tables(spark, location, "documents")

@@ -17,13 +17,19 @@ from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, covered, documents, prose
 
 few_letters = st.text("ab\0é", max_size=30).map(str.encode)
+few_words = st.lists(
+    st.sampled_from([b"a ", b"b ", b"a", b"\0 ", b"\xc2\xa0", b"\x1c", b"\t\n\v\f\r"]), max_size=30
+).map(b"".join)
 
 
 def assert_equals_brute_force(docs, length, **options):
     given_rows = rows(docs, "doc_id", "text")
     texts = [(text or "").encode() for _, text in given_rows]
-    expected = Counter()
-    for (doc_id, original), text, mark in zip(given_rows, texts, covered(texts, length)):
+    expected, marks = Counter(), covered(texts, length)
+    if "min_words" in options:
+        by_words = corpus.covered_by_words(texts, options["min_words"])
+        marks = [bytes(map(max, *both)) for both in zip(marks, by_words)]
+    for (doc_id, original), text, mark in zip(given_rows, texts, marks):
         spans = tuple(run.span() for run in re.finditer(b"\1+", mark))
         kept = [text[slice(*run.span())] for run in re.finditer(b"\0+", mark)]
         readable = original and "".join(piece.decode(errors="ignore") for piece in kept)
@@ -57,6 +63,21 @@ def test_an_index_finds_exactly_the_repeated_strings(pieces, length):
     assert marks == covered(pieces, length)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(few_words, min_size=1, max_size=5), st.integers(2, 6))
+def test_an_index_of_words_finds_exactly_the_repeated_strings(pieces, count):
+    marks = [bytearray(len(piece)) for piece in pieces]
+    for piece, start, stop in zip(*bwt.repeated_word_ranges(pieces, count)):
+        marks[piece][start:stop] = b"\1" * (stop - start)
+    assert marks == corpus.covered_by_words(pieces, count)
+
+
+def test_an_index_tells_more_words_apart_than_fit_two_bytes():
+    numbers = b" ".join(b"%d" % number for number in range(70_000))
+    found = bwt.repeated_word_ranges([numbers, b"65536 1 2 3"], 3)
+    assert np.transpose(found).tolist() == [[0, 2, 7], [1, 6, 11]]
+
+
 def test_long_repeats_go_wherever_they_stand(spark):
     passage, exact, short = prose(1, 200), prose(2, 100)[:400], prose(3, 100)[:399]
     texts = [
@@ -87,6 +108,42 @@ def test_crowded_anchors_are_split_without_losing_a_match(spark):
     assert_equals_brute_force(documents(spark, texts + copies), 32, shard_bytes=300)
 
 
+def test_fifty_repeated_words_go_however_few_bytes_they_fill(spark):
+    fifty, fewer, long = prose(1, 50), prose(2, 49), prose(3, 200)
+    assert len(fifty) < 400
+    texts = [
+        f"one {fifty} two {fewer} three",
+        f"é {fifty.replace(' ', chr(10) * 2)}\tè {fewer}",
+        *ODD_TEXTS,
+        f"{prose(4, 16_360)} {fifty} {prose(5, 100)}",
+        *(f"{edge}{long}{edge}" for edge in "<>"),
+        f"{prose(6, 50)} # {prose(6, 50)}",
+        "a " * 51,
+        "b " * 50,
+        *(" ".join(corpus.words(7, 60)[part]) for part in (slice(30), slice(30, 60), slice(60))),
+        *[(50, prose(8, 55))] * 2,
+        (None, " ".join(long.split()[70:125])),
+    ]
+    found = assert_equals_brute_force(documents(spark, texts), 400, min_words=50)
+    kept = {row["doc_id"]: row["text"] for row in found}
+    assert (kept[0], kept[1]) == (f"one  two {fewer} three", f"é \tè {fewer}")
+
+
+def test_crowded_anchors_of_words_are_split_without_losing_a_match(spark):
+    passage = corpus.words(0, 30)
+    texts = [
+        (" ", "\n ")[n % 2].join([prose(n % 50, 6), *passage[: 8 + n % 23], prose(200 + n, 6)])
+        for n in range(1, 120)
+    ]
+    copies = [prose(1000, 20)] * 40 + ["ha " * count for count in range(10, 60)]
+    assert_equals_brute_force(documents(spark, texts + copies), 400, shard_bytes=300, min_words=16)
+
+
+def test_one_word_is_refused_as_a_passage(spark):
+    with pytest.raises(ValueError, match="min_words 2 to"):
+        remove_repeats(documents(spark, ["a a"]), min_words=1)
+
+
 @pytest.mark.parametrize("remove", [remove_repeats, remove_repeated_sentences])
 def test_no_documents_give_no_rows(spark, remove):
     assert rows(remove(documents(spark, [])), "doc_id", "text", "n_removed") == []
