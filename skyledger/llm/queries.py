@@ -11,10 +11,10 @@ from skyledger.llm.language import identify_languages, train_language_model
 from skyledger.llm.mixing import cyclic_weights, mix_sources, word_count
 from skyledger.llm.nbsvm import NbSvm
 from skyledger.llm.quality import score_quality, train_quality_model
-from skyledger.llm.rows import spread
+from skyledger.llm.rows import ROW_KEY, keyed, spread
 from skyledger.llm.sentence_dedup import remove_repeated_sentences
 from skyledger.llm.simhash import near_duplicate_groups
-from skyledger.llm.suffix_dedup import remove_repeats
+from skyledger.llm.suffix_dedup import passage_bytes, remove_repeats
 from skyledger.llm.warc import normalise_archives, read_index, read_records, write_archives
 from skyledger.scratch import materialize, scratch_folder
 from skyledger.sources.inputs import read_tables
@@ -34,9 +34,17 @@ def page_main_texts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def repeated_byte_removal(spark: SparkSession, location: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that recur, and a digest of the rest."""
-    cut = remove_repeats(_documents(spark, location))
-    return cut.selectExpr(*_CUT_SUMMARY, "sha2(kept_bytes, 256) AS kept_sha256")
+    """How much of each document lies in 400-byte strings that recur, and a digest of the rest.
+
+    `n_passage_bytes` tells how much lies in 50-word strings that recur. Those that fill under 400
+    bytes show only there, and are not removed.
+    """
+    docs = _documents(spark, location)
+    passages = materialize(passage_bytes(docs))
+    cut = remove_repeats(keyed(docs).select(*ROW_KEY, "row.doc_id", "row.text"))
+    summary = cut.selectExpr(*ROW_KEY, *_CUT_SUMMARY, "sha2(kept_bytes, 256) AS kept_sha256")
+    measured = summary.join(passages.hint("merge"), ROW_KEY, "left")
+    return measured.drop(*ROW_KEY).fillna(0, "n_passage_bytes")
 
 
 def embedding_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:

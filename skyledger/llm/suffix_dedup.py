@@ -107,6 +107,18 @@ def remove_repeats(
     return cut_ranges(docs, _disjoint(ranges))
 
 
+def passage_bytes(
+    docs: DataFrame, min_words: int = PASSAGE_WORDS, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Per row key, the `n_passage_bytes` that recurring strings of `min_words` words cover.
+
+    These are the passages that `remove_repeats` cuts by its rule for words. Documents without
+    one have no row.
+    """
+    passages = _disjoint(_ranges(docs, _Words, min_words, shard_bytes))
+    return passages.groupBy(*ROW_KEY).agg(*named(n_passage_bytes="sum(stop - start)"))
+
+
 def _ranges(docs: DataFrame, unit: _Unit, length: int, shard_bytes: int) -> DataFrame:
     """The byte ranges of the recurring strings of `length` symbols. They may overlap."""
     if not unit.shortest <= length <= MAX_MIN_LENGTH or not 1 <= shard_bytes <= SHARD_BYTES:

@@ -50,9 +50,21 @@ def test_repeated_bytes_are_those_that_counting_all_strings_finds(spark, locatio
         runs = len(re.findall(b"\1+", marks))
         expected.append((doc_id, len(text), sum(marks), runs, sha256(kept).hexdigest()))
     assert any(n_removed for _, _, n_removed, _, _ in expected)
+    passages = corpus.covered_by_words(texts, 50)
+    expected = [(*row, sum(marks)) for row, marks in zip(expected, passages)]
     assert rows(queries.repeated_byte_removal(spark, location)) == expected
 
 
+def test_a_repeated_passage_under_400_bytes_is_reported_but_not_removed(spark, tmp_path):
+    passage = corpus.prose(0, 51)
+    texts = [f"one {passage} two", passage, corpus.prose(1, 51)]
+    corpus.documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(queries.repeated_byte_removal(spark, tmp_path)) == [
+        (n, len(text), 0, 0, sha256(text.encode()).hexdigest(), len(passage) * (passage in text))
+        for n, text in enumerate(texts)
+    ]
+
+
 def test_simhash_groups_are_those_of_comparing_all_pairs(spark, location, texts_by_id):
     ids, prints = list(texts_by_id), []
     for text in texts_by_id.values():
